@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartlake import loading
 from cartlake.functions.instants import epoch_ms
-from cartlake.operators.envelopes import with_envelope
+from cartlake.operators.envelopes import snapshot_contents
 from cartlake.sources.export import Export
 from cartlake.sources.lake import Lake
 from cartlake.sources.stored import literal_rows
@@ -54,16 +54,7 @@ def cdc_snapshot(
 ) -> DataFrame:
     """Start change capture: write a snapshot message for every source row, and list them."""
     export, lake = Export(spark, data_dir), lake or Lake.scratch(spark)
-    written = loading.write_snapshot(lake, export, epoch_ms(taken_at)).read(spark)
-    # The image is cut out of the text: parsing and printing it again would escape it differently.
-    image = F.regexp_extract(F.col("msg_value").cast("string"), '(?s)"after":(.*),"source":', 1)
-    return with_envelope(written, {"op": "string", "ts_ms": "bigint"}).select(
-        "topic",
-        F.col("msg_key").cast("string"),
-        "envelope.op",
-        "envelope.ts_ms",
-        image.alias("after_json"),
-    )
+    return snapshot_contents(loading.write_snapshot(lake, export, epoch_ms(taken_at)).read(spark))
 
 
 def cdc_route_topics(

@@ -2,9 +2,9 @@
 
 Baskets give rules of the form "who buys a also buys b", each with its confidence. A product's
 score for a customer is the sum of the confidences of the rules that lead to it from what they
-have bought, plus a little for its popularity. The ranking covers the whole assortment exactly
-without scoring all of it: products that no rule leads to differ in popularity alone, so only the
-most popular of those can make the list.
+have bought, plus the share of all customers who buy it. The ranking covers the whole assortment
+exactly without scoring all of it: products that no rule leads to differ in popularity alone, so
+only the most popular of those can make the list.
 """
 
 from __future__ import annotations
@@ -13,19 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.learning.store import Learned
+from cartlake.operators.joins import spread
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.operators.ranking import top_per_group
 from cartlake.operators.sequences import position, scan_in_order
 from cartlake.plans.baskets import basket_members
 from cartlake.plans.customers import customer_lines
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialize_all
 from cartlake.tables import Shop
 
 MIN_RULE_BASKETS = 5
 MIN_RULE_CONFIDENCE = 0.05
 # Counted as further baskets of a product without the other, which tempers rules of rare products.
 PRIOR_BASKETS = 5
-POPULARITY_WEIGHT = 1.0
 
 _PAIR = ["user_id", "product_id"]
 _RANKS_PER_ROW = 1024
@@ -34,11 +34,14 @@ _RANKS_PER_ROW = 1024
 def recommend(shop: Shop, next_lines: DataFrame, n: int) -> Learned:
     """The `n` best new products of each customer, marked where the next order did hold them."""
     lines = materialize(customer_lines(shop).select("order_id", *_PAIR))
-    owned = materialize(lines.select(_PAIR).distinct())
+    owned = materialize(spread(lines.select(_PAIR).distinct(), *_PAIR))
     popularity = _popularity(owned)
-    popular = materialize(_most_popular_unowned(owned, popularity, n))
+    wanted = next_lines.join(shop.orders, "order_id").select(*_PAIR, F.lit(True).alias("is_hit"))
+    rules, popular, wanted = materialize_all(
+        _rules(lines), _most_popular_unowned(owned, popularity, n), wanted.distinct()
+    )
 
-    suggested = owned.join(_rules(lines), "product_id").selectExpr(
+    suggested = owned.join(rules, "product_id").selectExpr(
         "user_id", "suggestion AS product_id", "confidence"
     )
     candidates = (
@@ -47,12 +50,9 @@ def recommend(shop: Shop, next_lines: DataFrame, n: int) -> Learned:
         .agg(F.sum("confidence").alias("confidence"))
         .join(owned, _PAIR, "left_anti")
         .join(popularity, "product_id")
-        .withColumn("score", F.col("confidence") + POPULARITY_WEIGHT * F.col("customer_share"))
+        .withColumn("score", F.col("confidence") + F.col("customer_share"))
     )
     best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], n)
-
-    wanted = next_lines.join(shop.orders, "order_id").select(_PAIR).distinct()
-    wanted = materialize(wanted.withColumn("is_hit", F.lit(True)))
     rows = materialize(
         best.join(wanted, _PAIR, "left")
         .fillna(False, "is_hit")

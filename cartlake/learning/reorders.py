@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cartlake.learning.store import Learned, holdout_split, linear_score
 from cartlake.operators.joins import join_groups
-from cartlake.plans.customers import purchase_history
+from cartlake.plans.customers import customer_orders, purchase_history
+from cartlake.session import side_by_side
 from cartlake.sources.scratch import materialize
 from cartlake.tables import Shop
 
@@ -29,7 +30,7 @@ _SHOWN = ["order_id", "product_id", "user_id", "split", "label", "probability"]
 
 def reorder_examples(shop: Shop, next_lines: DataFrame) -> DataFrame:
     """Features and label of each `train` or `test` order and each product its customer has had."""
-    orders = shop.orders.dropna(subset="user_id")
+    orders = customer_orders(shop)
     is_target = F.expr("coalesce(eval_set IN ('train', 'test'), FALSE)")
     is_test = F.col("eval_set") == "test"
     history = materialize(purchase_history(orders.where(~is_target), shop.lines))
@@ -89,7 +90,11 @@ def _holdout_metrics(holdout: DataFrame, base_rate: float) -> dict:
         log_loss(F.col("probability")).alias("log_loss"),
         log_loss(F.lit(base_rate)).alias("baseline_log_loss"),
     ).first().asDict()
-    for name, score in (("auc", "probability"), ("baseline_auc", "order_share")):
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=score)
-        metrics[name] = evaluator.evaluate(holdout) if metrics["holdout_rows"] else None
-    return metrics
+    if not metrics["holdout_rows"]:
+        return metrics
+
+    def area_under_roc(score: str) -> float:
+        return BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(holdout)
+
+    areas = side_by_side(holdout.sparkSession, area_under_roc, ["probability", "order_share"])
+    return {**metrics, "auc": areas[0], "baseline_auc": areas[1]}

@@ -8,53 +8,51 @@ seed. MLlib's DataFrame k-means cannot be given a start.
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import spread
 from cartlake.plans.customers import customer_lines
 from cartlake.plans.marts import with_product
 from cartlake.sources.scratch import materialize
+from cartlake.sources.stored import literal_rows
 from cartlake.tables import Shop
 
-_SEGMENTS_TYPE = (
-    "array<struct<segment int, customers bigint, mean map<string,double>, square_sum double>>"
-)
+MEAN_SHARE_SCHEMA = "segment int, customers bigint, department_id bigint, mean_share double"
 
 
-class Segment(NamedTuple):
-    """A segment's number, its size and its mean share of each department."""
+class MeanShare(NamedTuple):
+    """One department in the mean profile of a segment."""
 
     segment: int
     customers: int
-    mean: dict[int, float]
+    department_id: int
+    mean_share: float
 
 
 def department_profiles(shop: Shop) -> DataFrame:
     """Per customer: `total_items`, their `favourite` department and the `profile` of shares."""
     counts = (
         with_product(customer_lines(shop), shop, "department_id")
-        .dropna(subset="department_id")
+        .where("department_id IS NOT NULL")
         .groupBy("user_id", "department_id")
         .count()
     )
-    return counts.groupBy("user_id").agg(
+    customers = spread(counts, "user_id").groupBy("user_id")
+    listed = customers.agg(
         F.sum("count").alias("total_items"),
         F.expr("min_by(department_id, struct(-count, department_id)) AS favourite"),
-        F.sort_array(F.collect_list(F.struct("department_id", "count"))).alias("counts"),
-    ).selectExpr(
-        "user_id",
-        "total_items",
-        "favourite",
-        "transform(counts, c -> struct(STRING(c.department_id) AS department,"
-        " c.count / total_items AS share)) AS profile",
+        F.sort_array(F.collect_list(F.struct("department_id", "count"))).alias("profile"),
     )
+    as_shares = "transform(profile, p -> struct(p.department_id, p.count / total_items AS share))"
+    return listed.withColumn("profile", F.expr(as_shares))
 
 
 def segment_customers(
-    shop: Shop, count: int, settled_share: float = 0.98, max_steps: int = 100
+    shop: Shop, count: int, settled_share: float = 0.98
 ) -> tuple[DataFrame, DataFrame]:
     """The customers with `segment` and `distance` to its mean, and the segments' mean profiles.
 
@@ -62,72 +60,67 @@ def segment_customers(
     """
     profiles = materialize(department_profiles(shop))
     popular = profiles.groupBy("favourite").count().orderBy(F.desc("count"), "favourite")
-    favourites = [row.favourite for row in popular.take(count - 1)]
-    assignment = F.array_position(F.lit(favourites).cast("array<bigint>"), F.col("favourite"))
-    segments, _ = _mean_profiles(profiles, assignment, assignment)
-    for _ in range(max_steps):
-        nearest = F.array_min(_distances(segments))["segment"]
-        improved, stayed = _mean_profiles(profiles, nearest, assignment)
-        if stayed >= settled_share * sum(segment.customers for segment in segments):
+    favourites = F.lit([row.favourite for row in popular.take(count - 1)]).cast("array<bigint>")
+    start = F.array_position(favourites, F.col("favourite")).cast("int")
+    assigned = profiles.withColumn("segment", start)
+    customer_count = profiles.count()
+    while True:
+        means = _mean_profiles(assigned)
+        measured = materialize(assigned.withColumn("distances", _distances(means)))
+        nearest = F.array_min("distances")["segment"]
+        if measured.where(nearest == F.col("segment")).count() >= settled_share * customer_count:
             break
-        assignment, segments = nearest, improved
-
-    assigned = profiles.withColumn("segment", assignment.cast("int"))
-    own = F.filter(_distances(segments), lambda to: to["segment"] == F.col("segment"))[0]
-    customers = assigned.select("user_id", "total_items", "segment", own["distance"].alias("distance"))
-    means = (
-        shop.lines.sparkSession.range(1)
-        .select(F.inline(_literal(segments)))
-        .selectExpr("segment", "customers", "explode(mean) AS (department_id, mean_share)")
-        .withColumn("department_id", F.col("department_id").cast("bigint"))
-    )
-    return customers, means
+        assigned = measured.withColumn("segment", nearest)
 
+    own = "filter(distances, d -> d.segment = segment)[0].distance AS distance"
+    customers = measured.selectExpr("user_id", "total_items", "segment", own)
+    return customers, literal_rows(profiles.sparkSession, means, MEAN_SHARE_SCHEMA)
 
-def _mean_profiles(
-    profiles: DataFrame, assignment: Column, before: Column
-) -> tuple[list[Segment], int]:
-    """The segments under `assignment`, and how many customers it leaves where they were.
 
-    Fetches one row per segment and department.
-    """
-    entries = profiles.select(
-        assignment.alias("segment"), before.alias("before"), "profile"
-    ).selectExpr("segment", "before", "posexplode(profile) AS (index, entry)")
-    cells = entries.groupBy("segment", "entry.department").agg(
-        F.sum("entry.share").alias("shares"),
-        F.expr("count_if(index = 0) AS customers"),
-        F.expr("count_if(index = 0 AND segment = before) AS stayed"),
+def _mean_profiles(assigned: DataFrame) -> list[MeanShare]:
+    """The model: one row per segment and department."""
+    entries = assigned.selectExpr("segment", "posexplode(profile) AS (index, entry)")
+    cells = (
+        entries.groupBy("segment", "entry.department_id")
+        .agg(F.sum("entry.share"), F.expr("count_if(index = 0)"))
+        .collect()
     )
-    by_segment, stayed = defaultdict(list), 0
-    for cell in sorted(cells.collect()):
-        by_segment[cell.segment].append(cell)
-        stayed += cell.stayed
-    segments = []
-    for number, own_cells in by_segment.items():
-        customers = sum(cell.customers for cell in own_cells)
-        mean = {int(cell.department): cell.shares / customers for cell in own_cells}
-        segments.append(Segment(number, customers, mean))
-    return segments, stayed
-
-
-def _literal(segments: list[Segment]) -> Column:
-    described = [
-        {**segment._asdict(), "square_sum": sum(share**2 for share in segment.mean.values())}
-        for segment in segments
+    sizes = Counter()
+    for segment, _, _, profiles_starting_here in cells:
+        sizes[segment] += profiles_starting_here
+    return [
+        MeanShare(segment, sizes[segment], department, shares / sizes[segment])
+        for segment, department, shares, _ in sorted(cells)
     ]
-    return F.from_json(F.lit(json.dumps(described)), _SEGMENTS_TYPE)
 
 
-def _distances(segments: list[Segment]) -> Column:
+def _distances(means: list[MeanShare]) -> Column:
     """The squared `distance` of a profile to each `segment`, visiting only its own departments."""
+    segments = sorted({mean.segment for mean in means})
+    by_department = {mean.department_id: [0.0] * len(segments) for mean in means}
+    for mean in means:
+        by_department[mean.department_id][segments.index(mean.segment)] = mean.mean_share
+    to_origin = [sum(share**2 for share in shares) for shares in zip(*by_department.values())]
+
+    def constant(values: list, element_type: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+    mean_shares = F.map_from_arrays(
+        constant(list(by_department), "bigint"),
+        constant(list(by_department.values()), "array<double>"),
+    )
 
-    def to_segment(segment: Column) -> Column:
-        def add(total: Column, entry: Column) -> Column:
-            mean = F.coalesce(F.try_element_at(segment["mean"], entry["department"]), F.lit(0.0))
-            return total + entry["share"] * (entry["share"] - 2 * mean)
-
-        distance = F.greatest(F.aggregate("profile", segment["square_sum"], add), F.lit(0.0))
-        return F.struct(distance.alias("distance"), segment["segment"].alias("segment"))
-
-    return F.transform(_literal(segments), to_segment)
+    def add_department(distances: Column, entry: Column) -> Column:
+        return F.zip_with(
+            distances,
+            mean_shares[entry.department_id],
+            lambda distance, mean: distance + entry.share * (entry.share - 2 * mean),
+        )
+
+    return F.zip_with(
+        F.aggregate("profile", constant(to_origin, "double"), add_department),
+        constant(segments, "int"),
+        lambda distance, segment: F.struct(
+            F.greatest(distance, F.lit(0.0)).alias("distance"), segment.alias("segment")
+        ),
+    )

@@ -1,9 +1,10 @@
 """Products that can replace each other, to offer when one is deleted.
 
 The evidence is a swap: from one basket to the customer's next, exactly one product of an aisle
-goes and exactly one other comes. Swaps count for less between products that are mostly bought
-together, as those complement each other. Where swaps are few, a product's share of its aisle
-takes over, so that new and rarely sold products get alternatives too.
+goes and exactly one other comes. Products that are bought together come and go together, and so
+are never swapped. A score estimates the share of customers who, leaving the product, take the
+substitute. It blends the observed swaps with the substitute's share of the aisle's other sales,
+so that new and rarely sold products get alternatives too. The weight of that blend is learned.
 """
 
 from __future__ import annotations
@@ -14,15 +15,13 @@ from pyspark.sql import functions as F
 from cartlake.learning.store import Learned, holdout_split
 from cartlake.operators.changes import VERSION, bulk_loaded
 from cartlake.operators.joins import align_groups, join_groups
-from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.operators.ranking import top_per_group
 from cartlake.plans.customers import successive_baskets
-from cartlake.sources.scratch import materialize
+from cartlake.sources.scratch import materialize, materialize_all
 from cartlake.tables import Shop
 
-# The shares of an aisle weigh as much as this many observed swaps.
-PRIOR_SWAPS = 10
-MIN_BASKETS_OF_COMPLEMENTS = 3
+# The aisle's shares may weigh as much as this many swaps.
+PRIOR_WEIGHTS = [2**power for power in range(13)]
 
 _PAIR = ["product_id", "substitute_id"]
 
@@ -30,7 +29,8 @@ _PAIR = ["product_id", "substitute_id"]
 def current_catalogue(loaded: DataFrame, changes: DataFrame) -> DataFrame:
     """Whether each product `is_deleted` now, and its last known aisle, which a delete omits."""
     version = f"struct({', '.join(VERSION)})"
-    return bulk_loaded(loaded).unionByName(changes).groupBy("product_id").agg(
+    states = bulk_loaded(loaded).unionByName(changes)
+    return states.groupBy("product_id").agg(
         F.expr(f"max_by(is_deleted, {version}) AS is_deleted"),
         F.expr(f"max_by(aisle_id, {version}) FILTER (WHERE aisle_id IS NOT NULL) AS aisle_id"),
     )
@@ -43,85 +43,86 @@ def find_substitutes(shop: Shop, product_changes: DataFrame, n: int) -> Learned:
     they took was on the list, and how often it was among the aisle's best sellers.
     """
     catalogue = materialize(current_catalogue(shop.products, product_changes).dropna())
-    lines = materialize(
-        shop.lines.join(catalogue, "product_id").select("order_id", "aisle_id", "product_id")
+    on_offer = catalogue.where("NOT is_deleted").selectExpr("aisle_id", "product_id substitute_id")
+    swaps = _swaps(shop.lines.join(catalogue, "product_id"), successive_baskets(shop))
+    swaps, shares = materialize_all(
+        swaps.join(on_offer, "substitute_id", "left_semi"), _aisle_shares(on_offer, shop.lines)
     )
-    swaps = materialize(_swaps(lines, successive_baskets(shop)))
-    on_offer = materialize(_aisle_shares(catalogue, lines))
-
-    best_first = [F.desc("share"), "substitute_id"]
-    best_sellers = top_per_group(on_offer, ["aisle_id"], best_first, n + 1)
-    fallback = join_groups(catalogue, best_sellers, ["aisle_id"]).where("product_id != substitute_id")
-    fallback = materialize(top_per_group(fallback, ["product_id"], best_first, n).select(_PAIR))
-
-    evidence = materialize(_evidence(swaps.where("split = 'fit'"), lines))
-    totals = evidence.groupBy("product_id").agg(F.sum("evidence").alias("all_evidence"))
-    candidates = align_groups([evidence, fallback], _PAIR).join(
-        on_offer.drop("aisle_id"), "substitute_id"
+    observed = materialize(swaps.where("split = 'fit'").groupBy(_PAIR).agg(F.expr("count(*) swaps")))
+
+    # A product without swaps scores by its share alone, so only best sellers can make a list.
+    best_sellers = _best_sellers(catalogue, shares, n)
+    own_shares = shares.selectExpr("substitute_id AS product_id", "share AS own_share")
+    totals = observed.groupBy("product_id").agg(F.sum("swaps").alias("all_swaps"))
+    pairs = align_groups([observed, best_sellers], _PAIR).join(shares, "substitute_id")
+    candidates = materialize(
+        join_groups(pairs, align_groups([totals, own_shares], ["product_id"]), ["product_id"], "left")
+        .fillna(0, ["swaps", "all_swaps", "own_share"])
+        .withColumn("share", F.expr("share / (1 - own_share)"))
     )
-    score = f"(evidence + {PRIOR_SWAPS} * share) / (all_evidence + {PRIOR_SWAPS})"
-    scored = join_groups(candidates, totals, ["product_id"], "left").fillna(0)
-    best = top_per_group(
-        scored.withColumn("score", F.expr(score)), ["product_id"], [F.desc("score"), *_PAIR], n
+    weight = _best_prior_weight(candidates)
+    scored = candidates.selectExpr(
+        *_PAIR, "swaps", f"(swaps + {weight} * share) / (all_swaps + {weight}) AS score"
     )
+    best = top_per_group(scored, ["product_id"], [F.desc("score"), "substitute_id"], n)
     rows = materialize(
         best.join(catalogue, "product_id").select(
             "product_id", "is_deleted", "place", "substitute_id", "swaps", "score"
         )
     )
-    held_out = swaps.where("split = 'holdout'").join(on_offer, "substitute_id", "left_semi")
-    return Learned(rows, _hit_rates(held_out, rows, fallback))
+    hit_rates = _hit_rates(swaps.where("split = 'holdout'"), rows, best_sellers)
+    return Learned(rows, {**hit_rates, "prior_weight": weight})
 
 
 def _swaps(lines: DataFrame, basket_pairs: DataFrame) -> DataFrame:
-    """One row per swap of `product_id` for `substitute_id`, with its customer's `split`."""
-    roles = basket_pairs.select(
-        F.col("order_id").alias("step"),
-        holdout_split("user_id").alias("split"),
-        F.expr("stack(2, order_id, 1, previous_order_id, -1) AS (order_id, side)"),
+    """Who swapped `product_id` for `substitute_id`. A customer's habit counts once."""
+    roles = basket_pairs.selectExpr(
+        "user_id",
+        "order_id AS step",
+        "stack(2, order_id, 1, previous_order_id, -1) AS (order_id, side)",
     )
     moves = (
         lines.join(roles, "order_id")
-        .groupBy("step", "split", "aisle_id", "product_id")
+        .groupBy("user_id", "step", "aisle_id", "product_id")
         .agg(F.sum("side").alias("move"))
         .where("move != 0")
     )
-    per_aisle = moves.groupBy("step", "split", "aisle_id").agg(
+    per_aisle = moves.groupBy("user_id", "step", "aisle_id").agg(
         F.count("*").alias("moves"),
-        F.expr("max(product_id) FILTER (WHERE move < 0) AS gone"),
+        F.expr("max(product_id) FILTER (WHERE move < 0) AS product_id"),
         F.expr("max(product_id) FILTER (WHERE move > 0) AS substitute_id"),
     )
-    one_for_one = per_aisle.where("moves = 2").dropna()
-    return one_for_one.selectExpr("split", "gone AS product_id", "substitute_id")
-
-
-def _evidence(swaps: DataFrame, lines: DataFrame) -> DataFrame:
-    """`swaps` between two products in either direction, and their discounted `evidence`."""
-    counted = swaps.groupBy(
-        F.least(*_PAIR).alias("item_a"), F.greatest(*_PAIR).alias("item_b")
-    ).agg(F.count("*").alias("swaps"))
-    members = lines.selectExpr("struct(order_id, aisle_id) AS group", "product_id AS item")
-    together = overlapping_pairs(members, MIN_BASKETS_OF_COMPLEMENTS)
-    return counted.join(together, ["item_a", "item_b"], "left").selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (product_id, substitute_id)",
-        "swaps",
-        "swaps / (swaps + coalesce(shared, 0)) * swaps AS evidence",
-    )
+    one_for_one = per_aisle.where("moves = 2").select("user_id", *_PAIR).dropna().distinct()
+    return one_for_one.withColumn("split", holdout_split("user_id"))
 
 
-def _aisle_shares(catalogue: DataFrame, lines: DataFrame) -> DataFrame:
+def _aisle_shares(on_offer: DataFrame, lines: DataFrame) -> DataFrame:
     """Each live product's `share` of its aisle's sales, counting one more sale for each."""
-    sales = (
-        catalogue.where("NOT is_deleted")
-        .join(lines.groupBy("product_id").count(), "product_id", "left")
-        .selectExpr("aisle_id", "product_id AS substitute_id", "coalesce(count, 0) + 1 AS sales")
+    sales = lines.groupBy(F.col("product_id").alias("substitute_id")).count()
+    sold = on_offer.join(sales, "substitute_id", "left").withColumn(
+        "count", F.expr("coalesce(count, 0) + 1")
     )
-    aisles = sales.groupBy("aisle_id").agg(F.sum("sales").alias("aisle_sales"))
-    return join_groups(sales, aisles, ["aisle_id"]).selectExpr(
-        "aisle_id", "substitute_id", "sales / aisle_sales AS share"
+    aisles = sold.groupBy("aisle_id").agg(F.sum("count").alias("in_aisle"))
+    return join_groups(sold, aisles, ["aisle_id"]).selectExpr(
+        "aisle_id", "substitute_id", "count / in_aisle AS share"
     )
 
 
+def _best_sellers(catalogue: DataFrame, shares: DataFrame, n: int) -> DataFrame:
+    """For each product, the `n` others with the largest share of its aisle."""
+    best_first = [F.desc("share"), "substitute_id"]
+    leaders = top_per_group(shares, ["aisle_id"], best_first, n + 1)
+    others = join_groups(catalogue, leaders, ["aisle_id"]).where("product_id != substitute_id")
+    return top_per_group(others, ["product_id"], best_first, n).select(_PAIR)
+
+
+def _best_prior_weight(candidates: DataFrame) -> int:
+    """The weight under which each swap is best predicted from all the others."""
+    left_out = [f"(swaps - 1 + {w} * share) / (all_swaps - 1 + {w})" for w in PRIOR_WEIGHTS]
+    likelihoods = [f"coalesce(sum(swaps * ln({chance})), 0)" for chance in left_out]
+    return max(zip(candidates.where("swaps > 0").selectExpr(likelihoods).first(), PRIOR_WEIGHTS))[1]
+
+
 def _hit_rates(held_out: DataFrame, offered: DataFrame, best_sellers: DataFrame) -> dict:
     for name, pairs in (("is_offered", offered), ("is_best_seller", best_sellers)):
         held_out = held_out.join(pairs.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.csv_fields import field_text, split_record, typed_value
+from cartlake.functions.nulls import all_present
 from cartlake.operators.envelopes import snapshot_messages
 from cartlake.operators.joins import join_groups, stack
 from cartlake.sources.feeds import FileFeed
@@ -51,7 +52,7 @@ def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     fault = (
         F.when(F.isnull("texts"), "malformed")
         .when(unfit, "bad_value")
-        .when(F.expr(" OR ".join(f"{name} IS NULL" for name in spec.key)), "null_key")
+        .when(~all_present(*spec.key), "null_key")
     )
     return parsed.withColumns(values).withColumn("fault", fault).drop("texts")
 
@@ -107,11 +108,17 @@ def load_with_quarantine(lake: Lake, spec: TableSpec, records: DataFrame) -> Dat
 
 
 def write_snapshot(
-    lake: Lake, shop: Shop, taken_at_ms: int, specs: Sequence[TableSpec] = ALL_TABLES
+    lake: Lake,
+    shop: Shop,
+    taken_at_ms: int,
+    specs: Sequence[TableSpec] = ALL_TABLES,
+    db_schema: str = "source",
 ) -> FileFeed:
     """Write every row as a snapshot message, in one folder per topic, for bronze to read."""
     prefix = lake.settings.topic_prefix
-    messages = stack(snapshot_messages(shop.table(s), s, taken_at_ms, prefix) for s in specs)
+    messages = stack(
+        snapshot_messages(shop.table(spec), spec, taken_at_ms, prefix, db_schema) for spec in specs
+    )
     snapshots = VersionLog(lake.spark, lake.path("feeds", "snapshot"))
     last = snapshots.latest()
     folder = snapshots.new_folder(last)

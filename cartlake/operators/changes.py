@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.instants import instant
+from cartlake.functions.nulls import all_present
 from cartlake.operators.ranking import top_per_group
 from cartlake.sources.scratch import materialize
 from cartlake.tables import TableSpec
@@ -30,7 +31,7 @@ CHANGE_COLUMNS = {
 
 def applicable_changes(log: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The rows of a change log that have a whole key, as silver rows plus the `keep` columns."""
-    return log.dropna(subset=list(spec.key)).select(
+    return log.where(all_present(*spec.key)).select(
         *spec.columns,
         instant("_connector_ts_ms").alias("updated_at"),
         F.col("_ingested_at").alias("ingested_at"),
@@ -72,5 +73,5 @@ def inserts(log: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFr
     return (
         log.where("_op = 'c' AND after_json IS NOT NULL")
         .select(*spec.key, *keep, F.col("_source_ts_ms").alias("committed_ms"))
-        .dropna(subset=[*spec.key, "committed_ms"])
+        .where(all_present(*spec.key, "committed_ms"))
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,7 @@ CONNECTOR_FIELDS = {"ts_ms": "bigint", "ts_us": "bigint", "ts_ns": "bigint"}
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WITH_NULLS = {"ignoreNullFields": "false"}
+_SNAPSHOT_OPENING = '{"before":null,"after":'
 
 
 def struct_type(fields: Mapping[str, str]) -> str:
@@ -39,20 +41,24 @@ def struct_type(fields: Mapping[str, str]) -> str:
 def with_envelope(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """Add `envelope`: the given fields of `msg_value`, or null unless that is one JSON object.
 
-    A mistyped field is null and leaves the others alone. The value is parsed inside a wrapper
-    whose last member is reached only after exactly one complete value, so a single pass also
-    finds cut-off text and trailing junk. The generator keeps later filters from being pushed
-    below the parse, where each would repeat it.
+    A mistyped field is null and leaves the others alone. Spark would ignore text after the end
+    of a value, so the value is parsed inside a wrapper that such text breaks. Spark also reports
+    a mistyped field and broken syntax alike as a fault, so those few values get a second pass
+    that checks the syntax alone.
     """
     wrapped = F.concat(
-        F.lit('{"_parsed":'), F.col("msg_value").cast("string"), F.lit(',"_complete":true}')
-    )
-    schema = f"_parsed {struct_type(fields)}, _complete boolean"
-    return (
-        messages.select("*", F.inline(F.array(F.from_json(wrapped, schema, _STRICT_JSON))))
-        .withColumn("envelope", F.expr("IF(_complete, _parsed, NULL)"))
-        .drop("_parsed", "_complete")
+        F.lit('{"value":['), F.col("msg_value").cast("string"), F.lit('],"complete":true}')
     )
+    schema = f"value array<{struct_type(fields)}>, complete boolean, fault string"
+    parsed = F.from_json(wrapped, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "fault"})
+
+    def if_sound(wrapper: Column) -> Column:
+        syntax_only = F.from_json(wrapper.fault, "complete boolean", _STRICT_JSON)
+        is_sound = wrapper.complete & (wrapper.fault.isNull() | syntax_only.complete)
+        return F.when(is_sound & (F.size(wrapper.value) == 1), wrapper.value[0])
+
+    # Filters are not pushed below a generator. Below a projection each would repeat the parse.
+    return messages.withColumn("envelope", F.explode(F.transform(F.array(parsed), if_sound)))
 
 
 def with_image(messages: DataFrame, columns: Mapping[str, str], **fields: str) -> DataFrame:
@@ -82,13 +88,24 @@ def change_log(messages: DataFrame, spec: TableSpec) -> DataFrame:
         "msg_partition AS _partition",
         "msg_offset AS _offset",
         "IF(envelope IS NULL, CAST(msg_value AS STRING), NULL) AS _corrupt_record",
-        "IF(envelope IS NULL, NULL, msg_value) AS _raw_value",
+        "msg_value AS _raw_value",
         "current_timestamp() AS _ingested_at",
     )
 
 
+def logged_messages(log: DataFrame) -> DataFrame:
+    """The messages that a change log was made from, without their keys."""
+    return log.selectExpr(
+        "_offset AS msg_offset",
+        "_partition AS msg_partition",
+        "_kafka_timestamp AS msg_timestamp",
+        "_raw_value AS msg_value",
+        "_topic AS topic",
+    )
+
+
 def snapshot_messages(
-    rows: DataFrame, spec: TableSpec, taken_at_ms: int, topic_prefix: str, db_schema: str = "source"
+    rows: DataFrame, spec: TableSpec, taken_at_ms: int, topic_prefix: str, db_schema: str
 ) -> DataFrame:
     """One snapshot message per row, as the connector would send it when capture begins.
 
@@ -99,23 +116,12 @@ def snapshot_messages(
         sent_as = "string" if sql_type.startswith("decimal") else sql_type
         return F.col(name).cast(sent_as).alias(name)
 
-    clock = [
-        F.lit(taken_at_ms * per_ms).cast("bigint").alias(name)
-        for name, per_ms in (("ts_ms", 1), ("ts_us", 1_000), ("ts_ns", 1_000_000))
-    ]
-    source = F.struct(
-        F.lit("cartlake").alias("connector"),
-        F.lit("true").alias("snapshot"),
-        F.lit(db_schema).alias("schema"),
-        F.lit(spec.name).alias("table"),
-        *clock,
-    )
-    envelope = F.struct(
-        F.lit(None).cast("string").alias("before"),
-        F.struct(*(image_field(*column) for column in spec.columns.items())).alias("after"),
-        source.alias("source"),
-        F.lit("r").alias("op"),
-        *clock,
+    clock = {"ts_ms": taken_at_ms, "ts_us": taken_at_ms * 10**3, "ts_ns": taken_at_ms * 10**6}
+    source = {"snapshot": "true", "schema": db_schema, "table": spec.name, **clock}
+    closing = json.dumps({"source": source, "op": "r", **clock}, separators=(",", ":"))
+    image = F.struct(*(image_field(*column) for column in spec.columns.items()))
+    envelope = F.concat(
+        F.lit(_SNAPSHOT_OPENING), F.to_json(image, _WITH_NULLS), F.lit(f",{closing[1:]}")
     )
     row_in_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
     return rows.select(
@@ -123,6 +129,32 @@ def snapshot_messages(
         F.spark_partition_id().alias("msg_partition"),
         F.timestamp_millis(F.lit(taken_at_ms)).alias("msg_timestamp"),
         F.to_json(F.struct(*spec.key)).cast("binary").alias("msg_key"),
-        F.to_json(envelope, _WITH_NULLS).cast("binary").alias("msg_value"),
+        envelope.cast("binary").alias("msg_value"),
         F.lit(topic_prefix + spec.name).alias("topic"),
     )
+
+
+def snapshot_contents(messages: DataFrame) -> DataFrame:
+    """Topic, key, operation, time and image of `snapshot_messages`, cut out of their text.
+
+    Parsing an image and printing it again would not give back the same characters.
+    """
+    cut = messages.selectExpr(
+        "topic",
+        "STRING(msg_key) AS msg_key",
+        "msg_value",
+        """substring_index(STRING(msg_value), ',"source":', -1) AS closing""",
+    )
+    start = len(_SNAPSHOT_OPENING) + 1
+    end = F.octet_length("msg_value") - F.octet_length("closing") - len(',"source":')
+
+    def last_member(name: str) -> Column:
+        return F.substring_index(F.substring_index("closing", f'"{name}":', -1), ",", 1)
+
+    return cut.select(
+        "topic",
+        "msg_key",
+        F.btrim(last_member("op"), F.lit('"')).alias("op"),
+        last_member("ts_ms").cast("bigint").alias("ts_ms"),
+        F.substring("msg_value", start, end - start + 1).cast("string").alias("after_json"),
+    )

@@ -5,45 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import join_groups
+from cartlake.operators.joins import join_groups, spread, stack
 from cartlake.sources.scratch import cached, materialize
 
 # A score takes 16 bytes, so this many make a broadcast of a few tens of megabytes.
 MAX_BROADCAST_NODES = 2_000_000
+_EDGES_PER_PART = 500_000
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    iterations: int,
-    damping: float,
-    max_broadcast_nodes: int = MAX_BROADCAST_NODES,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Add the weighted PageRank `score` to `nodes`, whose ids are in `node`.
 
-    `edges` has `source`, `target` and `weight`. A score is what the node receives along edges,
-    plus an even part of everything else: the damping and the scores of nodes without edges.
-    The edges are partitioned once and stay where they are; only scores move.
+    `edges` has one row per `source` and `target`, with its `weight`. A score is what the node
+    receives along edges, plus an even part of everything else: the damping and the scores of
+    nodes without edges. The edges are partitioned once and stay where they are. Scores are
+    broadcast to them if the nodes are few, and otherwise shuffled to each part of their edges.
     """
     nodes = materialize(nodes)
     node_count = max(nodes.count(), 1)
-    fits_broadcast = node_count <= max_broadcast_nodes
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = join_groups(edges, outgoing, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    )
-
-    received = nodes.select("node", F.lit(0.0).alias("received"))
-    score = F.lit(1 / node_count)
-    with cached(shares.repartition("target" if fits_broadcast else "source")) as links:
+    links = _links(nodes, edges, damping)
+    fits_broadcast = node_count <= MAX_BROADCAST_NODES
+    if fits_broadcast:
+        links = spread(links, "target")
+    else:
+        links = spread(links, "source", "part").sortWithinPartitions("source", "part")
+
+    def with_scores(scores: DataFrame) -> DataFrame:
+        senders = scores.withColumnRenamed("target", "source")
+        if fits_broadcast:
+            return links.join(F.broadcast(senders.select("source", "score")), "source")
+        parts = senders.selectExpr("source", "score", "explode(sequence(0, parts - 1)) AS part")
+        return links.join(parts, ["source", "part"])
+
+    with cached(links):
+        parts = F.max("parts").alias("parts")
+        scores = links.groupBy("target").agg(F.lit(1 / node_count).alias("score"), parts)
         for _ in range(iterations):
-            senders = received.withColumnRenamed("node", "source")
-            sent = links.join(F.broadcast(senders) if fits_broadcast else senders, "source", "left")
-            incoming = sent.groupBy(F.col("target").alias("node"))
-            received = materialize(incoming.agg(F.sum(F.col("share") * score).alias("received")))
-            even_part = (1 - (received.select(F.sum("received")).first()[0] or 0)) / node_count
-            score = F.coalesce("received", F.lit(0.0)) + even_part
-    return nodes.join(received, "node", "left").withColumn("score", score).drop("received")
+            received = materialize(
+                with_scores(scores).groupBy("target").agg(F.expr("sum(share * score) score"), parts)
+            )
+            even_part = (1 - (received.select(F.sum("score")).first()[0] or 0)) / node_count
+            scores = received.withColumn("score", F.col("score") + even_part)
+    return nodes.join(scores.selectExpr("target AS node", "score"), "node")
+
+
+def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """Each edge with the `share` of its source's score that it carries, and its `part`.
+
+    A source with very many edges has them in several parts. Every node also gets an empty link
+    to itself, which keeps it in the result of each step and carries its number of `parts`.
+    """
+    sources = edges.groupBy("source").agg(
+        F.sum("weight").alias("outgoing"), F.ceil(F.count("*") / _EDGES_PER_PART).alias("parts")
+    )
+    carrying = join_groups(edges, sources, ["source"]).select(
+        "source",
+        "target",
+        F.pmod(F.xxhash64("target"), "parts").alias("part"),
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
+    )
+    loops = nodes.selectExpr("node AS source", "node AS target", "0L AS part", "0D AS share")
+    return stack([carrying, loops.join(sources.drop("outgoing"), "source", "left").fillna(1, "parts")])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

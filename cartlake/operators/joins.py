@@ -1,4 +1,4 @@
-"""Joins and unions that the DataFrame API has no short form for."""
+"""Joins, unions and shuffles that the DataFrame API has no short form for."""
 
 from __future__ import annotations
 
@@ -23,6 +23,12 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle into all partitions, for rows whose few bytes hide how much work they will cause."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, *columns)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, by column name; a column that a frame lacks is null there."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

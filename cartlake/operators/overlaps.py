@@ -1,11 +1,17 @@
 """Pairs of items that share many groups, such as products that share baskets or customers.
 
-Listing the pairs of a group costs the square of its size, so large groups are kept out of the
-listing by a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006): an item that needs k shared
-groups can be left out of its k - 1 largest, and still meets each true partner in a smaller one.
-A guest account that has bought everything thus yields no pairs at all. The pairs found in the
-smaller groups are then looked up in the groups left out, which makes every count exact. What
-remains of a large group is cut into tiles, so that no task gets more than a tile's square.
+The counts are exact, yet the pairs of a group are never shuffled, and those of a huge group are
+never even listed:
+
+- Items with too few groups are dropped first.
+- A group sends each of its items one stripe, the list of its more frequent items. Partners are
+  counted where the stripes of an item meet, and only those that can qualify go on. The most
+  frequent item gets no stripes at all, and those of other hot items are dealt over several tasks.
+- A prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006) keeps large groups out. An item that
+  needs k shared groups can skip its k - 1 largest and still meets each true partner in a smaller
+  one, so a guest account that has bought everything sends nothing. The candidates are then
+  looked up in the skipped groups.
+- What remains of a large group is cut into tiles, which bounds every array and every stripe.
 """
 
 from __future__ import annotations
@@ -16,10 +22,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import join_groups, stack
-from cartlake.sources.scratch import materialize
+from cartlake.operators.joins import join_groups, spread
+from cartlake.sources.scratch import materialize, materialize_all
 
 TILE_SIZE = 512
+_GROUPS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -48,14 +55,13 @@ def overlapping_pairs(
     """
     threshold = Threshold(max(min_shared, 1), Fraction(str(min_similarity)))
     items = members.groupBy("item").agg(F.count("*").alias("groups"))
-    items = materialize(items.where(F.col("groups") >= threshold.shared))
-    members = members.join(items, "item")
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > tile_size))
-
+    items, large = materialize_all(
+        items.where(F.col("groups") >= threshold.shared), sizes.where(F.col("size") > tile_size)
+    )
     if large.isEmpty():
-        listed = _pairs_within(_tiles(members.withColumn("tile", F.lit(0))))
-        pairs = _with_items(_count_pairs(listed, threshold), items)
+        plain = members.join(items, "item").withColumn("large", F.lit(0))
+        pairs = _with_items(_count_partners(_stripes(_tiles(plain)), threshold), items)
     else:
         pairs = _count_around_large_groups(members, items, large, threshold, tile_size)
     qualifies = threshold.is_met(F.col("shared"), F.col("groups_a"), F.col("groups_b"))
@@ -65,96 +71,107 @@ def overlapping_pairs(
 def _count_around_large_groups(
     members: DataFrame, items: DataFrame, large: DataFrame, threshold: Threshold, tile_size: int
 ) -> DataFrame:
-    in_large = members.join(large, "group")
-    skips = materialize(_skippable_groups(in_large, threshold))
-    in_large = materialize(
-        in_large.join(skips, "item", "left").selectExpr(
-            "group", "item", "groups", "size", "coalesce(size >= from_size, FALSE) AS is_skipped"
-        )
+    in_large = materialize(members.join(large, "group").join(items, "item"))
+    items = items.join(_skippable_groups(in_large, threshold), "item", "left")
+    items = materialize(items.fillna(0, ["large", "skipped"]))
+
+    in_small = members.join(large, "group", "left_anti").join(items, "item")
+    not_skipped = in_large.join(items, ["item", "groups"]).where("skipped = 0 OR size < skips_from")
+    tile_count = F.ceil(F.col("size") / tile_size)
+    tiled = not_skipped.withColumns(
+        {"tiles": tile_count, "tile": F.pmod(F.xxhash64("item"), tile_count)}
     )
+    stripes = _stripes(_tiles(in_small)).union(_stripes_between(_tiles(tiled, "tile", "tiles")))
 
-    whole = _tiles(members.join(large, "group", "left_anti").withColumn("tile", F.lit(0)))
-    tile = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / tile_size))
-    tiled = _tiles(in_large.where("NOT is_skipped").withColumn("tile", tile))
-    listed = stack([_pairs_within(whole), _pairs_within(tiled), _pairs_across(tiled)])
-
-    items = items.join(skips.select("item", "skipped"), "item", "left").fillna(0, "skipped")
-    at_best = F.col("shared") + F.greatest("skipped_a", "skipped_b")
+    at_best = F.col("shared") + F.least("large_a", "large_b", F.greatest("skipped_a", "skipped_b"))
+    candidates = _with_items(_count_partners(stripes, threshold), items)
     candidates = materialize(
-        _with_items(_count_pairs(listed, threshold), items).where(
-            threshold.is_met(at_best, F.col("groups_a"), F.col("groups_b"))
-        )
+        candidates.where(threshold.is_met(at_best, F.col("groups_a"), F.col("groups_b")))
     )
-    completed = candidates.join(_unlisted(candidates, in_large), ["item_a", "item_b"], "left")
-    return completed.withColumn("shared", F.expr("shared + coalesce(unlisted, 0)"))
+    completed = candidates.join(_uncounted(candidates, in_large), ["item_a", "item_b"], "left")
+    return completed.withColumn("shared", F.expr("shared + coalesce(uncounted, 0)"))
 
 
 def _skippable_groups(in_large: DataFrame, threshold: Threshold) -> DataFrame:
-    """Per item: it may skip its groups `from_size` up, which are `skipped` in number."""
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"))
-    skipped = F.col("skipped")
+    """Per item: its `large` groups, how many are `skipped`, and the size it `skips_from`."""
+    as_large = F.sum("count").over(Window.partitionBy("item").orderBy(F.desc("size")))
+    by_size = in_large.groupBy("item", "groups", "size").count()
     return (
-        in_large.groupBy("item", "groups", "size")
-        .count()
-        .withColumn("skipped", F.sum("count").over(largest_first))
-        .where(~threshold.is_met(skipped, F.col("groups"), skipped))
+        by_size.withColumn("skip", ~threshold.is_met(as_large, F.col("groups"), as_large))
         .groupBy("item")
-        .agg(F.min("size").alias("from_size"), F.max("skipped").alias("skipped"))
+        .agg(
+            F.sum("count").alias("large"),
+            F.expr("sum(count) FILTER (WHERE skip) AS skipped"),
+            F.expr("min(size) FILTER (WHERE skip) AS skips_from"),
+        )
     )
 
 
-def _unlisted(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
-    """Per candidate pair, the shared groups that one of the two skipped, found via the rarer."""
-    probes = candidates.where("skipped_a + skipped_b > 0").selectExpr(
-        "item_a",
-        "item_b",
-        "IF(groups_a <= groups_b, item_a, item_b) AS item",
-        "IF(groups_a <= groups_b, item_b, item_a) AS partner",
+def _uncounted(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
+    """The shared groups of each pair among those skipped by the item that skips from lower down."""
+    skipper = "IF(skips_from_a = least(skips_from_a, skips_from_b), item_a, item_b)"
+    probes = candidates.where("large_a > 0 AND large_b > 0").selectExpr(
+        "item_a", "item_b", f"{skipper} AS item", "least(skips_from_a, skips_from_b) AS skips_from"
+    )
+    skipped = in_large.join(probes.select("item", "skips_from").distinct(), "item").where(
+        "size >= skips_from"
     )
-    partners = in_large.selectExpr("group", "item AS partner", "is_skipped AS partner_skipped")
     return (
-        probes.join(in_large, "item")
-        .join(partners, ["group", "partner"])
-        .where("is_skipped OR partner_skipped")
+        probes.join(skipped, ["item", "skips_from"])
+        .withColumn("item", F.expr("IF(item = item_a, item_b, item_a)"))
+        .join(in_large, ["group", "item"], "left_semi")
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("unlisted"))
+        .agg(F.count("*").alias("uncounted"))
     )
 
 
-def _spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle into all partitions: these rows are about to multiply, so few bytes mislead."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
-
+def _tiles(members: DataFrame, *tile: str) -> DataFrame:
+    """The `entries` of each tile of each group, rarest item first."""
+    entries = F.sort_array(F.collect_list(F.struct("groups", "item", "large"))).alias("entries")
+    return spread(members, "group", *tile).groupBy("group", *tile).agg(entries)
 
-def _tiles(members: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("item", "groups")))
-    return _spread(members, "group", "tile").groupBy("group", "tile").agg(entries.alias("entries"))
 
+def _stripes(tiles: DataFrame) -> DataFrame:
+    """The stripes of groups that are a single tile."""
+    each = tiles.selectExpr("*", "posexplode(entries) AS (index, own)")
+    return each.selectExpr("group", "own.*", "slice(entries, index + 2, size(entries)) AS partners")
 
-def _pairs_within(tiles: DataFrame) -> DataFrame:
-    firsts = tiles.select("entries", F.posexplode("entries").alias("index", "a"))
-    return firsts.selectExpr("a", "explode(slice(entries, index + 2, size(entries))) AS b")
 
-
-def _pairs_across(tiles: DataFrame) -> DataFrame:
+def _stripes_between(tiles: DataFrame) -> DataFrame:
+    """The stripes of larger groups: one for each item and each tile."""
     others = tiles.selectExpr("group", "tile AS other_tile", "entries AS others")
-    earlier = tiles.where("tile > 0").selectExpr("*", "explode(sequence(0, tile - 1)) AS other_tile")
-    matched = join_groups(earlier, others, ["group", "other_tile"])
-    firsts = _spread(matched, "group", "tile", "other_tile").selectExpr(
-        "others", "explode(entries) AS a"
+    wanted = tiles.selectExpr("*", "explode(sequence(0, tiles - 1)) AS other_tile")
+    matched = spread(join_groups(wanted, others, ["group", "other_tile"]), "group", "tile")
+    each = matched.selectExpr("group", "others", "explode(entries) AS own")
+    return each.selectExpr("group", "own.*", "filter(others, other -> other > own) AS partners")
+
+
+def _count_partners(stripes: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs that may qualify, with the number of stripes in which they are `shared`."""
+    groups, partners = F.col("groups"), F.col("partners")
+    if threshold.similarity:
+        # A partner with many more groups cannot be similar, even if it has all of the item's.
+        ratio = threshold.similarity
+        most = F.expr(f"groups * {ratio.denominator} DIV {ratio.numerator}")
+        stripes = stripes.withColumn("most_groups", most)
+        partners = F.expr("filter(partners, other -> other.groups <= most_groups)")
+    share_of_item = F.pmod(F.xxhash64("group"), F.ceil(groups / _GROUPS_PER_TASK))
+    sent = stripes.select(
+        "item", "groups", "large", share_of_item.alias("part"), partners["item"].alias("partners")
     )
-    return firsts.selectExpr("a", "explode(others) AS b")
-
-
-def _count_pairs(listed: DataFrame, threshold: Threshold) -> DataFrame:
-    """Count the listed pairs, except those whose items differ too much in frequency to qualify."""
-    groups_a, groups_b = F.col("a.groups"), F.col("b.groups")
+    counted = (
+        spread(sent, "item", "part")
+        .withColumn("partner", F.explode("partners"))
+        .groupBy("item", "part", "groups", "large", "partner")
+        .count()
+    )
+    is_partial = groups > _GROUPS_PER_TASK
+    may_qualify = threshold.is_met(F.col("count") + F.col("large"), groups, groups)
     return (
-        listed.where(threshold.is_met(F.least(groups_a, groups_b), groups_a, groups_b))
-        .selectExpr("least(a.item, b.item) AS item_a", "greatest(a.item, b.item) AS item_b")
+        counted.where(is_partial | may_qualify)
+        .selectExpr("least(item, partner) AS item_a", "greatest(item, partner) AS item_b", "count")
         .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"))
+        .agg(F.sum("count").alias("shared"))
     )
 
 

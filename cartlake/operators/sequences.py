@@ -9,7 +9,7 @@ how even the stretches are, never the result. Without a hot key the plan is the
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -106,49 +106,47 @@ class Sequences:
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
         self.key, self.order = list(key), list(order)
+        self._key_hash = F.xxhash64(F.lit(0), *key)
+        self._place = F.struct(self._key_hash.alias("_key_hash"), *order)
         self._cuts = self._sample_cuts(rows)
 
-    def _sample_cuts(self, rows: DataFrame) -> list[str]:
-        """Sampled places in the sequences of hot keys, as JSON; at most `_MAX_CUTS` of them."""
+    def _sample_cuts(self, rows: DataFrame) -> dict[int, list[str]]:
+        """For the hash of each hot key, sampled places in its sequence as JSON."""
         every = int(rows.sparkSession.conf.get(STRETCH_ROWS_OPTION, str(DEFAULT_STRETCH_ROWS)))
-        draw = F.xxhash64(*self.key, *self.order)
         sample = (
-            rows.select(*self.key, *self.order)
-            .where(draw % every == 0)
+            rows.where(F.xxhash64(*self.key, *self.order) % every == 0)
+            .select(self._key_hash, F.to_json(self._place).alias("place"))
             .distinct()
-            .orderBy(draw)
-            .limit(_MAX_CUTS)
-            .select(F.to_json(F.struct(*self.key, *self.order)), *self.key)
-            .collect()
+            .orderBy(F.xxhash64("place"))
+            .take(_MAX_CUTS)
         )
-        cuts_per_key = Counter(row[1:] for row in sample)
-        return [row[0] for row in sample if cuts_per_key[row[1:]] >= _CUTS_OF_A_HOT_KEY]
+        cuts = defaultdict(list)
+        for key_hash, place in sample:
+            cuts[key_hash].append(place)
+        return {key: places for key, places in cuts.items() if len(places) >= _CUTS_OF_A_HOT_KEY}
 
     def scan(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add one column per measure."""
         if not self._cuts:
             return self._scan_within(rows, self.key, measures)
 
-        stretch = [*self.key, "_stretch"]
-        rows = self._with_stretch(rows)
-        order = F.struct(*self.order)
+        is_hot = self._key_hash.isin(list(self._cuts))
+        rows = rows.withColumn("_stretch", F.when(is_hot, self._cuts_before(rows)))
+        stretch, order = [*self.key, "_stretch"], F.struct(*self.order)
         earlier = (
             Window.partitionBy(*self.key)
             .orderBy("_stretch")
             .rowsBetween(Window.unboundedPreceding, -1)
         )
+        summaries = (measure.summary(order).alias(name) for name, measure in measures.items())
+        folds = (measure.fold(name).over(earlier).alias(name) for name, measure in measures.items())
         carried = (
-            rows.where("_is_cut")
+            rows.where(is_hot)
             .groupBy(stretch)
-            .agg(*(measure.summary(order).alias(name) for name, measure in measures.items()))
-            .select(
-                *stretch,
-                F.struct(
-                    *(m.fold(name).over(earlier).alias(name) for name, m in measures.items())
-                ).alias("_carried"),
-            )
+            .agg(*summaries)
+            .select(*stretch, F.struct(*folds).alias("_carried"))
         )
-        # `carried` has at most two rows per cut, whatever the size of the input.
+        # `carried` has a row per stretch, so fewer than 2 * _MAX_CUTS whatever the input's size.
         scanned = join_groups(
             self._scan_within(rows, stretch, measures), F.broadcast(carried), stretch, "left"
         )
@@ -156,34 +154,27 @@ class Sequences:
             name: measure.resume(F.col(name), F.col("_carried")[name])
             for name, measure in measures.items()
         }
-        return scanned.withColumns(resumed).drop("_stretch", "_is_cut", "_carried")
+        return scanned.withColumns(resumed).drop("_stretch", "_carried")
 
     def _scan_within(self, rows: DataFrame, part: list[str], measures: dict) -> DataFrame:
         window = Window.partitionBy(*part).orderBy(*self.order)
         return rows.withColumns({name: m.within(window) for name, m in measures.items()})
 
-    def _with_stretch(self, rows: DataFrame) -> DataFrame:
-        """Add `_stretch`, the number of cuts before the row, and `_is_cut`: is its key hot?"""
-        place = F.struct(*self.key, *self.order)
-        cuts_type = ArrayType(rows.select(place).schema[0].dataType)
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self._cuts)}]"), cuts_type))
-        stretch = F.col("_stretch")
-
-        # A binary search, unrolled so that it stays inside generated code.
-        rows = rows.withColumn("_stretch", F.lit(0))
-        for power in reversed(range(len(self._cuts).bit_length())):
-            further = stretch + 2**power
-            passed = F.get(cuts, further - 1) < place
-            rows = rows.withColumn("_stretch", F.when(passed, further).otherwise(stretch))
-
-        def has_key_of(cut: Column) -> Column:
-            same = F.lit(True)
-            for name in self.key:
-                same &= cut[name].eqNullSafe(F.col(name))
-            return same
-
-        neighbours = F.get(cuts, stretch - 1), F.get(cuts, stretch)
-        return rows.withColumn("_is_cut", has_key_of(neighbours[0]) | has_key_of(neighbours[1]))
+    def _cuts_before(self, rows: DataFrame) -> Column:
+        """The number of cuts before a row, by binary search in a constant array."""
+        places = [place for of_key in self._cuts.values() for place in of_key]
+        cuts_type = ArrayType(rows.select(self._place).schema[0].dataType)
+        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(places)}]"), cuts_type))
+        steps = F.lit([2**power for power in reversed(range(len(places).bit_length()))])
+
+        def search(place: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                is_before = F.get(cuts, passed + step - 1) < place
+                return F.when(is_before, passed + step).otherwise(passed)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        return F.transform(F.array(self._place), search)[0]
 
 
 def scan_in_order(

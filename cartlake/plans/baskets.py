@@ -66,7 +66,7 @@ def product_groups(lines: DataFrame, min_baskets: int, min_similarity: float) ->
 
 def cart_influence(lines: DataFrame, iterations: int, damping: float) -> DataFrame:
     """PageRank of products, where each step from one cart position to the next is a link."""
-    placed = lines.dropna(subset="add_to_cart_order")
+    placed = lines.where("add_to_cart_order IS NOT NULL")
     steps = scan_in_order(
         placed, ["order_id"], ["add_to_cart_order", "product_id"], before=previous("product_id")
     )

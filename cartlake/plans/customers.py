@@ -20,14 +20,18 @@ from cartlake.tables import Shop
 ORDER_SEQUENCE = ["order_number", "order_id"]
 
 
+def customer_orders(shop: Shop) -> DataFrame:
+    return shop.orders.where("user_id IS NOT NULL")
+
+
 def customer_lines(shop: Shop) -> DataFrame:
     """The lines that can be traced to a customer, with `user_id`."""
-    return shop.lines.join(shop.orders.select("order_id", "user_id").dropna(), "order_id")
+    return shop.lines.join(customer_orders(shop).select("order_id", "user_id"), "order_id")
 
 
 def sequenced_orders(shop: Shop) -> DataFrame:
     """The orders that have a place in a customer's sequence."""
-    return shop.orders.dropna(subset=["user_id", "order_number"])
+    return customer_orders(shop).where("order_number IS NOT NULL")
 
 
 def order_days(orders: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def order_days(orders: DataFrame) -> DataFrame:
 def customer_summary(shop: Shop) -> DataFrame:
     """One row per customer: orders, rhythm, items, variety, reorders and favourite department."""
     ordering = (
-        shop.orders.dropna(subset="user_id")
+        customer_orders(shop)
         .groupBy("user_id")
         .agg(
             F.count("*").alias("total_orders"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.instants import utc_date
+from cartlake.functions.nulls import all_present
 from cartlake.operators.envelopes import with_envelope
 from cartlake.operators.joins import stack
 from cartlake.operators.sequences import (
@@ -73,7 +74,7 @@ def arrival_outcomes(log: DataFrame, spec: TableSpec) -> DataFrame:
     """Each change as first, newer, late or replayed, judged by what had arrived before it."""
     stamp = ["_connector_ts_ms", "_source_lsn"]
     arrival = ["_kafka_timestamp", "_partition", "_offset"]
-    changes = log.dropna(subset=list(spec.key)).select(*spec.key, *stamp, *arrival)
+    changes = log.where(all_present(*spec.key)).select(*spec.key, *stamp, *arrival)
     changes = materialize(changes.distinct())
     of_key = Sequences(changes, spec.key, arrival)
     of_stamp = Sequences(changes, [*spec.key, *stamp], arrival)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.instants import instant, utc_date
+from cartlake.functions.nulls import all_present
 from cartlake.operators.changes import (
     VERSION,
     applicable_changes,
@@ -130,7 +131,7 @@ def product_at_sale(line_log: DataFrame, product_log: DataFrame) -> DataFrame:
         "_offset",
         F.struct(*VERSION, "is_deleted", *PRODUCTS.values).alias("edit"),
     )
-    timeline = materialize(stack([sales, edits.dropna(subset="committed_ms")]).distinct())
+    timeline = materialize(stack([sales, edits.where(all_present("committed_ms"))]).distinct())
     in_order = ["committed_ms", "is_sale", "order_id", "_offset"]
     known = scan_in_order(timeline, ["product_id"], in_order, product=greatest_before("edit"))
     is_live = ~F.col("product.is_deleted")
@@ -152,6 +153,6 @@ def compacted_log(log: DataFrame, spec: TableSpec, keep_from_ms: int) -> DataFra
     """
     is_recent = F.col("_kafka_timestamp") >= F.timestamp_millis(F.lit(keep_from_ms))
     recent = top_per_group(log.where(is_recent), ["_partition", "_offset"], ["_ingested_at"], 1)
-    older = latest_per_key(log.where(~is_recent).dropna(subset=list(spec.key)), spec.key)
+    older = latest_per_key(log.where(~is_recent & all_present(*spec.key)), spec.key)
     kept = older.unionByName(recent.drop("place"))
     return kept.withColumn("arrival_date", utc_date("_kafka_timestamp"))

@@ -19,7 +19,9 @@ from cartlake.operators.sequences import (
     previous,
     scan_in_order,
 )
+from cartlake.sources.files import Files
 from cartlake.sources.scratch import materialize
+from cartlake.sources.stored import no_rows
 
 # Two quotes further apart than this are taken for two faults, and both lines are then reported.
 MAX_LINES_PER_RECORD = 10_000
@@ -27,6 +29,8 @@ MAX_LINES_PER_RECORD = 10_000
 
 def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
     """`file_name`, `record_no` (1 is the header) and `record_text` of some UTF-8 CSV files."""
+    if not Files(spark, path).matching(path):
+        return no_rows(spark, "file_name string, record_no bigint, record_text string")
     lines = _numbered_lines(spark, path)
     spans = _multiline_spans(lines).select(
         "file_name", "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no")

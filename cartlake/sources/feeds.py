@@ -93,7 +93,7 @@ class FileFeed:
     def _subscribed(self, messages: DataFrame) -> DataFrame:
         if self.topics is not None:
             messages = messages.where(F.col("topic").isin(list(self.topics)))
-        return messages.repartition(self.tasks) if self.tasks else messages
+        return messages.repartition(self.tasks, "msg_offset") if self.tasks else messages
 
     def _start_offsets(self, spark: SparkSession, checkpoint: str) -> list[Sequence]:
         files, record = Files(spark, checkpoint), f"{checkpoint}/start_offsets.json"

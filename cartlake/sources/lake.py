@@ -8,14 +8,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.changes import CHANGE_COLUMNS, live
+from cartlake.operators.envelopes import logged_messages
 from cartlake.settings import Settings
 from cartlake.sources import catalog
 from cartlake.sources.files import Files
 from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.stored import AppendLog, KeyedTable, MergeTable, ParquetTable
-from cartlake.tables import Shop, TableSpec, ddl
+from cartlake.tables import ALL_TABLES, Shop, TableSpec, ddl
 
 LAYERS = ("bronze", "silver", "gold")
+AREAS = (*LAYERS, "source", "quarantine", "feeds", "state", "models", "outbox")
 
 
 class Lake:
@@ -96,6 +98,11 @@ class Lake:
 
         return Shop(current_rows)
 
+    def all_messages(self) -> dict[TableSpec, DataFrame]:
+        """The messages in the existing bronze tables, as the input of the feed audits."""
+        logs = {spec: self.bronze(spec) for spec in ALL_TABLES}
+        return {spec: logged_messages(log.read()) for spec, log in logs.items() if log.exists()}
+
     def register_tables(self) -> None:
         """Enter every stored table of the three layers in the session's catalog."""
         self.create_namespaces()

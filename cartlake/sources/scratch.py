@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartlake.session import side_by_side
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -34,6 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """Materialize frames that do not depend on each other, side by side."""
+    spark = frames[0].sparkSession
+    shared_folder(spark)
+    return side_by_side(spark, materialize, frames)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the length of the block. Once read, Spark plans with their true size."""

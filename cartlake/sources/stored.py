@@ -22,6 +22,7 @@ Check = Callable[[DataFrame], None]
 
 # This many neighbouring values of a table's first key column share a slice.
 _SLICE_RUN_BITS = 20
+_FILES_PER_TASK = 4
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -58,7 +59,9 @@ class AppendLog:
     def create(self, schema: StructType) -> None:
         """Declare the columns, so that readers can start before the first rows arrive."""
         if not self.exists():
-            self._files.make_folder(self.path)
+            # With the sink's own log in place, readers trust it instead of listing the files.
+            sink_log = "/_spark_metadata" if self.format == "parquet" else ""
+            self._files.make_folder(self.path + sink_log)
             self._files.write_once(self._schema_file, schema.simpleString())
         self.register()
 
@@ -98,11 +101,9 @@ class ParquetTable:
     def read(self, if_missing: str | None = None) -> DataFrame:
         """The current rows. `if_missing` is a schema to answer with before the first write."""
         version = self.versions.latest()
-        if version.number:
-            return self._read(version, version.folders)
-        if if_missing is None:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return no_rows(self.spark, if_missing)
+        if if_missing and not version.number:
+            return no_rows(self.spark, if_missing)
+        return self._read(version, version.folders)
 
     def notes(self) -> dict:
         """What the last writer recorded with its rows, such as the micro-batch it applied."""
@@ -138,6 +139,8 @@ class ParquetTable:
             self.register()
 
     def _schema(self, version: Version) -> StructType:
+        if not version.details:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
         return StructType.fromJson(version.details["schema"])
 
     def _read(self, version: Version, folders: list[str]) -> DataFrame:
@@ -171,27 +174,24 @@ class KeyedTable(ParquetTable):
         run = f"shiftright(coalesce(CAST(`{self.key[0]}` AS BIGINT), 0), {_SLICE_RUN_BITS})"
         return F.expr(f"pmod({run}, {self.slices})").alias(self._slice_name)
 
-    def _folders_near(self, version: Version, keys: DataFrame) -> list[str] | None:
-        """The folders that can hold `keys`, or None if there are no keys.
+    def _touched_slices(self, keys: DataFrame) -> set[int]:
+        return set(keys.agg(F.collect_set(self._slice())).first()[0])
 
-        Folders written under another slice count always qualify, and so are filed anew.
-        """
-        touched = keys.agg(F.collect_set(self._slice())).first()[0]
-        if not touched:
-            return None
-        near = []
+    def _folders_of(self, version: Version, slices: set[int]) -> list[str]:
+        """Folders written under another slice count always qualify, and so are filed anew."""
+        found = []
         for folder in version.folders:
             name, number = folder.split("/")[1].split("=")
-            if name != self._slice_name or int(number) in touched:
-                near.append(folder)
-        return near
+            if name != self._slice_name or int(number) in slices:
+                found.append(folder)
+        return found
 
     def matching(self, keys: DataFrame, if_missing: StructType | str) -> DataFrame:
         """The stored rows that equal a row of `keys`, which holds some leading key columns."""
         version = self.versions.latest()
         if not version.number:
             return no_rows(self.spark, if_missing)
-        near = self._read(version, self._folders_near(version, keys) or [])
+        near = self._read(version, self._folders_of(version, self._touched_slices(keys)))
         return join_groups(near, keys, keys.columns, "left_semi")
 
     def update(
@@ -236,22 +236,25 @@ class KeyedTable(ParquetTable):
         self, keys: DataFrame, new_rows: Callable[[DataFrame | None], DataFrame], notes: dict
     ) -> None:
         current = self.versions.latest()
-        near = self._folders_near(current, keys)
-        if near is None:
+        touched = self._touched_slices(keys)
+        if not touched:
             return
+        near = self._folders_of(current, touched)
         if current.number:
             # Stored rows pass semi and anti joins only: they are not shuffled for a small batch.
             stored = self._read(current, near)
             changed = new_rows(join_groups(stored, keys, keys.columns, "left_semi"))
             kept = join_groups(stored, keys, keys.columns, "left_anti")
-            rows = kept.unionByName(self._gathered(changed))
+            rows = kept.unionByName(self._gathered(changed, touched))
         else:
-            rows = self._gathered(new_rows(None))
+            rows = self._gathered(new_rows(None), touched)
         untouched = sorted(set(current.folders) - set(near))
         self._publish(current, untouched + self._write(rows, current), rows.schema, notes)
 
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Rows of a slice side by side, so that a shuffled batch does not become tiny files."""
+    def _gathered(self, rows: DataFrame, slices: set[int]) -> DataFrame:
+        """Rows of a slice side by side, lest every task write a tiny file into every slice."""
+        if len(slices) <= _FILES_PER_TASK:
+            return rows
         sliced = rows.select("*", self._slice())
         return sliced.hint("rebalance", self._slice_name).drop(self._slice_name)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.functions.nulls import all_present
 from cartlake.operators.envelopes import change_log, with_image
 from cartlake.operators.joins import stack
 from cartlake.plans.history import compacted_log
@@ -59,7 +60,7 @@ def unusable_messages(messages: DataFrame, spec: TableSpec) -> DataFrame:
         F.when(F.isnull("msg_value"), "tombstone")
         .when(F.isnull("envelope"), "unreadable")
         .when(F.isnull("image"), "no_image")
-        .when(F.expr(" OR ".join(f"image.{name} IS NULL" for name in spec.key)), "null_key")
+        .when(~all_present(*(f"image.{name}" for name in spec.key)), "null_key")
     )
     labelled = parsed.select(
         F.lit(spec.feed).alias("feed"), reason.alias("reason"), *messages.columns

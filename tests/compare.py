@@ -19,6 +19,11 @@ def open_export(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def fetch(folder: str | Path, sql: str) -> list[tuple]:
+    with open_export(folder) as database:
+        return database.sql(sql).fetchall()
+
+
 def _plain(table: pa.Table) -> pa.Table:
     """The table with nullable columns and timestamps in UTC without a zone."""
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
@@ -37,8 +42,8 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, folder: str | Path) -> None:
-    """Column names, their order, their types and all rows must agree."""
+def assert_matches_sql(rows: DataFrame, sql: str, folder: str | Path) -> int:
+    """Column names, their order, their types and all rows must agree. Returns the row count."""
     with open_export(folder) as database:
         expected = _plain(pa.table(database.sql(sql)))
     actual = _plain(rows.toArrow())
@@ -46,3 +51,4 @@ def assert_matches_sql(rows: DataFrame, sql: str, folder: str | Path) -> None:
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} != {expected.num_rows} rows"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or all(map(_same, got, wanted)), f"{got} != {wanted}"
+    return actual.num_rows
