@@ -98,7 +98,7 @@ COMMANDS = {
     "load-csv": [
         commands.load_csv,
         _argument("files", nargs="+", type=_pair(_table), metavar="TABLE=PATH"),
-        _argument("--quarantine", action="store_true", help="set bad records aside and load the rest"),
+        _argument("--quarantine", action="store_true", help="load all but the bad records"),
     ],
     "reload-database": [commands.reload_database, _TABLES, _SCHEMA],
     "snapshot": [commands.snapshot, _TABLES, _SCHEMA],
@@ -123,7 +123,10 @@ COMMANDS = {
         _argument("columns", nargs="+", type=_pair(), metavar="NAME=TYPE"),
     ],
     "compact": [commands.compact, _TABLES, _argument("--keep-from", required=True)],
-    "unused-folders": [commands.unused_folders, _argument("--keep-versions", type=int, default=100)],
+    "unused-folders": [
+        commands.unused_folders,
+        _argument("--keep-versions", type=int, default=100, help="versions left to open readers"),
+    ],
     "top-products": [
         commands.top_products,
         _argument("--limit", type=int, default=gold.DEFAULT_TOP_PRODUCTS),

@@ -118,8 +118,8 @@ def reload_database(lake: Lake, tables: Sequence[TableSpec], schema: str) -> Non
 
 def snapshot(lake: Lake, tables: Sequence[TableSpec], schema: str) -> list[dict]:
     """Write a snapshot message per row, from the database if one is set, else the source tables."""
-    taken_at_ms = time.time_ns() // 1_000_000
-    written = loading.write_snapshot(lake, _source_tables(lake, schema), taken_at_ms, tables, schema)
+    source, taken_at_ms = _source_tables(lake, schema), time.time_ns() // 1_000_000
+    written = loading.write_snapshot(lake, source, taken_at_ms, tables, schema)
     return [{"feed_path": written.path}]
 
 

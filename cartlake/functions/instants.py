@@ -34,7 +34,7 @@ def period_start(millis: Column, length_ms: int) -> Column:
     return millis - F.pmod(millis, F.lit(length_ms))
 
 
-def utc_hour(timestamp: str) -> Column:
+def utc_hour(timestamp: Column | str) -> Column:
     return F.timestamp_millis(period_start(F.unix_millis(timestamp), HOUR_MS))
 
 

@@ -96,7 +96,12 @@ def _dangling(name: str, table: str, entity: str) -> str:
 
 
 def _shared(name: str, table: str, owner: str, place: str) -> str:
-    return _rule(name, table, f"{owner} {place}", f"count(*) OVER (PARTITION BY {owner}, {place}) > 1")
+    copies = f"count(*) OVER (PARTITION BY {owner}, {place})"
+    return _rule(name, table, f"{owner} {place}", f"{copies} > 1")
+
+
+def _outside(name: str, column: str, highest: int) -> str:
+    return _rule(name, "orders", column, f"{column} NOT BETWEEN 0 AND {highest}")
 
 
 QUALITY_REPORT = " UNION ALL ".join(
@@ -107,8 +112,8 @@ QUALITY_REPORT = " UNION ALL ".join(
         _shared("line_position", "order_lines", "order_id", "add_to_cart_order"),
         _dangling("product_aisle", "products", "aisle"),
         _dangling("product_department", "products", "department"),
-        _rule("order_dow", "orders", "order_dow", "order_dow NOT BETWEEN 0 AND 6"),
-        _rule("order_hour", "orders", "order_hour_of_day", "order_hour_of_day NOT BETWEEN 0 AND 23"),
+        _outside("order_dow", "order_dow", 6),
+        _outside("order_hour", "order_hour_of_day", 23),
         _shared("order_number", "orders", "user_id", "order_number"),
     ]
 )

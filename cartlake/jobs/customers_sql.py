@@ -39,7 +39,8 @@ FROM ordering LEFT JOIN buying USING (user_id) LEFT JOIN favourite USING (user_i
 
 PURCHASE_HISTORY = f"""
 WITH purchases AS (
-    SELECT *, basket - row_number() OVER (PARTITION BY user_id, product_id ORDER BY basket) AS streak
+    SELECT *,
+           basket - row_number() OVER (PARTITION BY user_id, product_id ORDER BY basket) AS streak
     FROM source_order_lines JOIN {_BASKETS} USING (order_id))
 SELECT user_id, product_id, count(*) AS times_bought, min(basket) AS first_basket,
        max(basket) AS last_basket, baskets - max(basket) AS baskets_since,

@@ -16,9 +16,11 @@ from cartlake.tables import ORDER_LINES, ORDERS, PRODUCTS
 
 PRODUCT_VERSIONS = f"""
 WITH opening AS (
-    SELECT *, [product_name, aisle_id::VARCHAR, department_id::VARCHAR, is_deleted::VARCHAR] AS state
+    SELECT *,
+           [product_name, aisle_id::VARCHAR, department_id::VARCHAR, is_deleted::VARCHAR] AS state
     FROM {changes(PRODUCTS)} WHERE ts_ms IS NOT NULL
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY product_id ORDER BY {OLDEST_FIRST}))
+    QUALIFY state IS DISTINCT FROM
+            lag(state) OVER (PARTITION BY product_id ORDER BY {OLDEST_FIRST}))
 SELECT product_id, (row_number() OVER in_order)::INT AS version_no, product_name, aisle_id,
        department_id, is_deleted, updated_at AS valid_from,
        lead(updated_at) OVER in_order AS valid_to
@@ -65,7 +67,8 @@ PRODUCT_AT_SALE = f"""
 SELECT sale.order_id, sale.product_id, sale.committed_at AS sold_at,
        CASE WHEN is_deleted THEN 'deleted' WHEN NOT is_deleted THEN 'live' ELSE 'unknown' END
            AS product_state,
-       if(is_deleted, NULL, product_name) AS product_name, if(is_deleted, NULL, aisle_id) AS aisle_id,
+       if(is_deleted, NULL, product_name) AS product_name,
+       if(is_deleted, NULL, aisle_id) AS aisle_id,
        if(is_deleted, NULL, department_id) AS department_id
 FROM {LINE_INSERTS} AS sale
 LEFT JOIN {changes(PRODUCTS)} AS edit

@@ -5,15 +5,24 @@ from __future__ import annotations
 from cartlake.jobs.marts_sql import product_leaderboard
 from cartlake.jobs.shared_sql import field, latest, live, merged, messages, wide_lines
 from cartlake.operators.envelopes import CONNECTOR_FIELDS, SOURCE_FIELDS
-from cartlake.tables import AISLES, ALL_TABLES, DEPARTMENTS, ORDER_LINES, ORDERS, PRODUCTS, TableSpec
+from cartlake.tables import (
+    AISLES,
+    ALL_TABLES,
+    DEPARTMENTS,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCTS,
+    TableSpec,
+)
 
 
 def _bronze(spec: TableSpec) -> str:
+    def member(image: str, name: str, kind: str) -> str:
+        written_as = "VARCHAR" if kind == "string" else "BIGINT"
+        return f"""'"{name}":' || to_json({field(image, name, kind)}::{written_as})"""
+
     def image_json(image: str) -> str:
-        members = (
-            f"""'"{name}":' || to_json({field(image, name, kind)}{"" if kind == "string" else "::BIGINT"})"""
-            for name, kind in spec.columns.items()
-        )
+        members = (member(image, *column) for column in spec.columns.items())
         return f"if({image} IS NULL, NULL, '{{' || concat_ws(',', {', '.join(members)}) || '}}')"
 
     source = (

@@ -34,7 +34,9 @@ def approx_hot_products(
     return monitoring.hot_products(lake, min_share)
 
 
-def stream_demand_by_time(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+def stream_demand_by_time(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
     """Keep the demand mart current as orders are inserted, moved and deleted."""
     export, lake = Export(spark, data_dir), lake or Lake.scratch(spark)
     await_all(totals.start_demand_by_time(lake, export.feed(ORDERS)))

@@ -47,7 +47,8 @@ GROUP BY ALL
 
 TRENDING_PRODUCTS = f"""
 SELECT window_start,
-       row_number() OVER (PARTITION BY window_start ORDER BY count(*) DESC, product_id)::INT AS place,
+       row_number() OVER (PARTITION BY window_start
+                          ORDER BY count(*) DESC, product_id)::INT AS place,
        product_id, count(*) AS purchases
 FROM (SELECT product_id, time_bucket(INTERVAL 6 HOUR, committed_at)
                          - to_hours(unnest([0, 6, 12, 18])) AS window_start

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from cartlake import loading
 from cartlake.functions.instants import epoch_ms
 from cartlake.operators.envelopes import snapshot_contents
+from cartlake.operators.frames import literal_rows
+from cartlake.session import side_by_side
 from cartlake.sources.export import Export
 from cartlake.sources.lake import Lake
-from cartlake.sources.stored import literal_rows
-from cartlake.session import side_by_side
 from cartlake.streaming import bronze
 from cartlake.streaming.runner import await_all
 from cartlake.tables import ALL_TABLES, ORDERS, PRODUCTS, TableSpec

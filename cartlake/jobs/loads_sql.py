@@ -40,7 +40,8 @@ def _load_report(spec: TableSpec) -> str:
     return f"""(
     WITH parsed AS {_parsed_records(spec)},
     repeated AS (
-        SELECT 1 FROM parsed WHERE fault IS NULL GROUP BY {", ".join(spec.key)} HAVING count(*) > 1),
+        SELECT 1 FROM parsed WHERE fault IS NULL
+        GROUP BY {", ".join(spec.key)} HAVING count(*) > 1),
     counted AS (
         SELECT count(*) AS records, count(fault) AS bad_records,
                (SELECT count(*) FROM repeated) AS repeated_keys
@@ -51,7 +52,8 @@ def _load_report(spec: TableSpec) -> str:
                        THEN 'loaded' ELSE 'rejected' END AS status
         FROM counted)
     SELECT '{spec.name}' AS table_name, *,
-           if(status = 'loaded', records, (SELECT count(*) FROM source_{spec.entity}s)) AS rows_after
+           if(status = 'loaded', records, (SELECT count(*) FROM source_{spec.entity}s))
+               AS rows_after
     FROM judged)"""
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake import gold
-from cartlake.operators.joins import stack
+from cartlake.operators.frames import stack
 from cartlake.session import side_by_side
 from cartlake.sources.export import Export
 from cartlake.sources.lake import Lake
@@ -57,7 +57,7 @@ def gold_including_deleted(
 
 
 def gold_publish(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Publish all five marts over their earlier versions, and list their totals beside the inputs."""
+    """Publish all five marts over their earlier versions, and list their control totals."""
     export = Export(spark, data_dir)
     gold.publish_marts(lake or Lake.scratch(spark), export)
     return stack(mart.totals(spark.table(f"gold.{mart.name}"), export) for mart in gold.ALL_MARTS)

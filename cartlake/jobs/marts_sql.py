@@ -47,6 +47,14 @@ def _best_products(condition: str) -> str:
     FROM ({TOP_PRODUCTS}) WHERE {condition} ORDER BY product_rank, product_id LIMIT 10"""
 
 
+def _totals(mart: str, rows: str, counter: str, table: str = "source_order_lines") -> str:
+    return f"""
+    SELECT '{mart}' AS mart, count(*) AS row_count,
+           coalesce(sum({counter}), 0)::BIGINT AS counted_rows,
+           (SELECT count(*) FROM {table}) AS input_rows
+    FROM ({rows})"""
+
+
 TOP_PRODUCTS = product_leaderboard(WIDE_LINES)
 
 TOP_AISLES = f"""
@@ -74,18 +82,13 @@ FROM {WIDE_LINES} GROUP BY order_dow, order_hour_of_day
 """
 
 MART_TOTALS = " UNION ALL ".join(
-    f"""
-    SELECT '{mart}' AS mart, count(*) AS row_count,
-           coalesce(sum({counter}), 0)::BIGINT AS counted_rows,
-           (SELECT count(*) FROM {table}) AS input_rows
-    FROM ({rows})"""
-    for mart, rows, counter, table in (
-        ("top_products_clean", TOP_PRODUCTS, "total_purchases", "source_order_lines"),
-        ("top_aisles_clean", TOP_AISLES, "total_items_sold", "source_order_lines"),
-        ("reorder_rate_by_department_clean", DEPARTMENT_REORDERS, "total_items", "source_order_lines"),
-        ("average_basket_size_clean", BASKET_SIZE, "total_items", "source_order_lines"),
-        ("order_demand_by_time", DEMAND_BY_TIME, "total_orders", "source_orders"),
-    )
+    [
+        _totals("top_products_clean", TOP_PRODUCTS, "total_purchases"),
+        _totals("top_aisles_clean", TOP_AISLES, "total_items_sold"),
+        _totals("reorder_rate_by_department_clean", DEPARTMENT_REORDERS, "total_items"),
+        _totals("average_basket_size_clean", BASKET_SIZE, "total_items"),
+        _totals("order_demand_by_time", DEMAND_BY_TIME, "total_orders", "source_orders"),
+    ]
 )
 
 DEMAND_BESIDE_BASKETS = """

@@ -90,11 +90,13 @@ ALL_ENVELOPES = f"({' UNION ALL '.join(envelopes(spec) for spec in ALL_TABLES)})
 
 LINE_INSERTS = f"""(
     SELECT DISTINCT order_id, product_id, committed_ms, epoch_ms(committed_ms) AS committed_at
-    FROM {changes(ORDER_LINES)} WHERE op = 'c' AND after IS NOT NULL AND committed_ms IS NOT NULL)"""
+    FROM {changes(ORDER_LINES)}
+    WHERE op = 'c' AND after IS NOT NULL AND committed_ms IS NOT NULL)"""
 
 ORDER_INSERTS = f"""(
     SELECT DISTINCT order_id, user_id, committed_ms, epoch_ms(committed_ms) AS committed_at
-    FROM {changes(ORDERS)} WHERE op = 'c' AND after IS NOT NULL AND committed_ms IS NOT NULL)"""
+    FROM {changes(ORDERS)}
+    WHERE op = 'c' AND after IS NOT NULL AND committed_ms IS NOT NULL)"""
 
 
 def wide_lines(lines: str, orders: str, products: str, aisles: str, departments: str) -> str:

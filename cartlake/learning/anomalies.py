@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.instants import HOUR_MS
 from cartlake.learning.store import Learned
 from cartlake.plans.feed_audit import IS_ROW_CHANGE, Messages, headers
-from cartlake.sources.scratch import materialize
+from cartlake.scratch import materialize
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _NORMAL_MAD = 0.6745

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.learning.store import Learned, holdout_split
-from cartlake.sources.scratch import materialize
+from cartlake.scratch import materialize
 from cartlake.tables import Shop
 
 

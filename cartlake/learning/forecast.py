@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.instants import HOUR_MS
 from cartlake.learning.store import Learned
 from cartlake.operators.changes import inserts
-from cartlake.sources.scratch import materialize
+from cartlake.scratch import materialize
 from cartlake.tables import ORDERS
 
 WEEK_HOURS = 7 * 24

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.learning.store import Learned, holdout_split, linear_score
 from cartlake.operators.ranking import top_per_group
 from cartlake.plans.customers import ORDER_SEQUENCE, sequenced_orders
-from cartlake.sources.scratch import materialize
+from cartlake.scratch import materialize
 from cartlake.tables import Shop
 
 # The shop records no gap longer than this.

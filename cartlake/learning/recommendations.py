@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.learning.store import Learned
-from cartlake.operators.joins import spread
+from cartlake.operators.frames import spread
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.operators.ranking import top_per_group
 from cartlake.operators.sequences import position, scan_in_order
 from cartlake.plans.baskets import basket_members
 from cartlake.plans.customers import customer_lines
-from cartlake.sources.scratch import materialize, materialize_all
+from cartlake.scratch import materialize, materialize_all
 from cartlake.tables import Shop
 
 MIN_RULE_BASKETS = 5
@@ -58,8 +58,8 @@ def recommend(shop: Shop, next_lines: DataFrame, n: int) -> Learned:
         .fillna(False, "is_hit")
         .select("user_id", "place", "product_id", "score", "is_hit")
     )
-    hits = {"hits": rows.where("is_hit").count(), "baseline_hits": popular.join(wanted, _PAIR).count()}
-    return Learned(rows, hits)
+    hits, baseline_hits = rows.where("is_hit").count(), popular.join(wanted, _PAIR).count()
+    return Learned(rows, {"hits": hits, "baseline_hits": baseline_hits})
 
 
 def _rules(lines: DataFrame) -> DataFrame:

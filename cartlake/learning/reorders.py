@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from cartlake.learning.store import Learned, holdout_split, linear_score
 from cartlake.operators.joins import join_groups
 from cartlake.plans.customers import customer_orders, purchase_history
+from cartlake.scratch import materialize
 from cartlake.session import side_by_side
-from cartlake.sources.scratch import materialize
 from cartlake.tables import Shop
 
 FEATURES = {

@@ -14,11 +14,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import spread
+from cartlake.operators.frames import literal_rows, spread
 from cartlake.plans.customers import customer_lines
 from cartlake.plans.marts import with_product
-from cartlake.sources.scratch import materialize
-from cartlake.sources.stored import literal_rows
+from cartlake.scratch import materialize
 from cartlake.tables import Shop
 
 MEAN_SHARE_SCHEMA = "segment int, customers bigint, department_id bigint, mean_share double"

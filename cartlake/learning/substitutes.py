@@ -17,7 +17,7 @@ from cartlake.operators.changes import VERSION, bulk_loaded
 from cartlake.operators.joins import align_groups, join_groups
 from cartlake.operators.ranking import top_per_group
 from cartlake.plans.customers import successive_baskets
-from cartlake.sources.scratch import materialize, materialize_all
+from cartlake.scratch import materialize, materialize_all
 from cartlake.tables import Shop
 
 # The aisle's shares may weigh as much as this many swaps.
@@ -48,18 +48,10 @@ def find_substitutes(shop: Shop, product_changes: DataFrame, n: int) -> Learned:
     swaps, shares = materialize_all(
         swaps.join(on_offer, "substitute_id", "left_semi"), _aisle_shares(on_offer, shop.lines)
     )
-    observed = materialize(swaps.where("split = 'fit'").groupBy(_PAIR).agg(F.expr("count(*) swaps")))
 
     # A product without swaps scores by its share alone, so only best sellers can make a list.
     best_sellers = _best_sellers(catalogue, shares, n)
-    own_shares = shares.selectExpr("substitute_id AS product_id", "share AS own_share")
-    totals = observed.groupBy("product_id").agg(F.sum("swaps").alias("all_swaps"))
-    pairs = align_groups([observed, best_sellers], _PAIR).join(shares, "substitute_id")
-    candidates = materialize(
-        join_groups(pairs, align_groups([totals, own_shares], ["product_id"]), ["product_id"], "left")
-        .fillna(0, ["swaps", "all_swaps", "own_share"])
-        .withColumn("share", F.expr("share / (1 - own_share)"))
-    )
+    candidates = materialize(_candidates(swaps.where("split = 'fit'"), best_sellers, shares))
     weight = _best_prior_weight(candidates)
     scored = candidates.selectExpr(
         *_PAIR, "swaps", f"(swaps + {weight} * share) / (all_swaps + {weight}) AS score"
@@ -116,6 +108,20 @@ def _best_sellers(catalogue: DataFrame, shares: DataFrame, n: int) -> DataFrame:
     return top_per_group(others, ["product_id"], best_first, n).select(_PAIR)
 
 
+def _candidates(swaps: DataFrame, best_sellers: DataFrame, shares: DataFrame) -> DataFrame:
+    """Pairs with their `swaps`, the product's `all_swaps` and the substitute's `share`."""
+    observed = swaps.groupBy(_PAIR).agg(F.count("*").alias("swaps"))
+    pairs = align_groups([observed, best_sellers], _PAIR).join(shares, "substitute_id")
+    totals = swaps.groupBy("product_id").agg(F.count("*").alias("all_swaps"))
+    own_shares = shares.selectExpr("substitute_id AS product_id", "share AS own_share")
+    products = align_groups([totals, own_shares], ["product_id"])
+    return (
+        join_groups(pairs, products, ["product_id"], "left")
+        .fillna(0, ["swaps", "all_swaps", "own_share"])
+        .withColumn("share", F.expr("share / (1 - own_share)"))
+    )
+
+
 def _best_prior_weight(candidates: DataFrame) -> int:
     """The weight under which each swap is best predicted from all the others."""
     left_out = [f"(swaps - 1 + {w} * share) / (all_swaps - 1 + {w})" for w in PRIOR_WEIGHTS]

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from cartlake.functions.csv_fields import field_text, split_record, typed_value
 from cartlake.functions.nulls import all_present
 from cartlake.operators.envelopes import snapshot_messages
-from cartlake.operators.joins import join_groups, stack
+from cartlake.operators.frames import no_rows, stack
+from cartlake.operators.joins import join_groups
+from cartlake.scratch import materialize
 from cartlake.sources.feeds import FileFeed
 from cartlake.sources.lake import Lake
-from cartlake.sources.scratch import materialize
-from cartlake.sources.stored import no_rows
 from cartlake.sources.versions import VersionLog
 from cartlake.tables import ALL_TABLES, Shop, TableSpec, ddl
 
@@ -95,7 +95,8 @@ def load_with_quarantine(lake: Lake, spec: TableSpec, records: DataFrame) -> Dat
         .where("copies > 1")
     )
     status = F.coalesce("fault", F.when(place > F.col("first"), "repeated_key"), F.lit("loaded"))
-    judged = materialize(join_groups(parsed, repeated, spec.key, "left").withColumn("status", status))
+    compared = join_groups(parsed, repeated, spec.key, "left")
+    judged = materialize(compared.withColumn("status", status))
 
     is_loaded = F.col("status") == "loaded"
     set_aside = judged.where(~is_loaded).selectExpr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.instants import instant
 from cartlake.functions.nulls import all_present
 from cartlake.operators.ranking import top_per_group
-from cartlake.sources.scratch import materialize
+from cartlake.scratch import materialize
 from cartlake.tables import TableSpec
 
 # Changes of one key sort ascending by these columns, nulls first. A bulk-loaded row has null in

@@ -87,7 +87,7 @@ def change_log(messages: DataFrame, spec: TableSpec) -> DataFrame:
         "topic AS _topic",
         "msg_partition AS _partition",
         "msg_offset AS _offset",
-        "IF(envelope IS NULL, CAST(msg_value AS STRING), NULL) AS _corrupt_record",
+        "IF(envelope IS NULL, make_valid_utf8(STRING(msg_value)), NULL) AS _corrupt_record",
         "msg_value AS _raw_value",
         "current_timestamp() AS _ingested_at",
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import join_groups, spread, stack
-from cartlake.sources.scratch import cached, materialize
+from cartlake.operators.frames import spread, stack
+from cartlake.operators.joins import join_groups
+from cartlake.scratch import cached, materialize
 
 # A score takes 16 bytes, so this many make a broadcast of a few tens of megabytes.
 MAX_BROADCAST_NODES = 2_000_000
@@ -65,7 +66,8 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
         (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
     loops = nodes.selectExpr("node AS source", "node AS target", "0L AS part", "0D AS share")
-    return stack([carrying, loops.join(sources.drop("outgoing"), "source", "left").fillna(1, "parts")])
+    with_parts = loops.join(sources.drop("outgoing"), "source", "left").fillna(1, "parts")
+    return stack([carrying, with_parts])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

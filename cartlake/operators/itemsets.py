@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import join_groups, stack
-from cartlake.sources.scratch import materialize
+from cartlake.operators.frames import stack
+from cartlake.operators.joins import join_groups
+from cartlake.scratch import materialize
 
 
 def frequent_sets(members: DataFrame, min_groups: int) -> DataFrame:
@@ -57,7 +58,9 @@ def _grow_prefixes(projected: DataFrame) -> DataFrame:
         .groupBy("prefix", "rest")
         .agg(F.sum("groups").alias("groups"))
     )
-    each_item = merged.selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (index, item)")
-    return each_item.selectExpr(
-        "array_append(prefix, item) AS prefix", "slice(rest, index + 2, size(rest)) AS rest", "groups"
+    all_but_last = "posexplode(slice(rest, 1, size(rest) - 1)) AS (index, item)"
+    return merged.selectExpr("*", all_but_last).selectExpr(
+        "array_append(prefix, item) AS prefix",
+        "slice(rest, index + 2, size(rest)) AS rest",
+        "groups",
     )

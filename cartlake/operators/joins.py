@@ -1,13 +1,14 @@
-"""Joins, unions and shuffles that the DataFrame API has no short form for."""
+"""Putting the figures of groups beside their rows, or beside each other."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.frames import stack
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner"
@@ -23,17 +24,6 @@ def join_groups(
     return rows.join(groups.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Shuffle into all partitions, for rows whose few bytes hide how much work they will cause."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *columns)
-
-
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, by column name; a column that a frame lacks is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
 def align_groups(frames: Iterable[DataFrame], on: Sequence[str]) -> DataFrame:
     """Different numeric aggregates of the same groups, side by side. `on` may be empty."""
     stacked = stack(frames)

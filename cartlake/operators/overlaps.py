@@ -22,8 +22,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.joins import join_groups, spread
-from cartlake.sources.scratch import materialize, materialize_all
+from cartlake.operators.frames import spread
+from cartlake.operators.joins import join_groups
+from cartlake.scratch import materialize, materialize_all
 
 TILE_SIZE = 512
 _GROUPS_PER_TASK = 50_000

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.operators.joins import join_groups
-from cartlake.operators.sequences import position, scan_in_order
-from cartlake.sources.scratch import materialize
+from cartlake.operators.sequences import Sequences, position
+from cartlake.scratch import materialize
 
 
 def top_per_group(
@@ -35,6 +35,6 @@ def with_dense_rank(rows: DataFrame, scores: Sequence[str], name: str) -> DataFr
     for score in scores:
         ascending[f"_{score}_missing"] = F.isnull(score)
         ascending[f"_{score}_negated"] = F.bitwise_not(score)
-    distinct = materialize(rows.select(*scores).distinct().withColumns(ascending))
-    ranks = scan_in_order(distinct, [], list(ascending), _place=position())
+    sortable = rows.select(*scores).withColumns(ascending)
+    ranks = Sequences(sortable, [], list(ascending)).scan(sortable.distinct(), _place=position())
     return join_groups(rows, ranks.select(*scores, F.col("_place").cast("int").alias(name)), scores)

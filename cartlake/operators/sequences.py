@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType
 from cartlake.operators.joins import join_groups
 
 STRETCH_ROWS_OPTION = "spark.cartlake.stretchRows"
-DEFAULT_STRETCH_ROWS = 50_000
+DEFAULT_STRETCH_ROWS = 20_000
 
 # On large inputs the sample stays at this size and the stretches grow instead.
 _MAX_CUTS = 8192

@@ -14,7 +14,7 @@ from cartlake.operators.joins import join_groups
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.operators.sequences import previous, scan_in_order
 from cartlake.plans.customers import customer_lines
-from cartlake.sources.scratch import materialize
+from cartlake.scratch import materialize
 from cartlake.tables import Shop
 
 
@@ -53,7 +53,8 @@ def frequent_bundles(lines: DataFrame, min_support: float, min_baskets: int) ->
 def product_groups(lines: DataFrame, min_baskets: int, min_similarity: float) -> DataFrame:
     """Products joined by any chain of strong pairs, named after their least product id."""
     links = overlapping_pairs(basket_members(lines), min_baskets, min_similarity)
-    followers = connected_components(links.select("item_a", "item_b")).toDF("product_id", "group_id")
+    components = connected_components(links.select("item_a", "item_b"))
+    followers = components.toDF("product_id", "group_id")
     grouped = (
         lines.select("product_id")
         .distinct()

@@ -14,7 +14,7 @@ from cartlake.operators.joins import align_groups, join_groups
 from cartlake.operators.percentiles import cumulative_histogram, median
 from cartlake.operators.sequences import opening, position, previous, running_total, scan_in_order
 from cartlake.plans.marts import with_product
-from cartlake.sources.scratch import materialize
+from cartlake.scratch import materialize
 from cartlake.tables import Shop
 
 ORDER_SEQUENCE = ["order_number", "order_id"]
@@ -124,7 +124,9 @@ def retention(shop: Shop) -> DataFrame:
     )
     last_weeks = visits.groupBy("user_id").agg(F.max("week").alias("week"))
     leavers = last_weeks.groupBy("week").agg(F.count("*").alias("leavers"))
-    weeks = materialize(align_groups([activity, leavers], ["week"]).withColumn("back", -F.col("week")))
+    weeks = materialize(
+        align_groups([activity, leavers], ["week"]).withColumn("back", -F.col("week"))
+    )
     customers = weeks.select(F.sum("leavers")).scalar()
     return scan_in_order(weeks, [], ["back"], retained_customers=running_total("leavers")).select(
         *activity.columns,

@@ -13,14 +13,9 @@ from pyspark.sql import functions as F
 from cartlake.functions.instants import utc_date
 from cartlake.functions.nulls import all_present
 from cartlake.operators.envelopes import with_envelope
-from cartlake.operators.joins import stack
-from cartlake.operators.sequences import (
-    Sequences,
-    greatest_before,
-    position,
-    previous,
-)
-from cartlake.sources.scratch import materialize
+from cartlake.operators.frames import stack
+from cartlake.operators.sequences import Sequences, greatest_before, position, previous
+from cartlake.scratch import materialize
 from cartlake.tables import TableSpec
 
 Messages = Mapping[TableSpec, DataFrame]

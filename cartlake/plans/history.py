@@ -18,7 +18,7 @@ from cartlake.operators.changes import (
     latest_per_key,
     live,
 )
-from cartlake.operators.joins import stack
+from cartlake.operators.frames import stack
 from cartlake.operators.ranking import top_per_group
 from cartlake.operators.sequences import (
     Sequences,
@@ -27,7 +27,7 @@ from cartlake.operators.sequences import (
     previous,
     scan_in_order,
 )
-from cartlake.sources.scratch import materialize
+from cartlake.scratch import materialize
 from cartlake.tables import ORDER_LINES, PRODUCTS, TableSpec, ddl
 
 
@@ -61,7 +61,8 @@ def net_changes(
     return states.where("old IS DISTINCT FROM new").select(
         *key,
         kind.alias("change_type"),
-        *(F.col(side)[name].alias(f"{side}_{name}") for side in ("old", "new") for name in spec.values),
+        *(F.col("old")[name].alias(f"old_{name}") for name in spec.values),
+        *(F.col("new")[name].alias(f"new_{name}") for name in spec.values),
     )
 
 

@@ -132,12 +132,11 @@ def demand_by_time(shop: Shop) -> DataFrame:
         F.sum("days_since_prior_order").alias("gap_days"),
         F.count("days_since_prior_order").alias("gaps"),
     )
-    return demand_from_totals(totals)
+    return with_mean_gap(totals).drop("gap_days", "gaps")
 
 
-def demand_from_totals(totals: DataFrame) -> DataFrame:
-    mean_gap = decimal_mean("gap_days", "gaps").alias("avg_days_since_previous_order")
-    return totals.select(*SLOT, "total_orders", "active_customer", mean_gap)
+def with_mean_gap(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("avg_days_since_previous_order", decimal_mean("gap_days", "gaps"))
 
 
 def basket_size(shop: Shop) -> DataFrame:

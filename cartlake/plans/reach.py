@@ -27,7 +27,8 @@ def product_reach(shop: Shop) -> DataFrame:
 
 def customer_sketches(shop: Shop) -> DataFrame:
     """The lines and a sketch of the customers of each department and weekday."""
-    lines = with_order(with_product(shop.lines, shop, "department_id"), shop, "user_id", "order_dow")
+    shelved = with_product(shop.lines, shop, "department_id")
+    lines = with_order(shelved, shop, "user_id", "order_dow")
     return lines.groupBy("department_id", "order_dow").agg(
         F.count("*").alias("total_items"),
         F.hll_sketch_agg("user_id", SKETCH_BITS).alias("customers"),

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.measures import LINE_TOTALS, line_totals, reorder_rate_pct, sums
 from cartlake.operators.changes import apply_changes, live
-from cartlake.operators.joins import join_groups, stack
+from cartlake.operators.frames import stack
+from cartlake.operators.joins import join_groups
 from cartlake.operators.percentiles import cumulative_histogram, percentile
 from cartlake.operators.ranking import top_per_group, with_dense_rank
 from cartlake.operators.sequences import position, running_total, scan_in_order
 from cartlake.plans.marts import SLOT, shelf_totals, with_order, with_product, with_shelf_names
-from cartlake.sources.scratch import materialize
+from cartlake.scratch import materialize
 from cartlake.tables import ORDER_LINES, ORDERS, Shop
 
-ROLLUP_LEVELS = {"aisle": ["department_id", "aisle_id"], "department": ["department_id"], "total": []}
+ROLLUP_LEVELS = {
+    "aisle": ["department_id", "aisle_id"],
+    "department": ["department_id"],
+    "total": [],
+}
 
 
 def enriched_lines(shop: Shop) -> DataFrame:

@@ -13,7 +13,9 @@ from cartlake.streaming.silver import start_silver
 from cartlake.tables import TableSpec
 
 
-def refresh_lake(lake: Lake, feeds: Mapping[TableSpec, Feed], include_deleted: bool = False) -> None:
+def refresh_lake(
+    lake: Lake, feeds: Mapping[TableSpec, Feed], include_deleted: bool = False
+) -> None:
     """Catch bronze up with the feeds, then silver with bronze, then publish all marts.
 
     The tables of a layer run side by side. Every stream resumes from its checkpoint, so a run

@@ -22,7 +22,7 @@ class Settings:
     silver_path: str | None = _setting(None, "silver layer, if not <root>/silver")
     gold_path: str | None = _setting(None, "gold layer, if not <root>/gold")
     checkpoint_path: str | None = _setting(None, "stream checkpoints, if not <root>/checkpoint")
-    table_format: str = _setting("parquet", "parquet, or a format with MERGE such as delta")
+    table_format: str = _setting("parquet", "parquet or delta")
     slices: int = _setting(256, "parts of a keyed Parquet table that are rewritten singly", int)
 
     topic_prefix: str = _setting("shop.source.", "text before the table name in a topic")
@@ -41,6 +41,10 @@ class Settings:
     jdbc_user: str | None = _setting(None, "database user")
     jdbc_password: str | None = field(default=None, repr=False)
 
+    def __post_init__(self) -> None:
+        if self.table_format not in ("parquet", "delta"):
+            raise ValueError(f"table_format must be parquet or delta, not {self.table_format!r}")
+
     @classmethod
     def from_env(cls, environ: Mapping[str, str] = os.environ, **overrides) -> Settings:
         """Overrides win over the environment. Empty variables and None count as unset."""

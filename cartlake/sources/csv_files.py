@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.csv_fields import closes_field, opens_field
+from cartlake.operators.frames import no_rows
 from cartlake.operators.sequences import (
     Sequences,
     greatest_before,
@@ -19,9 +20,8 @@ from cartlake.operators.sequences import (
     previous,
     scan_in_order,
 )
+from cartlake.scratch import materialize
 from cartlake.sources.files import Files
-from cartlake.sources.scratch import materialize
-from cartlake.sources.stored import no_rows
 
 # Two quotes further apart than this are taken for two faults, and both lines are then reported.
 MAX_LINES_PER_RECORD = 10_000
@@ -56,7 +56,8 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("text"),
     )
-    numbered = scan_in_order(materialize(lines), ["file_name"], ["split", "row"], line_no=position())
+    lines = materialize(lines)
+    numbered = scan_in_order(lines, ["file_name"], ["split", "row"], line_no=position())
     return materialize(numbered.select("file_name", "line_no", "text"))
 
 
@@ -68,10 +69,12 @@ def _multiline_spans(lines: DataFrame) -> DataFrame:
     )
     odd = materialize(odd)
     in_file = Sequences(odd, ["file_name"], ["line_no"])
-    linked = in_file.scan(odd, nth=position(), before=previous("line_no", "opens")).withColumn(
-        "can_close", F.expr("coalesce(before.opens, FALSE) AND closes")
-        & (F.col("line_no") - F.col("before.line_no") < MAX_LINES_PER_RECORD),
+    can_close = (
+        "coalesce(before.opens, FALSE) AND closes"
+        f" AND line_no - before.line_no < {MAX_LINES_PER_RECORD}"
     )
+    paired = in_file.scan(odd, nth=position(), before=previous("line_no", "opens"))
+    linked = paired.withColumn("can_close", F.expr(can_close))
     # A line such as `",4,7` could open or close; along a chain of those, every second closes.
     chain_start = greatest_before(F.when(~F.col("can_close"), F.col("nth")))
     closing = in_file.scan(linked, start=chain_start).where("can_close AND (nth - start) % 2 = 1")

@@ -81,7 +81,8 @@ class FileFeed:
         return self._subscribed(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        # By default Spark skips a new file whose time stamp is a week behind the newest one.
+        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         messages = reader.parquet(self.path)

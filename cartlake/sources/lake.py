@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.changes import CHANGE_COLUMNS, live
 from cartlake.operators.envelopes import logged_messages
+from cartlake.scratch import scratch_folder
 from cartlake.settings import Settings
 from cartlake.sources import catalog
 from cartlake.sources.files import Files
-from cartlake.sources.scratch import scratch_folder
 from cartlake.sources.stored import AppendLog, KeyedTable, MergeTable, ParquetTable
 from cartlake.tables import ALL_TABLES, Shop, TableSpec, ddl
 
@@ -120,4 +120,5 @@ class Lake:
         folder = self.settings.area_path(area)
         files = Files(self.spark, folder)
         prefix = f"{files.qualified(folder)}/"
-        return [path.removeprefix(prefix).split("/")[0] for path in files.matching(prefix + pattern)]
+        found = files.matching(prefix + pattern)
+        return [path.removeprefix(prefix).split("/")[0] for path in found]

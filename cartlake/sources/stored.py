@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from cartlake.operators.frames import no_rows, stack
 from cartlake.operators.joins import join_groups
 from cartlake.operators.ranking import top_per_group
+from cartlake.scratch import cached, materialize
 from cartlake.sources import catalog
 from cartlake.sources.files import Files
-from cartlake.sources.scratch import cached, materialize
 from cartlake.sources.versions import Version, VersionLog
 
 Check = Callable[[DataFrame], None]
@@ -25,19 +24,6 @@ _SLICE_RUN_BITS = 20
 _FILES_PER_TASK = 4
 
 
-def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-    return spark.range(1).where("FALSE").selectExpr(*nulls)
-
-
-def literal_rows(spark: SparkSession, rows: Sequence[NamedTuple], schema: str) -> DataFrame:
-    """A few named tuples as a frame, without the Python workers that `createDataFrame` starts."""
-    as_json = F.lit(json.dumps([row._asdict() for row in rows]))
-    return spark.sql("SELECT 1").select(F.inline(F.from_json(as_json, f"array<struct<{schema}>>")))
-
-
 class AppendLog:
     """A table that one stream appends to. Rows of an unfinished batch are never visible."""
 
@@ -195,42 +181,41 @@ class KeyedTable(ParquetTable):
         return join_groups(near, keys, keys.columns, "left_semi")
 
     def update(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        **notes,
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes
     ) -> None:
         """Set the rows of every changed key to `combine` of its stored rows and its changes."""
-        with cached(changes):
 
-            def combined(stored: DataFrame | None) -> DataFrame:
-                return combine(changes if stored is None else stored.unionByName(changes))
+        def combined(stored: DataFrame | None) -> DataFrame:
+            return combine(changes if stored is None else stack([stored, changes]))
 
+        with cached(changes):
             self._rewrite(changes.select(self.key), combined, notes)
 
     def upsert(self, changes: DataFrame, version: Sequence[str]) -> None:
-        """Insert new keys, and update a stored key if its change has the greater `version`."""
-        newest_first = [*(F.desc_nulls_last(name) for name in version), "_incoming"]
-        with cached(changes):
+        """Insert new keys, and update a stored key if its change has the greater `version`.
 
-            def winners(stored: DataFrame | None) -> DataFrame:
-                if stored is None:
-                    return changes
-                rivals = stored.withColumn("_incoming", F.lit(False)).unionByName(
-                    changes.withColumn("_incoming", F.lit(True))
-                )
-                return top_per_group(rivals, self.key, newest_first, 1).drop("place", "_incoming")
+        `changes` has one row per key.
+        """
 
+        def winners(stored: DataFrame | None) -> DataFrame:
+            if stored is None:
+                return changes
+            rivals = stored.withColumn("_incoming", F.lit(False)).unionByName(
+                changes.withColumn("_incoming", F.lit(True))
+            )
+            newest_first = [*map(F.desc_nulls_last, version), "_incoming"]
+            return top_per_group(rivals, self.key, newest_first, 1).drop("place", "_incoming")
+
+        with cached(changes):
             self._rewrite(changes.select(self.key), winners, {})
 
-    def put(self, rows: DataFrame, groups: DataFrame | None = None, **notes) -> None:
+    def put(self, rows: DataFrame, groups: DataFrame | None = None) -> None:
         """Store `rows` in place of the rows with their keys, or of all rows of `groups`.
 
-        `groups` holds some leading key columns and covers `rows`.
+        `groups` holds some leading key columns and covers `rows`. The keys are read more than
+        once, so they should come from a stored or cached frame.
         """
-        with cached(rows if groups is None else groups) as source:
-            keys = source.select(self.key) if groups is None else source
-            self._rewrite(keys, lambda stored: rows, notes)
+        self._rewrite(rows.select(self.key) if groups is None else groups, lambda stored: rows, {})
 
     def _rewrite(
         self, keys: DataFrame, new_rows: Callable[[DataFrame | None], DataFrame], notes: dict

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.nulls import all_present
 from cartlake.operators.envelopes import change_log, with_image
-from cartlake.operators.joins import stack
+from cartlake.operators.frames import stack
 from cartlake.plans.history import compacted_log
 from cartlake.sources.feeds import Feed, FileFeed
 from cartlake.sources.files import Files
@@ -44,7 +44,8 @@ def start_routing(lake: Lake, feed: Feed, tables: Sequence[str]) -> StreamingQue
     allowed = job.read(feed).where(F.col("topic").isin(topics))
     folder = routed_feed(lake).path
     Files(lake.spark, folder).make_folder(folder)
-    return job.start(allowed.writeStream.format("parquet").partitionBy("topic").option("path", folder))
+    writer = allowed.writeStream.format("parquet").partitionBy("topic")
+    return job.start(writer.option("path", folder))
 
 
 def routed_feed(lake: Lake, *tables: str) -> FileFeed:

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.instants import HOUR_MS, MINUTE_MS, instant, period_start
+from cartlake.scratch import cached
 from cartlake.sources.feeds import Feed
 from cartlake.sources.lake import Lake
-from cartlake.sources.scratch import cached
 from cartlake.sources.stored import ParquetTable
 from cartlake.streaming.runner import StreamJob
-from cartlake.streaming.views import LiveView, read_inserts
+from cartlake.streaming.views import LiveView
 from cartlake.tables import ORDER_LINES, ORDERS
 
 # The stored state is cut into periods of these lengths, so changing one needs a fresh start.
@@ -43,14 +43,14 @@ def start_early_order_lines(
     job = StreamJob(lake, "silver", EARLY_ORDER_LINES)
     period = period_start(F.col("committed_ms"), FIRST_LINES_MS)
     orders = (
-        read_inserts(job, order_feed, ORDERS, keep=["user_id"])
+        job.read_inserts(order_feed, ORDERS, keep=["user_id"])
         .dropDuplicates()
         .withColumn("period", F.explode(F.array(period, period + FIRST_LINES_MS)))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
         .withColumnRenamed("committed_ms", "ordered_ms")
     )
     lines = (
-        read_inserts(job, line_feed, ORDER_LINES)
+        job.read_inserts(line_feed, ORDER_LINES)
         .dropDuplicates()
         .withColumns({"period": period, "salt": F.pmod(F.hash("product_id"), F.lit(salts))})
         .withColumnRenamed("committed_ms", "added_ms")
@@ -76,7 +76,7 @@ def start_cart_sessions(lake: Lake, line_feed: Feed) -> StreamingQuery:
     job, sessions = CART_SESSIONS.job(lake), CART_SESSIONS.table(lake)
     periods = CART_SESSIONS.state(lake, "periods", ["order_id", "period"])
     changed_periods = (
-        read_inserts(job, line_feed, ORDER_LINES)
+        job.read_inserts(line_feed, ORDER_LINES)
         .dropDuplicates()
         .groupBy("order_id", period_start(F.col("committed_ms"), SESSION_PAUSE_MS).alias("period"))
         .agg(
@@ -144,8 +144,8 @@ def start_empty_order_alerts(lake: Lake, order_feed: Feed, line_feed: Feed) -> S
                 still_open.replace(empty.where(~is_due), clock_ms=clock_ms)
 
     time = F.col("committed_ms")
-    placed = read_inserts(job, order_feed, ORDERS).withColumn("ordered_ms", time)
-    added = read_inserts(job, line_feed, ORDER_LINES).withColumns(
+    placed = job.read_inserts(order_feed, ORDERS).withColumn("ordered_ms", time)
+    added = job.read_inserts(line_feed, ORDER_LINES).withColumns(
         {"first_line_ms": time, "last_line_ms": time}
     )
     events = placed.unionByName(added, allowMissingColumns=True)

@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.instants import utc_hour
-from cartlake.operators.changes import applicable_changes
-from cartlake.operators.envelopes import change_log
 from cartlake.plans.feed_audit import headers
+from cartlake.scratch import cached
 from cartlake.sources.feeds import Feed
 from cartlake.sources.lake import Lake
-from cartlake.sources.scratch import cached
 from cartlake.streaming.runner import StreamJob
 from cartlake.streaming.views import LiveView
 from cartlake.tables import ORDER_LINES, TableSpec
@@ -79,7 +77,7 @@ def distinct_changes_name(spec: TableSpec) -> str:
 def start_distinct_changes(lake: Lake, spec: TableSpec, feed: Feed) -> StreamingQuery:
     """Append each change to `silver.<table>_changes` when it is first seen, and never again."""
     job = StreamJob(lake, "silver", distinct_changes_name(spec))
-    changes = applicable_changes(change_log(job.read(feed), spec), spec, keep=["_op"]).selectExpr(
+    changes = job.read_changes(feed, spec, keep=["_op"]).selectExpr(
         *spec.columns, "_op AS op", "_connector_ts_ms AS ts_ms", "_source_lsn AS lsn"
     )
     return job.append(changes.dropDuplicates())
@@ -111,8 +109,7 @@ def start_hot_products(lake: Lake, line_feed: Feed, counters: int = 1000) -> Str
                     undercount=notes.get("undercount", 0) + cut,
                 )
 
-    changes = applicable_changes(change_log(job.read(line_feed), ORDER_LINES), ORDER_LINES)
-    return job.for_each_batch(changes.select("product_id"), apply)
+    return job.for_each_batch(job.read_changes(line_feed, ORDER_LINES).select("product_id"), apply)
 
 
 def hot_products(lake: Lake, min_share: float) -> DataFrame:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartlake.operators.changes import applicable_changes, inserts
+from cartlake.operators.envelopes import change_log
+from cartlake.operators.frames import no_rows
 from cartlake.session import default_options
 from cartlake.sources.feeds import Feed
 from cartlake.sources.lake import Lake
+from cartlake.tables import TableSpec
 
 # No message is ever too late, so state is never evicted and must not live on the heap.
 _STATE_ON_DISK = {
@@ -36,6 +40,12 @@ class StreamJob:
     def read(self, feed: Feed) -> DataFrame:
         return feed.stream(self.lake.spark, self.checkpoint)
 
+    def read_changes(self, feed: Feed, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+        return applicable_changes(change_log(self.read(feed), spec), spec, keep)
+
+    def read_inserts(self, feed: Feed, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+        return inserts(change_log(self.read(feed), spec), spec, keep)
+
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append `rows` to the job's table, each exactly once."""
         return self.start(self.lake.log(self.area, self.table).writer(rows))
@@ -48,10 +58,13 @@ class StreamJob:
         After a failure the last batch comes again under the same name. `apply` must either be
         idempotent or store that name with its result and skip a batch that it has applied.
         """
+        spark = self.lake.spark
 
         def apply_named(batch: DataFrame, batch_id: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            apply(batch, f"{query_id}/{batch_id}")
+            query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # A stateful stream's own session has adaptive execution off. The union moves the
+            # batch to ours, where joins on hot keys are split.
+            apply(no_rows(spark, batch.schema).union(batch), f"{query_id}/{batch_id}")
 
         return self.start(rows.writeStream.outputMode("update").foreachBatch(apply_named))
 

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartlake.functions.instants import instant, utc_hour
-from cartlake.functions.measures import sums
 from cartlake.operators.ranking import top_per_group
 from cartlake.plans.marts import with_product
+from cartlake.scratch import cached
 from cartlake.sources.feeds import Feed
 from cartlake.sources.lake import Lake
-from cartlake.sources.scratch import cached
-from cartlake.streaming.views import LiveView, read_inserts
+from cartlake.streaming.counters import Counters
+from cartlake.streaming.views import LiveView
 from cartlake.tables import ORDER_LINES, Shop
 
 DEPARTMENT_SALES = LiveView(
@@ -32,30 +32,26 @@ TRENDING_PRODUCTS = LiveView(
 def start_department_sales(lake: Lake, line_feed: Feed, shop: Shop) -> StreamingQuery:
     """Keep items and orders per department and hour current in `gold.live_department_sales`.
 
-    A stream cannot count distinct values, so every line also stands for a visit of its order to
-    the department, with the product left out. One de-duplication then serves both counts.
+    The catalogue is joined inside the batch, where a best seller's lines can be split over
+    tasks; a join in the stream itself would send them all to one.
     """
-    job, table, cell = DEPARTMENT_SALES.job(lake), DEPARTMENT_SALES.table(lake), DEPARTMENT_SALES.key
-    sold = with_product(read_inserts(job, line_feed, ORDER_LINES), shop, "department_id")
-    counted = (
-        sold.withColumn("sold_at", instant("committed_ms"))
-        .withColumn("window_start", utc_hour("sold_at"))
-        .selectExpr(
-            *cell,
-            "order_id",
-            "stack(2, product_id, committed_ms, 1, 0, NULL, NULL, 0, 1)"
-            " AS (product_id, committed_ms, total_items, distinct_orders)",
-        )
-        .dropDuplicates()
-        .groupBy(*cell)
-        .agg(*sums("total_items", "distinct_orders"))
-    )
+    job, cell = DEPARTMENT_SALES.job(lake), DEPARTMENT_SALES.key
+    columns = ["total_items", "distinct_orders"]
 
-    def apply(cells: DataFrame, batch: str) -> None:
+    def with_name(cells: DataFrame) -> DataFrame:
         named = cells.join(shop.departments, "department_id", "left")
-        table.put(named.select(*cell, "department", "total_items", "distinct_orders"))
+        return named.select(*cell, "department", *columns)
+
+    sales = Counters(DEPARTMENT_SALES.table(lake), columns, with_name)
+    orders = DEPARTMENT_SALES.state(lake, "orders", ["order_id", *cell])
+
+    def apply(new_lines: DataFrame, batch: str) -> None:
+        sold = with_product(new_lines, shop, "department_id").withColumns(
+            {"window_start": utc_hour(instant("committed_ms")), "total_items": F.lit(1)}
+        )
+        sales.add_with_distinct(sold, orders, "distinct_orders", batch)
 
-    return job.for_each_batch(counted, apply)
+    return job.for_each_batch(job.read_inserts(line_feed, ORDER_LINES).dropDuplicates(), apply)
 
 
 def start_trending_products(
@@ -68,7 +64,7 @@ def start_trending_products(
     """
     job, ranking = TRENDING_PRODUCTS.job(lake), TRENDING_PRODUCTS.table(lake)
     counts = (
-        read_inserts(job, line_feed, ORDER_LINES)
+        job.read_inserts(line_feed, ORDER_LINES)
         .dropDuplicates()
         .groupBy(F.window(instant("committed_ms"), length, slide), "product_id")
         .count()

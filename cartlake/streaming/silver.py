@@ -21,11 +21,12 @@ from cartlake.operators.changes import (
     latest_per_key,
 )
 from cartlake.operators.envelopes import change_log, with_image
+from cartlake.operators.frames import no_rows
 from cartlake.plans.history import version_history
+from cartlake.scratch import cached
 from cartlake.sources.feeds import MESSAGE_SCHEMA, Feed
 from cartlake.sources.lake import Lake
-from cartlake.sources.scratch import cached
-from cartlake.sources.stored import KeyedTable, no_rows
+from cartlake.sources.stored import KeyedTable
 from cartlake.streaming.runner import StreamJob
 from cartlake.tables import TableSpec, ddl
 
@@ -128,5 +129,4 @@ def start_history(lake: Lake, spec: TableSpec, feed: Feed) -> StreamingQuery:
             keys = changes.select(*spec.key)
             history.put(version_history(received.matching(keys, changes.schema), spec), keys)
 
-    changes = applicable_changes(change_log(job.read(feed), spec), spec)
-    return job.for_each_batch(changes.drop("ingested_at"), apply)
+    return job.for_each_batch(job.read_changes(feed, spec).drop("ingested_at"), apply)

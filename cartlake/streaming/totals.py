@@ -1,36 +1,25 @@
 """Totals that follow inserts, updates and deletes without being computed again.
 
 A state table holds the latest row of each key. A batch is compared with it to find the rows that
-enter (+1) and those they displace (-1), and only these are added to the stored totals.
-
-The totals are written first, each with the name of the batch, and the state last. A batch that
-is repeated after a failure therefore finds the same difference as before, and each table that
-already has it skips it; once the state is written, there is no difference left.
+enter and those that they displace, and only their difference is added to the stored totals. The
+state is written last, so a repeated batch finds either the same difference or none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake.functions.measures import LINE_TOTALS, decimal_mean, reorder_rate_pct, sums
-from cartlake.operators.changes import (
-    VERSION,
-    applicable_changes,
-    bulk_loaded,
-    latest_per_key,
-    live,
-)
-from cartlake.operators.envelopes import change_log
-from cartlake.operators.joins import join_groups
-from cartlake.plans.marts import SLOT
+from cartlake.functions.measures import LINE_TOTALS, reorder_rate_pct
+from cartlake.operators.changes import VERSION, bulk_loaded, latest_per_key, live
+from cartlake.plans.marts import SLOT, with_mean_gap
+from cartlake.scratch import cached
 from cartlake.sources.feeds import Feed
 from cartlake.sources.lake import Lake
-from cartlake.sources.scratch import cached
-from cartlake.sources.stored import KeyedTable
+from cartlake.streaming.counters import Counters
 from cartlake.streaming.views import LiveView
 from cartlake.tables import ORDER_LINES, ORDERS, TableSpec
 
@@ -55,7 +44,7 @@ def _follow_rows(
     feed: Feed,
     on_difference: Callable[[DataFrame, str], None],
 ) -> StreamingQuery:
-    """Call `on_difference` with the rows that each batch adds and removes, marked by `sign`."""
+    """Call `on_difference` with the rows that each batch adds (`sign` 1) and removes (-1)."""
     job, state = view.job(lake), view.state(lake, "rows", spec.key)
 
     def apply(changes: DataFrame, batch: str) -> None:
@@ -68,27 +57,10 @@ def _follow_rows(
             on_difference(leaving.unionByName(live(new).withColumn("sign", F.lit(1))), batch)
             state.upsert(newest, VERSION)
 
-    return job.for_each_batch(applicable_changes(change_log(job.read(feed), spec), spec), apply)
-
-
-def _add_once(
-    table: KeyedTable,
-    difference: DataFrame,
-    counters: Sequence[str],
-    batch: str,
-    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> None:
-    """Add a batch's difference to the counters of a table. A row goes when its first is zero."""
+    return job.for_each_batch(job.read_changes(feed, spec), apply)
 
-    def added(rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(table.key).agg(*sums(*counters))
-        return derive(totals.where(F.col(counters[0]) != 0))
 
-    if table.notes().get("batch") != batch:
-        table.update(derive(difference.select(*table.key, *counters)), added, batch=batch)
-
-
-def _signed_line_totals(lines: DataFrame) -> DataFrame:
+def _line_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("product_id").agg(
         F.sum("sign").alias("lines"),
         F.expr("sum(sign * coalesce(reordered, 0L)) AS reorders"),
@@ -104,17 +76,17 @@ def load_product_sales(lake: Lake, lines: DataFrame) -> None:
     """Start the product totals from bulk-loaded order lines, unless they have been started."""
     state = PRODUCT_SALES.state(lake, "rows", ORDER_LINES.key)
     if not state.exists():
-        totals = _signed_line_totals(lines.withColumn("sign", F.lit(1)))
+        totals = _line_counts(lines.withColumn("sign", F.lit(1)))
         PRODUCT_SALES.table(lake).replace(_with_rate(totals))
         state.replace(bulk_loaded(lines))
 
 
 def start_product_sales(lake: Lake, line_feed: Feed) -> StreamingQuery:
     """Keep purchases and reorders per product current in `gold.live_product_sales`."""
-    totals = PRODUCT_SALES.table(lake)
+    totals = Counters(PRODUCT_SALES.table(lake), LINE_TOTALS, _with_rate)
 
     def on_difference(lines: DataFrame, batch: str) -> None:
-        _add_once(totals, _signed_line_totals(lines), LINE_TOTALS, batch, _with_rate)
+        totals.add(_line_counts(lines), batch)
 
     return _follow_rows(lake, PRODUCT_SALES, ORDER_LINES, line_feed, on_difference)
 
@@ -129,37 +101,19 @@ def product_sales(lake: Lake) -> DataFrame:
 
 
 def start_demand_by_time(lake: Lake, order_feed: Feed) -> StreamingQuery:
-    """Keep the demand mart current in `gold.live_demand_by_time`.
-
-    Distinct customers stay exact under deletes because the orders of each customer and slot
-    are counted: a customer enters or leaves a slot when that count passes zero.
-    """
-    mart = DEMAND_BY_TIME.table(lake)
-    visits = DEMAND_BY_TIME.state(lake, "customers", ["user_id", *SLOT])
-
-    def with_mean_gap(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("avg_days_since_previous_order", decimal_mean("gap_days", "gaps"))
+    """Keep the demand mart current in `gold.live_demand_by_time`, exact under moves and deletes."""
+    columns = ["total_orders", "active_customer", "gap_days", "gaps"]
+    mart = Counters(DEMAND_BY_TIME.table(lake), columns, with_mean_gap)
+    customers = DEMAND_BY_TIME.state(lake, "customers", ["user_id", *SLOT])
 
     def on_difference(orders: DataFrame, batch: str) -> None:
-        per_visit = orders.groupBy(visits.key).agg(
-            F.sum("sign").alias("total_orders"),
-            F.expr("sum(sign * coalesce(BIGINT(days_since_prior_order), 0)) AS gap_days"),
-            F.expr("sum(IF(days_since_prior_order IS NULL, 0, sign)) AS gaps"),
+        difference = orders.selectExpr(
+            *customers.key,
+            "sign AS total_orders",
+            "sign * coalesce(BIGINT(days_since_prior_order), 0) AS gap_days",
+            "IF(days_since_prior_order IS NULL, 0, sign) AS gaps",
         )
-        with cached(per_visit):
-            counts = per_visit.select(*visits.key, "total_orders")
-            stored = visits.matching(counts.select(visits.key), counts.schema)
-            compared = join_groups(
-                per_visit, stored.withColumnRenamed("total_orders", "before"), visits.key, "left"
-            )
-            entering = F.expr(
-                "IF(user_id IS NULL, 0, BIGINT(before + total_orders > 0) - BIGINT(before > 0))"
-            )
-            difference = compared.fillna(0, "before").withColumn("active_customer", entering)
-            counters = ["total_orders", "active_customer", "gap_days", "gaps"]
-            per_slot = difference.groupBy(SLOT).agg(*sums(*counters))
-            _add_once(mart, per_slot, counters, batch, with_mean_gap)
-            _add_once(visits, counts, ["total_orders"], batch)
+        mart.add_with_distinct(difference, customers, "active_customer", batch)
 
     return _follow_rows(lake, DEMAND_BY_TIME, ORDERS, order_feed, on_difference)
 

@@ -7,13 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cartlake.operators.changes import inserts
-from cartlake.operators.envelopes import change_log
-from cartlake.sources.feeds import Feed
 from cartlake.sources.lake import Lake
 from cartlake.sources.stored import KeyedTable
 from cartlake.streaming.runner import StreamJob
-from cartlake.tables import TableSpec
 
 
 @dataclass(frozen=True)
@@ -36,8 +32,3 @@ class LiveView:
 
     def read(self, lake: Lake) -> DataFrame:
         return self.table(lake).read(if_missing=self.schema)
-
-
-def read_inserts(job: StreamJob, feed: Feed, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """The inserts in a feed with their `committed_ms`, repeats included."""
-    return inserts(change_log(job.read(feed), spec), spec, keep)

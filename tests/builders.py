@@ -90,7 +90,7 @@ def arrow_table(columns: dict[str, str], rows: Sequence[Sequence]) -> pa.Table:
     return pa.table(arrays)
 
 
-def frame(spark: SparkSession, columns: dict[str, str] | str, rows: Sequence[Sequence]) -> DataFrame:
+def frame(spark: SparkSession, columns: dict[str, str] | str, rows: Sequence[tuple]) -> DataFrame:
     """`columns` maps names to types, or lists the names of bigint columns."""
     if isinstance(columns, str):
         columns = dict.fromkeys(columns.split(), "bigint")

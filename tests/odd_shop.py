@@ -9,13 +9,22 @@ import json
 import random
 
 from cartlake.functions.instants import DAY_MS, MINUTE_MS
-from cartlake.tables import AISLES, ALL_TABLES, DEPARTMENTS, ORDER_LINES, ORDERS, PRODUCTS, TableSpec
+from cartlake.tables import (
+    AISLES,
+    ALL_TABLES,
+    DEPARTMENTS,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCTS,
+    TableSpec,
+)
 from tests.builders import START_MS, Message
 
 NAMES = [None, "", " ", "cold case", "Cold Case", 'a,"b"\\', "two\nlines", "crème 🍐", "NULL"]
 DEPARTMENT_NAMES = ["cold case", "Cold Case", "cold case", None, "cold case "]
 PRODUCT_IDS = [1, 1, 1, 1, *range(2, 15), -5, 2**40]
 ORDER_IDS = [*range(1, 140), -3, 3_000_000_000]
+CHANGED_ORDER_IDS = [*[9] * 8, *range(5, 22), 200, -3, None]
 VALUES = {
     "department_id": [1, 2, 3, 4, 99, None],
     "aisle_id": [1, 2, 3, 4, 5, 77, None],
@@ -79,7 +88,8 @@ def _row(chance: random.Random, spec: TableSpec, key: tuple) -> tuple:
 def _moment(chance: random.Random, days=(0, 7, 14, 21, 24)) -> int:
     """An instant on or just beside the boundaries that the jobs use."""
     minutes = chance.choice([0, 0, 15, 30, 60, 61, 360])
-    return START_MS + chance.choice(days) * DAY_MS + minutes * MINUTE_MS + chance.choice([-1, 0, 0, 1])
+    boundary = START_MS + chance.choice(days) * DAY_MS + minutes * MINUTE_MS
+    return boundary + chance.choice([-1, 0, 0, 1])
 
 
 def _image(chance: random.Random, spec: TableSpec, key: tuple) -> dict:
@@ -92,7 +102,7 @@ def _image(chance: random.Random, spec: TableSpec, key: tuple) -> dict:
 
 
 def _envelope(chance: random.Random, spec: TableSpec) -> str:
-    ids = {**VALUES, "product_id": PRODUCT_IDS, "order_id": [*[9] * 8, *range(5, 22), 200, -3, None]}
+    ids = {**VALUES, "product_id": PRODUCT_IDS, "order_id": CHANGED_ORDER_IDS}
     key = tuple(chance.choice(ids[name]) for name in spec.key)
     op = chance.choice(["r", "c", "c", "c", "c", "u", "u", "d", "d", "D", None])
 
@@ -119,11 +129,13 @@ def _feed(chance: random.Random, spec: TableSpec) -> list[Message]:
     rows, offsets, value = [], [60, 0, 2**33], None
     for _ in range(400 if spec == ORDER_LINES else 150):
         if chance.random() < 0.9:
-            value = chance.choice(BROKEN_VALUES) if chance.random() < 0.1 else _envelope(chance, spec)
+            is_broken = chance.random() < 0.1
+            value = chance.choice(BROKEN_VALUES) if is_broken else _envelope(chance, spec)
         partition = chance.randrange(3)
         offsets[partition] += chance.choice([*[1] * 12, 2, 70])
         topic = chance.choice([*[f"shop.source.{spec.name}"] * 20, f"shop.source.{spec.name} "])
-        key, body = chance.choice([None, b'{"order_id":1}']), None if value is None else value.encode()
+        key = chance.choice([None, b'{"order_id":1}'])
+        body = None if value is None else value.encode()
         rows.append(Message(offsets[partition], partition, topic, _moment(chance), key, body))
     rows += chance.choices(rows, k=20)
     chance.shuffle(rows)

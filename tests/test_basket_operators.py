@@ -27,7 +27,8 @@ def members_of(spark, groups):
 @pytest.mark.parametrize("min_shared, similarity", [(1, 0), (4, 0), (2, 0.3)])
 def test_overlapping_pairs(spark, monkeypatch, tile_size, min_shared, similarity):
     monkeypatch.setattr(overlaps, "_GROUPS_PER_TASK", 25)
-    groups = random_groups(2, [1, 2, 3, 5, 9] * 18 + [30, 30, 60, 500, 500], [2**40, *range(-3, 36)])
+    sizes = [1, 2, 3, 5, 9] * 18 + [30, 30, 60, 500, 500]
+    groups = random_groups(2, sizes, [2**40, *range(-3, 36)])
     counts = Counter(item for group in groups for item in group)
     shared = Counter(pair for group in groups for pair in combinations(group, 2))
     expected = sorted(

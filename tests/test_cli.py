@@ -13,7 +13,7 @@ from tests.odd_shop import odd_tables
 FILES = {
     "departments": "department_id,department\n1,dairy\n",
     "aisles": "aisle_id,aisle\n1,yogurt\n",
-    "products": 'product_id,product_name,aisle_id,department_id\n1,"Skyr,\nplain",1,1\n2,Kefir,1,\n',
+    "products": 'product_id,name,aisle_id,department_id\n1,"Skyr,\nplain",1,1\n2,Kefir,1,\n',
     "orders": "order_id,user_id,eval_set,order_number,order_dow,order_hour_of_day,days\n"
     "1,7,prior,1,0,09,\n2,7,prior,2,0,09,15.0\n",
     "order_products_prior": "order_id,product_id,position,reordered\n1,1,1,0\n2,1,1,1\n2,2,2,0\n",
@@ -59,7 +59,8 @@ def test_a_rejected_load_fails_unless_bad_records_are_set_aside(run, tmp_path):
     (tmp_path / "aisles.csv").write_text("aisle_id,aisle\n1,a\n1,b\n")
     delivery = f"aisles={tmp_path}/aisles.csv"
     assert run("load-csv", delivery, status=1)[0]["repeated_keys"] == 1
-    assert run("load-csv", delivery, "--quarantine")[0]["records"] == {"loaded": 1, "repeated_key": 1}
+    (report,) = run("load-csv", delivery, "--quarantine")
+    assert report["records"] == {"loaded": 1, "repeated_key": 1}
 
 
 def test_live_tables_and_reports_run_on_one_mixed_feed(spark, run, tmp_path, monkeypatch):

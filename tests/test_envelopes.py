@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from cartlake.operators.changes import applicable_changes
 from cartlake.operators.envelopes import change_log, snapshot_contents, snapshot_messages
+from cartlake.plans.feed_audit import schema_drift
 from cartlake.tables import AISLES, ORDERS, PRODUCTS
 from tests.builders import MESSAGE_COLUMNS, envelope, frame, messages, physical_plan, tuples
 
@@ -55,6 +56,12 @@ def test_an_absurd_change_time_gives_no_instant_and_no_error(spark):
     assert tuples(applicable_changes(log, AISLES), "aisle_id", "updated_at") == [(1, None)]
 
 
+def test_an_undeclared_field_given_twice_counts_once_with_its_last_value(spark):
+    twice = '{"after":{"aisle_id":1,"a":1,"b":null,"a":null,"b":{"nested":2}}}'
+    drift = schema_drift({AISLES: frame(spark, MESSAGE_COLUMNS, messages(AISLES, [twice]))})
+    assert tuples(drift, "field_name", "messages", "filled") == [("a", 1, 0), ("b", 1, 1)]
+
+
 def test_filters_do_not_repeat_the_parse(spark, odd_export):
     log = change_log(spark.read.parquet(f"{odd_export}/order_messages.parquet"), ORDERS)
     filtered = applicable_changes(log, ORDERS).where("user_id > 3 AND NOT is_deleted")
@@ -77,5 +84,6 @@ def test_a_snapshot_parses_back_to_its_rows(spark, products):
     assert set(lineage) == {("r", "true", "source", "products", "shop.products")}
 
     contents = snapshot_contents(snapshot).collect()
-    assert sorted(tuple(json.loads(row.after_json).values()) for row in contents) == sorted(products)
+    images = [tuple(json.loads(row.after_json).values()) for row in contents]
+    assert sorted(images) == sorted(products)
     assert {(row.op, row.ts_ms) for row in contents} == {("r", 1234)}

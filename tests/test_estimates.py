@@ -57,7 +57,8 @@ def test_sketches_of_many_customers_stay_small_and_close(spark):
 def test_capture_lag(spark, export):
     exact = f"""
         SELECT feed, arrival::DATE, list_sort(list(epoch_ms(arrival) - committed_ms))
-        FROM {ALL_ENVELOPES} WHERE op IN ('c', 'u', 'd') AND committed_ms IS NOT NULL GROUP BY ALL"""
+        FROM {ALL_ENVELOPES}
+        WHERE op IN ('c', 'u', 'd') AND committed_ms IS NOT NULL GROUP BY ALL"""
     lags_of = {(feed, day): lags for feed, day, lags in fetch(export, exact)}
     rows = audits.approx_capture_lag(spark, export).collect()
     assert len(rows) == len(lags_of)

@@ -19,7 +19,12 @@ REORDERED = {(2, 100), (4, 100), (77, 101)}
 ROWS = {
     AISLES: [(1, "fruit"), (2, "yogurt"), (3, "unused")],
     DEPARTMENTS: [(10, "produce"), (20, "dairy")],
-    PRODUCTS: [(100, "Banana", 1, 10), (101, "Apple", 1, 10), (200, "Skyr", 2, 20), (201, "Cup", 1, 20)],
+    PRODUCTS: [
+        (100, "Banana", 1, 10),
+        (101, "Apple", 1, 10),
+        (200, "Skyr", 2, 20),
+        (201, "Cup", 1, 20),
+    ],
     ORDERS: [
         (1, 7, "prior", 1, 0, 9, None),
         (2, 7, "prior", 2, 0, 9, 7),
@@ -78,8 +83,11 @@ def test_demand_by_time(shop):
 
 
 def test_basket_size(shop):
-    expected = [(None, None, 1, 1, 1, 1.0, 1.0), (0, 9, 3, 6, 4, 2.0, 4 / 3), (3, 18, 1, 3, 3, 3, 3)]
-    assert tuples(marts.basket_size(shop)) == expected
+    assert tuples(marts.basket_size(shop)) == [
+        (None, None, 1, 1, 1, 1.0, 1.0),
+        (0, 9, 3, 6, 4, 2.0, 4 / 3),
+        (3, 18, 1, 3, 3, 3.0, 3.0),
+    ]
 
 
 def test_exact_halves_go_away_from_zero(spark):
@@ -103,7 +111,8 @@ def test_serving(spark, lake, shop):
     gold.publish_mart(lake, gold.TOP_PRODUCTS, shop)
 
     def served(**request):
-        return [(r.product_id, r.product_rank) for r in gold.best_products(spark, **request).collect()]
+        rows = gold.best_products(spark, **request).collect()
+        return [(row.product_id, row.product_rank) for row in rows]
 
     assert served(limit=4) == [(100, 1), (101, 2), (200, 3), (201, 4)]
     assert served(department="dairy") == [(200, 3), (201, 4)]

@@ -214,7 +214,8 @@ def test_a_snapshot_through_all_layers_gives_the_marts_of_the_source(spark, lake
     for _ in range(2):
         refresh_lake(lake, feeds)
     for spec in ALL_TABLES:
-        assert tuples(spark.table(f"bronze.{spec.name}"), *spec.columns) == tuples(source.table(spec))
+        bronze = spark.table(f"bronze.{spec.name}")
+        assert tuples(bronze, *spec.columns) == tuples(source.table(spec))
         assert lake.silver(spec).versions.latest().number == 1
     for mart in gold.ALL_MARTS:
         published = spark.table(f"gold.{mart.name}")

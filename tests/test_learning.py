@@ -124,9 +124,9 @@ def test_every_odd_product_is_placed_in_a_fit_department(spark, odd_export):
 
 def test_segments_are_settled_and_no_worse_than_favourite_departments(spark, lake, export):
     counts = defaultdict(Counter)
-    known = f"SELECT user_id, department_id FROM {WIDE_LINES} WHERE user_id + department_id IS NOT NULL"
-    for user, department in fetch(export, known):
-        counts[user][department] += 1
+    for user, department in fetch(export, f"SELECT user_id, department_id FROM {WIDE_LINES}"):
+        if None not in (user, department):
+            counts[user][department] += 1
     rows = models.customer_segments(spark, export, lake).toPandas()
     assert dict(zip(rows.user_id, rows.total_items)) == {u: c.total() for u, c in counts.items()}
     assert set(rows.segment) <= set(range(8))
@@ -156,8 +156,8 @@ def test_recommendations_are_new_complete_and_ordered(spark, lake, export, mediu
     for user, product in fetch(export, f"SELECT user_id, product_id FROM {WIDE_LINES}"):
         if user is not None:
             owned[user].add(product)
-    next_lines = "SELECT user_id, product_id FROM train_order_lines JOIN source_orders USING (order_id)"
-    wanted = set(fetch(export, next_lines))
+    next_lines = "train_order_lines JOIN source_orders USING (order_id)"
+    wanted = set(fetch(export, f"SELECT user_id, product_id FROM {next_lines}"))
     for user, *row in tuples(models.product_recommendations(spark, export, lake)):
         listed[user].append(row)
 
@@ -200,12 +200,14 @@ def test_a_deleted_product_is_replaced_by_what_customers_swap_it_for(spark, lake
     """Customers swap 1 for 2. Product 3 sells more but comes with either, and 4 is elsewhere."""
     baskets = [[1, 3], [2, 3, 4], [1, 3]]
     orders = [(10 * u + n, u, "prior", n, 0, 0, None) for u in range(1, 21) for n in range(3)]
+    aisles = {1: 1, 2: 1, 3: 1, 4: 2, 5: None}
+    deletion = envelope(PRODUCTS, "d", before=(1, None, None, None))
     export = write_export(
         tmp_path,
-        source_products=[(1, "", 1, 1), (2, "", 1, 1), (3, "", 1, 1), (4, "", 2, 1), (5, "", None, 1)],
+        source_products=[(product, "", aisle, 1) for product, aisle in aisles.items()],
         source_orders=orders,
         source_order_lines=[(row[0], p, 1, 0) for row in orders for p in baskets[row[3]]],
-        product_messages=messages(PRODUCTS, [envelope(PRODUCTS, "d", before=(1, None, None, None))]),
+        product_messages=messages(PRODUCTS, [deletion]),
     )
     rows = models.product_substitutes(spark, export, lake)
     assert stored_metrics(lake, "product_substitutes")["prior_weight"] == 1

@@ -29,7 +29,7 @@ STATEMENTS = {
 
 
 def until_it_succeeds(monkeypatch, run):
-    """Run a stream again and again, stopping it once right after it publishes each of its tables."""
+    """Run a stream again and again, stopping it once after each table that it publishes."""
     publish, published = VersionLog.publish, set()
 
     def publish_and_stop(log, *arguments, **details):
@@ -110,7 +110,8 @@ def test_hot_products_stay_within_their_bound_in_a_small_summary(lake, tmp_path,
     for batch in range(4):
         passing = [product for product in range(100 * batch + 10, 100 * batch + 15)] * 12
         rare = range(1000 + 100 * batch, 1030 + 100 * batch)
-        lines.deliver(*(line(1, product) for product in [*[1] * 50, *[2] * 10, *passing, *rare]), None)
+        products = [*[1] * 50, *[2] * 10, *passing, *rare]
+        lines.deliver(*(line(1, product) for product in products), None)
     until_it_succeeds(
         monkeypatch, lambda: await_all(monitoring.start_hot_products(lake, lines.feed, counters))
     )

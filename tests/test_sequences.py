@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cartlake.operators import sequences
 from cartlake.operators.ranking import with_dense_rank
 from cartlake.operators.sequences import STRETCH_ROWS_OPTION, Sequences, position, scan_in_order
-from cartlake.sources.scratch import materialize
+from cartlake.scratch import materialize
 from tests.builders import frame, physical_plan, tuples
 
 

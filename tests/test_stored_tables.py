@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cartlake.operators.changes import VERSION
+from cartlake.scratch import shared_folder
 from cartlake.settings import Settings
 from cartlake.sources.lake import Lake
-from cartlake.sources.scratch import shared_folder
 from cartlake.sources.stored import MergeTable, merge_conditions
 from cartlake.sources.versions import VersionLog
 from tests.builders import frame, tuples
@@ -111,8 +111,9 @@ def test_a_catalog_format_table_is_created_by_its_first_changes(spark, lake):
 
 
 def test_the_merge_condition_orders_versions_with_nulls_first(spark):
-    versions = [(None, None, None, None), (None, 9, 0, 0), (1, None, 5, 0), (1, 2, 3, 0), (1, 2, 3, 1)]
-    rows = frame(spark, f"age key {' '.join(VERSION)}", [(n, 1, *v) for n, v in enumerate(versions)])
+    versions = [(None,) * 4, (None, 9, 0, 0), (1, None, 5, 0), (1, 2, 3, 0), (1, 2, 3, 1)]
+    aged = [(age, 1, *version) for age, version in enumerate(versions)]
+    rows = frame(spark, f"age key {' '.join(VERSION)}", aged)
     same_key, is_newer = merge_conditions("stored", "incoming", ["key"], VERSION)
     matched = rows.alias("stored").join(rows.alias("incoming"), same_key).where(is_newer)
     expected = [(old, new) for old in range(5) for new in range(old + 1, 5)]
