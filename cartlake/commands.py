@@ -43,6 +43,13 @@ def _reading(start: Callable, *specs: TableSpec) -> Callable[[Lake], StreamingQu
     return lambda lake: start(lake, *(_feed(lake, spec) for spec in specs))
 
 
+def _start_product_sales(lake: Lake) -> StreamingQuery:
+    bulk_load = lake.source(ORDER_LINES)
+    if bulk_load.exists():
+        totals.load_product_sales(lake, bulk_load.read())
+    return totals.start_product_sales(lake, _feed(lake, ORDER_LINES))
+
+
 LIVE_TABLES: dict[str, Callable[[Lake], StreamingQuery]] = {
     "cart_sessions": _reading(carts.start_cart_sessions, ORDER_LINES),
     "change_rates": lambda lake: monitoring.start_change_rates(lake, _feeds(lake)),
@@ -58,7 +65,7 @@ LIVE_TABLES: dict[str, Callable[[Lake], StreamingQuery]] = {
     "empty_order_alerts": _reading(carts.start_empty_order_alerts, ORDERS, ORDER_LINES),
     "hot_products": _reading(monitoring.start_hot_products, ORDER_LINES),
     "product_history": lambda lake: silver.start_history(lake, PRODUCTS, _feed(lake, PRODUCTS)),
-    "product_sales": _reading(totals.start_product_sales, ORDER_LINES),
+    "product_sales": _start_product_sales,
     "trending_products": _reading(start_trending_products, ORDER_LINES),
 }
 

@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.gold import TOP_PRODUCTS
 from cartlake.refresh import refresh_lake
+from cartlake.session import side_by_side
 from cartlake.sources.export import Export
 from cartlake.sources.lake import Lake
 from cartlake.streaming.bronze import start_bronze
 from cartlake.streaming.runner import await_all
 from cartlake.streaming.silver import load_silver, merge_changes, start_silver
-from cartlake.tables import AISLES, DEPARTMENTS, ORDER_LINES, ORDERS, PRODUCTS, TableSpec
+from cartlake.tables import (
+    AISLES,
+    ALL_TABLES,
+    DEPARTMENTS,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCTS,
+    TableSpec,
+)
 
 # Without a rate cap, silver takes a backlog in about this many batches, so that a failure does
 # not cost all of the work.
@@ -108,3 +117,16 @@ def layers_end_to_end(spark: SparkSession, data_dir: str, lake: Lake | None = No
     lake = lake or Lake.scratch(spark)
     refresh_lake(lake, Export(spark, data_dir).feeds())
     return lake.gold(TOP_PRODUCTS.name).read().drop("gold_created_at")
+
+
+def layers_from_bulk_load(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None
+) -> DataFrame:
+    """Start silver from the source tables, run the feeds on top, and return the leaderboard.
+
+    This is the whole shop, also where the broker no longer holds the initial snapshot.
+    """
+    export, lake = Export(spark, data_dir), lake or Lake.scratch(spark)
+    lake.create_namespaces()
+    side_by_side(spark, lambda spec: load_silver(lake, spec, export.table(spec)), ALL_TABLES)
+    return layers_end_to_end(spark, data_dir, lake)

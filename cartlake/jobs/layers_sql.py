@@ -56,3 +56,7 @@ MERGED_ORDER_LINES = f"SELECT * FROM {merged(ORDER_LINES)}"
 LEADERBOARD_FROM_FEEDS = product_leaderboard(
     wide_lines(*(live(latest(spec)) for spec in ALL_TABLES))
 )
+
+LEADERBOARD_FROM_LOAD_AND_FEEDS = product_leaderboard(
+    wide_lines(*(live(merged(spec)) for spec in ALL_TABLES))
+)

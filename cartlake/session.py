@@ -9,14 +9,15 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these. Joins carry no broadcast hints: Spark broadcasts a side that it
-# has found to be small, and otherwise shuffles and splits the partitions of hot keys.
-SESSION_DEFAULTS = {
+# No result depends on any of these options. Joins carry no broadcast hints: Spark broadcasts a
+# side that it has found to be small, and otherwise shuffles and splits the partitions of hot keys.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# A stream plans the same few queries for every batch, and leaves checkpoints behind each time.
+START_OPTIONS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -25,18 +26,24 @@ SESSION_DEFAULTS = {
 
 def build_session(app_name: str, options: Mapping[str, str] | None = None) -> SparkSession:
     """Master, memory, metastore and storage credentials are left to `spark-submit`."""
-    config = {**SESSION_DEFAULTS, **(options or {})}
+    config = {**START_OPTIONS, **(options or {})}
     spark = SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
+    _set_if_unset(spark, SQL_DEFAULTS)
     spark.sparkContext.setLogLevel("WARN")
     return spark
 
 
-@contextmanager
-def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set, for the length of the block, those options that the session leaves unset."""
+def _set_if_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
     unset = [name for name in options if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, options[name])
+    return unset
+
+
+@contextmanager
+def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set, for the length of the block, those options that the session leaves unset."""
+    unset = _set_if_unset(spark, options)
     try:
         yield
     finally:

@@ -38,6 +38,7 @@ class Settings:
     )
 
     jdbc_url: str | None = _setting(None, "the shop database")
+    jdbc_connections: int = _setting(8, "most connections that a job opens at once", int)
     jdbc_user: str | None = _setting(None, "database user")
     jdbc_password: str | None = field(default=None, repr=False)
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartlake.functions.instants import epoch_ms
@@ -86,9 +87,10 @@ class FileFeed:
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         messages = reader.parquet(self.path)
-        for topic, partition, offset in self._start_offsets(spark, checkpoint):
-            elsewhere = (F.col("topic") != topic) | (F.col("msg_partition") != partition)
-            messages = messages.where(elsewhere | (F.col("msg_offset") >= offset))
+        offsets = self._start_offsets(spark, checkpoint)
+        if offsets != "{}":
+            start = F.from_json(F.lit(offsets), "map<string,bigint>")[_topic_partition()]
+            messages = messages.where(F.coalesce(F.col("msg_offset") >= start, F.lit(True)))
         return self._subscribed(messages)
 
     def _subscribed(self, messages: DataFrame) -> DataFrame:
@@ -96,28 +98,32 @@ class FileFeed:
             messages = messages.where(F.col("topic").isin(list(self.topics)))
         return messages.repartition(self.tasks, "msg_offset") if self.tasks else messages
 
-    def _start_offsets(self, spark: SparkSession, checkpoint: str) -> list[Sequence]:
-        files, record = Files(spark, checkpoint), f"{checkpoint}/start_offsets.json"
-        if files.exists(record):
-            return json.loads(files.read_text(record))
-        offsets = self._find_start_offsets(spark)
-        files.write_once(record, json.dumps(offsets))
-        return offsets
+    def _start_offsets(self, spark: SparkSession, checkpoint: str) -> str:
+        """The offsets at which the query first read this feed, as JSON kept in its checkpoint."""
+        feed_id = zlib.crc32(json.dumps([self.path, self.topics]).encode())
+        files, record = Files(spark, checkpoint), f"{checkpoint}/start_offsets/{feed_id:08x}.json"
+        if not files.exists(record):
+            files.write_once(record, json.dumps(self._find_start_offsets(spark)))
+        return files.read_text(record)
 
-    def _find_start_offsets(self, spark: SparkSession) -> list[Sequence]:
-        """(topic, partition, first offset to read), one for each broker partition."""
+    def _find_start_offsets(self, spark: SparkSession) -> dict[str, int | None]:
+        """The first offset to read in each broker partition; any other is read from its start."""
         if self.start_from == "earliest":
-            return []
+            return {}
         end = F.max("msg_offset") + 1
         if self.start_from == "latest":
             start = end
         elif self.start_from.startswith("{"):
             chosen = F.from_json(F.lit(self.start_from), "map<string,bigint>", {"mode": "FAILFAST"})
-            start = F.coalesce(chosen[F.col("msg_partition").cast("string")], F.lit(0))
+            start = F.max(chosen[F.col("msg_partition").cast("string")])
         else:
             due = F.unix_millis("msg_timestamp") >= epoch_ms(self.start_from)
             start = F.coalesce(F.min(F.when(due, F.col("msg_offset"))), end)
-        return self.read(spark).groupBy("topic", "msg_partition").agg(start).collect()
+        return dict(self.read(spark).groupBy(_topic_partition()).agg(start).collect())
+
+
+def _topic_partition() -> Column:
+    return F.concat_ws("/", "topic", F.col("msg_partition").cast("string"))
 
 
 def configured_feed(settings: Settings, *tables: str) -> Feed:

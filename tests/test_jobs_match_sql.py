@@ -43,6 +43,7 @@ STATEMENTS = {
     layers.silver_departments: layers_sql.SILVER_DEPARTMENTS,
     layers.cdc_upsert: layers_sql.MERGED_ORDER_LINES,
     layers.layers_end_to_end: layers_sql.LEADERBOARD_FROM_FEEDS,
+    layers.layers_from_bulk_load: layers_sql.LEADERBOARD_FROM_LOAD_AND_FEEDS,
     marts.gold_top_products: marts_sql.TOP_PRODUCTS,
     marts.gold_top_aisles: marts_sql.TOP_AISLES,
     marts.gold_department_reorders: marts_sql.DEPARTMENT_REORDERS,
