@@ -101,7 +101,12 @@ COMMANDS = {
         _argument("--quarantine", action="store_true", help="load all but the bad records"),
     ],
     "reload-database": [commands.reload_database, _TABLES, _SCHEMA],
-    "snapshot": [commands.snapshot, _TABLES, _SCHEMA],
+    "snapshot": [
+        commands.snapshot,
+        _TABLES,
+        _SCHEMA,
+        _argument("--taken-at", help="ISO instant at which the rows were current; default: now"),
+    ],
     "load-silver": [commands.load_silver, _TABLES, _SCHEMA],
     "route": [commands.route, _TABLES],
     "bronze": [commands.run_bronze, _TABLES],

@@ -123,18 +123,22 @@ def reload_database(lake: Lake, tables: Sequence[TableSpec], schema: str) -> Non
         database.reload(spec, f"{schema}.{spec.name}", lake.source(spec).read())
 
 
-def snapshot(lake: Lake, tables: Sequence[TableSpec], schema: str) -> list[dict]:
+def snapshot(
+    lake: Lake, tables: Sequence[TableSpec], schema: str, taken_at: str | None
+) -> list[dict]:
     """Write a snapshot message per row, from the database if one is set, else the source tables."""
-    source, taken_at_ms = _source_tables(lake, schema), time.time_ns() // 1_000_000
-    written = loading.write_snapshot(lake, source, taken_at_ms, tables, schema)
-    return [{"feed_path": written.path}]
+    taken_at_ms = epoch_ms(taken_at) if taken_at else time.time_ns() // 1_000_000
+    source = _source_tables(lake, schema)
+    return [{"feed_path": loading.write_snapshot(lake, source, taken_at_ms, tables, schema).path}]
 
 
-def load_silver(lake: Lake, tables: Sequence[TableSpec], schema: str) -> None:
+def load_silver(lake: Lake, tables: Sequence[TableSpec], schema: str) -> list[dict]:
     """Start missing silver tables straight from the database or the source tables."""
     source = _source_tables(lake, schema)
-    for spec in tables:
-        silver.load_silver(lake, spec, source.table(spec))
+    return [
+        {"table_name": spec.name, "loaded": silver.load_silver(lake, spec, source.table(spec))}
+        for spec in tables
+    ]
 
 
 def _source_tables(lake: Lake, schema: str) -> Shop:

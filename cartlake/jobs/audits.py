@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans import feed_audit, quality
 from cartlake.sources.export import Export
-from cartlake.tables import ALL_TABLES, ORDER_LINES, PRODUCTS, Shop
+from cartlake.tables import ALL_TABLES, ORDER_LINES, ORDERS, PRODUCTS
 
 
 def cdc_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,8 @@ def source_silver_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_orphan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List live order lines whose order or product is deleted or unknown."""
     export = Export(spark, data_dir)
-    return quality.orphan_lines(export, Shop(export.changes))
+    changes = {spec: export.changes(spec) for spec in (ORDER_LINES, ORDERS, PRODUCTS)}
+    return quality.orphan_lines(export, changes)
 
 
 def source_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +30,14 @@ from cartlake.tables import (
 BACKLOG_BATCHES = 3
 
 
-def ingest(export: Export, lake: Lake, spec: TableSpec) -> DataFrame:
-    """Catch a bronze table up with the export's messages and return it."""
-    await_all(start_bronze(lake, spec, export.feed(spec)))
+def ingest(export: Export, lake: Lake, spec: TableSpec, min_tasks: int = 1) -> DataFrame:
+    """Catch a bronze table up with the export's messages, under the lake's start and rate cap."""
+    feed = replace(
+        export.feed(spec, min_tasks),
+        start_from=lake.settings.start_from,
+        max_files_per_batch=lake.settings.max_files_per_batch,
+    )
+    await_all(start_bronze(lake, spec, feed))
     return lake.bronze(spec).read()
 
 
@@ -42,10 +48,10 @@ def _bronze(spark: SparkSession, data_dir: str, lake: Lake | None, spec: TableSp
 
 def _silver(spark: SparkSession, data_dir: str, lake: Lake | None, spec: TableSpec) -> DataFrame:
     export, lake = Export(spark, data_dir), lake or Lake.scratch(spark)
-    await_all(start_bronze(lake, spec, export.feed(spec, min_tasks=BACKLOG_BATCHES)))
+    log = ingest(export, lake, spec, min_tasks=BACKLOG_BATCHES)
     if not lake.settings.max_files_per_batch:
-        files = len(lake.bronze(spec).read().inputFiles())
-        lake = lake.with_settings(max_files_per_batch=math.ceil(files / BACKLOG_BATCHES))
+        cap = math.ceil(len(log.inputFiles()) / BACKLOG_BATCHES)
+        lake = lake.with_settings(max_files_per_batch=cap)
     await_all(start_silver(lake, spec))
     return _current_state(lake, spec)
 

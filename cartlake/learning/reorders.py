@@ -85,11 +85,12 @@ def _holdout_metrics(holdout: DataFrame, base_rate: float) -> dict:
         of_outcome = F.when(F.col("label") == 1, probability).otherwise(1 - probability)
         return -F.avg(F.ln(F.greatest(of_outcome, F.lit(1e-15))))
 
-    metrics = holdout.select(
+    losses = holdout.select(
         F.count("*").alias("holdout_rows"),
         log_loss(F.col("probability")).alias("log_loss"),
         log_loss(F.lit(base_rate)).alias("baseline_log_loss"),
-    ).first().asDict()
+    )
+    metrics = losses.first().asDict()
     if not metrics["holdout_rows"]:
         return metrics
 

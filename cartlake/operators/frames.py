@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def no_rows_sql(schema: StructType) -> str:
+    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+    return f"SELECT {', '.join(nulls)} WHERE FALSE"
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE FALSE")
+    return spark.sql(no_rows_sql(StructType.fromDDL(schema) if isinstance(schema, str) else schema))
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[NamedTuple], schema: str) -> DataFrame:

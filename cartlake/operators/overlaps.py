@@ -77,9 +77,10 @@ def _count_around_large_groups(
     items = materialize(items.fillna(0, ["large", "skipped"]))
 
     in_small = members.join(large, "group", "left_anti").join(items, "item")
-    not_skipped = in_large.join(items, ["item", "groups"]).where("skipped = 0 OR size < skips_from")
+    with_skips = in_large.join(items, ["item", "groups"])
+    is_skipped = F.expr("skipped > 0 AND size >= skips_from")
     tile_count = F.ceil(F.col("size") / tile_size)
-    tiled = not_skipped.withColumns(
+    tiled = with_skips.where(~is_skipped).withColumns(
         {"tiles": tile_count, "tile": F.pmod(F.xxhash64("item"), tile_count)}
     )
     stripes = _stripes(_tiles(in_small)).union(_stripes_between(_tiles(tiled, "tile", "tiles")))
@@ -89,7 +90,8 @@ def _count_around_large_groups(
     candidates = materialize(
         candidates.where(threshold.is_met(at_best, F.col("groups_a"), F.col("groups_b")))
     )
-    completed = candidates.join(_uncounted(candidates, in_large), ["item_a", "item_b"], "left")
+    uncounted = _uncounted(candidates, with_skips.where(is_skipped), in_large)
+    completed = candidates.join(uncounted, ["item_a", "item_b"], "left")
     return completed.withColumn("shared", F.expr("shared + coalesce(uncounted, 0)"))
 
 
@@ -108,17 +110,16 @@ def _skippable_groups(in_large: DataFrame, threshold: Threshold) -> DataFrame:
     )
 
 
-def _uncounted(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
-    """The shared groups of each pair among those skipped by the item that skips from lower down."""
-    skipper = "IF(skips_from_a = least(skips_from_a, skips_from_b), item_a, item_b)"
-    probes = candidates.where("large_a > 0 AND large_b > 0").selectExpr(
-        "item_a", "item_b", f"{skipper} AS item", "least(skips_from_a, skips_from_b) AS skips_from"
-    )
-    skipped = in_large.join(probes.select("item", "skips_from").distinct(), "item").where(
-        "size >= skips_from"
-    )
+def _uncounted(candidates: DataFrame, skipped: DataFrame, in_large: DataFrame) -> DataFrame:
+    """The shared groups of each pair that one of its items skipped.
+
+    The item that skips from the smaller size has skipped all of them, so its own are looked up.
+    """
+    skipper = "IF(skips_from_a = least(skips_from_a, skips_from_b), item_a, item_b) AS item"
     return (
-        probes.join(skipped, ["item", "skips_from"])
+        candidates.where("large_a > 0 AND large_b > 0")
+        .selectExpr("item_a", "item_b", skipper)
+        .join(skipped, "item")
         .withColumn("item", F.expr("IF(item = item_a, item_b, item_a)"))
         .join(in_large, ["group", "item"], "left_semi")
         .groupBy("item_a", "item_b")
@@ -149,17 +150,13 @@ def _stripes_between(tiles: DataFrame) -> DataFrame:
 
 def _count_partners(stripes: DataFrame, threshold: Threshold) -> DataFrame:
     """The pairs that may qualify, with the number of stripes in which they are `shared`."""
-    groups, partners = F.col("groups"), F.col("partners")
-    if threshold.similarity:
+    groups, ratio = F.col("groups"), threshold.similarity
+    if ratio:
         # A partner with many more groups cannot be similar, even if it has all of the item's.
-        ratio = threshold.similarity
-        most = F.expr(f"groups * {ratio.denominator} DIV {ratio.numerator}")
-        stripes = stripes.withColumn("most_groups", most)
-        partners = F.expr("filter(partners, other -> other.groups <= most_groups)")
-    share_of_item = F.pmod(F.xxhash64("group"), F.ceil(groups / _GROUPS_PER_TASK))
-    sent = stripes.select(
-        "item", "groups", "large", share_of_item.alias("part"), partners["item"].alias("partners")
-    )
+        close = f"other.groups * {ratio.numerator} <= groups * {ratio.denominator}"
+        stripes = stripes.withColumn("partners", F.expr(f"filter(partners, other -> {close})"))
+    part = F.pmod(F.xxhash64("group"), F.ceil(groups / _GROUPS_PER_TASK)).alias("part")
+    sent = stripes.select("item", "groups", "large", part, F.col("partners.item").alias("partners"))
     counted = (
         spread(sent, "item", "part")
         .withColumn("partner", F.explode("partners"))

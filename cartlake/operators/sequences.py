@@ -113,12 +113,14 @@ class Sequences:
     def _sample_cuts(self, rows: DataFrame) -> dict[int, list[str]]:
         """For the hash of each hot key, sampled places in its sequence as JSON."""
         every = int(rows.sparkSession.conf.get(STRETCH_ROWS_OPTION, str(DEFAULT_STRETCH_ROWS)))
+        draw = F.xxhash64(*self.key, *self.order)
+        # Drawn rows compete for a fixed number of slots, which bounds what is fetched.
         sample = (
-            rows.where(F.xxhash64(*self.key, *self.order) % every == 0)
-            .select(self._key_hash, F.to_json(self._place).alias("place"))
-            .distinct()
-            .orderBy(F.xxhash64("place"))
-            .take(_MAX_CUTS)
+            rows.where(draw % every == 0)
+            .groupBy(F.pmod(F.hash(draw), F.lit(_MAX_CUTS)))
+            .agg(F.min_by(self._place, draw).alias("place"))
+            .select("place._key_hash", F.to_json("place"))
+            .collect()
         )
         cuts = defaultdict(list)
         for key_hash, place in sample:

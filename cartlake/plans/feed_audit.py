@@ -145,9 +145,9 @@ def schema_drift(messages: Messages) -> DataFrame:
     )
 
 
-def capture_lag(messages: Messages, rank_error: float = 0.001) -> DataFrame:
-    """Daily percentiles of the delay from commit to arrival, from mergeable quantile summaries."""
-    percentiles = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], round(1 / rank_error))
+def capture_lag(messages: Messages, accuracy: int = 1000) -> DataFrame:
+    """Daily percentiles of the delay from commit to arrival, within 1 / `accuracy` in rank."""
+    percentiles = F.percentile_approx("lag_ms", [0.5, 0.95, 0.99], accuracy)
     daily = (
         headers(messages)
         .where(f"{IS_ROW_CHANGE} AND lag_ms IS NOT NULL")

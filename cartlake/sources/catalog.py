@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from cartlake.operators.frames import no_rows_sql
+from cartlake.sources.files import any_of
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -48,9 +51,5 @@ def register_folders(
     """Make `name` stand for some Parquet folders below `root`, all switched in a single step."""
     if _kind(spark, name) == "EXTERNAL":
         spark.sql(f"DROP TABLE {name}")
-    if folders:
-        rows = f"SELECT * FROM parquet.`{root}/{{{','.join(folders)}}}`"
-    else:
-        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-        rows = f"SELECT {', '.join(nulls)} WHERE FALSE"
+    rows = f"SELECT * FROM parquet.`{any_of(root, folders)}`" if folders else no_rows_sql(schema)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartlake.operators.changes import applicable_changes
 from cartlake.operators.envelopes import change_log
 from cartlake.sources.feeds import FileFeed
-from cartlake.sources.files import Files
+from cartlake.sources.files import Files, any_of
 from cartlake.tables import ALL_TABLES, ORDER_LINES, Shop, TableSpec, ddl
 
 CSV_RECORD_SCHEMA = "file_name string, record_no bigint, target_table string, record_text string"
@@ -43,7 +43,7 @@ class Export(Shop):
 
     def raw_feed(self, *specs: TableSpec) -> FileFeed:
         """The messages of one table, or of several mixed, in the tasks that scan them."""
-        return FileFeed(f"{self.folder}/{{{','.join(spec.feed for spec in specs)}}}.parquet")
+        return FileFeed(any_of(self.folder, [f"{spec.feed}.parquet" for spec in specs]))
 
     def feed(self, spec: TableSpec, min_tasks: int = 1) -> FileFeed:
         """The messages of a table, for parsing. If their scan leaves cores idle they are spread."""

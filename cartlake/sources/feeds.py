@@ -6,6 +6,7 @@ import json
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,7 +65,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FileFeed:
-    """Messages in a folder or glob of Parquet files; new files are new messages.
+    """Messages in a Parquet file, folder or glob; new files are new messages.
 
     `start_from` works as on a broker: it becomes one offset per topic and partition when the
     query first starts, and from then on the checkpoint decides. `tasks` spreads a few large
@@ -86,7 +87,9 @@ class FileFeed:
         reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        messages = reader.parquet(self.path)
+        # A stream cannot be pointed at a single file, but at a glob that matches only that file.
+        is_file = Files(spark, self.path).is_file(self.path)
+        messages = reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path)
         offsets = self._start_offsets(spark, checkpoint)
         if offsets != "{}":
             start = F.from_json(F.lit(offsets), "map<string,bigint>")[_topic_partition()]
@@ -100,7 +103,7 @@ class FileFeed:
 
     def _start_offsets(self, spark: SparkSession, checkpoint: str) -> str:
         """The offsets at which the query first read this feed, as JSON kept in its checkpoint."""
-        feed_id = zlib.crc32(json.dumps([self.path, self.topics]).encode())
+        feed_id = zlib.crc32(",".join(self.topics or [PurePosixPath(self.path).name]).encode())
         files, record = Files(spark, checkpoint), f"{checkpoint}/start_offsets/{feed_id:08x}.json"
         if not files.exists(record):
             files.write_once(record, json.dumps(self._find_start_offsets(spark)))

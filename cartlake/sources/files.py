@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
     def size(self, path: str) -> int:
         """Bytes in a file, or in everything below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -50,3 +54,8 @@ class Files:
             stream.close()
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
+
+
+def any_of(folder: str, names: Sequence[str]) -> str:
+    """One path for some entries of a folder, which is a glob only if they are several."""
+    return f"{folder}/{names[0]}" if len(names) == 1 else f"{folder}/{{{','.join(names)}}}"

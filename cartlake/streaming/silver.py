@@ -31,14 +31,16 @@ from cartlake.streaming.runner import StreamJob
 from cartlake.tables import TableSpec, ddl
 
 
-def load_silver(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
+def load_silver(lake: Lake, spec: TableSpec, rows: DataFrame) -> bool:
     """Start a silver table from a bulk load, instead of from snapshot messages.
 
-    A table that exists is left alone, as it may already hold newer changes.
+    A table that exists may already hold newer changes; it is left alone, and False returned.
     """
     table = lake.silver(spec)
-    if not table.exists():
-        table.replace(bulk_loaded(rows))
+    if table.exists():
+        return False
+    table.replace(bulk_loaded(rows))
+    return True
 
 
 def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame) -> None:

@@ -43,7 +43,9 @@ def test_from_csv_through_the_database_and_all_layers_to_answers(run, tmp_path):
     (snapshot,) = run("snapshot", *database)
     (routed,) = run("route", "--feed-path", snapshot["feed_path"])
     run("bronze", "--feed-path", routed["feed_path"])
+    assert run("load-silver", "aisles") == [{"table_name": "aisles", "loaded": True}]
     run("silver")
+    assert run("load-silver", "orders") == [{"table_name": "orders", "loaded": False}]
     run("gold", "top_products_clean")
 
     (best,) = run("top-products", "--limit", "3", "--department", "dairy")
@@ -51,8 +53,9 @@ def test_from_csv_through_the_database_and_all_layers_to_answers(run, tmp_path):
     question = "SELECT department_id FROM silver.products_clean WHERE product_id = :id"
     assert run("sql", question, "--value", "id=2") == [{"department_id": None}]
     run("gold", "top_products_clean", "--include-deleted")
-    (unused,) = run("unused-folders", "--keep-versions", "1")
-    assert "/gold/top_products_clean/v1-" in unused["path"]
+    in_silver, in_gold = run("unused-folders", "--keep-versions", "1")
+    assert "/silver/aisles_clean/v1-" in in_silver["path"]
+    assert "/gold/top_products_clean/v1-" in in_gold["path"]
 
 
 def test_a_rejected_load_fails_unless_bad_records_are_set_aside(run, tmp_path):

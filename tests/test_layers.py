@@ -3,6 +3,8 @@
 import json
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -10,13 +12,15 @@ from cartlake import gold
 from cartlake.jobs import layers
 from cartlake.loading import write_snapshot
 from cartlake.operators.changes import applicable_changes, latest_per_key
+from cartlake.operators.envelopes import change_log
 from cartlake.plans.history import compacted_log
 from cartlake.refresh import refresh_lake
 from cartlake.sources.export import Export
 from cartlake.sources.feeds import FileFeed, KafkaFeed, from_kafka_records
+from cartlake.sources.lake import Lake
 from cartlake.streaming.bronze import compact_bronze, routed_feed, start_bronze, start_routing
 from cartlake.streaming.runner import await_all
-from cartlake.streaming.silver import add_columns, load_silver, start_silver
+from cartlake.streaming.silver import add_columns, load_silver, merge_changes, start_silver
 from cartlake.tables import AISLES, ALL_TABLES, DEPARTMENTS, ORDER_LINES, PRODUCTS
 from tests.builders import MESSAGE_COLUMNS, START_MS, Inbox, envelope, frame, messages, tuples
 
@@ -75,6 +79,30 @@ def test_silver_follows_versions_and_not_arrival(spark, lake, inbox):
     assert winners.where("ingested_at = _ingested_at").count() == 7
 
 
+changes = st.tuples(
+    st.integers(0, 3), st.none() | st.integers(0, 2), st.none() | st.integers(0, 1), st.booleans()
+)
+
+
+@settings(max_examples=6, deadline=None, database=None)
+@given(st.lists(changes, min_size=12, max_size=30), st.randoms(use_true_random=False))
+def test_order_repeats_and_batching_never_change_silver(spark, history, chance):
+    values, newest = [], {}
+    for offset, (key, at, lsn, is_delete) in enumerate(history):
+        values.append(aisle("d" if is_delete else "u", (key, str(offset)), at=at, lsn=lsn))
+        version = (-1 if at is None else at, -1 if lsn is None else lsn, offset, is_delete)
+        newest[key] = max(newest.get(key, version), version)
+    sent = messages(AISLES, values) * 2
+    chance.shuffle(sent)
+
+    lake, cut = Lake.scratch(spark), chance.randrange(len(sent))
+    for batch in (sent[:cut], sent[cut:]):
+        log = change_log(frame(spark, MESSAGE_COLUMNS, batch), AISLES)
+        merge_changes(lake, AISLES, applicable_changes(log, AISLES))
+    expected = [(key, str(version[2]), version[3]) for key, version in sorted(newest.items())]
+    assert tuples(lake.silver_rows(AISLES), *STATE) == expected
+
+
 def test_a_batch_without_usable_changes_writes_no_silver_table(lake, inbox):
     # The cut-off value is made up for the test.
     inbox.deliver(None, "{oops", aisle("c", (None, "no key")))
