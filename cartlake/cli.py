@@ -128,14 +128,21 @@ COMMANDS = {
         _argument("columns", nargs="+", type=_pair(), metavar="NAME=TYPE"),
     ],
     "compact": [commands.compact, _TABLES, _argument("--keep-from", required=True)],
+    "restore-silver": [commands.restore_silver, _TABLES],
     "unused-folders": [
         commands.unused_folders,
         _argument("--keep-versions", type=int, default=100, help="versions left to open readers"),
     ],
     "top-products": [
         commands.top_products,
-        _argument("--limit", type=int, default=gold.DEFAULT_TOP_PRODUCTS),
-        _argument("--department"),
+        _argument(
+            "--limit",
+            type=int,
+            choices=range(1, gold.MAX_TOP_PRODUCTS + 1),
+            default=gold.DEFAULT_TOP_PRODUCTS,
+            metavar=f"1..{gold.MAX_TOP_PRODUCTS}",
+        ),
+        _argument("--department", help="exact name; default: all"),
     ],
     "sql": [commands.sql, _argument("text"), _argument("--value", dest="values", **_VALUES)],
     "job": [

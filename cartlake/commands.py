@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartlake import gold, loading
 from cartlake.functions.instants import epoch_ms
-from cartlake.plans import customers, feed_audit, quality, reach, sales
+from cartlake.plans import baskets, customers, feed_audit, quality, reach, sales
 from cartlake.refresh import refresh_lake
 from cartlake.session import side_by_side
 from cartlake.sources.csv_files import read_csv_records
@@ -73,16 +73,21 @@ SILVER_REPORTS: dict[str, Callable[[Shop], DataFrame]] = {
     "abc_classes": sales.abc_classes,
     "basket_overlap": customers.basket_overlap,
     "basket_size_distribution": sales.basket_size_distribution,
+    "cart_influence": lambda shop: baskets.cart_influence(shop.lines),
     "customer_retention": customers.retention,
     "customer_sketches": reach.customer_sketches,
     "customer_summary": customers.customer_summary,
     "department_demand": sales.department_demand,
+    "frequent_bundles": lambda shop: baskets.frequent_bundles(shop.lines),
     "order_lines_enriched": sales.enriched_lines,
+    "pair_affinity": lambda shop: baskets.pair_affinity(shop.lines),
+    "product_groups": lambda shop: baskets.product_groups(shop.lines),
     "product_reach": reach.product_reach,
     "quality_report": quality.quality_report,
     "reorder_rate_curves": sales.reorder_rate_curves,
     "repurchase_intervals": customers.repurchase_intervals,
     "sales_rollup": sales.rollup,
+    "top_products_per_department": sales.top_products_per_department,
     "wrong_reorder_flags": quality.wrong_reorder_flags,
 }
 BRONZE_REPORTS: dict[str, Callable[[feed_audit.Messages], DataFrame]] = {
@@ -201,6 +206,12 @@ def compact(lake: Lake, tables: Sequence[TableSpec], keep_from: str) -> None:
         bronze.compact_bronze(lake, spec, epoch_ms(keep_from))
 
 
+def restore_silver(lake: Lake, tables: Sequence[TableSpec]) -> None:
+    """Merge compacted bronze tables into silver, which brings back whatever it has lost."""
+    for spec in tables:
+        silver.restore_silver(lake, spec)
+
+
 def unused_folders(lake: Lake, keep_versions: int) -> list[dict]:
     """List the folders of superseded table versions, for a cleanup job to remove."""
     tables = [table for area in AREAS for table in lake.versioned_tables(area)]

@@ -8,34 +8,48 @@ from cartlake.plans import baskets
 from cartlake.sources.export import Export
 
 
-def product_pair_affinity(spark: SparkSession, data_dir: str, min_baskets: int = 5) -> DataFrame:
+def product_pair_affinity(
+    spark: SparkSession, data_dir: str, min_baskets: int = baskets.PAIR_BASKETS
+) -> DataFrame:
     """Find products that are bought together, with confidence and lift."""
     return baskets.pair_affinity(Export(spark, data_dir).lines, min_baskets)
 
 
 def frequent_itemsets(
-    spark: SparkSession, data_dir: str, min_support: float = 0.002, min_baskets: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    min_support: float = baskets.BUNDLE_SUPPORT,
+    min_baskets: int = baskets.BUNDLE_BASKETS,
 ) -> DataFrame:
     """Find all bundles of products, of any size, that are often bought together."""
     return baskets.frequent_bundles(Export(spark, data_dir).lines, min_support, min_baskets)
 
 
 def product_groups(
-    spark: SparkSession, data_dir: str, min_baskets: int = 5, min_similarity: float = 0.1
+    spark: SparkSession,
+    data_dir: str,
+    min_baskets: int = baskets.PAIR_BASKETS,
+    min_similarity: float = baskets.LINK_SIMILARITY,
 ) -> DataFrame:
     """Group the products that are linked, directly or through others, by being bought together."""
     return baskets.product_groups(Export(spark, data_dir).lines, min_baskets, min_similarity)
 
 
 def product_cart_influence(
-    spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
+    spark: SparkSession,
+    data_dir: str,
+    iterations: int = baskets.RANK_ITERATIONS,
+    damping: float = baskets.RANK_DAMPING,
 ) -> DataFrame:
     """Score products by how strongly shoppers move towards them while filling their carts."""
     return baskets.cart_influence(Export(spark, data_dir).lines, iterations, damping)
 
 
 def approx_similar_products(
-    spark: SparkSession, data_dir: str, min_customers: int = 10, min_similarity: float = 0.3
+    spark: SparkSession,
+    data_dir: str,
+    min_customers: int = baskets.AUDIENCE_CUSTOMERS,
+    min_similarity: float = baskets.AUDIENCE_SIMILARITY,
 ) -> DataFrame:
     """Find pairs of products that are bought by largely the same customers."""
     return baskets.similar_audiences(Export(spark, data_dir), min_customers, min_similarity)

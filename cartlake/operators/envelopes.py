@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,9 @@ SOURCE_FIELDS = {
 }
 CONNECTOR_FIELDS = {"ts_ms": "bigint", "ts_us": "bigint", "ts_ns": "bigint"}
 
+# The source fields that place a change in time: its commit and its position in the log.
+TIMING_FIELDS = ("ts_ms", "lsn")
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _WITH_NULLS = {"ignoreNullFields": "false"}
 _SNAPSHOT_OPENING = '{"before":null,"after":'
@@ -68,19 +71,22 @@ def with_image(messages: DataFrame, columns: Mapping[str, str], **fields: str) -
     return parsed.withColumn("image", F.coalesce("envelope.after", "envelope.before"))
 
 
-def change_log(messages: DataFrame, spec: TableSpec) -> DataFrame:
+def change_log(
+    messages: DataFrame, spec: TableSpec, lineage: Sequence[str] = tuple(SOURCE_FIELDS)
+) -> DataFrame:
     """One bronze row per message: its row image, both images, lineage and raw text.
 
     Nothing is filtered. `_raw_value` keeps the fields that `spec` does not declare yet, so that
-    a column added later can be filled for earlier changes.
+    a column added later can be filled for earlier changes. `lineage` names the source fields to
+    parse, as Spark cannot leave out those that are never used.
     """
-    source = struct_type(SOURCE_FIELDS)
+    source = struct_type({name: SOURCE_FIELDS[name] for name in lineage})
     parsed = with_image(messages, spec.columns, source=source, op="string", **CONNECTOR_FIELDS)
     return parsed.selectExpr(
         "image.*",
         "to_json(envelope.before) AS before_json",
         "to_json(envelope.after) AS after_json",
-        *(f"envelope.source.`{name}` AS _source_{name}" for name in SOURCE_FIELDS),
+        *(f"envelope.source.`{name}` AS _source_{name}" for name in lineage),
         "envelope.op AS _op",
         *(f"envelope.{name} AS _connector_{name}" for name in CONNECTOR_FIELDS),
         "msg_timestamp AS _kafka_timestamp",

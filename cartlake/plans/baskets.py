@@ -17,12 +17,22 @@ from cartlake.plans.customers import customer_lines
 from cartlake.scratch import materialize
 from cartlake.tables import Shop
 
+# What counts as often and as similar, unless the caller says otherwise.
+PAIR_BASKETS = 5
+BUNDLE_SUPPORT = 0.002
+BUNDLE_BASKETS = 10
+LINK_SIMILARITY = 0.1
+AUDIENCE_CUSTOMERS = 10
+AUDIENCE_SIMILARITY = 0.3
+RANK_ITERATIONS = 20
+RANK_DAMPING = 0.85
+
 
 def basket_members(lines: DataFrame) -> DataFrame:
     return lines.selectExpr("order_id AS group", "product_id AS item")
 
 
-def pair_affinity(lines: DataFrame, min_baskets: int) -> DataFrame:
+def pair_affinity(lines: DataFrame, min_baskets: int = PAIR_BASKETS) -> DataFrame:
     """Pairs of products found together in enough baskets, with confidence and lift."""
     all_baskets = lines.select(F.count_distinct("order_id").cast("double")).scalar()
     shared, with_a, with_b = F.col("shared"), F.col("groups_a"), F.col("groups_b")
@@ -38,7 +48,9 @@ def pair_affinity(lines: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def frequent_bundles(lines: DataFrame, min_support: float, min_baskets: int) -> DataFrame:
+def frequent_bundles(
+    lines: DataFrame, min_support: float = BUNDLE_SUPPORT, min_baskets: int = BUNDLE_BASKETS
+) -> DataFrame:
     """Every set of products that is in at least that share and that number of baskets."""
     all_baskets = lines.select("order_id").distinct().count()
     needed = max(math.ceil(Fraction(str(min_support)) * all_baskets), min_baskets, 1)
@@ -50,7 +62,9 @@ def frequent_bundles(lines: DataFrame, min_support: float, min_baskets: int) ->
     )
 
 
-def product_groups(lines: DataFrame, min_baskets: int, min_similarity: float) -> DataFrame:
+def product_groups(
+    lines: DataFrame, min_baskets: int = PAIR_BASKETS, min_similarity: float = LINK_SIMILARITY
+) -> DataFrame:
     """Products joined by any chain of strong pairs, named after their least product id."""
     links = overlapping_pairs(basket_members(lines), min_baskets, min_similarity)
     components = connected_components(links.select("item_a", "item_b"))
@@ -65,7 +79,9 @@ def product_groups(lines: DataFrame, min_baskets: int, min_similarity: float) ->
     return sized.selectExpr("product_id", "group_id", "coalesce(count, 0) + 1 AS group_size")
 
 
-def cart_influence(lines: DataFrame, iterations: int, damping: float) -> DataFrame:
+def cart_influence(
+    lines: DataFrame, iterations: int = RANK_ITERATIONS, damping: float = RANK_DAMPING
+) -> DataFrame:
     """PageRank of products, where each step from one cart position to the next is a link."""
     placed = lines.where("add_to_cart_order IS NOT NULL")
     steps = scan_in_order(
@@ -86,7 +102,9 @@ def cart_influence(lines: DataFrame, iterations: int, damping: float) -> DataFra
     return page_rank(nodes, edges, iterations, damping).withColumnRenamed("node", "product_id")
 
 
-def similar_audiences(shop: Shop, min_customers: int, min_similarity: float) -> DataFrame:
+def similar_audiences(
+    shop: Shop, min_customers: int = AUDIENCE_CUSTOMERS, min_similarity: float = AUDIENCE_SIMILARITY
+) -> DataFrame:
     """Pairs of products whose sets of customers have at least that Jaccard similarity."""
     audiences = materialize(
         customer_lines(shop).selectExpr("user_id AS group", "product_id AS item").distinct()

@@ -37,7 +37,7 @@ def enriched_lines(shop: Shop) -> DataFrame:
     )
 
 
-def top_products_per_department(shop: Shop, n: int) -> DataFrame:
+def top_products_per_department(shop: Shop, n: int = 10) -> DataFrame:
     """The `n` best sellers of each department, with their share of all its lines."""
     per_product = shop.lines.groupBy("product_id").agg(*line_totals())
     products = materialize(with_product(per_product, shop, "product_name", "department_id"))

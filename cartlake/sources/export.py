@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.changes import applicable_changes
-from cartlake.operators.envelopes import change_log
+from cartlake.operators.envelopes import TIMING_FIELDS, change_log
 from cartlake.sources.feeds import FileFeed
 from cartlake.sources.files import Files, any_of
 from cartlake.tables import ALL_TABLES, ORDER_LINES, Shop, TableSpec, ddl
@@ -64,8 +64,8 @@ class Export(Shop):
         return {spec: self.messages(spec) for spec in ALL_TABLES}
 
     def change_log(self, spec: TableSpec) -> DataFrame:
-        """The messages of a table in the columns of its bronze table."""
-        return change_log(self.messages(spec), spec)
+        """The messages of a table as bronze rows, with only the lineage that reports use."""
+        return change_log(self.messages(spec), spec, TIMING_FIELDS)
 
     def changes(self, spec: TableSpec) -> DataFrame:
         return applicable_changes(self.change_log(spec), spec)

@@ -75,6 +75,9 @@ class Lake:
     def bronze(self, spec: TableSpec) -> AppendLog:
         return self.log("bronze", spec.name)
 
+    def compacted_bronze(self, spec: TableSpec) -> ParquetTable:
+        return self.table("bronze", f"{spec.name}_compacted")
+
     def silver(self, spec: TableSpec) -> KeyedTable | MergeTable:
         if self.settings.table_format == "parquet":
             return self.keyed("silver", spec.silver_name, spec.key)

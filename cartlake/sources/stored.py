@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,9 @@ class AppendLog:
             # With the sink's own log in place, readers trust it instead of listing the files.
             sink_log = "/_spark_metadata" if self.format == "parquet" else ""
             self._files.make_folder(self.path + sink_log)
-            self._files.write_once(self._schema_file, schema.simpleString())
+            # The writer and a reader may start at the same moment.
+            with suppress(FileExistsError):
+                self._files.write_once(self._schema_file, schema.simpleString())
         self.register()
 
     def register(self) -> None:
@@ -183,7 +186,7 @@ class KeyedTable(ParquetTable):
     def update(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes
     ) -> None:
-        """Set the rows of every changed key to `combine` of its stored rows and its changes."""
+        """Set the rows of every changed key to `combine` of its stored rows and its one change."""
 
         def combined(stored: DataFrame | None) -> DataFrame:
             return combine(changes if stored is None else stack([stored, changes]))

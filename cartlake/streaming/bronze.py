@@ -15,6 +15,7 @@ from cartlake.plans.history import compacted_log
 from cartlake.sources.feeds import Feed, FileFeed
 from cartlake.sources.files import Files
 from cartlake.sources.lake import Lake
+from cartlake.streaming.dedup import first_sightings
 from cartlake.streaming.runner import StreamJob
 from cartlake.tables import TableSpec
 
@@ -34,7 +35,7 @@ def compact_bronze(lake: Lake, spec: TableSpec, keep_from_ms: int) -> DataFrame:
     The log itself is not touched, because streams are appending to it and reading from it.
     """
     kept = compacted_log(lake.bronze(spec).read(), spec, keep_from_ms)
-    return lake.table("bronze", f"{spec.name}_compacted").replace(kept)
+    return lake.compacted_bronze(spec).replace(kept)
 
 
 def start_routing(lake: Lake, feed: Feed, tables: Sequence[str]) -> StreamingQuery:
@@ -73,4 +74,4 @@ def start_dead_letters(lake: Lake, feeds: Mapping[TableSpec, Feed]) -> Streaming
     """Quarantine each unusable message once, with its raw bytes, in `bronze.dead_letters`."""
     job = StreamJob(lake, "bronze", DEAD_LETTERS)
     unusable = stack(unusable_messages(job.read(feed), spec) for spec, feed in feeds.items())
-    return job.append(unusable.dropDuplicates(["feed", "msg_partition", "msg_offset"]))
+    return job.append(first_sightings(unusable))

@@ -11,6 +11,7 @@ from cartlake.scratch import cached
 from cartlake.sources.feeds import Feed
 from cartlake.sources.lake import Lake
 from cartlake.sources.stored import ParquetTable
+from cartlake.streaming.dedup import first_sightings
 from cartlake.streaming.runner import StreamJob
 from cartlake.streaming.views import LiveView
 from cartlake.tables import ORDER_LINES, ORDERS
@@ -43,15 +44,13 @@ def start_early_order_lines(
     job = StreamJob(lake, "silver", EARLY_ORDER_LINES)
     period = period_start(F.col("committed_ms"), FIRST_LINES_MS)
     orders = (
-        job.read_inserts(order_feed, ORDERS, keep=["user_id"])
-        .dropDuplicates()
+        first_sightings(job.read_inserts(order_feed, ORDERS, keep=["user_id"]))
         .withColumn("period", F.explode(F.array(period, period + FIRST_LINES_MS)))
         .withColumn("salt", F.explode(F.lit(list(range(salts)))))
         .withColumnRenamed("committed_ms", "ordered_ms")
     )
     lines = (
-        job.read_inserts(line_feed, ORDER_LINES)
-        .dropDuplicates()
+        first_sightings(job.read_inserts(line_feed, ORDER_LINES))
         .withColumns({"period": period, "salt": F.pmod(F.hash("product_id"), F.lit(salts))})
         .withColumnRenamed("committed_ms", "added_ms")
     )
@@ -76,8 +75,7 @@ def start_cart_sessions(lake: Lake, line_feed: Feed) -> StreamingQuery:
     job, sessions = CART_SESSIONS.job(lake), CART_SESSIONS.table(lake)
     periods = CART_SESSIONS.state(lake, "periods", ["order_id", "period"])
     changed_periods = (
-        job.read_inserts(line_feed, ORDER_LINES)
-        .dropDuplicates()
+        first_sightings(job.read_inserts(line_feed, ORDER_LINES))
         .groupBy("order_id", period_start(F.col("committed_ms"), SESSION_PAUSE_MS).alias("period"))
         .agg(
             F.min("committed_ms").alias("first_ms"),

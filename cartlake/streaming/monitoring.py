@@ -13,6 +13,7 @@ from cartlake.plans.feed_audit import headers
 from cartlake.scratch import cached
 from cartlake.sources.feeds import Feed
 from cartlake.sources.lake import Lake
+from cartlake.streaming.dedup import first_sightings
 from cartlake.streaming.runner import StreamJob
 from cartlake.streaming.views import LiveView
 from cartlake.tables import ORDER_LINES, TableSpec
@@ -80,7 +81,7 @@ def start_distinct_changes(lake: Lake, spec: TableSpec, feed: Feed) -> Streaming
     changes = job.read_changes(feed, spec, keep=["_op"]).selectExpr(
         *spec.columns, "_op AS op", "_connector_ts_ms AS ts_ms", "_source_lsn AS lsn"
     )
-    return job.append(changes.dropDuplicates())
+    return job.append(first_sightings(changes))
 
 
 def start_hot_products(lake: Lake, line_feed: Feed, counters: int = 1000) -> StreamingQuery:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.operators.changes import applicable_changes, inserts
-from cartlake.operators.envelopes import change_log
+from cartlake.operators.envelopes import TIMING_FIELDS, change_log
 from cartlake.operators.frames import no_rows
 from cartlake.session import default_options
 from cartlake.sources.feeds import Feed
@@ -41,10 +41,10 @@ class StreamJob:
         return feed.stream(self.lake.spark, self.checkpoint)
 
     def read_changes(self, feed: Feed, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-        return applicable_changes(change_log(self.read(feed), spec), spec, keep)
+        return applicable_changes(change_log(self.read(feed), spec, TIMING_FIELDS), spec, keep)
 
     def read_inserts(self, feed: Feed, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-        return inserts(change_log(self.read(feed), spec), spec, keep)
+        return inserts(change_log(self.read(feed), spec, TIMING_FIELDS), spec, keep)
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append `rows` to the job's table, each exactly once."""

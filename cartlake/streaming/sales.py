@@ -13,6 +13,7 @@ from cartlake.scratch import cached
 from cartlake.sources.feeds import Feed
 from cartlake.sources.lake import Lake
 from cartlake.streaming.counters import Counters
+from cartlake.streaming.dedup import first_sightings
 from cartlake.streaming.views import LiveView
 from cartlake.tables import ORDER_LINES, Shop
 
@@ -51,7 +52,7 @@ def start_department_sales(lake: Lake, line_feed: Feed, shop: Shop) -> Streaming
         )
         sales.add_with_distinct(sold, orders, "distinct_orders", batch)
 
-    return job.for_each_batch(job.read_inserts(line_feed, ORDER_LINES).dropDuplicates(), apply)
+    return job.for_each_batch(first_sightings(job.read_inserts(line_feed, ORDER_LINES)), apply)
 
 
 def start_trending_products(
@@ -64,8 +65,7 @@ def start_trending_products(
     """
     job, ranking = TRENDING_PRODUCTS.job(lake), TRENDING_PRODUCTS.table(lake)
     counts = (
-        job.read_inserts(line_feed, ORDER_LINES)
-        .dropDuplicates()
+        first_sightings(job.read_inserts(line_feed, ORDER_LINES))
         .groupBy(F.window(instant("committed_ms"), length, slide), "product_id")
         .count()
         .selectExpr("window.start AS window_start", "product_id", "count AS purchases")

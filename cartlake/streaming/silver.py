@@ -51,6 +51,11 @@ def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame) -> None:
     lake.silver(spec).upsert(latest_per_key(changes, spec.key), VERSION)
 
 
+def restore_silver(lake: Lake, spec: TableSpec) -> None:
+    """Merge the compacted log: rows that silver lacks come back, and newer ones stay."""
+    merge_changes(lake, spec, _changes_for_silver(lake, spec, lake.compacted_bronze(spec).read()))
+
+
 def start_silver(
     lake: Lake, spec: TableSpec, after_batch: Callable[[str], None] | None = None
 ) -> StreamingQuery:
@@ -68,10 +73,9 @@ def start_silver(
     bronze = lake.bronze(spec)
     if not bronze.exists():
         bronze.create(change_log(no_rows(lake.spark, MESSAGE_SCHEMA), spec).schema)
-    added = _added_columns(lake, spec)
-    log = _with_image_fields(bronze.read_stream(lake.settings.max_files_per_batch), added)
+    log = bronze.read_stream(lake.settings.max_files_per_batch)
     job = StreamJob(lake, "silver", spec.silver_name)
-    return job.for_each_batch(applicable_changes(log, spec.widened(added)), apply)
+    return job.for_each_batch(_changes_for_silver(lake, spec, log), apply)
 
 
 def add_columns(lake: Lake, spec: TableSpec, columns: Mapping[str, str]) -> None:
@@ -90,10 +94,12 @@ def add_columns(lake: Lake, spec: TableSpec, columns: Mapping[str, str]) -> None
     lake.silver(spec).replace(filled.select(*stored.columns, *new))
 
 
-def _added_columns(lake: Lake, spec: TableSpec) -> dict[str, str]:
+def _changes_for_silver(lake: Lake, spec: TableSpec, log: DataFrame) -> DataFrame:
+    """The changes in bronze rows, with any columns that have been added to the silver table."""
     declared = {**spec.columns, **CHANGE_COLUMNS}
     stored = lake.silver_rows(spec).dtypes
-    return {name: sql_type for name, sql_type in stored if name not in declared}
+    added = {name: sql_type for name, sql_type in stored if name not in declared}
+    return applicable_changes(_with_image_fields(log, added), spec.widened(added))
 
 
 def _with_image_fields(log: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -126,9 +132,10 @@ def start_history(lake: Lake, spec: TableSpec, feed: Feed) -> StreamingQuery:
     history = _history_table(lake, spec)
 
     def apply(changes: DataFrame, batch: str) -> None:
-        with cached(changes):
-            received.update(changes, DataFrame.distinct)
-            keys = changes.select(*spec.key)
-            history.put(version_history(received.matching(keys, changes.schema), spec), keys)
+        with cached(changes), cached(changes.select(*spec.key).distinct()) as keys:
+            earlier = received.matching(keys, changes.schema)
+            with cached(earlier.unionByName(changes).distinct()) as known:
+                received.put(known, keys)
+                history.put(version_history(known, spec), keys)
 
     return job.for_each_batch(job.read_changes(feed, spec).drop("ingested_at"), apply)

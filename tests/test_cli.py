@@ -74,6 +74,7 @@ def test_live_tables_and_reports_run_on_one_mixed_feed(spark, run, tmp_path, mon
     run("refresh")
     run("add-columns", "orders", "channel=string")
     run("compact", "orders", "--keep-from", "2025-03-23")
+    run("restore-silver", "orders")
     run("live", *commands.LIVE_TABLES)
     run("report", *reports)
 

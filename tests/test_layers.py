@@ -20,7 +20,13 @@ from cartlake.sources.feeds import FileFeed, KafkaFeed, from_kafka_records
 from cartlake.sources.lake import Lake
 from cartlake.streaming.bronze import compact_bronze, routed_feed, start_bronze, start_routing
 from cartlake.streaming.runner import await_all
-from cartlake.streaming.silver import add_columns, load_silver, merge_changes, start_silver
+from cartlake.streaming.silver import (
+    add_columns,
+    load_silver,
+    merge_changes,
+    restore_silver,
+    start_silver,
+)
 from cartlake.tables import AISLES, ALL_TABLES, DEPARTMENTS, ORDER_LINES, PRODUCTS
 from tests.builders import MESSAGE_COLUMNS, START_MS, Inbox, envelope, frame, messages, tuples
 
@@ -226,12 +232,10 @@ def test_a_compacted_log_gives_the_same_silver_and_is_stable(spark, lake, odd_ex
     log = layers.ingest(Export(spark, odd_export), lake, ORDER_LINES)
     keep_from_ms = START_MS + 10**9
     compacted = compact_bronze(lake, ORDER_LINES, keep_from_ms)
-
-    def state(rows):
-        return tuples(latest_per_key(applicable_changes(rows, ORDER_LINES), ORDER_LINES.key))
-
     assert compacted.count() < log.count() and set(log.columns) < set(compacted.columns)
-    assert state(compacted) == state(log)
+    restore_silver(lake, ORDER_LINES)
+    from_full_log = latest_per_key(applicable_changes(log, ORDER_LINES), ORDER_LINES.key)
+    assert tuples(lake.silver_rows(ORDER_LINES)) == tuples(from_full_log)
     assert tuples(compacted_log(compacted, ORDER_LINES, keep_from_ms)) == tuples(compacted)
 
 

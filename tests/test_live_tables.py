@@ -81,6 +81,15 @@ def test_a_slot_vanishes_with_its_last_order(lake, tmp_path):
     assert tuples(totals.demand_by_time(lake)) == [(0, 10, 2, 1, None)]
 
 
+def test_copies_of_a_change_are_removed_before_they_reach_the_state(lake, tmp_path):
+    lines = Inbox(tmp_path, ORDER_LINES)
+    lines.deliver(*[line(1, 1)] * 5000, line(1, 2))
+    query = monitoring.start_distinct_changes(lake, ORDER_LINES, lines.feed)
+    await_all(query)
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_a_late_line_joins_two_sessions(lake, tmp_path):
     lines = Inbox(tmp_path, ORDER_LINES)
     for delivery, sizes in (([line(1, 1, 0), line(1, 2, 60)], [1, 1]), ([line(1, 3, 30)], [3])):

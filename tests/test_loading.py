@@ -3,12 +3,13 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartlake.loading import load_table, load_with_quarantine, parse_records
 from cartlake.sources.csv_files import read_csv_records
 from cartlake.sources.database import Database
-from cartlake.tables import AISLES, ORDERS, PRODUCTS
+from cartlake.tables import AISLES, ORDER_LINES, ORDERS, PRODUCTS
 from tests.builders import frame, tuples
 
 RECORD_COLUMNS = {"file_name": "string", "record_no": "bigint", "record_text": "string"}
@@ -89,6 +90,19 @@ def test_a_database_reload_keeps_values_and_leaves_no_earlier_row(spark, databas
         assert tuples(database.read(ORDERS, "source.orders")) == orders
 
 
+def test_rows_staged_twice_by_a_repeated_task_are_loaded_once(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(*arguments):
+        write(*arguments)
+        write(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    lines = [(1, 1, None, 0), (1, 2, 2, None)]
+    database.reload(ORDER_LINES, "order_lines", frame(spark, ORDER_LINES.columns, lines))
+    assert tuples(database.read(ORDER_LINES, "order_lines")) == lines
+
+
 def test_a_failed_database_reload_leaves_the_old_rows(spark, database):
     database.reload(AISLES, "aisles", frame(spark, AISLES.columns, [(9, "old")]))
     repeated_key = frame(spark, AISLES.columns, [(1, "a"), (1, "b")])
