@@ -42,8 +42,8 @@ def in_fold(fold: int, folds: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
     """`doc_id`, `text` and `label` of at most `max_rows` documents, the same on every run.
 
-    Only ids are sampled and broadcast, so no text is shuffled. Labels other than 0 and 1 and rows
-    without an id are left out. Of conflicting labels, 1 counts.
+    Ids are sampled and broadcast, so no other text is shuffled. Labels other than 0 and 1 and rows
+    without an id are left out. A repeated id counts once, with its greatest label and text.
     """
     chosen = (
         labels.select(F.col("doc_id").alias("chosen_id"), F.col(label).cast("int").alias("label"))
@@ -53,5 +53,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
         .orderBy(F.xxhash64("chosen_id"), "chosen_id")
         .limit(max_rows)
     )
-    texts = docs.select("doc_id", "text")
-    return texts.join(F.broadcast(chosen), F.expr("doc_id = chosen_id")).drop("chosen_id")
+    return (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(chosen), F.expr("doc_id = chosen_id"))
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
+    )

@@ -23,6 +23,7 @@ def byte_class(members: bytes) -> np.ndarray:
 
 
 WHITE_SPACE = byte_class(b" \t\n\x0b\x0c\r")
+_LINE_END = byte_class(b"\n\r")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -62,15 +63,20 @@ class Hashes(NamedTuple):
             of_text.sort()
         return Hashes(self.owners, values)
 
-    def differs_from_previous(self) -> np.ndarray:
+    def _differs_from_previous(self) -> np.ndarray:
         differs = np.ones(len(self.values), bool)
         differs[1:] = (np.diff(self.values) != 0) | (np.diff(self.owners) != 0)
         return differs
 
+    def earlier_copies(self) -> np.ndarray:
+        """For each of these hashes, which must be sorted, how many equal ones precede it."""
+        firsts = np.flatnonzero(self._differs_from_previous())
+        return places_in_runs(np.diff(firsts, append=len(self.values)))
+
     def distinct(self) -> Hashes:
         """Each text's set, ascending."""
         ordered = self.sorted()
-        return ordered.where(ordered.differs_from_previous())
+        return ordered.where(ordered._differs_from_previous())
 
 
 class TextBytes:
@@ -87,6 +93,10 @@ class TextBytes:
         edges = np.flatnonzero(np.diff(members.take(self.data), prepend=False))
         return edges[0::2], edges[1::2] - edges[0::2]
 
+    def lines(self) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and lengths of the lines that are not empty."""
+        return self.runs(~_LINE_END)
+
     def hash_spans(self, starts: np.ndarray, lengths: np.ndarray) -> Hashes:
         """Hash ascending, non-empty spans, eight bytes at a time."""
         chunks = (lengths + 7) // 8

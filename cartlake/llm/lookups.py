@@ -20,9 +20,3 @@ def as_lookup(rows: DataFrame, row_bytes: Column | int = 48) -> DataFrame:
     bound = int(rows.sparkSession.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
     size = rows.select(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(rows) if size <= bound else rows
-
-
-def without_ids(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of `docs` whose `doc_id` is not among those of `rejected`."""
-    ids = as_lookup(rejected.select(F.col("doc_id").alias("rejected_id")))
-    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")

@@ -8,6 +8,7 @@ n-th block. Only ids and sizes are shuffled, and no source has to pass through a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from cartlake.llm.columns import let, or_empty
 from cartlake.llm.lookups import as_lookup
 from cartlake.operators.joins import join_groups
-from cartlake.operators.sequences import running_total, scan_in_order
+from cartlake.operators.sequences import position, running_total, scan_in_order
 from cartlake.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -74,6 +75,14 @@ def measure(docs: DataFrame) -> DataFrame:
     return materialize(docs.select(row, "doc_id", _text_hash(), "source", size))
 
 
+def weights_in_turn(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
+    """Give the sources, by code point and with null last, the weights of `cycle` over and over."""
+    sources = materialize(documents.select(F.isnull("source").alias("is_last"), "source").distinct())
+    ordered = scan_in_order(sources, [], ["is_last", "source"], place=position())
+    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    return ordered.select("source", F.lit(list(map(float, cycle)))[turn].alias("weight"))
+
+
 def source_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
     """Add each source's `target`, given its `weight` and `source_size`.
 
