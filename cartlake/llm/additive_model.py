@@ -58,19 +58,32 @@ def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _tree(slopes: np.ndarray, curvatures: np.ndarray, depth: int, l2: float) -> np.ndarray:
-    """The Newton step of a greedy tree, for each cell of a histogram of the loss's derivatives."""
+    """The Newton step of a greedy tree on one feature, given the loss's derivatives by bin."""
     slope, curvature = slopes.sum(), curvatures.sum()
-    best_gain, best_cut = slope**2 / (curvature + l2), None
-    for axis in range(slopes.ndim if depth else 0):
-        others = tuple(other for other in range(slopes.ndim) if other != axis)
-        low, weight = slopes.sum(others).cumsum()[:-1], curvatures.sum(others).cumsum()[:-1]
-        gains = low**2 / (weight + l2) + (slope - low) ** 2 / (curvature - weight + l2)
-        if gains.max(initial=0) > best_gain:
-            best_gain, best_cut = gains.max(), ([gains.argmax() + 1], axis)
-    if best_cut is None:
-        return np.full(slopes.shape, slope / (curvature + l2))
-    sides = zip(np.split(slopes, *best_cut), np.split(curvatures, *best_cut))
-    return np.concatenate([_tree(*side, depth - 1, l2) for side in sides], axis=best_cut[1])
+    low, weight = slopes.cumsum()[:-1], curvatures.cumsum()[:-1]
+    gains = low**2 / (weight + l2) + (slope - low) ** 2 / (curvature - weight + l2)
+    if not depth or gains.max(initial=0) <= slope**2 / (curvature + l2):
+        return np.full(len(slopes), slope / (curvature + l2))
+    sides = zip(*(np.split(sums, [gains.argmax() + 1]) for sums in (slopes, curvatures)))
+    return np.concatenate([_tree(*side, depth - 1, l2) for side in sides])
+
+
+def _pair_tree(slopes: np.ndarray, curvatures: np.ndarray, l2: float) -> np.ndarray:
+    """The same for a tree that cuts each of two features once.
+
+    Both cuts are chosen together, since a pure interaction shows in neither feature alone.
+    """
+
+    def quadrant_sums(cells: np.ndarray) -> np.ndarray:
+        corner = cells.cumsum(axis=0).cumsum(axis=1)
+        rows, columns, total = corner[:, -1:], corner[-1:], corner[-1, -1]
+        return np.array([[corner, rows - corner], [columns - corner, total - rows - columns + corner]])
+
+    slope = quadrant_sums(slopes)
+    steps = slope / (quadrant_sums(curvatures) + l2)
+    row, column = np.unravel_index((slope * steps).sum(axis=(0, 1)).argmax(), slopes.shape)
+    rows, columns = np.indices(slopes.shape)
+    return steps[(rows > row).astype(int), (columns > column).astype(int), row, column]
 
 
 def fit_additive_model(
@@ -89,7 +102,10 @@ def fit_additive_model(
             np.bincount(cells, derivative, np.prod(shape)).reshape(shape)
             for derivative in (labels - predicted, predicted * (1 - predicted))
         )
-        tree = _tree(slopes, curvatures, boosting.depth, boosting.l2)
+        if len(term) == 1:
+            tree = _tree(slopes, curvatures, boosting.depth, boosting.l2)
+        else:
+            tree = _pair_tree(slopes, curvatures, boosting.l2)
         return tree, tree.ravel()[cells]
 
     def boost(terms: list[Term], rounds: int) -> None:
