@@ -1,8 +1,8 @@
 """A toxicity classifier that does not hold the mention of a group against a text.
 
 Abuse often names its target, so a plain classifier learns that the names themselves are toxic.
-Here a sparse logistic regression over words and word pairs is trained with counterfactual logit
-pairing (Garg et al., AIES 2019): the identity terms of each labelled sentence are swapped, and
+Here a sparse logistic regression over words, stems and word pairs is trained with counterfactual
+logit pairing (Garg et al., AIES 2019): the identity terms of each labelled sentence are swapped, and
 the squared change of its score is added to the loss.
 
 Spark counts and selects the features and builds the sentence pairs. Only the selected features
@@ -29,33 +29,40 @@ from cartlake.scratch import materialize
 
 _WORD_BYTES = byte_class(b"abcdefghijklmnopqrstuvwxyz0123456789" + bytes(range(128, 256)))
 _OTHER_PUNCTUATION = r"[^\x00-\x7F\p{L}\p{M}\p{N}]"
+# The start of a longer word counts like a word, which carries over to its unseen inflections.
+_STEM_BYTES = (5, 7)
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
     """The three `max_` settings bound what the solver holds, whatever the corpus's size.
 
-    A feature needs a G-test statistic of `min_evidence`; 15 is passed by chance once in 10,000.
+    A feature needs a G-test statistic of `min_evidence`; 8 is passed by chance once in 200.
     `pairing` weighs the counterfactual penalty, and 0 turns it off.
     """
 
     max_rows: int = 20_000
     max_features: int = 2048
     max_distinct_pairs: int = 100_000
-    min_evidence: float = 15.0
+    min_evidence: float = 8.0
     pairing: float = 1.0
-    l1: float = 0.5
-    l2: float = 0.01
-    sweeps: int = 60
+    l1: float = 0.05
+    l2: float = 0.05
+    sweeps: int = 25
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 def _features(texts: pa.Array) -> Hashes:
-    """The distinct words and word pairs of each text, in lower case."""
-    plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
-    words = TextBytes(plain).words(_WORD_BYTES)
-    both = Hashes(*map(np.concatenate, zip(words, words.shingles(2))))
-    return both.where(np.argsort(both.owners, kind="stable")).distinct()
+    """The distinct words, word pairs and stems of each text, in lower case."""
+    batch = TextBytes(pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " "))
+    starts, lengths = batch.runs(_WORD_BYTES)
+    words = batch.hash_spans(starts, lengths)
+    kinds = [words, words.shingles(2)]
+    for stem in _STEM_BYTES:
+        longer = starts[lengths > stem]
+        kinds.append(batch.hash_spans(longer, np.full(len(longer), stem)))
+    features = Hashes(*map(np.concatenate, zip(*kinds)))
+    return features.where(np.argsort(features.owners, kind="stable")).distinct()
 
 
 def _known_features(texts: pa.Array, vocabulary: np.ndarray) -> Hashes:
