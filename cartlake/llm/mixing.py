@@ -48,10 +48,12 @@ class Mix:
 
     def texts(self, docs: DataFrame) -> DataFrame:
         """The pieces with their `text`, cut from the planned `docs`; read by `slot` and `offset`."""
-        key = ["doc_id", "text_hash"]
+        # These keys are never null, so removing repeats and joining share one shuffle of the texts.
+        key, id_hash = ["id_hash", "text_hash"], F.xxhash64("doc_id").alias("id_hash")
         piece = F.struct("slot", "offset", "source", "epoch", "first_word", "n_words")
-        wanted = self.pieces.groupBy("row", *key).agg(F.collect_list(piece).alias("pieces"))
-        texts = docs.select("doc_id", _text_hash(), "text").dropDuplicates(key)
+        by_document = self.pieces.groupBy("row", "doc_id", id_hash, "text_hash")
+        wanted = by_document.agg(F.collect_list(piece).alias("pieces"))
+        texts = docs.select(id_hash, _text_hash(), "text").dropDuplicates(key)
 
         def cut(words: Column) -> Column:
             def with_text(p: Column) -> Column:
@@ -61,7 +63,7 @@ class Mix:
             return F.transform("pieces", with_text)
 
         pieces = let(F.regexp_extract_all("text", F.lit(_WORD_AND_SPACE), 0), cut)
-        return join_groups(wanted, texts, key).select("doc_id", F.inline(pieces))
+        return wanted.join(texts, key).select("doc_id", F.inline(pieces))
 
 
 def _text_hash() -> Column:
