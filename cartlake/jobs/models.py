@@ -9,7 +9,7 @@ from cartlake.learning.anomalies import find_anomalies
 from cartlake.learning.departments import predict_departments
 from cartlake.learning.forecast import forecast_orders
 from cartlake.learning.order_gaps import predict_gaps
-from cartlake.learning.recommendations import recommend
+from cartlake.learning.recommendations import MIN_RULE_BASKETS, MIN_RULE_CONFIDENCE, recommend
 from cartlake.learning.reorders import predict_reorders
 from cartlake.learning.segments import segment_customers
 from cartlake.learning.store import publish
@@ -27,11 +27,16 @@ def reorder_prediction(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, n: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    n: int = 10,
+    min_baskets: int = MIN_RULE_BASKETS,
+    min_confidence: float = MIN_RULE_CONFIDENCE,
 ) -> DataFrame:
     """Recommend to every customer products that they have never bought."""
     export = Export(spark, data_dir)
-    learned = recommend(export, export.next_order_lines, n)
+    learned = recommend(export, export.next_order_lines, n, min_baskets, min_confidence)
     return publish(lake or Lake.scratch(spark), "product_recommendations", learned)
 
 
@@ -82,8 +87,12 @@ def product_substitutes(
 
 
 def change_feed_anomalies(
-    spark: SparkSession, data_dir: str, lake: Lake | None = None, threshold: float = 4.0
+    spark: SparkSession,
+    data_dir: str,
+    lake: Lake | None = None,
+    threshold: float = 4.0,
+    max_silent_hours: int = 72,
 ) -> DataFrame:
     """Learn each feed's normal volume, delete share and delay, and flag the unusual hours."""
-    learned = find_anomalies(Export(spark, data_dir).all_messages(), threshold)
+    learned = find_anomalies(Export(spark, data_dir).all_messages(), threshold, max_silent_hours)
     return publish(lake or Lake.scratch(spark), "change_feed_anomalies", learned)

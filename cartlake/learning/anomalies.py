@@ -4,6 +4,9 @@ What is normal is learned from each feed's own hours, with medians wherever the
 distort it. Each score is a deviation in units of the feed's usual scatter, and that scatter is
 never taken to be less than chance alone would cause, so that quiet feeds raise no false alarms.
 After the first aggregation there is one row per feed and hour, whatever the feeds' volume.
+
+A long silence ends a *period* of activity, and each period is learned from on its own. A message
+with a stray timestamp is thus a period of one hour, and has no effect on any other.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartlake.functions.instants import HOUR_MS
 from cartlake.learning.store import Learned
+from cartlake.operators.sequences import Sequences, previous, running_total
 from cartlake.plans.feed_audit import IS_ROW_CHANGE, Messages, headers
 from cartlake.scratch import materialize
 
@@ -23,9 +27,11 @@ _LEAST_DELAY_SCATTER = 0.5
 # A few late stragglers are normal; with fewer changes in an hour they can be its median.
 _FEWEST_DELAYS = 3
 
+_PERIOD = ["feed", "period"]
+
 
-def hourly_activity(messages: Messages) -> DataFrame:
-    """Messages, changes, deletes and median delay per feed and hour, silent hours included."""
+def hourly_activity(messages: Messages, max_silent_hours: int) -> DataFrame:
+    """Messages, changes, deletes and median delay per feed and hour of each numbered `period`."""
     distinct = headers(messages).drop("tx_id", "lsn").distinct()
     hour = F.floor(F.unix_millis("msg_timestamp") / HOUR_MS).alias("hour")
     active = materialize(
@@ -36,17 +42,19 @@ def hourly_activity(messages: Messages) -> DataFrame:
             F.expr(f"percentile_approx(lag_ms, 0.5, 1000) FILTER (WHERE {IS_ROW_CHANGE}) delay_ms"),
         )
     )
-    every_hour = (
-        active.groupBy("feed")
-        .agg(F.sequence(F.min("hour"), F.max("hour")).alias("hours"))
-        .select("feed", F.explode("hours").alias("hour"))
+    in_time = Sequences(active, ["feed"], ["hour"])
+    silence = F.col("hour") - F.col("before.hour") - 1
+    bridged = F.when(silence <= max_silent_hours, silence)
+    linked = in_time.scan(active.select("feed", "hour"), before=previous("hour"))
+    every_hour = in_time.scan(linked, period=running_total(bridged.isNull().cast("int"))).select(
+        *_PERIOD, F.explode(F.sequence(F.col("hour") - F.nvl(bridged, F.lit(0)), "hour")).alias("hour")
     )
     filled = every_hour.join(active, ["feed", "hour"], "left")
     return filled.fillna(0, ["messages", "changes", "deletes"])
 
 
 def _median(value: Column | str, *within: Column) -> Column:
-    return F.median(value).over(Window.partitionBy("feed", *within))
+    return F.median(value).over(Window.partitionBy(*_PERIOD, *within))
 
 
 def _count_deviation(observed: str, expected: Column) -> Column:
@@ -71,13 +79,13 @@ def _with_normal_values(hours: DataFrame) -> DataFrame:
     return typical.withColumns(
         {
             "expected_messages": F.col("typical") * weekday_factor,
-            "expected_delete_share": F.avg("delete_share").over(Window.partitionBy("feed")),
+            "expected_delete_share": F.avg("delete_share").over(Window.partitionBy(_PERIOD)),
             "expected_delay_ms": _median("delay_ms"),
         }
     )
 
 
-def find_anomalies(messages: Messages, threshold: float) -> Learned:
+def find_anomalies(messages: Messages, threshold: float, max_silent_hours: int) -> Learned:
     """Every hour of every feed with its scores, and the `reasons` for which it stands out."""
 
     def log_delay(name: str) -> Column:
@@ -85,7 +93,8 @@ def find_anomalies(messages: Messages, threshold: float) -> Learned:
 
     expected_deletes = F.col("changes") * F.col("expected_delete_share")
     delay_ratio = log_delay("delay_ms") - log_delay("expected_delay_ms")
-    deviations = _with_normal_values(hourly_activity(messages).repartition("feed")).withColumns(
+    hours = hourly_activity(messages, max_silent_hours).repartition(*_PERIOD)
+    deviations = _with_normal_values(hours).withColumns(
         {
             "volume": _count_deviation("messages", F.col("expected_messages")),
             "deleting": _count_deviation("deletes", expected_deletes),

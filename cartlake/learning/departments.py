@@ -1,34 +1,76 @@
-"""The department of a product, learned from the words of its name."""
+"""The department of a product, learned from the words of its name.
+
+This is multinomial naive Bayes as one aggregation and one join. The model is a table with a row
+for every word of every fit name, so it has no vocabulary limit and never passes through one machine.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.learning.store import Learned, holdout_split
+from cartlake.operators.joins import join_groups
 from cartlake.scratch import materialize
 from cartlake.tables import Shop
 
+SMOOTHING = 0.3
+
+
+def _name_words() -> Column:
+    name = F.lower(F.coalesce("product_name", F.lit("")))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(name, F.lit(r"[\p{L}\p{N}]+"), 0)))
 
-def _with_words(products: DataFrame) -> DataFrame:
-    """Every name also has the empty word, so that the vocabulary is never empty."""
-    name = F.lower(F.concat_ws(" ", F.lit(""), "product_name"))
-    return products.withColumn("words", F.array_distinct(F.split(name, r"[^\p{L}\p{N}]+")))
 
+def fit_departments(products: DataFrame) -> DataFrame:
+    """For each `word`, its `departments`: their log `prior`, what any word costs, this one's `gain`.
+
+    The row of the empty word holds all departments, and decides for names without a known word.
+    """
+    words = products.select("department_id", F.explode(F.array_append(_name_words(), "")).alias("word"))
+    counts = materialize(words.groupBy("word", "department_id").count())
+    unseen_mass = SMOOTHING * counts.select(F.count_distinct("word")).first()[0]
+    departments = counts.groupBy("department_id").agg(
+        F.expr("ln(sum(IF(word = '', count, 0))) AS prior"),
+        F.log(SMOOTHING / (F.sum("count") + unseen_mass)).alias("cost"),
+    )
+    gain = F.log1p(F.col("count") / SMOOTHING).alias("gain")
+    return (
+        join_groups(counts, departments, ["department_id"])
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("department_id", "prior", "cost", gain)).alias("departments"))
+    )
 
-def score_departments(model: PipelineModel, products: DataFrame) -> DataFrame:
-    """Add `predicted_department_id` to any rows with a `product_name`."""
-    indexer, *classifier = model.stages
-    to_id = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
-    scored = PipelineModel([*classifier, to_id]).transform(_with_words(products))
-    return scored.selectExpr(*products.columns, "BIGINT(predicted) AS predicted_department_id")
+
+def _commonest_department(model: DataFrame) -> Column:
+    largest_first = model.where("word = ''").select(F.inline("departments"))
+    commonest = largest_first.orderBy(F.desc("prior"), "department_id").first()
+    return F.lit(commonest and commonest.department_id).cast("bigint")
+
+
+def score_departments(model: DataFrame, products: DataFrame) -> DataFrame:
+    """Add `predicted_department_id` to any rows with a `product_name`.
+
+    It is the likeliest of the departments that share a word with the name, or else the commonest.
+    """
+    named = products.withColumn("_words", _name_words())
+    words = named.select("_words").distinct().select("_words", F.explode("_words").alias("word"))
+    best = (
+        words.join(model, "word")
+        .groupBy("_words")
+        .agg(F.count("*").alias("known"), F.flatten(F.collect_list("departments")).alias("found"))
+        .select("_words", "known", F.inline(F.sort_array("found")))
+        .groupBy("_words", "department_id")
+        .agg(F.expr("max(prior + known * cost) + sum(gain) AS score"))
+        .groupBy("_words")
+        .agg(F.expr("min_by(department_id, struct(-score, department_id)) AS _best"))
+    )
+    predicted = F.coalesce("_best", _commonest_department(model)).alias("predicted_department_id")
+    return join_groups(named, best, ["_words"], "left").select(*products.columns, predicted)
 
 
 def predict_departments(shop: Shop) -> Learned:
-    """Fit naive Bayes on the fit products of known departments and place every product."""
+    """Fit on the fit products of known departments and place every product."""
     known = shop.departments.selectExpr("department_id", "TRUE AS is_known")
     split = F.when(F.col("is_known"), holdout_split("product_id")).otherwise("unlabelled")
     products = materialize(
@@ -36,23 +78,12 @@ def predict_departments(shop: Shop) -> Learned:
             "product_id", "product_name", "department_id", split.alias("split")
         )
     )
-    fit = products.where("split = 'fit'")
-    sizes = fit.groupBy("department_id").count()
-    commonest = sizes.orderBy(F.desc("count"), "department_id").first()
-    if commonest is None:
-        unplaced = products.withColumn("predicted_department_id", F.lit(None).cast("bigint"))
-        return Learned(unplaced.drop("product_name"), {})
-
-    stages = [
-        StringIndexer(inputCol="department_id", outputCol="label"),
-        CountVectorizer(inputCol="words", outputCol="features"),
-        NaiveBayes(smoothing=0.3),
-    ]
-    model = Pipeline(stages=stages).fit(_with_words(fit))
+    model = materialize(fit_departments(products.where("split = 'fit'")))
     scored = materialize(score_departments(model, products).drop("product_name"))
-    metrics = scored.where("split = 'holdout'").selectExpr(
+    holdout = scored.where("split = 'holdout'").withColumn("commonest", _commonest_department(model))
+    metrics = holdout.selectExpr(
         "count(*) AS holdout_rows",
         "avg(INT(department_id = predicted_department_id)) AS accuracy",
-        f"avg(INT(department_id = {commonest.department_id})) AS baseline_accuracy",
+        "avg(INT(department_id = commonest)) AS baseline_accuracy",
     )
     return Learned(scored, metrics.first().asDict(), model)

@@ -31,14 +31,25 @@ _PAIR = ["user_id", "product_id"]
 _RANKS_PER_ROW = 1024
 
 
-def recommend(shop: Shop, next_lines: DataFrame, n: int) -> Learned:
-    """The `n` best new products of each customer, marked where the next order did hold them."""
+def recommend(
+    shop: Shop,
+    next_lines: DataFrame,
+    n: int,
+    min_baskets: int = MIN_RULE_BASKETS,
+    min_confidence: float = MIN_RULE_CONFIDENCE,
+) -> Learned:
+    """The `n` best new products of each customer, marked where the next order did hold them.
+
+    Two products make a rule if they share `min_baskets` and its confidence is `min_confidence`.
+    """
     lines = materialize(customer_lines(shop).select("order_id", *_PAIR))
     owned = materialize(spread(lines.select(_PAIR).distinct(), *_PAIR))
     popularity = _popularity(owned)
     wanted = next_lines.join(shop.orders, "order_id").select(*_PAIR, F.lit(True).alias("is_hit"))
     rules, popular, wanted = materialize_all(
-        _rules(lines), _most_popular_unowned(owned, popularity, n), wanted.distinct()
+        _rules(lines, min_baskets, min_confidence),
+        _most_popular_unowned(owned, popularity, n),
+        wanted.distinct(),
     )
 
     suggested = owned.join(rules, "product_id").selectExpr(
@@ -62,9 +73,9 @@ def recommend(shop: Shop, next_lines: DataFrame, n: int) -> Learned:
     return Learned(rows, {"hits": hits, "baseline_hits": baseline_hits})
 
 
-def _rules(lines: DataFrame) -> DataFrame:
+def _rules(lines: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
     """`product_id` leads to `suggestion` with `confidence`."""
-    pairs = overlapping_pairs(basket_members(lines), MIN_RULE_BASKETS)
+    pairs = overlapping_pairs(basket_members(lines), min_baskets)
     both_ways = pairs.selectExpr(
         "shared",
         "stack(2, item_a, item_b, groups_a, item_b, item_a, groups_b)"
@@ -72,7 +83,7 @@ def _rules(lines: DataFrame) -> DataFrame:
     )
     confidence = F.col("shared") / (F.col("baskets") + PRIOR_BASKETS)
     rules = both_ways.select("product_id", "suggestion", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= MIN_RULE_CONFIDENCE)
+    return rules.where(F.col("confidence") >= min_confidence)
 
 
 def _popularity(owned: DataFrame) -> DataFrame:

@@ -51,11 +51,12 @@ def department_profiles(shop: Shop) -> DataFrame:
 
 
 def segment_customers(
-    shop: Shop, count: int, settled_share: float = 0.98
+    shop: Shop, count: int, settled_share: float = 0.98, max_steps: int = 100
 ) -> tuple[DataFrame, DataFrame]:
     """The customers with `segment` and `distance` to its mean, and the segments' mean profiles.
 
-    Stops once `settled_share` of the customers have no nearer mean than their own segment's.
+    Stops once `settled_share` of the customers have no nearer mean than their own segment's,
+    or after `max_steps`.
     """
     profiles = materialize(department_profiles(shop))
     popular = profiles.groupBy("favourite").count().orderBy(F.desc("count"), "favourite")
@@ -63,7 +64,7 @@ def segment_customers(
     start = F.array_position(favourites, F.col("favourite")).cast("int")
     assigned = profiles.withColumn("segment", start)
     customer_count = profiles.count()
-    while True:
+    for _ in range(max(max_steps, 1)):
         means = _mean_profiles(assigned)
         measured = materialize(assigned.withColumn("distances", _distances(means)))
         nearest = F.array_min("distances")["segment"]

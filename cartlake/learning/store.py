@@ -16,11 +16,11 @@ logger = logging.getLogger(__name__)
 
 
 class Learned(NamedTuple):
-    """Predictions, their metrics, and the MLlib model behind them if there is one."""
+    """Predictions, their metrics, and their model: an MLlib pipeline, a table, or none."""
 
     rows: DataFrame
     metrics: dict[str, float | None]
-    model: PipelineModel | None = None
+    model: PipelineModel | DataFrame | None = None
 
 
 def holdout_split(id_column: str) -> Column:
@@ -37,12 +37,14 @@ def linear_score(model: PipelineModel) -> Column:
 
 def publish(lake: Lake, name: str, learned: Learned) -> DataFrame:
     """Store the model as a new version and the predictions as `gold.<name>`; return those."""
-    if learned.model:
+    if learned.model is not None:
         versions = VersionLog(lake.spark, lake.path("models", name))
         last = versions.latest()
         folder = versions.new_folder(last)
-        learned.model.save(f"{versions.path}/{folder}")
-        versions.publish(last, [folder], metrics=learned.metrics)
+        is_table = isinstance(learned.model, DataFrame)
+        save = learned.model.write.parquet if is_table else learned.model.save
+        save(f"{versions.path}/{folder}")
+        versions.publish(last, [folder], metrics=learned.metrics, is_table=is_table)
     logger.info("%s: %s", name, learned.metrics)
     return lake.table("gold", name).replace(learned.rows, metrics=learned.metrics)
 
@@ -51,9 +53,10 @@ def stored_metrics(lake: Lake, name: str) -> dict[str, float | None]:
     return lake.table("gold", name).notes()["metrics"]
 
 
-def stored_model(lake: Lake, name: str) -> PipelineModel:
+def stored_model(lake: Lake, name: str) -> PipelineModel | DataFrame:
     versions = VersionLog(lake.spark, lake.path("models", name))
-    folders = versions.latest().folders
-    if not folders:
+    latest = versions.latest()
+    if not latest.number:
         raise FileNotFoundError(f"no model has been stored in {versions.path}")
-    return PipelineModel.load(f"{versions.path}/{folders[0]}")
+    load = lake.spark.read.parquet if latest.details.get("is_table") else PipelineModel.load
+    return load(f"{versions.path}/{latest.folders[0]}")

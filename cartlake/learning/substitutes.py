@@ -1,27 +1,38 @@
 """Products that can replace each other, to offer when one is deleted.
 
-The evidence is a swap: from one basket to the customer's next, exactly one product of an aisle
-goes and exactly one other comes. Products that are bought together come and go together, and so
-are never swapped. A score estimates the share of customers who, leaving the product, take the
-substitute. It blends the observed swaps with the substitute's share of the aisle's other sales,
-so that new and rarely sold products get alternatives too. The weight of that blend is learned.
+A score estimates the share of customers who, leaving the product, take the substitute. It blends
+three signals, with weights that are learned:
+
+- *Swaps.* From one basket to the customer's next, exactly one product of an aisle goes and exactly
+  one other comes. Products that are bought together come and go together, and are never swapped.
+- *Likeness.* Two products of an aisle have the same basket companions, yet are not each other's.
+- *Share* of the aisle's other sales, so that new and rarely sold products get alternatives too.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.learning.store import Learned, holdout_split
 from cartlake.operators.changes import VERSION, bulk_loaded
+from cartlake.operators.frames import stack
 from cartlake.operators.joins import align_groups, join_groups
+from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.operators.ranking import top_per_group
+from cartlake.plans.baskets import basket_members
 from cartlake.plans.customers import successive_baskets
 from cartlake.scratch import materialize, materialize_all
 from cartlake.tables import Shop
 
-# The aisle's shares may weigh as much as this many swaps.
-PRIOR_WEIGHTS = [2**power for power in range(13)]
+# Shares and likeness together may weigh as much as this many swaps, and likeness this part of it.
+PRIOR_WEIGHTS = [4**power for power in range(9)]
+LIKENESS_WEIGHTS = [0.0, 0.05, 0.25, 0.75]
+# Companions share this many baskets, and this part of the baskets that hold either.
+COMPANIONS = (5, 0.02)
+MIN_LIKENESS = 0.2
 
 _PAIR = ["product_id", "substitute_id"]
 
@@ -39,31 +50,58 @@ def current_catalogue(loaded: DataFrame, changes: DataFrame) -> DataFrame:
 def find_substitutes(shop: Shop, product_changes: DataFrame, n: int) -> Learned:
     """Up to `n` live alternatives for every product with an aisle, deleted ones included.
 
-    The swaps of every fifth customer are held out. The metrics say how often the product that
-    they took was on the list, and how often it was among the aisle's best sellers.
+    The published scores use the swaps of all customers. For the weights and the metrics, those of
+    every fifth customer are held out. The metrics say how often the product that they took was on
+    the list, on a list by likeness and then share, and among the aisle's best sellers.
     """
     catalogue = materialize(current_catalogue(shop.products, product_changes).dropna())
     on_offer = catalogue.where("NOT is_deleted").selectExpr("aisle_id", "product_id substitute_id")
     swaps = _swaps(shop.lines.join(catalogue, "product_id"), successive_baskets(shop))
-    swaps, shares = materialize_all(
-        swaps.join(on_offer, "substitute_id", "left_semi"), _aisle_shares(on_offer, shop.lines)
+    swaps, shares, alike = materialize_all(
+        swaps.join(on_offer, "substitute_id", "left_semi"),
+        _aisle_shares(on_offer, shop.lines),
+        _likeness(shop.lines, catalogue).join(on_offer, "substitute_id", "left_semi"),
     )
 
-    # A product without swaps scores by its share alone, so only best sellers can make a list.
-    best_sellers = _best_sellers(catalogue, shares, n)
-    candidates = materialize(_candidates(swaps.where("split = 'fit'"), best_sellers, shares))
-    weight = _best_prior_weight(candidates)
-    scored = candidates.selectExpr(
-        *_PAIR, "swaps", f"(swaps + {weight} * share) / (all_swaps + {weight}) AS score"
+    # Without swaps or likeness a product scores by its share, so only best sellers can make a list.
+    candidates = materialize(_candidates(swaps, alike, _best_sellers(catalogue, shares, n), shares))
+    weight, blend = _best_weights(candidates)
+
+    def best_by(*scores: str) -> DataFrame:
+        order = [*(F.expr(score).desc() for score in scores), "substitute_id"]
+        return top_per_group(candidates, ["product_id"], order, n)
+
+    def score(swaps: str) -> str:
+        return f"({swaps} + {weight} * {_prior(blend)}) / (all_{swaps} + {weight})"
+
+    published = best_by(score("swaps")).withColumn("score", F.expr(score("swaps")))
+    rows = published.join(catalogue.select("product_id", "is_deleted"), "product_id").select(
+        "product_id", "is_deleted", "place", "substitute_id", "swaps", "score"
     )
-    best = top_per_group(scored, ["product_id"], [F.desc("score"), "substitute_id"], n)
-    rows = materialize(
-        best.join(catalogue, "product_id").select(
-            "product_id", "is_deleted", "place", "substitute_id", "swaps", "score"
-        )
+    lists = {
+        "hit_rate": best_by(score("fit_swaps")),
+        "likeness_hit_rate": best_by("likeness", "share"),
+        "baseline_hit_rate": best_by("share"),
+    }
+    metrics = {**_hit_rates(candidates, lists), "prior_weight": weight, "likeness_weight": blend}
+    return Learned(materialize(rows), metrics)
+
+
+def _likeness(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The Jaccard similarity of the companions of two products of an aisle, unless they are such."""
+
+    def both_ways(pairs: DataFrame, other: str) -> DataFrame:
+        ends = f"stack(2, item_a, item_b, item_b, item_a) AS (product_id, {other})"
+        return pairs.selectExpr(ends, "shared / (groups_a + groups_b - shared) AS likeness")
+
+    companions = materialize(overlapping_pairs(basket_members(lines), *COMPANIONS))
+    members = (
+        both_ways(companions, "companion")
+        .join(catalogue, "product_id")
+        .selectExpr("xxhash64(companion, aisle_id) AS group", "product_id AS item")
     )
-    hit_rates = _hit_rates(swaps.where("split = 'holdout'"), rows, best_sellers)
-    return Learned(rows, {**hit_rates, "prior_weight": weight})
+    alike = overlapping_pairs(materialize(members), 1, MIN_LIKENESS)
+    return both_ways(alike.join(companions, ["item_a", "item_b"], "left_anti"), "substitute_id")
 
 
 def _swaps(lines: DataFrame, basket_pairs: DataFrame) -> DataFrame:
@@ -108,33 +146,40 @@ def _best_sellers(catalogue: DataFrame, shares: DataFrame, n: int) -> DataFrame:
     return top_per_group(others, ["product_id"], best_first, n).select(_PAIR)
 
 
-def _candidates(swaps: DataFrame, best_sellers: DataFrame, shares: DataFrame) -> DataFrame:
-    """Pairs with their `swaps`, the product's `all_swaps` and the substitute's `share`."""
-    observed = swaps.groupBy(_PAIR).agg(F.count("*").alias("swaps"))
-    pairs = align_groups([observed, best_sellers], _PAIR).join(shares, "substitute_id")
-    totals = swaps.groupBy("product_id").agg(F.count("*").alias("all_swaps"))
+def _candidates(
+    swaps: DataFrame, alike: DataFrame, best_sellers: DataFrame, shares: DataFrame
+) -> DataFrame:
+    """Pairs with each signal, its sum `all_<signal>` over the product, and the other's `share`."""
+    signals = ["swaps", "fit_swaps", "likeness"]
+    observed = swaps.groupBy(_PAIR).agg(
+        F.count("*").alias("swaps"), F.expr("count_if(split = 'fit') AS fit_swaps")
+    )
+    pairs = align_groups([observed, alike, best_sellers], _PAIR).fillna(0, signals)
+    totals = pairs.groupBy("product_id").agg(*(F.sum(name).alias(f"all_{name}") for name in signals))
     own_shares = shares.selectExpr("substitute_id AS product_id", "share AS own_share")
     products = align_groups([totals, own_shares], ["product_id"])
-    return (
-        join_groups(pairs, products, ["product_id"], "left")
-        .fillna(0, ["swaps", "all_swaps", "own_share"])
-        .withColumn("share", F.expr("share / (1 - own_share)"))
+    return join_groups(pairs.join(shares, "substitute_id"), products, ["product_id"]).withColumn(
+        "share", F.expr("share / (1 - coalesce(own_share, 0))")
     )
 
 
-def _best_prior_weight(candidates: DataFrame) -> int:
-    """The weight under which each swap is best predicted from all the others."""
-    left_out = [f"(swaps - 1 + {w} * share) / (all_swaps - 1 + {w})" for w in PRIOR_WEIGHTS]
-    likelihoods = [f"coalesce(sum(swaps * ln({chance})), 0)" for chance in left_out]
-    return max(zip(candidates.where("swaps > 0").selectExpr(likelihoods).first(), PRIOR_WEIGHTS))[1]
+def _prior(blend: float) -> str:
+    """The chance of a substitute before any swap is seen, with this part of it by likeness."""
+    return f"({1 - blend}D * share + {blend}D * coalesce(try_divide(likeness, all_likeness), share))"
 
 
-def _hit_rates(held_out: DataFrame, offered: DataFrame, best_sellers: DataFrame) -> dict:
-    for name, pairs in (("is_offered", offered), ("is_best_seller", best_sellers)):
-        held_out = held_out.join(pairs.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left")
-    rates = held_out.fillna(0).selectExpr(
-        "count(*) AS holdout_swaps",
-        "avg(is_offered) AS hit_rate",
-        "avg(is_best_seller) AS baseline_hit_rate",
-    )
-    return rates.first().asDict()
+def _best_weights(candidates: DataFrame) -> tuple[int, float]:
+    """The prior's weight and blend under which each swap is best predicted from all the others."""
+    grid = list(itertools.product(PRIOR_WEIGHTS, LIKENESS_WEIGHTS))
+    left_out = (f"(fit_swaps - 1 + {w} * {_prior(b)}) / (all_fit_swaps - 1 + {w})" for w, b in grid)
+    sums = [f"round(coalesce(sum(fit_swaps * ln({chance})), 0), 6)" for chance in left_out]
+    likelihoods = list(candidates.where("fit_swaps > 0").selectExpr(sums).first())
+    return grid[likelihoods.index(max(likelihoods))]
+
+
+def _hit_rates(candidates: DataFrame, lists: dict[str, DataFrame]) -> dict:
+    """Every swapped pair is a candidate, so a list's hits are the held-out swaps of its pairs."""
+    held_out = "coalesce(sum(swaps - fit_swaps), 0)"
+    total = candidates.selectExpr(held_out).first()[0]
+    hits = stack(pairs.selectExpr(f"'{name}' AS list", f"{held_out} AS hits") for name, pairs in lists.items())
+    return {"holdout_swaps": total} | {name: n / total if total else None for name, n in hits.collect()}

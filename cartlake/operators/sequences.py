@@ -22,8 +22,10 @@ from cartlake.operators.joins import join_groups
 STRETCH_ROWS_OPTION = "spark.cartlake.stretchRows"
 DEFAULT_STRETCH_ROWS = 20_000
 
-# On large inputs the sample stays at this size and the stretches grow instead.
-_MAX_CUTS = 8192
+# On large inputs the sample has a fixed size and the stretches grow instead. That size follows
+# the shuffle partitions, so that any key with over a quarter of a partition's rows is cut.
+_SAMPLE_SLOTS = 8192
+_SLOTS_PER_PARTITION = 16
 _CUTS_OF_A_HOT_KEY = 4
 
 
@@ -112,12 +114,15 @@ class Sequences:
 
     def _sample_cuts(self, rows: DataFrame) -> dict[int, list[str]]:
         """For the hash of each hot key, sampled places in its sequence as JSON."""
-        every = int(rows.sparkSession.conf.get(STRETCH_ROWS_OPTION, str(DEFAULT_STRETCH_ROWS)))
+        options = rows.sparkSession.conf
+        every = int(options.get(STRETCH_ROWS_OPTION, str(DEFAULT_STRETCH_ROWS)))
+        partitions = int(options.get("spark.sql.shuffle.partitions"))
+        slots = max(_SAMPLE_SLOTS, _SLOTS_PER_PARTITION * partitions)
         draw = F.xxhash64(*self.key, *self.order)
         # Drawn rows compete for a fixed number of slots, which bounds what is fetched.
         sample = (
             rows.where(draw % every == 0)
-            .groupBy(F.pmod(F.hash(draw), F.lit(_MAX_CUTS)))
+            .groupBy(F.pmod(F.hash(draw), F.lit(slots)))
             .agg(F.min_by(self._place, draw).alias("place"))
             .select("place._key_hash", F.to_json("place"))
             .collect()
@@ -148,7 +153,7 @@ class Sequences:
             .agg(*summaries)
             .select(*stretch, F.struct(*folds).alias("_carried"))
         )
-        # `carried` has a row per stretch, so fewer than 2 * _MAX_CUTS whatever the input's size.
+        # `carried` has a row per stretch, so at most two per sample slot whatever the input's size.
         scanned = join_groups(
             self._scan_within(rows, stretch, measures), F.broadcast(carried), stretch, "left"
         )

@@ -115,6 +115,12 @@ def test_departments_beat_the_commonest_and_ignore_case_and_padding(spark, lake,
     assert placed[None] == placed[""] == placed["  "] is not None
 
 
+def test_no_word_is_too_rare_to_place_a_product(spark):
+    products = spark.range(300_000).selectExpr("concat('w', id) AS product_name", "id % 3 department_id")
+    scored = departments.score_departments(departments.fit_departments(products), products)
+    assert scored.where("predicted_department_id != department_id").isEmpty()
+
+
 def test_every_odd_product_is_placed_in_a_fit_department(spark, odd_export):
     rows = models.product_department_from_name(spark, odd_export).collect()
     assert [(len(rows),)] == fetch(odd_export, "SELECT count(*) FROM source_products")
@@ -212,13 +218,32 @@ def test_a_deleted_product_is_replaced_by_what_customers_swap_it_for(spark, lake
     rows = models.product_substitutes(spark, export, lake)
     assert stored_metrics(lake, "product_substitutes")["prior_weight"] == 1
     assert tuples(rows, "product_id", "is_deleted", "place", "substitute_id", "swaps") == [
-        (1, True, 1, 2, 16),
+        (1, True, 1, 2, 20),
         (1, True, 2, 3, 0),
         (2, False, 1, 3, 0),
         (3, False, 1, 2, 0),
     ]
 
 
+def test_without_swaps_a_product_with_the_same_companions_beats_the_best_seller(spark, lake, tmp_path):
+    """In each aisle, 1 and 2 go with the same product of another aisle, and 3 sells best."""
+    histories = [[[10 * a + 1, 10 * a + 5], [10 * a + 2, 10 * a + 5]] for a in range(1, 21)]
+    for a in range(21):
+        histories += [[[10 * a + 1, 10 * a + 5]], [[10 * a + 2, 10 * a + 5]], *[[[10 * a + 3]]] * 3] * 6
+    baskets = [(2 * u + n, u, n, items) for u, own in enumerate(histories) for n, items in enumerate(own)]
+    products = {product for *_, items in baskets for product in items}
+    export = write_export(
+        tmp_path,
+        source_products=[(product, "", product // 5, 1) for product in products],
+        source_orders=[(order, user, "prior", n, 0, 0, None) for order, user, n, _ in baskets],
+        source_order_lines=[(order, product, 1, 0) for order, *_, items in baskets for product in items],
+    )
+    rows = models.product_substitutes(spark, export, lake, n=1)
+    assert tuples(rows.where("product_id = 1"), "substitute_id", "swaps") == [(2, 0)]
+    metrics = stored_metrics(lake, "product_substitutes")
+    assert (metrics["hit_rate"], metrics["baseline_hit_rate"]) == (1, 0)
+
+
 def test_substitutes_cover_held_out_swaps_as_well_as_best_sellers(spark, lake, export):
     rows = models.product_substitutes(spark, export, lake).collect()
     deleted = {row.product_id for row in rows if row.is_deleted}
@@ -227,7 +252,8 @@ def test_substitutes_cover_held_out_swaps_as_well_as_best_sellers(spark, lake, e
     assert not metrics["holdout_swaps"] or metrics["hit_rate"] >= metrics["baseline_hit_rate"]
 
 
-def test_planted_incidents_are_the_only_anomalies(spark, tmp_path):
+@pytest.mark.parametrize("stray_ms", [[], [0, START_MS + 10**12]])
+def test_planted_incidents_are_the_only_anomalies(spark, tmp_path, stray_ms):
     chance, rows = random.Random(6), []
     incidents = {60: "burst", 108: "silence", 204: "deletes", 252: "delay"}
     for hour in range(14 * 24):
@@ -238,10 +264,11 @@ def test_planted_incidents_are_the_only_anomalies(spark, tmp_path):
             delay = chance.randrange(500, 3000) * (400 if incident == "delay" else 1)
             value = envelope(ORDERS, op, at=hour * HOUR_MS - delay).encode()
             rows.append(Message(len(rows), 0, "orders", START_MS + hour * HOUR_MS, None, value))
+    rows += [Message(len(rows) + n, 0, "orders", ms, None, None) for n, ms in enumerate(stray_ms)]
     hours = models.change_feed_anomalies(spark, write_export(tmp_path, order_messages=rows))
     hour = (F.unix_millis("window_start") - START_MS) / HOUR_MS
     assert dict(tuples(hours.where("is_anomaly"), hour, "reasons")) == incidents
-    assert hours.count() == 14 * 24
+    assert hours.count() == 14 * 24 + len(stray_ms)
 
 
 def test_anomaly_scores_of_odd_feeds_are_finite(spark, odd_export):
