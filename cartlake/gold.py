@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.plans import marts
 from cartlake.session import side_by_side
 from cartlake.sources.lake import Lake
-from cartlake.tables import ALL_TABLES, ORDER_LINES, ORDERS, Shop, TableSpec
+from cartlake.tables import ALL_TABLES, DEPARTMENTS, ORDER_LINES, ORDERS, PRODUCTS, Shop, TableSpec
 
 DEFAULT_TOP_PRODUCTS = 10
 MAX_TOP_PRODUCTS = 50
@@ -33,12 +33,16 @@ class MartMismatch(Exception):
 
 @dataclass(frozen=True)
 class Mart:
-    """A gold table. Its `counter` column must sum to the number of rows of `counts`."""
+    """A gold table. Its `counter` column must sum to the number of rows of its first input."""
 
     name: str
     build: Callable[[Shop], DataFrame]
     counter: str
-    counts: TableSpec = ORDER_LINES
+    inputs: Sequence[TableSpec] = ALL_TABLES
+
+    @property
+    def counts(self) -> TableSpec:
+        return self.inputs[0]
 
     def totals(self, rows: DataFrame, shop: Shop) -> DataFrame:
         """One row with the mart's `row_count`, its `counted_rows` and the `input_rows`."""
@@ -55,33 +59,49 @@ class Mart:
 TOP_PRODUCTS = Mart("top_products_clean", marts.top_products, "total_purchases")
 TOP_AISLES = Mart("top_aisles_clean", marts.top_aisles, "total_items_sold")
 DEPARTMENT_REORDERS = Mart(
-    "reorder_rate_by_department_clean", marts.department_reorders, "total_items"
+    "reorder_rate_by_department_clean",
+    marts.department_reorders,
+    "total_items",
+    (ORDER_LINES, ORDERS, PRODUCTS, DEPARTMENTS),
+)
+DEMAND_BY_TIME = Mart("order_demand_by_time", marts.demand_by_time, "total_orders", (ORDERS,))
+BASKET_SIZE = Mart(
+    "average_basket_size_clean", marts.basket_size, "total_items", (ORDER_LINES, ORDERS)
 )
-DEMAND_BY_TIME = Mart("order_demand_by_time", marts.demand_by_time, "total_orders", ORDERS)
-BASKET_SIZE = Mart("average_basket_size_clean", marts.basket_size, "total_items")
 
 ALL_MARTS = (TOP_PRODUCTS, TOP_AISLES, DEPARTMENT_REORDERS, DEMAND_BY_TIME, BASKET_SIZE)
 MARTS_BY_NAME = {mart.name: mart for mart in ALL_MARTS}
 
 
-def publish_mart(lake: Lake, mart: Mart, shop: Shop) -> DataFrame:
-    """Replace `gold.<mart>` and return its rows. One that fails its check is not published."""
-
+def _publish(lake: Lake, mart: Mart, shop: Shop, input_rows: int) -> DataFrame:
     def adds_up(rows: DataFrame) -> None:
-        totals = mart.totals(rows, shop).first()
-        if totals.counted_rows != totals.input_rows:
-            raise MartMismatch(f"{mart.name} counts {totals.counted_rows} of {totals.input_rows}")
+        counted = rows.select(F.sum(mart.counter)).first()[0] or 0
+        if counted != input_rows:
+            raise MartMismatch(f"{mart.name} counts {counted} of {input_rows}")
 
     built = mart.build(shop).withColumn("gold_created_at", F.current_timestamp())
     return lake.gold(mart.name).replace(built, check=adds_up)
 
 
+def publish_mart(lake: Lake, mart: Mart, shop: Shop) -> DataFrame:
+    """Replace `gold.<mart>` and return its rows. One that fails its check is not published."""
+    return _publish(lake, mart, shop, shop.table(mart.counts).count())
+
+
 def publish_marts(lake: Lake, shop: Shop, chosen: Sequence[Mart] = ALL_MARTS) -> None:
-    """Publish marts side by side, all from the same version of each input table."""
+    """Publish marts side by side, all from the same version of each input table.
+
+    Every input is opened before anything is published. It is counted once, and the lines are
+    joined to their orders and products once.
+    """
     lake.create_namespaces()
-    for spec in ALL_TABLES:
+    for spec in {spec for mart in chosen for spec in mart.inputs}:
         shop.table(spec)
-    side_by_side(lake.spark, lambda mart: publish_mart(lake, mart, shop), chosen)
+    counted = [mart.counts for mart in chosen]
+    input_rows = {spec: shop.table(spec).count() for spec in set(counted)}
+    if counted.count(ORDER_LINES) > 1:
+        shop = marts.with_joined_lines(shop)
+    side_by_side(lake.spark, lambda mart: _publish(lake, mart, shop, input_rows[mart.counts]), chosen)
 
 
 def best_products(

@@ -7,7 +7,7 @@ shuffle, and they use the tables' keys to turn most distinct counts into plain c
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,19 +21,37 @@ from cartlake.functions.measures import (
 )
 from cartlake.operators.joins import align_groups
 from cartlake.operators.ranking import with_dense_rank
-from cartlake.tables import Shop
+from cartlake.scratch import materialize
+from cartlake.tables import ORDER_LINES, Shop
 
 SLOT = ["order_dow", "order_hour_of_day"]
+SHELF = ["aisle_id", "department_id"]
+
+
+def _held(rows: DataFrame, *columns: str) -> list[str]:
+    return [name for name in columns if name in rows.columns]
+
+
+def _looked_up(rows: DataFrame, table: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    missing = [name for name in columns if name not in rows.columns]
+    return rows.join(table.select(key, *missing), key, "left") if missing else rows
 
 
 def with_order(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
-    """Add columns of each row's order."""
-    return rows.join(shop.orders.select("order_id", *columns), "order_id", "left")
+    """Add columns of each row's order, unless the rows have them."""
+    return _looked_up(rows, shop.orders, "order_id", columns)
 
 
 def with_product(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
-    """Add columns of each row's product."""
-    return rows.join(shop.products.select("product_id", *columns), "product_id", "left")
+    """Add columns of each row's product, unless the rows have them."""
+    return _looked_up(rows, shop.products, "product_id", columns)
+
+
+def with_joined_lines(shop: Shop) -> Shop:
+    """The shop with the ids that all marts need already on its lines, for building several."""
+    ordered = with_order(shop.lines.drop("add_to_cart_order"), shop, "user_id", *SLOT)
+    lines = materialize(with_product(ordered, shop, *SHELF))
+    return Shop(lambda spec: lines if spec == ORDER_LINES else shop.table(spec))
 
 
 def with_shelf_names(rows: DataFrame, shop: Shop) -> DataFrame:
@@ -66,19 +84,24 @@ def top_products(shop: Shop) -> DataFrame:
     )
 
 
-def shelf_totals(shop: Shop, shelf: Sequence[str]) -> DataFrame:
+def shelf_totals(
+    shop: Shop, shelf: Sequence[str], place: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """Line totals and distinct products, orders and customers by some columns of the product.
 
+    `place` can add the `shelf` columns instead, and may put a product on several shelves.
+
     Three distinct counts in one aggregation would shuffle every line four times. Reduced to one
     row per product and to one per order, the first two are row counts.
     """
-    per_product = shop.lines.groupBy("product_id").agg(*line_totals())
+    place = place or (lambda rows: with_product(rows, shop, *shelf))
+    per_product = shop.lines.groupBy("product_id", *_held(shop.lines, *shelf)).agg(*line_totals())
     volume = (
-        with_product(per_product, shop, *shelf)
+        place(per_product)
         .groupBy(*shelf)
         .agg(*sums(*LINE_TOTALS), F.count("*").alias("distinct_products"))
     )
-    visits = with_product(shop.lines, shop, *shelf).select("order_id", *shelf).distinct()
+    visits = place(shop.lines).select("order_id", *shelf, *_held(shop.lines, "user_id")).distinct()
     reach = (
         with_order(visits, shop, "user_id")
         .groupBy(*shelf)
@@ -92,7 +115,7 @@ def shelf_totals(shop: Shop, shelf: Sequence[str]) -> DataFrame:
 
 def top_aisles(shop: Shop) -> DataFrame:
     """The leaderboard of aisles, with one row for each department that an aisle sells in."""
-    totals = shelf_totals(shop, ["aisle_id", "department_id"])
+    totals = shelf_totals(shop, SHELF)
     ranked = with_dense_rank(totals, ["lines", "distinct_orders", "unique_customers"], "aisle_rank")
     return with_shelf_names(ranked, shop).select(
         "aisle_id",
@@ -145,8 +168,9 @@ def basket_size(shop: Shop) -> DataFrame:
     `avg_distinct_products_per_order` divides the slot's distinct products by its orders. It is
     not a mean over orders, which would always equal `avg_items_per_order`.
     """
+    baskets = shop.lines.groupBy("order_id", *_held(shop.lines, *SLOT)).count()
     volume = (
-        with_order(shop.lines.groupBy("order_id").count(), shop, *SLOT)
+        with_order(baskets, shop, *SLOT)
         .groupBy(SLOT)
         .agg(F.count("*").alias("total_orders"), F.sum("count").alias("total_items"))
     )

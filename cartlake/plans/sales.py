@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.measures import LINE_TOTALS, line_totals, reorder_rate_pct, sums
 from cartlake.operators.changes import apply_changes, live
-from cartlake.operators.frames import stack
-from cartlake.operators.joins import join_groups
+from cartlake.operators.joins import align_groups, join_groups
 from cartlake.operators.percentiles import cumulative_histogram, percentile
 from cartlake.operators.ranking import top_per_group, with_dense_rank
 from cartlake.operators.sequences import position, running_total, scan_in_order
-from cartlake.plans.marts import SLOT, shelf_totals, with_order, with_product, with_shelf_names
+from cartlake.plans.marts import (
+    SHELF,
+    SLOT,
+    shelf_totals,
+    with_order,
+    with_product,
+    with_shelf_names,
+)
 from cartlake.scratch import materialize
 from cartlake.tables import ORDER_LINES, ORDERS, Shop
 
@@ -56,16 +62,25 @@ def top_products_per_department(shop: Shop, n: int = 10) -> DataFrame:
 
 
 def rollup(shop: Shop) -> DataFrame:
-    """Exact totals and distinct counts per aisle, per department and overall."""
-    levels = stack(
-        shelf_totals(shop, shelf).withColumn("level", F.lit(level))
-        for level, shelf in ROLLUP_LEVELS.items()
-    )
-    return levels.selectExpr(
+    """Exact totals and distinct counts per aisle, per department and overall, all in one plan."""
+
+    def cell(level: str, shelf: list[str]) -> Column:
+        ids = (F.when(F.lit(name in shelf), F.col(name)).alias(name) for name in SHELF)
+        return F.struct(F.lit(level).alias("level"), *ids)
+
+    def on_every_level(rows: DataFrame) -> DataFrame:
+        cells = F.inline(F.array(*(cell(*level) for level in ROLLUP_LEVELS.items())))
+        return with_product(rows, shop, *SHELF).select(*rows.columns, cells)
+
+    key = ["level", *SHELF]
+    always_a_total = shop.lines.sparkSession.sql("SELECT 'total' AS level")
+    levels = align_groups([shelf_totals(shop, key, on_every_level), always_a_total], key)
+    counts = ["lines", "distinct_orders", "unique_customers", "distinct_products"]
+    return levels.fillna(0, counts).selectExpr(
         "level",
         "department_id",
         "aisle_id",
-        "coalesce(lines, 0) AS total_items",
+        "lines AS total_items",
         "reorders AS total_reorders",
         "distinct_orders",
         "unique_customers",

@@ -95,3 +95,14 @@ def test_marts_read_no_text_and_do_not_multiply_rows_to_count_them(spark, odd_ex
 def test_filters_reach_the_scan(spark, odd_export):
     plan = physical_plan(customers.customer_summary(spark, odd_export))
     assert "PushedFilters: [IsNotNull(user_id)]" in plan
+
+
+def test_all_levels_of_the_rollup_share_two_scans_of_the_lines(spark, odd_export, large_cluster):
+    plan = physical_plan(sales.sales_rollup(spark, odd_export))
+    assert plan.count("FileScan") == 5 and plan.count("Exchange") <= 12
+
+
+def test_marts_that_are_built_together_join_no_line_again(spark, odd_export):
+    shop = marts.with_joined_lines(Export(spark, odd_export))
+    for rows in (marts.shelf_totals(shop, ["department_id"]), marts.basket_size(shop)):
+        assert not re.search("Join|FileScan", physical_plan(rows))
