@@ -129,6 +129,15 @@ COMMANDS = {
     ],
     "compact": [commands.compact, _TABLES, _argument("--keep-from", required=True)],
     "restore-silver": [commands.restore_silver, _TABLES],
+    "fold": [commands.fold],
+    "purge": [commands.purge, _TABLES, _argument("--before", required=True, help="ISO instant")],
+    "resync": [
+        commands.resync,
+        _TABLES,
+        _SCHEMA,
+        _argument("--taken-at", required=True, help="ISO instant at which the rows were current"),
+    ],
+    "erase": [commands.erase, _argument("requests", help="Parquet table with a user_id column")],
     "unused-folders": [
         commands.unused_folders,
         _argument("--keep-versions", type=int, default=100, help="versions left to open readers"),
@@ -200,7 +209,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     name = arguments.pop("command")
     logging.basicConfig()
     logging.getLogger("cartlake").setLevel(logging.INFO)
-    lake = Lake(build_session(f"cartlake {name}"), settings)
+    lake = Lake(build_session(f"cartlake {name}", settings.session_options()), settings)
     try:
         _print_rows(COMMANDS[name][0](lake, **arguments))
     except commands.RejectedLoad as rejected:

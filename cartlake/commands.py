@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cartlake import gold, loading
+from cartlake import erasure, gold, loading, maintenance
 from cartlake.functions.instants import epoch_ms
 from cartlake.plans import baskets, customers, feed_audit, quality, reach, sales
 from cartlake.refresh import refresh_lake
@@ -16,7 +16,7 @@ from cartlake.session import side_by_side
 from cartlake.sources.csv_files import read_csv_records
 from cartlake.sources.database import Database
 from cartlake.sources.feeds import Feed, configured_feed
-from cartlake.sources.lake import AREAS, Lake
+from cartlake.sources.lake import Lake
 from cartlake.streaming import bronze, carts, monitoring, silver, totals
 from cartlake.streaming.runner import await_all
 from cartlake.streaming.sales import start_department_sales, start_trending_products
@@ -39,6 +39,13 @@ def _feeds(lake: Lake) -> dict[TableSpec, Feed]:
     return {spec: _feed(lake, spec) for spec in ALL_TABLES}
 
 
+def _bronze_feed(lake: Lake, spec: TableSpec) -> Feed:
+    """The lake's snapshots and the configured feed. One that has a snapshot needs no feed yet."""
+    has_feed = lake.settings.feed_path or lake.settings.kafka_servers
+    only_snapshots = lake.snapshots().latest().number and not has_feed
+    return bronze.with_snapshots(lake, spec, None if only_snapshots else _feed(lake, spec))
+
+
 def _reading(start: Callable, *specs: TableSpec) -> Callable[[Lake], StreamingQuery]:
     return lambda lake: start(lake, *(_feed(lake, spec) for spec in specs))
 
@@ -109,7 +116,8 @@ def load_csv(
     """Replace source tables by CSV files, each table completely or not at all."""
 
     def load(delivery: tuple[TableSpec, str]) -> dict:
-        spec, records = delivery[0], read_csv_records(lake.spark, delivery[1])
+        spec, path = delivery
+        records = read_csv_records(lake.spark, path, consecutive=quarantine)
         if not quarantine or records.isEmpty():
             return loading.load_table(lake, spec, records)._asdict()
         statuses = loading.load_with_quarantine(lake, spec, records).groupBy("status").count()
@@ -134,7 +142,7 @@ def snapshot(
     """Write a snapshot message per row, from the database if one is set, else the source tables."""
     taken_at_ms = epoch_ms(taken_at) if taken_at else time.time_ns() // 1_000_000
     source = _source_tables(lake, schema)
-    return [{"feed_path": loading.write_snapshot(lake, source, taken_at_ms, tables, schema).path}]
+    return [{"path": loading.write_snapshot(lake, source, taken_at_ms, tables, schema).path}]
 
 
 def load_silver(lake: Lake, tables: Sequence[TableSpec], schema: str) -> list[dict]:
@@ -161,8 +169,8 @@ def route(lake: Lake, tables: Sequence[TableSpec]) -> list[dict]:
 
 
 def run_bronze(lake: Lake, tables: Sequence[TableSpec]) -> None:
-    """Append new change messages to the bronze tables."""
-    await_all(*(bronze.start_bronze(lake, spec, _feed(lake, spec)) for spec in tables))
+    """Append new snapshots and change messages to the bronze tables."""
+    await_all(*(bronze.start_bronze(lake, spec, _bronze_feed(lake, spec)) for spec in tables))
 
 
 def run_silver(lake: Lake, tables: Sequence[TableSpec]) -> None:
@@ -177,7 +185,7 @@ def run_gold(lake: Lake, marts: Sequence[gold.Mart], include_deleted: bool) -> N
 
 def refresh(lake: Lake, include_deleted: bool) -> None:
     """Catch up bronze, then silver, then publish all marts."""
-    refresh_lake(lake, _feeds(lake), include_deleted)
+    refresh_lake(lake, {spec: _bronze_feed(lake, spec) for spec in ALL_TABLES}, include_deleted)
 
 
 def run_live(lake: Lake, names: Sequence[str]) -> None:
@@ -201,21 +209,46 @@ def add_columns(lake: Lake, table: TableSpec, columns: Sequence[tuple[str, str]]
 
 
 def compact(lake: Lake, tables: Sequence[TableSpec], keep_from: str) -> None:
-    """Publish copies of bronze tables without their old, superseded messages."""
+    """Shrink bronze tables by their old, superseded messages."""
     for spec in tables:
         bronze.compact_bronze(lake, spec, epoch_ms(keep_from))
 
 
 def restore_silver(lake: Lake, tables: Sequence[TableSpec]) -> None:
-    """Merge compacted bronze tables into silver, which brings back whatever it has lost."""
+    """Merge whole bronze tables into silver, which brings back whatever it has lost."""
     for spec in tables:
         silver.restore_silver(lake, spec)
 
 
+def fold(lake: Lake) -> None:
+    """Fold the accumulated changes of silver and the live tables in, which speeds up reading."""
+    lake.fold_tables()
+
+
+def purge(lake: Lake, tables: Sequence[TableSpec], before: str) -> None:
+    """Remove the silver rows that were deleted before an instant, for good."""
+    for spec in tables:
+        maintenance.purge_deleted(lake, spec, epoch_ms(before))
+
+
+def resync(lake: Lake, tables: Sequence[TableSpec], schema: str, taken_at: str) -> list[dict]:
+    """Repair silver tables from a dump: the database if one is set, else the source tables."""
+    dump, taken_at_ms = _source_tables(lake, schema), epoch_ms(taken_at)
+    reports = (maintenance.resync(lake, spec, dump.table(spec), taken_at_ms) for spec in tables)
+    return [report._asdict() for report in reports]
+
+
+def erase(lake: Lake, requests: str) -> list[dict]:
+    """Remove customers' orders and lines from bronze and silver, and list the folders to delete."""
+    bulk_load = lake.source(ORDERS)
+    loaded = bulk_load.read() if bulk_load.exists() else None
+    reports = erasure.erase_customers(lake, lake.spark.read.parquet(requests), loaded)
+    return [report._asdict() for report in reports]
+
+
 def unused_folders(lake: Lake, keep_versions: int) -> list[dict]:
     """List the folders of superseded table versions, for a cleanup job to remove."""
-    tables = [table for area in AREAS for table in lake.versioned_tables(area)]
-    return [{"path": p} for table in tables for p in table.versions.unused_folders(keep_versions)]
+    return [{"path": path} for path in lake.unused_folders(keep_versions)]
 
 
 def top_products(lake: Lake, limit: int, department: str | None) -> DataFrame:

@@ -43,6 +43,11 @@ def opens_field(line: Column) -> Column:
     return line.rlike(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z')
 
 
+def stays_in_field(line: Column) -> Column:
+    """Whether a line, read from inside a quoted field, has no quotes but doubled ones."""
+    return line.rlike(rf"\A{_INSIDE_QUOTES}\z")
+
+
 def closes_field(line: Column) -> Column:
     """Whether a line, read from inside a quoted field, closes that field and ends the record."""
     return line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,{_FIELD})*+\r?\z')

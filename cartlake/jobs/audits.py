@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.plans import feed_audit, quality
 from cartlake.sources.export import Export
-from cartlake.tables import ALL_TABLES, ORDER_LINES, ORDERS, PRODUCTS
+from cartlake.tables import ORDER_LINES, ORDERS, PRODUCTS
 
 
 def cdc_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,7 @@ def cdc_late_and_replayed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ranges of messages that were lost before ingestion."""
-    export = Export(spark, data_dir)
-    return feed_audit.offset_gaps({spec: export.raw_feed(spec).read(spark) for spec in ALL_TABLES})
+    return feed_audit.offset_gaps(Export(spark, data_dir).all_messages())
 
 
 def cdc_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

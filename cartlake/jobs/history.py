@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.functions.instants import epoch_ms
+from cartlake.functions.instants import epoch_ms, utc_date
 from cartlake.jobs.layers import ingest
 from cartlake.plans import history
 from cartlake.sources.export import Export
@@ -57,8 +57,9 @@ def lines_with_product_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_compaction(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, keep_from: str = "2025-03-23"
 ) -> DataFrame:
-    """Write the order line log without its old, superseded messages, and list what is kept."""
+    """Drop the order line log's old, superseded messages, and list what is kept."""
     lake = lake or Lake.scratch(spark)
     ingest(Export(spark, data_dir), lake, ORDER_LINES)
     kept = compact_bronze(lake, ORDER_LINES, epoch_ms(keep_from))
-    return kept.select("_partition", "_offset", "arrival_date", "_op", *ORDER_LINES.key)
+    arrival_date = utc_date("_kafka_timestamp").alias("arrival_date")
+    return kept.select("_partition", "_offset", arrival_date, "_op", *ORDER_LINES.key)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cartlake.functions.instants import epoch_ms
 from cartlake.gold import TOP_PRODUCTS
-from cartlake.refresh import refresh_lake
+from cartlake.operators.frames import stack
+from cartlake.refresh import refresh_lake, start_capture
 from cartlake.session import side_by_side
 from cartlake.sources.export import Export
 from cartlake.sources.lake import Lake
@@ -25,34 +27,40 @@ from cartlake.tables import (
     TableSpec,
 )
 
-# Without a rate cap, silver takes a backlog in about this many batches, so that a failure does
-# not cost all of the work.
+# Without a rate cap, a backlog is taken in at least this many batches, so that a failure does not
+# cost all of the work, and in as many more as it takes to keep them within a fixed size.
 BACKLOG_BATCHES = 3
+MAX_BATCH_MESSAGES = 500_000_000
 
 
-def ingest(export: Export, lake: Lake, spec: TableSpec, min_tasks: int = 1) -> DataFrame:
+def in_several_batches(export: Export, lake: Lake, spec: TableSpec) -> Lake:
+    """The lake with a rate cap in messages for the export's backlog, unless it has one."""
+    cap = lake.settings.max_offsets_per_batch
+    if not cap:
+        share = math.ceil(export.messages(spec).count() / BACKLOG_BATCHES)
+        cap = min(max(share, 1), MAX_BATCH_MESSAGES)
+    return lake.with_settings(max_offsets_per_batch=cap)
+
+
+def ingest(export: Export, lake: Lake, spec: TableSpec) -> DataFrame:
     """Catch a bronze table up with the export's messages, under the lake's start and rate cap."""
-    feed = replace(
-        export.feed(spec, min_tasks),
-        start_from=lake.settings.start_from,
-        max_files_per_batch=lake.settings.max_files_per_batch,
-    )
-    await_all(start_bronze(lake, spec, feed))
+    await_all(start_bronze(lake, spec, export.feed(spec).paced_by(lake.settings)))
     return lake.bronze(spec).read()
 
 
 def _bronze(spark: SparkSession, data_dir: str, lake: Lake | None, spec: TableSpec) -> DataFrame:
     log = ingest(Export(spark, data_dir), lake or Lake.scratch(spark), spec)
-    return log.drop("_raw_value", "_ingested_at")
+    return log.drop("_raw_key", "_raw_value", "_ingested_at")
 
 
 def _silver(spark: SparkSession, data_dir: str, lake: Lake | None, spec: TableSpec) -> DataFrame:
+    """Bronze files are bounded in rows, so a number of them bounds a silver batch in messages."""
     export, lake = Export(spark, data_dir), lake or Lake.scratch(spark)
-    log = ingest(export, lake, spec, min_tasks=BACKLOG_BATCHES)
-    if not lake.settings.max_files_per_batch:
-        cap = math.ceil(len(log.inputFiles()) / BACKLOG_BATCHES)
-        lake = lake.with_settings(max_files_per_batch=cap)
-    await_all(start_silver(lake, spec))
+    cap = in_several_batches(export, lake, spec).settings.max_offsets_per_batch
+    rows_per_file = min(cap, lake.settings.rows_per_file)
+    ingest(export, lake.with_settings(rows_per_file=rows_per_file), spec)
+    files = lake.settings.max_files_per_batch or cap // rows_per_file
+    await_all(start_silver(lake.with_settings(max_files_per_batch=files), spec))
     return _current_state(lake, spec)
 
 
@@ -85,6 +93,16 @@ def bronze_departments(spark: SparkSession, data_dir: str, lake: Lake | None = N
     return _bronze(spark, data_dir, lake, DEPARTMENTS)
 
 
+def bronze_from_offsets(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, start_from: str = "2025-03-09"
+) -> DataFrame:
+    """Start `bronze.orders` in the middle of its feed, and work off the rest under a rate cap."""
+    export, lake = Export(spark, data_dir), lake or Lake.scratch(spark)
+    capped = in_several_batches(export, lake, ORDERS).with_settings(start_from=start_from)
+    log = ingest(export, capped, ORDERS)
+    return log.select("_partition", "_offset", "_kafka_timestamp", "_op", "order_id")
+
+
 def silver_orders(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Bring the latest state of every order through bronze into `silver.orders_clean`."""
     return _silver(spark, data_dir, lake, ORDERS)
@@ -118,10 +136,44 @@ def cdc_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) ->
     return _current_state(lake, ORDER_LINES)
 
 
+def cdc_snapshot_handover(
+    spark: SparkSession, data_dir: str, lake: Lake | None = None, taken_at: str = "2025-03-02"
+) -> DataFrame:
+    """Land a snapshot of all five tables, go on from their feeds, and list what silver holds.
+
+    Each row comes with the number of changes that bronze has for its key.
+    """
+    export, lake = Export(spark, data_dir), lake or Lake.scratch(spark)
+    feeds = {
+        spec: feed.paced_by(in_several_batches(export, lake, spec).settings)
+        for spec, feed in export.feeds().items()
+    }
+    start_capture(lake, export, epoch_ms(taken_at), feeds)
+    return stack(_inventory(lake, spec) for spec in ALL_TABLES)
+
+
+def _inventory(lake: Lake, spec: TableSpec) -> DataFrame:
+    messages = lake.bronze(spec).read().groupBy(*spec.key)
+    counted = messages.agg(F.count_distinct("_partition", "_offset").alias("changes"))
+    return (
+        lake.silver_rows(spec)
+        .join(counted, list(spec.key), "left")
+        .select(
+            F.lit(spec.name).alias("table_name"),
+            F.to_json(F.struct(*spec.key)).alias("row_key"),
+            F.to_json(F.struct(*spec.columns)).alias("row_json"),
+            "updated_at",
+            "is_deleted",
+            F.coalesce("changes", F.lit(0)).alias("changes"),
+        )
+    )
+
+
 def layers_end_to_end(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Run all five feeds through bronze and silver to the marts; return the product leaderboard."""
     lake = lake or Lake.scratch(spark)
-    refresh_lake(lake, Export(spark, data_dir).feeds())
+    feeds = Export(spark, data_dir).feeds()
+    refresh_lake(lake, {spec: feed.paced_by(lake.settings) for spec, feed in feeds.items()})
     return lake.gold(TOP_PRODUCTS.name).read().drop("gold_created_at")
 
 

@@ -3,7 +3,16 @@
 from __future__ import annotations
 
 from cartlake.jobs.marts_sql import product_leaderboard
-from cartlake.jobs.shared_sql import field, latest, live, merged, messages, wide_lines
+from cartlake.jobs.shared_sql import (
+    NEWEST_FIRST,
+    changes,
+    field,
+    latest,
+    live,
+    merged,
+    messages,
+    wide_lines,
+)
 from cartlake.operators.envelopes import CONNECTOR_FIELDS, SOURCE_FIELDS
 from cartlake.tables import (
     AISLES,
@@ -39,12 +48,40 @@ def _bronze(spec: TableSpec) -> str:
     FROM {messages(spec)}"""
 
 
+def _after_handover(spec: TableSpec) -> str:
+    def as_json(names) -> str:
+        kinds = {name: "VARCHAR" if spec.columns[name] == "string" else "BIGINT" for name in names}
+        members = (f"""'"{name}":' || to_json({name}::{kind})""" for name, kind in kinds.items())
+        return f"'{{' || concat_ws(',', {', '.join(members)}) || '}}'"
+
+    columns, key = ", ".join(spec.columns), ", ".join(spec.key)
+    return f"""(
+    SELECT '{spec.name}' AS table_name, {as_json(spec.key)} AS row_key,
+           {as_json(spec.columns)} AS row_json, epoch_ms(ts_ms) AS updated_at, is_deleted,
+           count(*) OVER (PARTITION BY {key}) AS changes
+    FROM (
+        SELECT {columns}, is_deleted, ts_ms, lsn, msg_offset, msg_partition FROM {changes(spec)}
+        UNION ALL
+        SELECT {columns}, FALSE, 1740873600000, NULL, NULL, NULL FROM source_{spec.entity}s)
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {NEWEST_FIRST}) = 1)"""
+
+
+SILVER_AFTER_HANDOVER = " UNION ALL ".join(map(_after_handover, ALL_TABLES))
+
 BRONZE_ORDERS = _bronze(ORDERS)
 BRONZE_ORDER_LINES = _bronze(ORDER_LINES)
 BRONZE_PRODUCTS = _bronze(PRODUCTS)
 BRONZE_AISLES = _bronze(AISLES)
 BRONZE_DEPARTMENTS = _bronze(DEPARTMENTS)
 
+BRONZE_FROM_OFFSETS = f"""
+SELECT msg_partition AS _partition, msg_offset AS _offset, arrival AS _kafka_timestamp,
+       op AS _op, order_id
+FROM {messages(ORDERS)}
+QUALIFY msg_offset >= min(msg_offset) FILTER (arrival >= TIMESTAMP '2025-03-09')
+                      OVER (PARTITION BY msg_partition)
+"""
+
 SILVER_ORDERS = f"SELECT * FROM {latest(ORDERS)}"
 SILVER_ORDER_LINES = f"SELECT * FROM {latest(ORDER_LINES)}"
 SILVER_PRODUCTS = f"SELECT * FROM {latest(PRODUCTS)}"

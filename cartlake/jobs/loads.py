@@ -12,6 +12,7 @@ from cartlake.functions.instants import epoch_ms
 from cartlake.operators.envelopes import snapshot_contents
 from cartlake.operators.frames import literal_rows
 from cartlake.session import side_by_side
+from cartlake.sources.csv_files import records_of_blocks
 from cartlake.sources.export import Export
 from cartlake.sources.lake import Lake
 from cartlake.streaming import bronze
@@ -49,6 +50,12 @@ def csv_load_with_quarantine(
     return loading.load_with_quarantine(lake or Lake.scratch(spark), ORDERS, records)
 
 
+def csv_load_from_blocks(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Cut the raw bytes of product files into records, load the good ones, and list their fate."""
+    records = records_of_blocks(Export(spark, data_dir).product_file_blocks)
+    return loading.load_with_quarantine(lake or Lake.scratch(spark), PRODUCTS, records)
+
+
 def cdc_snapshot(
     spark: SparkSession, data_dir: str, lake: Lake | None = None, taken_at: str = "2025-03-02"
 ) -> DataFrame:
@@ -65,7 +72,7 @@ def cdc_route_topics(
 ) -> DataFrame:
     """Split the mixed feed into one output per allowed table, and account for every message."""
     lake = lake or Lake.scratch(spark)
-    mixed = Export(spark, data_dir).raw_feed(*ALL_TABLES)
+    mixed = Export(spark, data_dir).feed(*ALL_TABLES)
     await_all(bronze.start_routing(lake, mixed, tables))
 
     prefix = lake.settings.topic_prefix

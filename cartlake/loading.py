@@ -20,7 +20,6 @@ from cartlake.operators.joins import join_groups
 from cartlake.scratch import materialize
 from cartlake.sources.feeds import FileFeed
 from cartlake.sources.lake import Lake
-from cartlake.sources.versions import VersionLog
 from cartlake.tables import ALL_TABLES, Shop, TableSpec, ddl
 
 LOAD_REPORT_SCHEMA = (
@@ -50,7 +49,7 @@ def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
         values[name] = typed_value(text, sql_type)
         unfit |= text.isNotNull() & F.isnull(name)
     fault = (
-        F.when(F.isnull("texts"), "malformed")
+        F.when(F.isnull("texts") | ~F.is_valid_utf8("record_text"), "malformed")
         .when(unfit, "bad_value")
         .when(~all_present(*spec.key), "null_key")
     )
@@ -100,7 +99,7 @@ def load_with_quarantine(lake: Lake, spec: TableSpec, records: DataFrame) -> Dat
 
     is_loaded = F.col("status") == "loaded"
     set_aside = judged.where(~is_loaded).selectExpr(
-        "file_name", "record_no", "record_text", "status AS reason"
+        "file_name", "record_no", "make_valid_utf8(record_text) AS record_text", "status AS reason"
     )
     lake.table("quarantine", spec.name).replace(set_aside)
     lake.source(spec).replace(judged.where(is_loaded).select(*spec.columns))
@@ -116,13 +115,14 @@ def write_snapshot(
     db_schema: str = "source",
 ) -> FileFeed:
     """Write every row as a snapshot message, in one folder per topic, for bronze to read."""
-    prefix = lake.settings.topic_prefix
+    prefix, snapshots = lake.settings.topic_prefix, lake.snapshots()
+    last = snapshots.latest()
     messages = stack(
-        snapshot_messages(shop.table(spec), spec, taken_at_ms, prefix, db_schema) for spec in specs
+        snapshot_messages(shop.table(spec), spec, taken_at_ms, prefix, db_schema, last.number)
+        for spec in specs
     )
-    snapshots = VersionLog(lake.spark, lake.path("feeds", "snapshot"))
-    last = snapshots.latest()
     folder = snapshots.new_folder(last)
-    messages.write.partitionBy("topic").parquet(f"{snapshots.path}/{folder}")
-    snapshots.publish(last, [folder], taken_at_ms=taken_at_ms)
+    writer = messages.write.option("maxRecordsPerFile", lake.settings.rows_per_file)
+    writer.partitionBy("topic").parquet(f"{snapshots.path}/{folder}")
+    snapshots.publish(last, [*last.folders, folder], taken_at_ms=taken_at_ms)
     return FileFeed(f"{snapshots.path}/{folder}")

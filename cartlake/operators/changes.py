@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.instants import instant
@@ -47,6 +47,29 @@ def bulk_loaded(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**blanks, "is_deleted": F.lit(False)})
 
 
+def dump_stamp(taken_at_ms: int) -> dict[str, Column]:
+    """The times and the version of a row from a dump, which beat every change up to its instant."""
+    version = dict(zip(VERSION, (taken_at_ms, 2**63 - 1, 2**63 - 1, 2**31 - 1)))
+    return {
+        "updated_at": F.timestamp_millis(F.lit(taken_at_ms)),
+        "ingested_at": F.lit(None).cast("timestamp"),
+        **{name: F.lit(value).cast(CHANGE_COLUMNS[name]) for name, value in version.items()},
+    }
+
+
+def overruled_by_dump(changes: DataFrame, key: Sequence[str], taken_at_ms: int) -> DataFrame:
+    """Turn each change up to a dump's instant into the statement that the dump lacked its key.
+
+    That ties with what the dump has stored for the key, if anything, and a tie changes nothing.
+    """
+    is_later = F.col("_connector_ts_ms") > taken_at_ms
+    missing = {**dump_stamp(taken_at_ms), "is_deleted": F.lit(True)}
+    others = (name for name in changes.columns if name not in key)
+    return changes.withColumns(
+        {name: F.when(is_later, F.col(name)).otherwise(missing.get(name)) for name in others}
+    )
+
+
 def latest_per_key(changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """The last change of each key. Every task reduces its own rows before the shuffle."""
     newest_first = [F.desc_nulls_last(name) for name in VERSION]

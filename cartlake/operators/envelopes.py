@@ -32,42 +32,70 @@ CONNECTOR_FIELDS = {"ts_ms": "bigint", "ts_us": "bigint", "ts_ns": "bigint"}
 # The source fields that place a change in time: its commit and its position in the log.
 TIMING_FIELDS = ("ts_ms", "lsn")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Names and SQL types of JSON fields. A nested object is a mapping of its own.
+Fields = Mapping[str, "str | Fields"]
+
+_STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 _WITH_NULLS = {"ignoreNullFields": "false"}
 _SNAPSHOT_OPENING = '{"before":null,"after":'
-
-
-def struct_type(fields: Mapping[str, str]) -> str:
-    return f"struct<{ddl(fields)}>"
-
-
-def with_envelope(messages: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+# No broker has negative partitions or offsets. Each snapshot has its own range of offsets.
+_FIRST_SNAPSHOT_OFFSET = -(2**62)
+_OFFSETS_PER_SNAPSHOT = 2**33
+
+
+def _parsed_as(kind: str | Fields) -> str:
+    """Decimals are parsed as text, since Spark's JSON reader would take "7,5" for 75."""
+    if isinstance(kind, Mapping):
+        return f"struct<{ddl({name: _parsed_as(member) for name, member in kind.items()})}>"
+    return "string" if kind.startswith("decimal") else kind
+
+
+def _typed(value: str, kind: str | Fields, path: str = "$") -> str:
+    """SQL that gives a parsed `value` its declared type, or null if it holds something else."""
+    if isinstance(kind, Mapping):
+        members = (
+            f"""'{name}', {_typed(f"{value}.`{name}`", member, f'{path}["{name}"]')}"""
+            for name, member in kind.items()
+        )
+        return f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
+    if kind == "string":
+        # Spark hands over an object or array as its text. Only such texts are looked at again.
+        found = f"schema_of_variant(try_variant_get(try_parse_json(STRING(msg_value)), '{path}'))"
+        return f"IF(left({value}, 1) IN ('{{', '[') AND {found} != 'STRING', NULL, {value})"
+    return f"TRY_CAST({value} AS {kind})" if kind.startswith("decimal") else value
+
+
+def with_envelope(messages: DataFrame, fields: Fields) -> DataFrame:
     """Add `envelope`: the given fields of `msg_value`, or null unless that is one JSON object.
 
     A mistyped field is null and leaves the others alone. Spark would ignore text after the end
-    of a value, so the value is parsed inside a wrapper that such text breaks. Spark also reports
-    a mistyped field and broken syntax alike as a fault, so those few values get a second pass
-    that checks the syntax alone.
+    of a value, so the value is parsed in an array between two seals. They hold the value's hash,
+    so that a value which closes or reopens the array cannot bring its own. Spark also reports a
+    mistyped field and broken syntax alike as a fault, so those few values get a second pass that
+    checks the syntax alone.
     """
-    wrapped = F.concat(
-        F.lit('{"value":['), F.col("msg_value").cast("string"), F.lit('],"complete":true}')
-    )
-    schema = f"value array<{struct_type(fields)}>, complete boolean, fault string"
-    parsed = F.from_json(wrapped, schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "fault"})
-
-    def if_sound(wrapper: Column) -> Column:
-        syntax_only = F.from_json(wrapper.fault, "complete boolean", _STRICT_JSON)
-        is_sound = wrapper.complete & (wrapper.fault.isNull() | syntax_only.complete)
-        return F.when(is_sound & (F.size(wrapper.value) == 1), wrapper.value[0])
-
+    seal = """'{"_seal":', xxhash64(msg_value), '}'"""
+    wrapped = f"""concat(
+        '{{"value":[', {seal}, ',', STRING(msg_value), ',', {seal}, '],"complete":true}}')"""
+    element = _parsed_as({**fields, "_seal": "bigint"})
+    parsed = f"""from_json(
+        {wrapped}, 'value array<{element}>, complete boolean, fault string',
+        map({_STRICT_JSON}, 'columnNameOfCorruptRecord', 'fault'))"""
+    is_sound = f"""
+        w.complete AND size(w.value) = 3
+        AND get(w.value, 0)._seal = xxhash64(msg_value)
+        AND get(w.value, 2)._seal = xxhash64(msg_value)
+        AND (w.fault IS NULL OR from_json(w.fault, 'complete boolean', map({_STRICT_JSON})).complete)
+    """
+    if_sound = f"transform(array({parsed}), w -> IF({is_sound}, w.value[1], NULL))"
     # Filters are not pushed below a generator. Below a projection each would repeat the parse.
-    return messages.withColumn("envelope", F.explode(F.transform(F.array(parsed), if_sound)))
+    envelope = f"explode(transform({if_sound}, raw -> {_typed('raw', fields)}))"
+    return messages.withColumn("envelope", F.expr(envelope))
 
 
-def with_image(messages: DataFrame, columns: Mapping[str, str], **fields: str) -> DataFrame:
+def with_image(messages: DataFrame, columns: Mapping[str, str], **fields: str | Fields) -> DataFrame:
     """Add `envelope` and `image`: the whole after image, or the before image if there is none."""
-    row = struct_type(columns)
-    parsed = with_envelope(messages, {"before": row, "after": row, **fields})
+    parsed = with_envelope(messages, {"before": columns, "after": columns, **fields})
     return parsed.withColumn("image", F.coalesce("envelope.after", "envelope.before"))
 
 
@@ -80,7 +108,7 @@ def change_log(
     a column added later can be filled for earlier changes. `lineage` names the source fields to
     parse, as Spark cannot leave out those that are never used.
     """
-    source = struct_type({name: SOURCE_FIELDS[name] for name in lineage})
+    source = {name: SOURCE_FIELDS[name] for name in lineage}
     parsed = with_image(messages, spec.columns, source=source, op="string", **CONNECTOR_FIELDS)
     return parsed.selectExpr(
         "image.*",
@@ -94,28 +122,36 @@ def change_log(
         "msg_partition AS _partition",
         "msg_offset AS _offset",
         "IF(envelope IS NULL, make_valid_utf8(STRING(msg_value)), NULL) AS _corrupt_record",
+        "msg_key AS _raw_key",
         "msg_value AS _raw_value",
         "current_timestamp() AS _ingested_at",
     )
 
 
 def logged_messages(log: DataFrame) -> DataFrame:
-    """The messages that a change log was made from, without their keys."""
-    return log.selectExpr(
+    """The broker's messages that a change log was made from, without the lake's own snapshots."""
+    return log.where("_partition >= 0").selectExpr(
         "_offset AS msg_offset",
         "_partition AS msg_partition",
         "_kafka_timestamp AS msg_timestamp",
+        "_raw_key AS msg_key",
         "_raw_value AS msg_value",
         "_topic AS topic",
     )
 
 
 def snapshot_messages(
-    rows: DataFrame, spec: TableSpec, taken_at_ms: int, topic_prefix: str, db_schema: str
+    rows: DataFrame,
+    spec: TableSpec,
+    taken_at_ms: int,
+    topic_prefix: str,
+    db_schema: str,
+    snapshot_no: int = 0,
 ) -> DataFrame:
     """One snapshot message per row, as the connector would send it when capture begins.
 
-    Each scan partition stands for a broker partition, so offsets are dense without a shuffle.
+    Each scan partition stands for a broker partition, so offsets are dense without a shuffle. Both
+    are negative: no live message is mistaken for a copy, and any change of the same instant wins.
     """
 
     def image_field(name: str, sql_type: str) -> Column:
@@ -129,10 +165,11 @@ def snapshot_messages(
     envelope = F.concat(
         F.lit(_SNAPSHOT_OPENING), F.to_json(image, _WITH_NULLS), F.lit(f",{closing[1:]}")
     )
-    row_in_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    row_in_partition = F.monotonically_increasing_id().bitwiseAND(_OFFSETS_PER_SNAPSHOT - 1)
+    first_offset = _FIRST_SNAPSHOT_OFFSET + snapshot_no * _OFFSETS_PER_SNAPSHOT
     return rows.select(
-        row_in_partition.alias("msg_offset"),
-        F.spark_partition_id().alias("msg_partition"),
+        (row_in_partition + first_offset).alias("msg_offset"),
+        (-1 - F.spark_partition_id()).alias("msg_partition"),
         F.timestamp_millis(F.lit(taken_at_ms)).alias("msg_timestamp"),
         F.to_json(F.struct(*spec.key)).cast("binary").alias("msg_key"),
         envelope.cast("binary").alias("msg_value"),

@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.frames import stack
 
+# This many rows of a few ids make a broadcast of about a hundred megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count narrow, stored or materialized rows, and broadcast them only within the bound."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
 
 def join_groups(
     rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner"

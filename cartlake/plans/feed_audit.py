@@ -30,7 +30,7 @@ def all_feeds(messages: Messages) -> DataFrame:
 
 def headers(messages: Messages) -> DataFrame:
     """What every envelope says whatever its table: operation, transaction and commit time."""
-    fields = {"op": "string", "source": "struct<ts_ms bigint, txId bigint, lsn bigint>"}
+    fields = {"op": "string", "source": dict.fromkeys(("ts_ms", "txId", "lsn"), "bigint")}
     return with_envelope(all_feeds(messages), fields).selectExpr(
         "feed",
         "msg_partition",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.functions.instants import instant, utc_date
+from cartlake.functions.instants import instant
 from cartlake.functions.nulls import all_present
 from cartlake.operators.changes import (
     VERSION,
@@ -147,7 +147,7 @@ def product_at_sale(line_log: DataFrame, product_log: DataFrame) -> DataFrame:
 
 
 def compacted_log(log: DataFrame, spec: TableSpec, keep_from_ms: int) -> DataFrame:
-    """A log that rebuilds the same silver table from fewer messages, with their `arrival_date`.
+    """A log that rebuilds the same silver table from fewer messages.
 
     Messages that arrived from `keep_from_ms` on stay once each. Of the older ones only each
     key's last change stays, and that includes deletes, lest a late change revive the key.
@@ -155,5 +155,4 @@ def compacted_log(log: DataFrame, spec: TableSpec, keep_from_ms: int) -> DataFra
     is_recent = F.col("_kafka_timestamp") >= F.timestamp_millis(F.lit(keep_from_ms))
     recent = top_per_group(log.where(is_recent), ["_partition", "_offset"], ["_ingested_at"], 1)
     older = latest_per_key(log.where(~is_recent & all_present(*spec.key)), spec.key)
-    kept = older.unionByName(recent.drop("place"))
-    return kept.withColumn("arrival_date", utc_date("_kafka_timestamp"))
+    return older.unionByName(recent.drop("place"))

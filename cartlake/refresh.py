@@ -5,24 +5,47 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from cartlake.gold import publish_marts
+from cartlake.loading import write_snapshot
+from cartlake.session import side_by_side
 from cartlake.sources.feeds import Feed
 from cartlake.sources.lake import Lake
-from cartlake.streaming.bronze import start_bronze
+from cartlake.streaming.bronze import start_bronze, with_snapshots
 from cartlake.streaming.runner import await_all
 from cartlake.streaming.silver import start_silver
-from cartlake.tables import TableSpec
+from cartlake.tables import Shop, TableSpec
 
 
-def refresh_lake(
-    lake: Lake, feeds: Mapping[TableSpec, Feed], include_deleted: bool = False
-) -> None:
-    """Catch bronze up with the feeds, then silver with bronze, then publish all marts.
+def catch_up(lake: Lake, feeds: Mapping[TableSpec, Feed]) -> None:
+    """Catch bronze up with the feeds and silver with bronze. No table waits for another.
 
-    The tables of a layer run side by side. Every stream resumes from its checkpoint, so a run
-    reads only the messages that came since the last one.
+    Every stream resumes from its checkpoint, so a run reads only what came since the last one.
     """
     lake = lake.with_settings(trigger=None)
     lake.create_namespaces()
-    await_all(*(start_bronze(lake, spec, feed) for spec, feed in feeds.items()))
-    await_all(*(start_silver(lake, spec) for spec in feeds))
+
+    def through_both_layers(spec: TableSpec) -> None:
+        await_all(start_bronze(lake, spec, feeds[spec]))
+        await_all(start_silver(lake, spec))
+
+    side_by_side(lake.spark, through_both_layers, feeds)
+
+
+def start_capture(
+    lake: Lake, source: Shop, taken_at_ms: int, feeds: Mapping[TableSpec, Feed]
+) -> None:
+    """Begin a deployment: land a snapshot of `source`, then go on from the live feeds.
+
+    Run again, it takes no second snapshot and only catches up.
+    """
+    if not lake.snapshots().latest().number:
+        write_snapshot(lake, source, taken_at_ms, list(feeds))
+        catch_up(lake, {spec: with_snapshots(lake, spec, None) for spec in feeds})
+    catch_up(lake, {spec: with_snapshots(lake, spec, feed) for spec, feed in feeds.items()})
+
+
+def refresh_lake(
+    lake: Lake, feeds: Mapping[TableSpec, Feed], include_deleted: bool = False
+) -> None:
+    """Catch bronze and silver up with the feeds, then publish all marts."""
+    catch_up(lake, feeds)
     publish_marts(lake, lake.shop(include_deleted))

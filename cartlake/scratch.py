@@ -10,6 +10,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.session import side_by_side
+from cartlake.sources.files import Files
+
+_made_in_this_run: list[str] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +30,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _made_in_this_run.append(Files(spark, folder).qualified(folder))
+    return folder
+
+
+def remove_if_scratch(spark: SparkSession, folders: list[str]) -> list[str]:
+    """Remove those `folders` that lie in a scratch folder of this run, and return the others."""
+    own = tuple(f"{folder}/" for folder in _made_in_this_run)
+    for folder in folders:
+        if folder.startswith(own):
+            Files(spark, folder).remove(folder)
+    return [folder for folder in folders if not folder.startswith(own)]
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on any of these options. Joins carry no broadcast hints: Spark broadcasts a
-# side that it has found to be small, and otherwise shuffles and splits the partitions of hot keys.
+# No result depends on any of these options. A join broadcasts only a side that has been found
+# to be small, and otherwise shuffles and splits the partitions of hot keys.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,9 +24,12 @@ START_OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Threads share a session, so one must not unset the options that another is about to use.
+_OPTIONS_IN_USE = RLock()
+
 
 def build_session(app_name: str, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Master, memory, metastore and storage credentials are left to `spark-submit`."""
+    """Master, memory, jars and storage credentials are left to `spark-submit`."""
     config = {**START_OPTIONS, **(options or {})}
     spark = SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
     _set_if_unset(spark, SQL_DEFAULTS)
@@ -43,12 +47,13 @@ def _set_if_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
 @contextmanager
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set, for the length of the block, those options that the session leaves unset."""
-    unset = _set_if_unset(spark, options)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _OPTIONS_IN_USE:
+        unset = _set_if_unset(spark, options)
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, job: Callable, arguments: Iterable) -> list:

@@ -8,6 +8,12 @@ from dataclasses import dataclass, field, fields
 
 ENV_PREFIX = "CARTLAKE_"
 
+# The two options by which Delta Lake plugs into a Spark session.
+_DELTA_OPTIONS = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
 
 def _setting(default, description: str, parse=str):
     return field(default=default, metadata={"description": description, "parse": parse})
@@ -23,7 +29,9 @@ class Settings:
     gold_path: str | None = _setting(None, "gold layer, if not <root>/gold")
     checkpoint_path: str | None = _setting(None, "stream checkpoints, if not <root>/checkpoint")
     table_format: str = _setting("parquet", "parquet or delta")
-    slices: int = _setting(256, "parts of a keyed Parquet table that are rewritten singly", int)
+    catalog: str | None = _setting(None, "hive or in-memory, if not as spark-submit has it")
+    metastore_uris: str | None = _setting(None, "Hive metastore to use; implies the hive catalog")
+    rows_per_file: int = _setting(1_000_000, "most messages in a bronze or spool file", int)
 
     topic_prefix: str = _setting("shop.source.", "text before the table name in a topic")
     kafka_servers: str | None = _setting(None, "brokers to read change messages from")
@@ -31,8 +39,9 @@ class Settings:
     start_from: str = _setting(
         "earliest", 'earliest, latest, an ISO instant, or offsets by partition: {"0": 42}'
     )
-    max_offsets_per_batch: int | None = _setting(None, "rate cap of broker streams", int)
-    max_files_per_batch: int | None = _setting(None, "rate cap of file and table streams", int)
+    max_offsets_per_batch: int | None = _setting(None, "most messages in a batch of a feed", int)
+    max_files_per_batch: int | None = _setting(None, "most files in a batch of any stream", int)
+    join_salts: int = _setting(4, "tasks over which a stream join spreads one hot key", int)
     trigger: str | None = _setting(
         None, "keep streams running at this interval, such as '30 seconds'; else catch up and stop"
     )
@@ -45,6 +54,8 @@ class Settings:
     def __post_init__(self) -> None:
         if self.table_format not in ("parquet", "delta"):
             raise ValueError(f"table_format must be parquet or delta, not {self.table_format!r}")
+        if self.catalog not in (None, "hive", "in-memory"):
+            raise ValueError(f"catalog must be hive or in-memory, not {self.catalog!r}")
 
     @classmethod
     def from_env(cls, environ: Mapping[str, str] = os.environ, **overrides) -> Settings:
@@ -56,6 +67,15 @@ class Settings:
         values.update({name: value for name, value in overrides.items() if value is not None})
         return cls(**values)
 
+    def session_options(self) -> dict[str, str]:
+        """What a new Spark session needs for the chosen table format and catalog."""
+        options = dict(_DELTA_OPTIONS) if self.table_format == "delta" else {}
+        if self.metastore_uris:
+            options["spark.hadoop.hive.metastore.uris"] = self.metastore_uris
+        if self.catalog or self.metastore_uris:
+            options["spark.sql.catalogImplementation"] = self.catalog or "hive"
+        return options
+
     def area_path(self, area: str) -> str:
         """The folder of a layer, or of another area of the lake such as `state` or `models`."""
         own_paths = {

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from cartlake.operators.frames import no_rows_sql
 from cartlake.sources.files import any_of
 
 
@@ -34,22 +33,38 @@ def register_table(
 ) -> None:
     """Make `name` stand for the data in `path`, in a single step unless its columns change."""
     kind = _kind(spark, name)
-    if kind == "EXTERNAL" and _columns(spark.table(name).schema) == _columns(schema):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
-        spark.catalog.refreshTable(name)
-        return
-    if kind:
-        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-    spark.sql(
-        f"CREATE TABLE {name} ({_columns(schema)}) USING {table_format} LOCATION {_quoted(path)}"
-    )
-
-
-def register_folders(
-    spark: SparkSession, name: str, root: str, folders: list[str], schema: StructType
+    if not (kind == "EXTERNAL" and _columns(spark.table(name).schema) == _columns(schema)):
+        if kind:
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+        # Over a stream's partitioned files, Spark would drop the declared columns and infer them.
+        nowhere = _quoted(f"{path}/_nothing")
+        spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING {table_format} LOCATION {nowhere}")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
+
+
+def register_folder(
+    spark: SparkSession, name: str, root: str, folder: str, schema: StructType
 ) -> None:
-    """Make `name` stand for some Parquet folders below `root`, all switched in a single step."""
+    """Like `register_table`, but a view stays a view, so that its name is never missing."""
+    if _kind(spark, name) == "VIEW":
+        register_view(spark, name, f"SELECT * FROM {parquet_folders(root, [folder])}")
+    else:
+        register_table(spark, name, f"{root}/{folder}", schema)
+
+
+def register_self_describing(spark: SparkSession, name: str, path: str, table_format: str) -> None:
+    """Enter a table that keeps its own schema, unless the catalog already has it."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING {table_format} LOCATION {_quoted(path)}")
+    spark.catalog.refreshTable(name)
+
+
+def register_view(spark: SparkSession, name: str, rows: str) -> None:
+    """Make `name` stand for a query, all of whose inputs are then switched in a single step."""
     if _kind(spark, name) == "EXTERNAL":
         spark.sql(f"DROP TABLE {name}")
-    rows = f"SELECT * FROM parquet.`{any_of(root, folders)}`" if folders else no_rows_sql(schema)
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+
+
+def parquet_folders(root: str, folders: list[str]) -> str:
+    """Some Parquet folders below `root`, as one relation in SQL."""
+    return f"parquet.`{any_of(root, folders)}`"

@@ -2,8 +2,9 @@
 
 Spark's `multiLine` mode gives each file to one task and lets an unclosed quote swallow the
 records after it. Here files are read as lines, in splits. Only a line with an odd number of
-quotes can start or end a record of several lines, and a line that opens a field is joined with
-those after it only if the next such line closes it. Any other line stays a record of its own.
+quotes can start or end a record of several lines. A line that opens a field is joined with those
+after it, however many, if the next such line closes the field and none in between has a lone
+quote. Any other line stays a record of its own, and is not shuffled to become one.
 """
 
 from __future__ import annotations
@@ -11,71 +12,115 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartlake.functions.csv_fields import closes_field, opens_field
+from cartlake.functions.csv_fields import closes_field, opens_field, stays_in_field
 from cartlake.operators.frames import no_rows
+from cartlake.operators.joins import broadcast_if_few
 from cartlake.operators.sequences import (
     Sequences,
     greatest_before,
     position,
     previous,
+    running_total,
     scan_in_order,
 )
 from cartlake.scratch import materialize
 from cartlake.sources.files import Files
 
-# Two quotes further apart than this are taken for two faults, and both lines are then reported.
-MAX_LINES_PER_RECORD = 10_000
+_LINE = ["file_name", "line_no"]
+# In this encoding every byte is one character, so text functions leave cut characters intact.
+_BYTEWISE = "ISO-8859-1"
 
 
-def read_csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """`file_name`, `record_no` (1 is the header) and `record_text` of some UTF-8 CSV files."""
+def read_csv_records(spark: SparkSession, path: str, consecutive: bool = True) -> DataFrame:
+    """`file_name`, `record_no` (1 is the header) and `record_text` of some UTF-8 CSV files.
+
+    Without `consecutive`, a record has the number of its first line, which saves sorting them.
+    """
     if not Files(spark, path).matching(path):
         return no_rows(spark, "file_name string, record_no bigint, record_text string")
-    lines = _numbered_lines(spark, path)
-    spans = _multiline_spans(lines).select(
-        "file_name", "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no")
-    )
-    spans = materialize(spans)
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "text")))
-    joined = (
-        lines.join(spans, ["file_name", "line_no"])
-        .groupBy("file_name", "first_line")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-        .withColumnRenamed("first_line", "line_no")
-    )
-    records = lines.join(spans, ["file_name", "line_no"], "left_anti").unionByName(joined)
-    numbered = Sequences(lines, ["file_name"], ["line_no"]).scan(records, record_no=position())
-    without_line_end = F.regexp_replace("text", r"\r\z", "")
-    return numbered.select("file_name", "record_no", without_line_end.alias("record_text"))
+    return _records(_lines_of_files(spark, path), consecutive)
+
 
+def records_of_blocks(blocks: DataFrame, consecutive: bool = True) -> DataFrame:
+    """The same for files that come as `file_id`, `block_no` and `content`, cut at any byte."""
+    return _records(_lines_of_blocks(blocks), consecutive)
 
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+
+def _lines_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines are numbered from the sizes of the splits, so only the splits are put in order."""
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("row"),
         F.col("value").alias("text"),
     )
-    lines = materialize(lines)
-    numbered = scan_in_order(lines, ["file_name"], ["split", "row"], line_no=position())
-    return materialize(numbered.select("file_name", "line_no", "text"))
+    lines, split = materialize(lines), ["file_name", "split"]
+    sizes = materialize(lines.groupBy(split).agg(F.count("*").alias("n"), F.max("row").alias("last")))
+    ends = scan_in_order(sizes, ["file_name"], ["split"], end=running_total("n"))
+    numbered = lines.join(broadcast_if_few(ends), split)
+    return numbered.selectExpr("file_name", "end - (last - row) AS line_no", "text")
+
+
+def _lines_of_blocks(blocks: DataFrame) -> DataFrame:
+    """Only the first and the last piece of each block travel, to meet the rest of their lines."""
+    block = ["file_name", "block_no"]
+    split = blocks.select(
+        F.col("file_id").cast("string").alias("file_name"),
+        "block_no",
+        F.split(F.decode("content", _BYTEWISE), "\n").alias("pieces"),
+    )
+    sizes = materialize(split.select(*block, (F.size("pieces") - 1).alias("breaks")))
+    ends = scan_in_order(sizes, ["file_name"], ["block_no"], end=running_total("breaks"))
+    pieces = (
+        split.join(broadcast_if_few(ends), block)
+        .select(*block, "breaks", "end", F.posexplode("pieces").alias("nth", "text"))
+        .withColumn("line_no", F.expr("end - breaks + nth + 1"))
+    )
+    is_whole = F.expr("nth > 0 AND nth < breaks")
+    mended = (
+        pieces.where(~is_whole)
+        .groupBy(_LINE)
+        .agg(
+            F.expr("array_join(sort_array(collect_list(struct(block_no, text))).text, '') AS text"),
+            F.expr("any(nth < breaks) AS is_ended"),
+        )
+        .where("is_ended OR text != ''")
+    )
+    as_utf8 = [*_LINE, F.encode("text", _BYTEWISE).cast("string").alias("text")]
+    return materialize(pieces.where(is_whole).select(as_utf8).union(mended.select(as_utf8)))
+
+
+def _records(lines: DataFrame, consecutive: bool) -> DataFrame:
+    spans = _multiline_spans(lines).withColumn("line_no", F.explode(F.sequence("first", "last")))
+    spanned = materialize(lines.join(broadcast_if_few(materialize(spans)), _LINE))
+    broken = spanned.where(F.expr("line_no NOT IN (first, last)") & ~stays_in_field(F.col("text")))
+    parts = materialize(spanned.join(broken, ["file_name", "first"], "left_anti"))
+    joined = parts.groupBy("file_name", F.col("first").alias("line_no")).agg(
+        F.expr(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text")
+    )
+    records = lines.join(broadcast_if_few(parts.select(_LINE)), _LINE, "left_anti").union(joined)
+    if consecutive:
+        records = Sequences(lines, ["file_name"], ["line_no"]).scan(records, record_no=position())
+    # Cut as bytes, so that those which are not UTF-8 stay for the loader to find.
+    without_return = "STRING(substring(BINARY(text), 1, octet_length(text) - 1))"
+    return records.selectExpr(
+        "file_name",
+        "record_no" if consecutive else "line_no AS record_no",
+        rf"IF(endswith(text, '\r'), {without_return}, text) AS record_text",
+    )
 
 
 def _multiline_spans(lines: DataFrame) -> DataFrame:
-    """`first_line` and last `line_no` of every record that covers several lines."""
+    """The `first` and `last` line of every field that one line opens and a later one closes."""
     text = F.col("text")
     odd = lines.where(F.regexp_count(text, F.lit('"')) % 2 == 1).select(
-        "file_name", "line_no", opens_field(text).alias("opens"), closes_field(text).alias("closes")
+        *_LINE, opens_field(text).alias("opens"), closes_field(text).alias("closes")
     )
     odd = materialize(odd)
     in_file = Sequences(odd, ["file_name"], ["line_no"])
-    can_close = (
-        "coalesce(before.opens, FALSE) AND closes"
-        f" AND line_no - before.line_no < {MAX_LINES_PER_RECORD}"
-    )
     paired = in_file.scan(odd, nth=position(), before=previous("line_no", "opens"))
-    linked = paired.withColumn("can_close", F.expr(can_close))
+    linked = paired.withColumn("can_close", F.expr("coalesce(before.opens, FALSE) AND closes"))
     # A line such as `",4,7` could open or close; along a chain of those, every second closes.
     chain_start = greatest_before(F.when(~F.col("can_close"), F.col("nth")))
     closing = in_file.scan(linked, start=chain_start).where("can_close AND (nth - start) % 2 = 1")
-    return closing.select("file_name", F.col("before.line_no").alias("first_line"), "line_no")
+    return closing.selectExpr("file_name", "before.line_no AS first", "line_no AS last")

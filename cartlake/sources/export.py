@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.changes import applicable_changes
 from cartlake.operators.envelopes import TIMING_FIELDS, change_log
 from cartlake.sources.feeds import FileFeed
-from cartlake.sources.files import Files, any_of
+from cartlake.sources.files import any_of
 from cartlake.tables import ALL_TABLES, ORDER_LINES, Shop, TableSpec, ddl
 
 CSV_RECORD_SCHEMA = "file_name string, record_no bigint, target_table string, record_text string"
-
-# Messages shrink about fifteen times in Parquet and are slow to parse, so a file that Spark
-# would give to one task is worth spreading: one task for this many bytes.
-_BYTES_PER_PARSING_TASK = 256 * 1024
-_SMALLEST_SPARK_SPLIT = 4 * 1024 * 1024
+FILE_BLOCK_SCHEMA = "file_id bigint, block_no bigint, content binary"
 
 
 class Export(Shop):
@@ -41,18 +35,14 @@ class Export(Shop):
         records = self._read("csv_records", CSV_RECORD_SCHEMA)
         return records.where(records.target_table == spec.name)
 
-    def raw_feed(self, *specs: TableSpec) -> FileFeed:
-        """The messages of one table, or of several mixed, in the tasks that scan them."""
-        return FileFeed(any_of(self.folder, [f"{spec.feed}.parquet" for spec in specs]))
+    @property
+    def product_file_blocks(self) -> DataFrame:
+        """A delivery of product CSV files as their raw bytes, in numbered blocks."""
+        return self._read("product_file_blocks", FILE_BLOCK_SCHEMA)
 
-    def feed(self, spec: TableSpec, min_tasks: int = 1) -> FileFeed:
-        """The messages of a table, for parsing. If their scan leaves cores idle they are spread."""
-        size = Files(self.spark, self.folder).size(f"{self.folder}/{spec.feed}.parquet")
-        cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(min(cores, size // _BYTES_PER_PARSING_TASK), min_tasks)
-        if tasks == 1 or size > tasks * _SMALLEST_SPARK_SPLIT / 2:
-            return self.raw_feed(spec)
-        return replace(self.raw_feed(spec), tasks=tasks)
+    def feed(self, *specs: TableSpec) -> FileFeed:
+        """The messages of one table, or of several mixed."""
+        return FileFeed(any_of(self.folder, [f"{spec.feed}.parquet" for spec in specs]))
 
     def feeds(self) -> dict[TableSpec, FileFeed]:
         return {spec: self.feed(spec) for spec in ALL_TABLES}

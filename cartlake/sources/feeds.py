@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.functions.instants import epoch_ms
 from cartlake.settings import Settings
-from cartlake.sources.files import Files
+from cartlake.sources.files import Files, file_stream_options
+from cartlake.sources.versions import VersionLog
 
 # `topic` comes last because a folder of messages may be partitioned by it.
 MESSAGE_SCHEMA = (
@@ -23,9 +25,20 @@ MESSAGE_SCHEMA = (
 )
 
 
+class Reader(Protocol):
+    """What a feed needs of the streaming job that reads it; see `StreamJob`."""
+
+    spark: SparkSession
+    checkpoint: str
+
+    def remember(self, name: str, first_value: Callable[[], object]) -> object: ...
+
+    def run_ahead(self, writer: DataStreamWriter, checkpoint: str) -> None: ...
+
+
 class Feed(Protocol):
-    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        """Messages in `MESSAGE_SCHEMA` for the query that keeps its progress in `checkpoint`."""
+    def stream(self, reader: Reader) -> DataFrame:
+        """Messages in `MESSAGE_SCHEMA`."""
 
 
 @dataclass(frozen=True)
@@ -51,10 +64,10 @@ class KafkaFeed:
             options["maxOffsetsPerTrigger"] = str(self.max_offsets_per_batch)
         return options
 
-    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
+    def stream(self, reader: Reader) -> DataFrame:
         # A topic has few partitions; minPartitions cuts their offset ranges up for all cores.
-        cores = spark.sparkContext.defaultParallelism
-        records = spark.readStream.load(format="kafka", minPartitions=cores, **self.options())
+        cores = reader.spark.sparkContext.defaultParallelism
+        records = reader.spark.readStream.load(format="kafka", minPartitions=cores, **self.options())
         return from_kafka_records(records)
 
 
@@ -68,46 +81,60 @@ class FileFeed:
     """Messages in a Parquet file, folder or glob; new files are new messages.
 
     `start_from` works as on a broker: it becomes one offset per topic and partition when the
-    query first starts, and from then on the checkpoint decides. `tasks` spreads a few large
-    row groups over more tasks before they are parsed.
+    query first starts, and from then on the checkpoint decides.
+
+    Spark never splits a file between batches. Under `max_offsets_per_batch` the messages are
+    therefore first copied, unparsed and without a shuffle, into files of at most `rows_per_file`
+    in the query's checkpoint, and a batch takes as many of those as the cap allows. The cap can
+    later be raised or lifted, but not introduced, nor lowered below one such file.
     """
 
     path: str
     topics: Sequence[str] | None = None
     start_from: str = "earliest"
     max_files_per_batch: int | None = None
-    tasks: int | None = None
+    max_offsets_per_batch: int | None = None
+    rows_per_file: int = Settings.rows_per_file
+
+    def paced_by(self, settings: Settings) -> FileFeed:
+        """This feed with the start position and the rate caps of the settings."""
+        names = ("start_from", "max_files_per_batch", "max_offsets_per_batch", "rows_per_file")
+        return replace(self, **{name: getattr(settings, name) for name in names})
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message that the files hold now."""
         return self._subscribed(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
-    def stream(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        # By default Spark skips a new file whose time stamp is a week behind the newest one.
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
+    def stream(self, reader: Reader) -> DataFrame:
+        spark, cap = reader.spark, self.max_offsets_per_batch
+        feed_id = zlib.crc32(",".join(self.topics or [PurePosixPath(self.path).name]).encode())
+        offsets, spool_rows = reader.remember(
+            f"feed-{feed_id:08x}",
+            lambda: (self._find_start_offsets(spark), cap and min(cap, self.rows_per_file)),
+        )
+        if cap and not 0 < (spool_rows or 0) <= cap:
+            raise ValueError(f"{reader.checkpoint} was started for batches of over {cap} messages")
+
         # A stream cannot be pointed at a single file, but at a glob that matches only that file.
         is_file = Files(spark, self.path).is_file(self.path)
-        messages = reader.parquet(f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path)
-        offsets = self._start_offsets(spark, checkpoint)
-        if offsets != "{}":
-            start = F.from_json(F.lit(offsets), "map<string,bigint>")[_topic_partition()]
+        path = f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
+        messages = self._subscribed(_message_files(spark, path, self.max_files_per_batch))
+        if offsets:
+            start = F.from_json(F.lit(json.dumps(offsets)), "map<string,bigint>")[_topic_partition()]
             messages = messages.where(F.coalesce(F.col("msg_offset") >= start, F.lit(True)))
-        return self._subscribed(messages)
+        if not spool_rows:
+            return messages
 
-    def _subscribed(self, messages: DataFrame) -> DataFrame:
-        if self.topics is not None:
-            messages = messages.where(F.col("topic").isin(list(self.topics)))
-        return messages.repartition(self.tasks) if self.tasks else messages
+        spool = f"{reader.checkpoint}/spool-{feed_id:08x}"
+        Files(spark, spool).make_folder(f"{spool}/messages/_spark_metadata")
+        sink = {"path": f"{spool}/messages", "maxRecordsPerFile": spool_rows}
+        reader.run_ahead(messages.writeStream.format("parquet").options(**sink), f"{spool}/progress")
+        return _message_files(spark, f"{spool}/messages", cap and cap // spool_rows)
 
-    def _start_offsets(self, spark: SparkSession, checkpoint: str) -> str:
-        """The offsets at which the query first read this feed, as JSON kept in its checkpoint."""
-        feed_id = zlib.crc32(",".join(self.topics or [PurePosixPath(self.path).name]).encode())
-        files, record = Files(spark, checkpoint), f"{checkpoint}/start_offsets/{feed_id:08x}.json"
-        if not files.exists(record):
-            files.write_once(record, json.dumps(self._find_start_offsets(spark)))
-        return files.read_text(record)
+    def _subscribed(self, messages: DataFrame) -> DataFrame:
+        if self.topics is None:
+            return messages
+        return messages.where(F.col("topic").isin(list(self.topics)))
 
     def _find_start_offsets(self, spark: SparkSession) -> dict[str, int | None]:
         """The first offset to read in each broker partition; any other is read from its start."""
@@ -125,6 +152,35 @@ class FileFeed:
         return dict(self.read(spark).groupBy(_topic_partition()).agg(start).collect())
 
 
+@dataclass(frozen=True)
+class SnapshotsAndFeed:
+    """A topic's published snapshots and its `live` feed, as two sources of one stream.
+
+    A stream can land a snapshot while `live` is still None and get its feed on a later run, and a
+    further snapshot can follow at any time. Each source keeps its own place in the checkpoint.
+    """
+
+    snapshots: VersionLog
+    topic: str
+    live: Feed | None
+    max_files_per_batch: int | None = None
+
+    def stream(self, reader: Reader) -> DataFrame:
+        def messages_in(folders: list[str]) -> DataFrame:
+            # A glob may match nothing, and may match other folders on the next run.
+            path = f"{self.snapshots.path}/{{{','.join(folders) or 'none'}}}/topic={self.topic}"
+            files = _message_files(reader.spark, path, self.max_files_per_batch)
+            return files.withColumn("topic", F.lit(self.topic))
+
+        live = self.live.stream(reader) if self.live else messages_in([])
+        return messages_in(self.snapshots.latest().folders).unionByName(live)
+
+
+def _message_files(spark: SparkSession, path: str, max_files_per_batch: int | None) -> DataFrame:
+    options = file_stream_options(max_files_per_batch)
+    return spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(path)
+
+
 def _topic_partition() -> Column:
     return F.concat_ws("/", "topic", F.col("msg_partition").cast("string"))
 
@@ -133,8 +189,7 @@ def configured_feed(settings: Settings, *tables: str) -> Feed:
     """The change feed of some tables, from the message files or brokers in the settings."""
     topics = [settings.topic_prefix + table for table in tables]
     if settings.feed_path:
-        cap = settings.max_files_per_batch
-        return FileFeed(settings.feed_path, topics, settings.start_from, cap)
+        return FileFeed(settings.feed_path, topics).paced_by(settings)
     if settings.kafka_servers:
         cap = settings.max_offsets_per_batch
         return KafkaFeed(settings.kafka_servers, topics, settings.start_from, cap)

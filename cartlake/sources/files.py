@@ -25,10 +25,6 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system.isFile(self._path(path))
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in everything below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
-
     def matching(self, pattern: str) -> list[str]:
         found = self._system.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
@@ -36,6 +32,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def remove(self, folder: str) -> None:
+        """Only for a folder that this run has made."""
+        self._system.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -59,3 +59,11 @@ class Files:
 def any_of(folder: str, names: Sequence[str]) -> str:
     """One path for some entries of a folder, which is a glob only if they are several."""
     return f"{folder}/{names[0]}" if len(names) == 1 else f"{folder}/{{{','.join(names)}}}"
+
+
+def file_stream_options(max_files_per_batch: int | None) -> dict[str, str]:
+    # By default Spark skips a new file whose time stamp is a week behind the newest one.
+    options = {"maxFileAge": "36500d"}
+    if max_files_per_batch:
+        options["maxFilesPerTrigger"] = str(max_files_per_batch)
+    return options

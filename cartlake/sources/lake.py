@@ -7,14 +7,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartlake.operators.changes import CHANGE_COLUMNS, live
+from cartlake.operators.changes import CHANGE_COLUMNS, applicable_changes, live
 from cartlake.operators.envelopes import logged_messages
 from cartlake.scratch import scratch_folder
 from cartlake.settings import Settings
 from cartlake.sources import catalog
 from cartlake.sources.files import Files
-from cartlake.sources.stored import AppendLog, KeyedTable, MergeTable, ParquetTable
-from cartlake.tables import ALL_TABLES, Shop, TableSpec, ddl
+from cartlake.sources.keyed import KeyedTable
+from cartlake.sources.logs import AppendLog, ChangeLog
+from cartlake.sources.stored import MergeTable, ParquetTable
+from cartlake.sources.versions import VersionLog
+from cartlake.tables import ALL_TABLES, TABLES_BY_NAME, Shop, TableSpec, ddl
 
 LAYERS = ("bronze", "silver", "gold")
 AREAS = (*LAYERS, "source", "quarantine", "feeds", "state", "models", "outbox")
@@ -54,15 +57,15 @@ class Lake:
         return f"{area}.{table}"
 
     def log(self, layer: str, table: str) -> AppendLog:
+        kind = ChangeLog if layer == "bronze" and table in TABLES_BY_NAME else AppendLog
         name = self._sql_name(layer, table)
-        return AppendLog(self.spark, self.path(layer, table), name, self.settings.table_format)
+        return kind(self.spark, self.path(layer, table), name, self.settings.table_format)
 
     def table(self, area: str, table: str) -> ParquetTable:
         return ParquetTable(self.spark, self.path(area, table), self._sql_name(area, table))
 
     def keyed(self, area: str, table: str, key: Sequence[str]) -> KeyedTable:
-        name = self._sql_name(area, table)
-        return KeyedTable(self.spark, self.path(area, table), key, self.settings.slices, name)
+        return KeyedTable(self.spark, self.path(area, table), key, self._sql_name(area, table))
 
     def _in_table_format(self, layer: str, table: str, key: Sequence[str] = ()) -> MergeTable:
         name, table_format = self._sql_name(layer, table), self.settings.table_format
@@ -72,11 +75,12 @@ class Lake:
         """The bulk-loaded copy of a database table."""
         return self.table("source", spec.name)
 
-    def bronze(self, spec: TableSpec) -> AppendLog:
+    def bronze(self, spec: TableSpec) -> ChangeLog:
         return self.log("bronze", spec.name)
 
-    def compacted_bronze(self, spec: TableSpec) -> ParquetTable:
-        return self.table("bronze", f"{spec.name}_compacted")
+    def snapshots(self) -> VersionLog:
+        """One folder of messages for each snapshot that was taken."""
+        return VersionLog(self.spark, self.path("feeds", "snapshot"))
 
     def silver(self, spec: TableSpec) -> KeyedTable | MergeTable:
         if self.settings.table_format == "parquet":
@@ -89,8 +93,16 @@ class Lake:
         return self._in_table_format("gold", mart)
 
     def silver_rows(self, spec: TableSpec) -> DataFrame:
-        """A silver table, or no rows while no change has reached it."""
-        return self.silver(spec).read(if_missing=ddl({**spec.columns, **CHANGE_COLUMNS}))
+        """A silver table. It may be missing only if its bronze table holds no change to apply.
+
+        Otherwise a wrong path would read as an empty shop, and empty marts would be published.
+        """
+        table = self.silver(spec)
+        if not table.exists():
+            log = self.bronze(spec)
+            if not (log.exists() and applicable_changes(log.read(), spec).isEmpty()):
+                raise FileNotFoundError(f"no silver table in {table.path}; has its stream run?")
+        return table.read(if_missing=ddl({**spec.columns, **CHANGE_COLUMNS}))
 
     def shop(self, include_deleted: bool = False) -> Shop:
         """The silver tables as the input of marts and reports."""
@@ -102,7 +114,7 @@ class Lake:
         return Shop(current_rows)
 
     def all_messages(self) -> dict[TableSpec, DataFrame]:
-        """The messages in the existing bronze tables, as the input of the feed audits."""
+        """The broker's messages in the existing bronze tables, as the input of the feed audits."""
         logs = {spec: self.bronze(spec) for spec in ALL_TABLES}
         return {spec: logged_messages(log.read()) for spec, log in logs.items() if log.exists()}
 
@@ -110,13 +122,31 @@ class Lake:
         """Enter every stored table of the three layers in the session's catalog."""
         self.create_namespaces()
         for layer in LAYERS:
-            for table in self._find(layer, "*.schema"):
-                self.log(layer, table.removesuffix(".schema")).register()
-            for table in self.versioned_tables(layer):
+            logs = [table.removesuffix(".schema") for table in self._find(layer, "*.schema")]
+            merged = set(self._find(layer, "*/_delta_log")) - set(logs)
+            for table in (
+                *(self.log(layer, name) for name in logs),
+                *(self._in_table_format(layer, name) for name in merged),
+                *self._versioned_tables(layer),
+            ):
                 table.register()
 
-    def versioned_tables(self, area: str) -> list[ParquetTable]:
-        return [self.table(area, table) for table in self._find(area, "*/_versions")]
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """The folders that no table needs for its last `keep_versions` versions."""
+        tables = [table for area in AREAS for table in self._versioned_tables(area)]
+        tables += map(self.bronze, ALL_TABLES)
+        return [path for table in tables for path in table.unused_folders(keep_versions)]
+
+    def fold_tables(self) -> None:
+        """Fold the pending changes of silver and of the live tables into their bases."""
+        for area in AREAS:
+            for table in self._versioned_tables(area):
+                table.fold()
+
+    def _versioned_tables(self, area: str) -> list[KeyedTable]:
+        """For reading and upkeep, which need no key. A name with a dot is part of another table."""
+        names = self._find(area, "*/_versions")
+        return [self.keyed(area, name, key=()) for name in names if "." not in name]
 
     def _find(self, area: str, pattern: str) -> list[str]:
         """The names directly in an area under which `pattern` matches."""

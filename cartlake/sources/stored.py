@@ -1,80 +1,20 @@
-"""The kinds of table in the lake: appended to, replaced whole, or updated by key."""
+"""Tables that are replaced as a whole, in Parquet or in a format with transactions of its own."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cartlake.operators.frames import no_rows, stack
-from cartlake.operators.joins import join_groups
-from cartlake.operators.ranking import top_per_group
+from cartlake.operators.frames import no_rows
 from cartlake.scratch import cached, materialize
 from cartlake.sources import catalog
-from cartlake.sources.files import Files
 from cartlake.sources.versions import Version, VersionLog
 
 Check = Callable[[DataFrame], None]
 
-# This many neighbouring values of a table's first key column share a slice.
-_SLICE_RUN_BITS = 20
-_FILES_PER_TASK = 4
-
-
-class AppendLog:
-    """A table that one stream appends to. Rows of an unfinished batch are never visible."""
-
-    def __init__(self, spark: SparkSession, path: str, name: str, table_format: str = "parquet"):
-        self.spark, self.name, self.format = spark, name, table_format
-        self._files = Files(spark, path)
-        self.path = self._files.qualified(path)
-
-    def exists(self) -> bool:
-        return self._files.exists(self._schema_file)
-
-    @property
-    def _schema_file(self) -> str:
-        return f"{self.path}.schema"
-
-    def _schema(self) -> StructType:
-        return StructType.fromDDL(self._files.read_text(self._schema_file))
-
-    def create(self, schema: StructType) -> None:
-        """Declare the columns, so that readers can start before the first rows arrive."""
-        if not self.exists():
-            # With the sink's own log in place, readers trust it instead of listing the files.
-            sink_log = "/_spark_metadata" if self.format == "parquet" else ""
-            self._files.make_folder(self.path + sink_log)
-            # The writer and a reader may start at the same moment.
-            with suppress(FileExistsError):
-                self._files.write_once(self._schema_file, schema.simpleString())
-        self.register()
-
-    def register(self) -> None:
-        catalog.register_table(self.spark, self.name, self.path, self._schema(), self.format)
-
-    def writer(self, rows: DataFrame) -> DataStreamWriter:
-        self.create(rows.schema)
-        return rows.writeStream.format(self.format).outputMode("append").option("path", self.path)
-
-    def _load(self, reader) -> DataFrame:
-        if self.format == "parquet":
-            reader = reader.schema(self._schema())
-        return reader.load(self.path, format=self.format)
-
-    def read(self) -> DataFrame:
-        return self._load(self.spark.read)
-
-    def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream
-        if max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-        return self._load(reader)
-
 
 class ParquetTable:
     """A Parquet table whose rows and columns are replaced completely or not at all."""
@@ -92,165 +32,53 @@ class ParquetTable:
         version = self.versions.latest()
         if if_missing and not version.number:
             return no_rows(self.spark, if_missing)
-        return self._read(version, version.folders)
+        return self.rows_of(version)
+
+    def rows_of(self, version: Version) -> DataFrame:
+        return self._read(version.folders, self._schema(version))
 
     def notes(self) -> dict:
-        """What the last writer recorded with its rows, such as the micro-batch it applied."""
-        return self.versions.latest().details.get("notes", {})
+        """What writers have recorded with their rows, such as the last micro-batch applied."""
+        return self.versions.latest().notes
 
     def replace(self, rows: DataFrame, check: Check | None = None, **notes) -> DataFrame:
         """Store `rows` and return them as stored. If `check` raises on them, nothing changes."""
         current = self.versions.latest()
-        draft = Version(0, self._write(rows, current), {"schema": rows.schema.jsonValue()})
-        written = self._read(draft, draft.folders)
+        folders = [self._write(rows, current)]
+        written = self._read(folders, rows.schema)
         if check:
             check(written)
-        self._publish(current, draft.folders, rows.schema, notes)
+        self._publish(current, folders, notes, schema=rows.schema.jsonValue())
         return written
 
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        return self.versions.unused_folders(keep_versions)
+
     def register(self) -> None:
-        """A table in a single folder is registered as such; one in slices as a view of them."""
-        version = self.versions.latest()
-        folders, schema = version.folders, self._schema(version)
-        if len(folders) == 1 and "/" not in folders[0]:
-            catalog.register_table(self.spark, self.name, f"{self.path}/{folders[0]}", schema)
-        else:
-            catalog.register_folders(self.spark, self.name, self.path, folders, schema)
+        self._register(self.versions.latest())
+
+    def _register(self, version: Version) -> None:
+        schema = self._schema(version)
+        catalog.register_folder(self.spark, self.name, self.path, version.folders[0], schema)
 
-    def _write(self, rows: DataFrame, after: Version) -> list[str]:
+    def _write(self, rows: DataFrame, after: Version) -> str:
         folder = self.versions.new_folder(after)
         rows.write.parquet(f"{self.path}/{folder}")
-        return [folder]
+        return folder
 
-    def _publish(self, after: Version, folders: list[str], schema: StructType, notes: dict) -> None:
-        self.versions.publish(after, folders, schema=schema.jsonValue(), notes=notes)
+    def _publish(self, after: Version, folders: list[str], notes: dict, **details) -> None:
+        details = after.details | details | {"notes": after.notes | notes}
+        self.versions.publish(after, folders, **details)
         if self.name:
-            self.register()
+            self._register(Version(after.number + 1, folders, details))
 
     def _schema(self, version: Version) -> StructType:
-        if not version.details:
+        if not version.number:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return StructType.fromJson(version.details["schema"])
 
-    def _read(self, version: Version, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self._schema(version))
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return self.spark.read.schema(self._schema(version)).parquet(*paths)
-
-
-class KeyedTable(ParquetTable):
-    """A Parquet table that an update rewrites only in part.
-
-    Rows are filed in slices by their first key column, a number or a timestamp. Runs of
-    neighbouring values share a slice, so changes to recent ids touch few slices, and the
-    others pass into the next version unread.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        slices: int,
-        name: str | None = None,
-    ):
-        super().__init__(spark, path, name)
-        self.key, self.slices = list(key), slices
-        self._slice_name = f"slice_of_{slices}"
-
-    def _slice(self) -> Column:
-        run = f"shiftright(coalesce(CAST(`{self.key[0]}` AS BIGINT), 0), {_SLICE_RUN_BITS})"
-        return F.expr(f"pmod({run}, {self.slices})").alias(self._slice_name)
-
-    def _touched_slices(self, keys: DataFrame) -> set[int]:
-        return set(keys.agg(F.collect_set(self._slice())).first()[0])
-
-    def _folders_of(self, version: Version, slices: set[int]) -> list[str]:
-        """Folders written under another slice count always qualify, and so are filed anew."""
-        found = []
-        for folder in version.folders:
-            name, number = folder.split("/")[1].split("=")
-            if name != self._slice_name or int(number) in slices:
-                found.append(folder)
-        return found
-
-    def matching(self, keys: DataFrame, if_missing: StructType | str) -> DataFrame:
-        """The stored rows that equal a row of `keys`, which holds some leading key columns."""
-        version = self.versions.latest()
-        if not version.number:
-            return no_rows(self.spark, if_missing)
-        near = self._read(version, self._folders_of(version, self._touched_slices(keys)))
-        return join_groups(near, keys, keys.columns, "left_semi")
-
-    def update(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes
-    ) -> None:
-        """Set the rows of every changed key to `combine` of its stored rows and its one change."""
-
-        def combined(stored: DataFrame | None) -> DataFrame:
-            return combine(changes if stored is None else stack([stored, changes]))
-
-        with cached(changes):
-            self._rewrite(changes.select(self.key), combined, notes)
-
-    def upsert(self, changes: DataFrame, version: Sequence[str]) -> None:
-        """Insert new keys, and update a stored key if its change has the greater `version`.
-
-        `changes` has one row per key.
-        """
-
-        def winners(stored: DataFrame | None) -> DataFrame:
-            if stored is None:
-                return changes
-            rivals = stored.withColumn("_incoming", F.lit(False)).unionByName(
-                changes.withColumn("_incoming", F.lit(True))
-            )
-            newest_first = [*map(F.desc_nulls_last, version), "_incoming"]
-            return top_per_group(rivals, self.key, newest_first, 1).drop("place", "_incoming")
-
-        with cached(changes):
-            self._rewrite(changes.select(self.key), winners, {})
-
-    def put(self, rows: DataFrame, groups: DataFrame | None = None) -> None:
-        """Store `rows` in place of the rows with their keys, or of all rows of `groups`.
-
-        `groups` holds some leading key columns and covers `rows`. The keys are read more than
-        once, so they should come from a stored or cached frame.
-        """
-        self._rewrite(rows.select(self.key) if groups is None else groups, lambda stored: rows, {})
-
-    def _rewrite(
-        self, keys: DataFrame, new_rows: Callable[[DataFrame | None], DataFrame], notes: dict
-    ) -> None:
-        current = self.versions.latest()
-        touched = self._touched_slices(keys)
-        if not touched:
-            return
-        near = self._folders_of(current, touched)
-        if current.number:
-            # Stored rows pass semi and anti joins only: they are not shuffled for a small batch.
-            stored = self._read(current, near)
-            changed = new_rows(join_groups(stored, keys, keys.columns, "left_semi"))
-            kept = join_groups(stored, keys, keys.columns, "left_anti")
-            rows = kept.unionByName(self._gathered(changed, touched))
-        else:
-            rows = self._gathered(new_rows(None), touched)
-        untouched = sorted(set(current.folders) - set(near))
-        self._publish(current, untouched + self._write(rows, current), rows.schema, notes)
-
-    def _gathered(self, rows: DataFrame, slices: set[int]) -> DataFrame:
-        """Rows of a slice side by side, lest every task write a tiny file into every slice."""
-        if len(slices) <= _FILES_PER_TASK:
-            return rows
-        sliced = rows.select("*", self._slice())
-        return sliced.hint("rebalance", self._slice_name).drop(self._slice_name)
-
-    def _write(self, rows: DataFrame, after: Version) -> list[str]:
-        target = f"{self.path}/{self.versions.new_folder(after)}"
-        rows.select("*", self._slice()).write.partitionBy(self._slice_name).parquet(target)
-        written = self.versions.files.matching(f"{target}/{self._slice_name}=*")
-        return [path.removeprefix(f"{self.path}/") for path in written]
+    def _read(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
 
 class MergeTable:
@@ -261,37 +89,63 @@ class MergeTable:
     ):
         self.spark, self.path, self.name = spark, path, name
         self.format, self.key = table_format, list(key)
+        # Notes are recorded after the rows. A job that stops in between is simply run again.
+        self._notes = VersionLog(spark, f"{path}.notes")
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.name)
+        """Decided by the files, since a new session's catalog may not know the table yet."""
+        committed = "_delta_log/*.json" if self.format == "delta" else "_SUCCESS"
+        return bool(self._notes.files.matching(f"{self.path}/{committed}"))
 
     def register(self) -> None:
-        """Nothing to do: the first write enters the table in the metastore."""
+        if not self.exists():
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        catalog.register_self_describing(self.spark, self.name, self.path, self.format)
 
     def read(self, if_missing: str | None = None) -> DataFrame:
         if if_missing and not self.exists():
             return no_rows(self.spark, if_missing)
-        return self.spark.table(self.name)
+        return self.spark.read.load(self.path, self.format)
+
+    def folded_rows(self) -> DataFrame:
+        return self.read()
+
+    def fold(self) -> None:
+        """Nothing to do: MERGE leaves no changes pending."""
 
-    def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
+    def unused_folders(self, keep_versions: int) -> list[str]:
+        """None: the format's own VACUUM removes superseded files."""
+        return []
+
+    def notes(self) -> dict:
+        return self._notes.latest().notes
+
+    def _record(self, notes: dict) -> None:
+        if notes:
+            last = self._notes.latest()
+            self._notes.publish(last, [], notes=last.notes | notes)
+
+    def replace(self, rows: DataFrame, check: Check | None = None, **notes) -> DataFrame:
         if check:
             rows = materialize(rows)
             check(rows)
-        rows.write.saveAsTable(
-            self.name, self.format, "overwrite", path=self.path, overwriteSchema=True
-        )
+        rows.write.save(self.path, self.format, "overwrite", overwriteSchema=True)
+        self.register()
+        self._record(notes)
         return self.read()
 
-    def upsert(self, changes: DataFrame, version: Sequence[str]) -> None:
+    def upsert(self, changes: DataFrame, version: Sequence[str], **notes) -> None:
         with cached(changes):
             if changes.isEmpty():
                 return
             if not self.exists():
-                changes.write.saveAsTable(self.name, self.format, path=self.path)
+                self.replace(changes, **notes)
                 return
+            self.register()
             same_key, is_newer = merge_conditions(self.name, "incoming", self.key, version)
             merge = changes.alias("incoming").mergeInto(self.name, same_key)
             merge.whenMatched(is_newer).updateAll().whenNotMatched().insertAll().merge()
+            self._record(notes)
 
 
 def merge_conditions(

@@ -22,6 +22,10 @@ class Version:
     folders: list[str]
     details: dict
 
+    @property
+    def notes(self) -> dict:
+        return self.details.get("notes", {})
+
 
 UNPUBLISHED = Version(0, [], {})
 
@@ -37,6 +41,8 @@ class VersionLog:
         return f"{self.path}/_versions/{number:012d}.json"
 
     def _load(self, number: int) -> Version:
+        if not number:
+            return UNPUBLISHED
         return Version(**json.loads(self.files.read_text(self._entry(number))))
 
     def latest(self) -> Version:
@@ -47,7 +53,12 @@ class VersionLog:
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        return self._load(number) if number else UNPUBLISHED
+        return self._load(number)
+
+    def recent(self, count: int) -> list[Version]:
+        """The last `count` versions, oldest first. The state before the first counts as one."""
+        latest = self.latest().number
+        return [self._load(n) for n in range(max(0, latest - max(1, count) + 1), latest + 1)]
 
     def new_folder(self, after: Version) -> str:
         return f"v{after.number + 1}-{uuid.uuid4().hex[:8]}"
@@ -59,15 +70,11 @@ class VersionLog:
 
     def unused_folders(self, keep_versions: int) -> list[str]:
         """Folders that neither the last `keep_versions` versions nor a running write need."""
-        latest = self.latest().number
-        kept = range(max(1, latest - max(1, keep_versions) + 1), latest + 1)
-        needed = {folder for number in kept for folder in self._load(number).folders}
-        partly_needed = {folder.split("/")[0] for folder in needed} - needed
+        kept = self.recent(keep_versions)
+        needed = {folder for version in kept for folder in version.folders}
         unused = []
         for path in self.files.matching(f"{self.path}/v[0-9]*-*"):
             name = path.removeprefix(f"{self.path}/")
-            if name in partly_needed:
-                unused += self.files.matching(f"{path}/*=*")
-            elif int(name[1:].split("-")[0]) <= latest:
+            if name not in needed and int(name[1:].split("-")[0]) <= kept[0].number:
                 unused.append(path)
-        return sorted(path for path in unused if path.removeprefix(f"{self.path}/") not in needed)
+        return sorted(unused)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cartlake.erasure import without_erased_orders
 from cartlake.functions.nulls import all_present
 from cartlake.operators.envelopes import change_log, with_image
 from cartlake.operators.frames import stack
 from cartlake.plans.history import compacted_log
-from cartlake.sources.feeds import Feed, FileFeed
+from cartlake.sources.feeds import Feed, FileFeed, SnapshotsAndFeed
 from cartlake.sources.files import Files
 from cartlake.sources.lake import Lake
 from cartlake.streaming.dedup import first_sightings
@@ -26,16 +27,23 @@ ROUTED = "routed"
 def start_bronze(lake: Lake, spec: TableSpec, feed: Feed) -> StreamingQuery:
     """Append one row per message to `bronze.<table>`. No message, however broken, is dropped."""
     job = StreamJob(lake, "bronze", spec.name)
-    return job.append(change_log(job.read(feed), spec))
+    return job.append(without_erased_orders(lake, spec, change_log(job.read(feed), spec)))
+
+
+def with_snapshots(lake: Lake, spec: TableSpec, live: Feed | None) -> Feed:
+    """The feed for a bronze table that also takes in the lake's snapshots of its source."""
+    topic = lake.settings.topic_prefix + spec.name
+    return SnapshotsAndFeed(lake.snapshots(), topic, live, lake.settings.max_files_per_batch)
 
 
 def compact_bronze(lake: Lake, spec: TableSpec, keep_from_ms: int) -> DataFrame:
-    """Publish `bronze.<table>_compacted`, from which silver can be rebuilt, and return it.
+    """Shrink `bronze.<table>` to its `compacted_log` and return it. Its streams may keep running.
 
-    The log itself is not touched, because streams are appending to it and reading from it.
+    The folders of the replaced batches are then listed by `Lake.unused_folders`.
     """
-    kept = compacted_log(lake.bronze(spec).read(), spec, keep_from_ms)
-    return lake.compacted_bronze(spec).replace(kept)
+    log = lake.bronze(spec)
+    log.rewrite(lambda rows: compacted_log(rows, spec, keep_from_ms))
+    return log.read()
 
 
 def start_routing(lake: Lake, feed: Feed, tables: Sequence[str]) -> StreamingQuery:

@@ -32,16 +32,16 @@ EMPTY_ORDER_ALERTS = LiveView(
 )
 
 
-def start_early_order_lines(
-    lake: Lake, order_feed: Feed, line_feed: Feed, salts: int = 4
-) -> StreamingQuery:
+def start_early_order_lines(lake: Lake, order_feed: Feed, line_feed: Feed) -> StreamingQuery:
     """Append each new order with each line of its first hour to `silver.early_order_lines`.
 
     Either side waits in the join state for the other. The join key includes the line's hour and
-    one of `salts` hashes of its product, under all of which the much rarer orders are entered.
-    The lines of a huge cart are thus spread out, and only rows close in time are compared.
+    one of `join_salts` hashes of its product, under all of which the much rarer orders are
+    entered. The lines of a huge cart are thus spread out, and only rows close in time are compared.
+    The state depends on that setting, so the stream keeps the value that it first ran with.
     """
     job = StreamJob(lake, "silver", EARLY_ORDER_LINES)
+    salts = job.remember("salts", lambda: lake.settings.join_salts)
     period = period_start(F.col("committed_ms"), FIRST_LINES_MS)
     orders = (
         first_sightings(job.read_inserts(order_feed, ORDERS, keep=["user_id"]))

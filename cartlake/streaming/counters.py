@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cartlake.functions.measures import sums
 from cartlake.operators.joins import join_groups
 from cartlake.scratch import cached
-from cartlake.sources.stored import KeyedTable
+from cartlake.sources.keyed import KeyedTable
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cartlake.operators.changes import applicable_changes, inserts
@@ -13,11 +14,14 @@ from cartlake.operators.envelopes import TIMING_FIELDS, change_log
 from cartlake.operators.frames import no_rows
 from cartlake.session import default_options
 from cartlake.sources.feeds import Feed
+from cartlake.sources.files import Files
 from cartlake.sources.lake import Lake
 from cartlake.tables import TableSpec
 
-# No message is ever too late, so state is never evicted and must not live on the heap.
-_STATE_ON_DISK = {
+_STREAM_OPTIONS = {
+    # A task writes to few partition folders, so its rows need not be sorted by them.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # No message is ever too late, so state is never evicted and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,13 +36,33 @@ class StreamJob:
     lake: Lake
     area: str
     table: str
+    _ahead: list[StreamingQuery] = field(default_factory=list, init=False)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.lake.spark
 
     @property
     def checkpoint(self) -> str:
         return self.lake.checkpoint(self.area, self.table)
 
+    def remember(self, name: str, first_value: Callable[[], object]) -> object:
+        """A JSON value that is fixed when the job first starts, and kept in its checkpoint."""
+        files, record = Files(self.spark, self.checkpoint), f"{self.checkpoint}/fixed/{name}.json"
+        if not files.exists(record):
+            files.write_once(record, json.dumps(first_value()))
+        return json.loads(files.read_text(record))
+
+    def run_ahead(self, writer: DataStreamWriter, checkpoint: str) -> None:
+        """Run a query that prepares this job's input: to its end, or for as long as the job."""
+        query = self._start(writer, checkpoint)
+        if self.lake.settings.trigger:
+            self._ahead.append(query)
+        else:
+            await_all(query)
+
     def read(self, feed: Feed) -> DataFrame:
-        return feed.stream(self.lake.spark, self.checkpoint)
+        return feed.stream(self)
 
     def read_changes(self, feed: Feed, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
         return applicable_changes(change_log(self.read(feed), spec, TIMING_FIELDS), spec, keep)
@@ -48,7 +72,8 @@ class StreamJob:
 
     def append(self, rows: DataFrame) -> StreamingQuery:
         """Append `rows` to the job's table, each exactly once."""
-        return self.start(self.lake.log(self.area, self.table).writer(rows))
+        writer = self.lake.log(self.area, self.table).writer(rows)
+        return self.start(writer.option("maxRecordsPerFile", self.lake.settings.rows_per_file))
 
     def for_each_batch(
         self, rows: DataFrame, apply: Callable[[DataFrame, str], None]
@@ -58,7 +83,7 @@ class StreamJob:
         After a failure the last batch comes again under the same name. `apply` must either be
         idempotent or store that name with its result and skip a batch that it has applied.
         """
-        spark = self.lake.spark
+        spark = self.spark
 
         def apply_named(batch: DataFrame, batch_id: int) -> None:
             query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -69,12 +94,38 @@ class StreamJob:
         return self.start(rows.writeStream.outputMode("update").foreachBatch(apply_named))
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        query = self._start(writer.queryName(f"{self.area}.{self.table}"), self.checkpoint)
+        return _QueryBehindOthers(query, self._ahead) if self._ahead else query
+
+    def _start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         interval = self.lake.settings.trigger
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with default_options(self.lake.spark, _STATE_ON_DISK):
-            return writer.trigger(**trigger).start(
-                queryName=f"{self.area}.{self.table}", checkpointLocation=self.checkpoint
-            )
+        with default_options(self.spark, _STREAM_OPTIONS):
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+
+
+class _QueryBehindOthers(StreamingQuery):
+    """A query that fails with those that prepare its input, and stops them when it is stopped."""
+
+    def __init__(self, query: StreamingQuery, ahead: Sequence[StreamingQuery]):
+        super().__init__(query._jsq)
+        self._ahead = ahead
+
+    def awaitTermination(self, timeout: int | None = None) -> bool | None:
+        for query in self._ahead:
+            if failure := query.exception():
+                raise failure
+        return super().awaitTermination(timeout)
+
+    def processAllAvailable(self) -> None:
+        for query in self._ahead:
+            query.processAllAvailable()
+        super().processAllAvailable()
+
+    def stop(self) -> None:
+        super().stop()
+        for query in self._ahead:
+            query.stop()
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -19,17 +19,24 @@ from cartlake.operators.changes import (
     applicable_changes,
     bulk_loaded,
     latest_per_key,
+    overruled_by_dump,
 )
 from cartlake.operators.envelopes import change_log, with_image
 from cartlake.operators.frames import no_rows
+from cartlake.operators.joins import broadcast_if_few
 from cartlake.plans.history import version_history
-from cartlake.scratch import cached
+from cartlake.scratch import cached, materialize
 from cartlake.sources.feeds import MESSAGE_SCHEMA, Feed
+from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.lake import Lake
-from cartlake.sources.stored import KeyedTable
 from cartlake.streaming.runner import StreamJob
 from cartlake.tables import TableSpec, ddl
 
+# Notes on a silver table, each an instant in epoch milliseconds.
+PURGED_BEFORE = "purged_before_ms"
+RESYNCED_AT = "resynced_at_ms"
+_READ_BRONZE_UP_TO = "read_bronze_up_to_ms"
+
 
 def load_silver(lake: Lake, spec: TableSpec, rows: DataFrame) -> bool:
     """Start a silver table from a bulk load, instead of from snapshot messages.
@@ -43,17 +50,51 @@ def load_silver(lake: Lake, spec: TableSpec, rows: DataFrame) -> bool:
     return True
 
 
-def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame) -> None:
+def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame, **notes) -> None:
     """Upsert changes into `silver.<table>_clean`, all or none of them.
 
-    The first changes create the table, and no changes write nothing.
+    The first changes create the table, and no changes write nothing. Changes that a purge or a
+    resync has overtaken cannot undo it.
     """
-    lake.silver(spec).upsert(latest_per_key(changes, spec.key), VERSION)
+    table = lake.silver(spec)
+    upkeep = table.notes()
+    if PURGED_BEFORE in upkeep:
+        changes = _admitted(lake, spec, changes, upkeep[PURGED_BEFORE])
+    if RESYNCED_AT in upkeep:
+        changes = overruled_by_dump(changes, spec.key, upkeep[RESYNCED_AT])
+    table.upsert(latest_per_key(changes, spec.key), VERSION, **notes)
+
+
+def refused_changes(lake: Lake, spec: TableSpec) -> KeyedTable:
+    """The quarantine of changes that might have revived a purged row, each message once."""
+    return lake.keyed("quarantine", spec.silver_name, [*spec.key, "_partition", "_offset"])
+
+
+def _admitted(lake: Lake, spec: TableSpec, changes: DataFrame, horizon_ms: int) -> DataFrame:
+    is_recent = (F.col("_connector_ts_ms") >= horizon_ms).eqNullSafe(True)
+    key, stale = list(spec.key), materialize(changes.where(~is_recent))
+    if stale.isEmpty():
+        return changes
+    stored = lake.silver(spec).folded_rows().select(key)
+    known = materialize(stored.join(broadcast_if_few(stale.select(key)), key, "left_semi"))
+    quarantine = refused_changes(lake, spec)
+    quarantine.put(stale.join(known, key, "left_anti").dropDuplicates(quarantine.key))
+    return changes.where(is_recent).unionByName(stale.join(known, key, "left_semi"))
 
 
 def restore_silver(lake: Lake, spec: TableSpec) -> None:
-    """Merge the compacted log: rows that silver lacks come back, and newer ones stay."""
-    merge_changes(lake, spec, _changes_for_silver(lake, spec, lake.compacted_bronze(spec).read()))
+    """Merge the whole bronze table: rows that silver lacks come back, and newer ones stay."""
+    merge_changes(lake, spec, _changes_for_silver(lake, spec, lake.bronze(spec).read()))
+
+
+def _merge_rewritten_batches(lake: Lake, spec: TableSpec) -> None:
+    """Merge what a compaction has kept of the bronze batches that silver had not read yet."""
+    bronze = lake.bronze(spec)
+    read_ms = lake.silver(spec).notes().get(_READ_BRONZE_UP_TO, 1)
+    if read_ms <= (rewritten_ms := bronze.rewritten_through_ms()):
+        unread = bronze.kept.read().where(F.unix_millis("_ingested_at") >= read_ms)
+        progress = {_READ_BRONZE_UP_TO: rewritten_ms + 1}
+        merge_changes(lake, spec, _changes_for_silver(lake, spec, unread), **progress)
 
 
 def start_silver(
@@ -66,15 +107,19 @@ def start_silver(
     """
 
     def apply(changes: DataFrame, batch: str) -> None:
-        merge_changes(lake, spec, changes)
+        if newest_ms := changes.select(F.max(F.unix_millis("ingested_at"))).first()[0]:
+            merge_changes(lake, spec, changes, **{_READ_BRONZE_UP_TO: newest_ms})
         if after_batch:
             after_batch(batch)
 
+    job, table = StreamJob(lake, "silver", spec.silver_name), lake.silver(spec)
+    if (begun := job.remember("table", lambda: table.path)) != table.path and not table.exists():
+        raise FileNotFoundError(f"this checkpoint has filled {begun}, and {table.path} is missing")
     bronze = lake.bronze(spec)
     if not bronze.exists():
         bronze.create(change_log(no_rows(lake.spark, MESSAGE_SCHEMA), spec).schema)
     log = bronze.read_stream(lake.settings.max_files_per_batch)
-    job = StreamJob(lake, "silver", spec.silver_name)
+    _merge_rewritten_batches(lake, spec)
     return job.for_each_batch(_changes_for_silver(lake, spec, log), apply)
 
 
@@ -97,7 +142,7 @@ def add_columns(lake: Lake, spec: TableSpec, columns: Mapping[str, str]) -> None
 def _changes_for_silver(lake: Lake, spec: TableSpec, log: DataFrame) -> DataFrame:
     """The changes in bronze rows, with any columns that have been added to the silver table."""
     declared = {**spec.columns, **CHANGE_COLUMNS}
-    stored = lake.silver_rows(spec).dtypes
+    stored = lake.silver(spec).read(if_missing=ddl(declared)).dtypes
     added = {name: sql_type for name, sql_type in stored if name not in declared}
     return applicable_changes(_with_image_fields(log, added), spec.widened(added))
 

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from cartlake.sources.keyed import KeyedTable
 from cartlake.sources.lake import Lake
-from cartlake.sources.stored import KeyedTable
 from cartlake.streaming.runner import StreamJob
 
 

@@ -45,6 +45,7 @@ EXPORT_TABLES = {
         "target_table": "string",
         "record_text": "string",
     },
+    "product_file_blocks": {"file_id": "bigint", "block_no": "bigint", "content": "binary"},
 }
 
 
@@ -118,6 +119,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows all shuffles of a frame wrote when it was collected."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(below(node.children().apply(i)) for i in range(node.children().size()))
+
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
 class Inbox:
     """A folder of message files in which every delivery becomes one micro-batch."""
 

@@ -6,8 +6,8 @@ import pytest
 
 from cartlake import cli, commands
 from cartlake.settings import Settings
-from cartlake.tables import ALL_TABLES, ORDERS
-from tests.builders import Inbox
+from cartlake.tables import ALL_TABLES, ORDERS, PRODUCTS
+from tests.builders import Inbox, envelope
 from tests.odd_shop import odd_tables
 
 FILES = {
@@ -22,7 +22,7 @@ FILES = {
 
 @pytest.fixture
 def run(spark, lake, monkeypatch, capsys):
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, options: spark)
     monkeypatch.setenv("CARTLAKE_ROOT", lake.settings.root)
 
     def run_command(*arguments, status=0):
@@ -40,9 +40,12 @@ def test_from_csv_through_the_database_and_all_layers_to_answers(run, tmp_path):
 
     database = ["--jdbc-url", "jdbc:derby:memory:cli;create=true"]
     run("reload-database", *database)
-    (snapshot,) = run("snapshot", *database)
-    (routed,) = run("route", "--feed-path", snapshot["feed_path"])
-    run("bronze", "--feed-path", routed["feed_path"])
+    run("snapshot", *database)
+    run("bronze")
+    feed = Inbox(tmp_path, PRODUCTS)
+    feed.deliver(envelope(PRODUCTS, "c", (3, "Quark", 1, 1)))
+    (routed,) = run("route", "--feed-path", feed.feed.path)
+    run("bronze", "products", "--feed-path", routed["feed_path"])
     assert run("load-silver", "aisles") == [{"table_name": "aisles", "loaded": True}]
     run("silver")
     assert run("load-silver", "orders") == [{"table_name": "orders", "loaded": False}]
@@ -52,8 +55,10 @@ def test_from_csv_through_the_database_and_all_layers_to_answers(run, tmp_path):
     assert (best["product_name"], best["reorder_rate_pct"]) == ("Skyr,\nplain", 50.0)
     question = "SELECT department_id FROM silver.products_clean WHERE product_id = :id"
     assert run("sql", question, "--value", "id=2") == [{"department_id": None}]
+    assert run("sql", question, "--value", "id=3") == [{"department_id": 1}]
     run("gold", "top_products_clean", "--include-deleted")
-    in_silver, in_gold = run("unused-folders", "--keep-versions", "1")
+    run("fold")
+    in_silver, _, in_gold = run("unused-folders", "--keep-versions", "1")
     assert "/silver/aisles_clean/v1-" in in_silver["path"]
     assert "/gold/top_products_clean/v1-" in in_gold["path"]
 
@@ -74,6 +79,9 @@ def test_live_tables_and_reports_run_on_one_mixed_feed(spark, run, tmp_path, mon
     run("refresh")
     run("add-columns", "orders", "channel=string")
     run("compact", "orders", "--keep-from", "2025-03-23")
+    run("purge", "orders", "--before", "2025-03-09")
+    spark.sql("SELECT 2 AS user_id").write.parquet(f"{tmp_path}/requests")
+    assert len(run("erase", f"{tmp_path}/requests")) == 4
     run("restore-silver", "orders")
     run("live", *commands.LIVE_TABLES)
     run("report", *reports)
@@ -82,7 +90,7 @@ def test_live_tables_and_reports_run_on_one_mixed_feed(spark, run, tmp_path, mon
     spark.sql("DROP TABLE bronze.dead_letters")
     run("init")
     assert not spark.table("silver.orders_clean").dropna(subset="channel").isEmpty()
-    others = ["bronze.dead_letters", "bronze.orders_compacted", "gold.live_department_sales"]
+    others = ["bronze.dead_letters", "bronze.orders", "gold.live_department_sales"]
     for name in [*others, *(f"gold.{report}" for report in reports)]:
         assert not spark.table(name).isEmpty(), name
 
@@ -97,15 +105,26 @@ def test_settings_come_from_options_then_the_environment_then_defaults():
     environment = {
         "CARTLAKE_ROOT": "s3a://lake/",
         "CARTLAKE_GOLD_PATH": "s3a://marts",
-        "CARTLAKE_SLICES": "8",
+        "CARTLAKE_JOIN_SALTS": "8",
         "CARTLAKE_START_FROM": "",
         "CARTLAKE_TRIGGER": "1 minute",
         "CARTLAKE_JDBC_PASSWORD": "not-a-secret",
     }
-    settings = Settings.from_env(environment, trigger="5 seconds", slices=None)
-    assert (settings.slices, settings.start_from, settings.trigger) == (8, "earliest", "5 seconds")
+    settings = Settings.from_env(environment, trigger="5 seconds", join_salts=None)
+    assert (settings.join_salts, settings.start_from) == (8, "earliest")
+    assert settings.trigger == "5 seconds"
     assert settings.area_path("gold") == "s3a://marts"
     assert settings.area_path("silver") == "s3a://lake/silver"
     assert settings.jdbc_password == "not-a-secret" and "not-a-secret" not in repr(settings)
     with pytest.raises(ValueError, match="CARTLAKE_ROOT"):
         Settings().area_path("bronze")
+
+
+def test_the_session_is_set_up_for_the_table_format_and_the_catalog():
+    assert Settings().session_options() == {}
+    assert Settings(table_format="delta", metastore_uris="thrift://host:1").session_options() == {
+        "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+        "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+        "spark.hadoop.hive.metastore.uris": "thrift://host:1",
+        "spark.sql.catalogImplementation": "hive",
+    }

@@ -36,12 +36,14 @@ STATEMENTS = {
     layers.bronze_products: layers_sql.BRONZE_PRODUCTS,
     layers.bronze_aisles: layers_sql.BRONZE_AISLES,
     layers.bronze_departments: layers_sql.BRONZE_DEPARTMENTS,
+    layers.bronze_from_offsets: layers_sql.BRONZE_FROM_OFFSETS,
     layers.silver_orders: layers_sql.SILVER_ORDERS,
     layers.silver_order_lines: layers_sql.SILVER_ORDER_LINES,
     layers.silver_products: layers_sql.SILVER_PRODUCTS,
     layers.silver_aisles: layers_sql.SILVER_AISLES,
     layers.silver_departments: layers_sql.SILVER_DEPARTMENTS,
     layers.cdc_upsert: layers_sql.MERGED_ORDER_LINES,
+    layers.cdc_snapshot_handover: layers_sql.SILVER_AFTER_HANDOVER,
     layers.layers_end_to_end: layers_sql.LEADERBOARD_FROM_FEEDS,
     layers.layers_from_bulk_load: layers_sql.LEADERBOARD_FROM_LOAD_AND_FEEDS,
     marts.gold_top_products: marts_sql.TOP_PRODUCTS,

@@ -1,6 +1,7 @@
 """Bronze and silver across batches, restarts and failures, and the whole flow."""
 
 import json
+import random
 
 import pytest
 from hypothesis import given, settings
@@ -8,13 +9,13 @@ from hypothesis import strategies as st
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cartlake import gold
+from cartlake import gold, refresh
 from cartlake.jobs import layers
 from cartlake.loading import write_snapshot
 from cartlake.operators.changes import applicable_changes, latest_per_key
 from cartlake.operators.envelopes import change_log
-from cartlake.plans.history import compacted_log
-from cartlake.refresh import refresh_lake
+from cartlake.refresh import refresh_lake, start_capture
+from cartlake.scratch import remove_if_scratch
 from cartlake.sources.export import Export
 from cartlake.sources.feeds import FileFeed, KafkaFeed, from_kafka_records
 from cartlake.sources.lake import Lake
@@ -27,8 +28,17 @@ from cartlake.streaming.silver import (
     restore_silver,
     start_silver,
 )
-from cartlake.tables import AISLES, ALL_TABLES, DEPARTMENTS, ORDER_LINES, PRODUCTS
-from tests.builders import MESSAGE_COLUMNS, START_MS, Inbox, envelope, frame, messages, tuples
+from cartlake.tables import AISLES, ALL_TABLES, DEPARTMENTS, ORDER_LINES, ORDERS, PRODUCTS, Shop
+from tests.builders import (
+    MESSAGE_COLUMNS,
+    START_MS,
+    Inbox,
+    envelope,
+    frame,
+    messages,
+    tuples,
+    write_export,
+)
 
 STATE = ["aisle_id", "aisle", "is_deleted"]
 
@@ -228,15 +238,109 @@ def test_a_silver_job_takes_its_backlog_in_several_batches(spark, lake, small_ex
     assert lake.silver(DEPARTMENTS).versions.latest().number == layers.BACKLOG_BATCHES
 
 
+def test_a_large_single_file_takes_the_same_path_as_a_small_one(spark, lake, tmp_path):
+    chance = random.Random(3)
+    values = (aisle("c", (n, chance.randbytes(800).hex())) for n in range(10_000))
+    export = write_export(tmp_path / "export", aisle_messages=messages(AISLES, values))
+    assert (tmp_path / "export/aisle_messages.parquet").stat().st_size > 15_000_000
+    assert layers.silver_aisles(spark, export, lake).count() == 10_000
+    assert lake.silver(AISLES).versions.latest().number == layers.BACKLOG_BATCHES
+
+
+def batch_sizes(lake):
+    return [n for _, n in tuples(lake.bronze(AISLES).read().groupBy("_ingested_at").count())]
+
+
+def test_a_cap_in_messages_cuts_one_file_and_survives_a_restart(lake, inbox):
+    def run(**caps):
+        await_all(start_bronze(lake, AISLES, FileFeed(inbox.feed.path, **caps)))
+
+    inbox.deliver(*[None] * 25)
+    run(max_offsets_per_batch=10, rows_per_file=5)
+    inbox.deliver(*[None] * 12)
+    run(max_offsets_per_batch=10)
+    assert batch_sizes(lake)[:3] == [10, 10, 5] and max(batch_sizes(lake)) == 10
+    inbox.deliver(*[None] * 20)
+    run()
+    assert tuples(lake.bronze(AISLES).read(), "_offset") == [(n,) for n in range(57)]
+    with pytest.raises(ValueError, match="over 4 messages"):
+        run(max_offsets_per_batch=4)
+
+
+def test_a_cap_in_messages_holds_for_a_stream_that_keeps_running(spark, lake, inbox):
+    feed = FileFeed(inbox.feed.path, max_offsets_per_batch=2)
+    query = start_bronze(lake.with_settings(trigger="100 milliseconds"), AISLES, feed)
+    try:
+        inbox.deliver(*[None] * 4)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert batch_sizes(lake) == [2, 2] and not spark.streams.active
+
+
 def test_a_compacted_log_gives_the_same_silver_and_is_stable(spark, lake, odd_export):
     log = layers.ingest(Export(spark, odd_export), lake, ORDER_LINES)
     keep_from_ms = START_MS + 10**9
     compacted = compact_bronze(lake, ORDER_LINES, keep_from_ms)
-    assert compacted.count() < log.count() and set(log.columns) < set(compacted.columns)
+    assert compacted.count() < log.count() and log.columns == compacted.columns
     restore_silver(lake, ORDER_LINES)
     from_full_log = latest_per_key(applicable_changes(log, ORDER_LINES), ORDER_LINES.key)
     assert tuples(lake.silver_rows(ORDER_LINES)) == tuples(from_full_log)
-    assert tuples(compacted_log(compacted, ORDER_LINES, keep_from_ms)) == tuples(compacted)
+    assert tuples(compact_bronze(lake, ORDER_LINES, keep_from_ms)) == tuples(compacted)
+
+
+def test_compaction_shrinks_the_log_and_both_streams_go_on_without_its_old_files(spark, inbox):
+    lake = Lake.scratch(spark)
+    inbox.deliver(aisle("c", (1, "a")), aisle("u", (1, "b"), at=1), None)
+    catch_up(lake, inbox)
+    inbox.deliver(aisle("c", (2, "not in silver yet")))
+    await_all(start_bronze(lake, AISLES, inbox.feed))
+
+    with pytest.raises(Exception, match="lost on purpose"):
+        lake.bronze(AISLES).rewrite(lambda rows: rows.where(F.raise_error("lost on purpose").isNull()))
+    assert spark.table("bronze.aisles").count() == lake.bronze(AISLES).read().count() == 4
+
+    compact_bronze(lake, AISLES, START_MS + 10**9)
+    unused = lake.unused_folders(keep_versions=1)
+    assert sum("_batch_ms=" in folder for folder in unused) == 2
+    assert not remove_if_scratch(spark, unused)
+    inbox.deliver(aisle("c", (3, "later")))
+    catch_up(lake, inbox)
+    assert tuples(spark.table("bronze.aisles"), "_offset") == [(1,), (3,), (4,)]
+    assert tuples(lake.shop().aisles) == [(1, "b"), (2, "not in silver yet"), (3, "later")]
+
+
+def test_a_live_feed_from_offset_zero_follows_a_snapshot_and_nothing_is_lost(spark, lake, inbox):
+    source = Shop(lambda spec: frame(spark, AISLES.columns, [(1, "a"), (2, "b")]).coalesce(1))
+    inbox.deliver(aisle("u", (1, "same instant"), lsn=None), aisle("c", (3, "new"), at=5))
+    for _ in range(2):
+        start_capture(lake, source, START_MS, {AISLES: inbox.feed})
+    expected = [(1, "same instant"), (2, "b"), (3, "new")]
+    assert tuples(lake.shop().aisles) == expected and batch_sizes(lake) == [2, 2]
+
+    assert compact_bronze(lake, AISLES, START_MS).count() == 4
+    elsewhere = lake.with_settings(silver_path=lake.path("state", "restored"))
+    restore_silver(elsewhere, AISLES)
+    assert tuples(elsewhere.shop().aisles) == expected
+
+    write_snapshot(lake, source, START_MS + 9, [AISLES])
+    start_capture(lake, source, START_MS, {AISLES: inbox.feed})
+    assert compact_bronze(lake, AISLES, START_MS).count() == 6
+    assert tuples(lake.shop().aisles) == [(1, "a"), (2, "b"), (3, "new")]
+
+
+def test_a_wrong_silver_path_raises_and_leaves_gold_as_it_was(spark, lake, odd_export):
+    feeds = {ORDERS: Export(spark, odd_export).feed(ORDERS)}
+    refresh.catch_up(lake, feeds)
+    gold.publish_marts(lake, lake.shop(), [gold.DEMAND_BY_TIME])
+    published = tuples(spark.table("gold.order_demand_by_time"))
+
+    mistyped = lake.with_settings(silver_path=f"{lake.settings.root}/sliver")
+    with pytest.raises(FileNotFoundError, match="sliver"):
+        gold.publish_marts(mistyped, mistyped.shop(), [gold.DEMAND_BY_TIME])
+    with pytest.raises(FileNotFoundError, match="sliver"):
+        refresh.catch_up(mistyped, feeds)
+    assert tuples(spark.table("gold.order_demand_by_time")) == published != []
 
 
 def test_a_snapshot_through_all_layers_gives_the_marts_of_the_source(spark, lake, odd_export):

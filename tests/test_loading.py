@@ -1,4 +1,5 @@
 import csv
+import io
 import random
 from decimal import Decimal
 
@@ -6,11 +7,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from cartlake.jobs import loads
 from cartlake.loading import load_table, load_with_quarantine, parse_records
-from cartlake.sources.csv_files import read_csv_records
+from cartlake.sources.csv_files import read_csv_records, records_of_blocks
 from cartlake.sources.database import Database
 from cartlake.tables import AISLES, ORDER_LINES, ORDERS, PRODUCTS
-from tests.builders import frame, tuples
+from tests.builders import EXPORT_TABLES, frame, tuples, write_export
 
 RECORD_COLUMNS = {"file_name": "string", "record_no": "bigint", "record_text": "string"}
 
@@ -77,6 +79,58 @@ def test_an_unclosed_quote_in_a_file_does_not_swallow_its_neighbours(spark, tmp_
     assert tuples(found, "record_no", "record_text") == list(enumerate(texts, 1))
 
 
+def test_a_quoted_field_of_twenty_thousand_lines_is_one_record(spark, lake, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", 50_000)
+    pasted = "\n".join(f"{n},looks like a record" for n in range(10, 20_010))
+    (tmp_path / "aisles.csv").write_text(f'id,name\n1,a\n2,"{pasted}"\n3,c\n')
+    found = read_csv_records(spark, str(tmp_path / "aisles.csv"), consecutive=False)
+    assert tuples(found, "record_no") == [(1,), (2,), (3,), (20_003,)]
+    assert load_table(lake, AISLES, found).status == "loaded"
+    assert tuples(lake.source(AISLES).read()) == [(1, "a"), (2, pasted), (3, "c")]
+
+
+def test_two_stray_quotes_do_not_swallow_the_quoted_records_between_them(spark, tmp_path):
+    # Made up for the test: the first and the last record are damaged.
+    texts = ["id,name", '1,"open', '2,"sound"', '3,closed"']
+    (tmp_path / "aisles.csv").write_text("\n".join(texts))
+    found = read_csv_records(spark, str(tmp_path / "aisles.csv"))
+    assert tuples(found, "record_no", "record_text") == list(enumerate(texts, 1))
+
+
+def blocks_of(files, size):
+    return [
+        (file_id, start // size + 1, content[start : start + size])
+        for file_id, content in enumerate(files)
+        for start in range(0, max(len(content), 1), size)
+    ]
+
+
+@pytest.mark.parametrize("size", [1, 37])
+def test_files_in_blocks_cut_anywhere_give_back_their_rows(spark, lake, short_stretches, size):
+    chance, text = random.Random(7), io.StringIO()
+    pieces = ["a", "é🍐", ",", '"', "\n", "\r", "\r\n"]
+    rows = [(n, "".join(chance.choices(pieces, k=1 + n % 6)), n % 3, None) for n in range(80)]
+    csv.writer(text).writerows([PRODUCTS.columns, *rows])
+    files = [text.getvalue().encode("utf-8-sig"), b"", b"only,a,header,line\n"]
+    blocks = frame(spark, EXPORT_TABLES["product_file_blocks"], blocks_of(files, size)[::-1])
+    assert load_table(lake, PRODUCTS, records_of_blocks(blocks)).status == "loaded"
+    assert tuples(lake.source(PRODUCTS).read()) == rows
+
+
+def test_damaged_blocks_are_set_aside_record_by_record(spark, tmp_path, empty_export):
+    # Made up for the test: a byte that is not UTF-8, a blank line, a repeat and a cut-off end.
+    content = b'h\n1,a,1,1\r\n2,\xff,1,1\r\n\n1,again,1,1\n3,"cut'
+    export = write_export(tmp_path, product_file_blocks=blocks_of([content], 8))
+    assert tuples(loads.csv_load_from_blocks(spark, export), "record_no", "status") == [
+        (2, "loaded"),
+        (3, "malformed"),
+        (4, "malformed"),
+        (5, "repeated_key"),
+        (6, "malformed"),
+    ]
+    assert loads.csv_load_from_blocks(spark, empty_export).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def database(spark):
     return Database(spark, "jdbc:derby:memory:loading;create=true", connections=3)

@@ -9,9 +9,7 @@ from cartlake.settings import Settings
 from cartlake.sources.lake import Lake
 from cartlake.sources.stored import MergeTable, merge_conditions
 from cartlake.sources.versions import VersionLog
-from tests.builders import frame, tuples
-
-FAR_KEY = 5 * 2**20
+from tests.builders import frame, physical_plan, shuffled_rows, tuples
 
 
 def failing(rows):
@@ -38,16 +36,43 @@ def test_failed_writes_leave_the_table_as_it_was(spark, lake):
         assert tuples(table.read()) == tuples(spark.table("silver.example")) == [(1, 2)]
 
 
-def test_an_upsert_rewrites_only_the_slices_that_it_touches(spark, lake):
+def test_an_upsert_writes_only_its_changes_and_shuffles_no_stored_row(spark, lake, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    table = lake.keyed("silver", "example", ["key"])
+    base = table.replace(spark.range(500_000).selectExpr("id * 9973 AS key", "0 AS age")).inputFiles()
+    table.upsert(spark.range(1000).selectExpr("id * 500 * 9973 AS key", "1 AS age"), ["age"])
+
+    written = set(table.read().inputFiles()) - set(base)
+    assert spark.read.parquet(*written).count() == 1000
+    for rows in (table.read(), spark.table("silver.example")):
+        totals = rows.selectExpr("count(*)", "sum(age)")
+        assert tuples(totals) == [(500_000, 1000)] and shuffled_rows(totals) < 2100
+
+
+def test_folding_changes_no_row_and_frees_the_earlier_folders(spark, lake):
     table = lake.keyed("silver", "example", ["key"])
-    before = table.replace(frame(spark, "key value age", [(1, 0, 0), (FAR_KEY, 0, 0)])).inputFiles()
-    table.upsert(frame(spark, "key value age", [(FAR_KEY, 1, 1), (FAR_KEY + 1, 1, 1)]), ["age"])
-    (shared_file,) = set(before) & set(table.read().inputFiles())
-    assert "=0/" in shared_file
-    assert tuples(spark.table("silver.example"), "value") == [(0,), (1,), (1,)]
-    (superseded,) = table.versions.unused_folders(keep_versions=1)
-    assert "/v1-" in superseded and superseded.endswith("=5")
-    assert table.versions.unused_folders(keep_versions=2) == []
+    for rows in ([(1, 0, 5), (2, 0, 5)], [(1, 1, 4), (3, 1, 1)], [(2, 2, 6)]):
+        table.upsert(frame(spark, "key value age", rows), ["age"])
+    lake.fold_tables()
+    expected = [(1, 0, 5), (2, 2, 6), (3, 1, 1)]
+    assert tuples(spark.read.parquet(*table.read().inputFiles())) == expected
+    assert tuples(spark.table("silver.example")) == expected
+    assert "Join" not in physical_plan(table.read())
+    assert len(table.unused_folders(keep_versions=1)) == 3 and not table.unused_folders(2)
+
+
+def test_changes_that_arrive_during_a_fold_are_kept(spark, lake, monkeypatch):
+    table, stream = (lake.keyed("state", "example", ["key"]) for _ in range(2))
+    for age in (0, 1):
+        stream.upsert(frame(spark, "key age", [(1, age), (2, age)]), ["age"])
+
+    def write_meanwhile(rows, after, write=table._write):
+        stream.upsert(frame(spark, "key age", [(2, 2)]), ["age"])
+        return write(rows, after)
+
+    monkeypatch.setattr(table, "_write", write_meanwhile)
+    table.fold()
+    assert tuples(table.read()) == [(1, 1), (2, 2)] and len(table.versions.latest().folders) == 2
 
 
 def test_an_upsert_keeps_the_stored_row_unless_the_change_is_newer(spark, lake):
@@ -57,13 +82,18 @@ def test_an_upsert_keeps_the_stored_row_unless_the_change_is_newer(spark, lake):
     assert tuples(table.read(), "key", "value") == [(None, 1), (1, 0), (2, 0)]
 
 
-def test_another_slice_count_files_the_table_anew(spark, lake):
-    keys = [n * 2**20 for n in range(-3, 9)]
-    lake.keyed("state", "example", ["key"]).put(frame(spark, "key value", [(k, 0) for k in keys]))
-    table = lake.with_settings(slices=2).keyed("state", "example", ["key"])
-    table.put(frame(spark, "key value", [(FAR_KEY, 1)]))
-    assert tuples(table.read()) == [(key, int(key == FAR_KEY)) for key in keys]
-    assert len(table.versions.latest().folders) == 2
+@pytest.mark.parametrize("by_version", [True, False])
+def test_many_small_changes_are_merged_without_touching_the_base(spark, lake, monkeypatch, by_version):
+    monkeypatch.setattr("cartlake.sources.keyed.MAX_CHANGE_FOLDERS", 2)
+    table, expected = lake.keyed("state", "example", ["key"]), {}
+    for age, key in enumerate([1, None, 1, 2, None, 3]):
+        rows = frame(spark, "key age", [(key, age)])
+        table.upsert(rows, ["age"]) if by_version else table.put(rows, rows.select("key"))
+        expected[key] = age
+    base, *pending = table.versions.latest().folders
+    assert dict(tuples(table.read())) == expected and base.startswith("v1-") and len(pending) <= 2
+    keys = frame(spark, "key", [(None,), (1,), (7,)])
+    assert tuples(table.matching(keys, "key bigint, age bigint")) == [(None, 4), (1, 2)]
 
 
 def test_putting_no_rows_for_a_group_empties_it(spark, lake):
@@ -109,6 +139,11 @@ def test_a_catalog_format_table_is_created_by_its_first_changes(spark, lake):
     table.upsert(spark.range(2), ["id"])
     assert tuples(table.read()) == [(0,), (1,)]
 
+    spark.sql("DROP TABLE silver.in_orc")
+    assert table.exists()
+    table.register()
+    assert tuples(spark.table("silver.in_orc")) == [(0,), (1,)]
+
 
 def test_the_merge_condition_orders_versions_with_nulls_first(spark):
     versions = [(None,) * 4, (None, 9, 0, 0), (1, None, 5, 0), (1, 2, 3, 0), (1, 2, 3, 1)]
