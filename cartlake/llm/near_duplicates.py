@@ -7,9 +7,11 @@
 3. A circle is cut into blocks of bounded size, and each block is compared with its leader and
    within itself: by bands, then by the likelihood estimate, and last on the full sets. Only links
    that join two groups leave the task.
-4. In circles of several blocks, those members that the leader's group has not absorbed are then
-   compared with all other blocks. A large group of near copies thus costs linear work, and
-   nothing is capped. Only members that share bands without being linked cost more than that.
+4. In circles of several blocks, the members that the leader's group has not absorbed still have to
+   meet the other blocks. An exact bound first dismisses those with too much text of their own.
+
+So a large group of near copies, or of texts around one passage, costs linear work, and nothing is
+capped. Only texts that recombine common parts and just miss the threshold cost more.
 
 Texts are read twice and never shuffled, and full sets only for the members of circles.
 """
@@ -37,6 +39,8 @@ from cartlake.operators.joins import join_groups
 from cartlake.scratch import materialize
 
 _ESTIMATES_AT_ONCE = 16_384
+# A shingle is rare in a circle if its leader lacks it and at most this many members have it.
+_RARE = 64
 
 
 @dataclass(frozen=True)
@@ -185,6 +189,33 @@ def _seats_within_blocks(circles: DataFrame) -> DataFrame:
     )
 
 
+def _narrowed(circles: DataFrame, sets: DataFrame, linking: Linking) -> DataFrame:
+    """Smaller circles that hold every pair of members, leaders aside, that can still be linked.
+
+    Members that share a rare shingle get a circle of their own. For any other two, the rare
+    shingles of both count against them, which rules out most members whoever their partner is.
+    """
+    leaders = sets.selectExpr("doc_id AS leader", "shingles AS led").join(circles, "leader", "semi")
+    leaders = as_lookup(leaders.dropDuplicates(["leader"]), F.size("led") * 8 + 64)
+    members = circles.where("doc_id != leader").join(sets, "doc_id")
+    member = ["leader", "doc_id", "digest", "n_shingles", "load"]
+    own = F.array_except("shingles", "led").alias("own")
+    stored = materialize(members.join(leaders, "leader").select(*member, own))
+    held = stored.select(*member, F.explode_outer("own").alias("shingle"))
+    holders = held.groupBy("leader", "shingle").agg(
+        F.count("shingle").alias("holders"), F.min("doc_id").alias("first")
+    )
+    shared = held.join(as_lookup(holders.where("holders > 1")), ["leader", "shingle"], "left")
+    is_rare = F.isnotnull("shingle") & (F.coalesce("holders", F.lit(1)) <= _RARE)
+
+    counted = materialize(shared.groupBy(member).agg(F.count_if(is_rare).alias("rare")))
+    fewest = as_lookup(counted.groupBy("leader").agg(F.min("rare").alias("fewest")))
+    at_best = F.expr("(n_shingles - rare) / (n_shingles + fewest)")
+    hopeful = counted.join(fewest, "leader").where(at_best >= linking.min_similarity)
+    sharing = shared.where(F.col("holders") <= _RARE).withColumn("leader", F.col("first"))
+    return stack(rows.select("leader", "doc_id", "load") for rows in (hopeful, sharing)).distinct()
+
+
 def _seats_across_blocks(circles: DataFrame, groups: DataFrame) -> DataFrame:
     """Meetings of each block of outsiders with all blocks; insiders are in the leader's group."""
 
@@ -217,15 +248,16 @@ def _components(docs: DataFrame, representatives: DataFrame, linking: Linking) -
     circles = _circles(representatives, linking)
     wanted = as_lookup(circles.select("doc_id").distinct())
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = _sketched(texts, linking, with_sets=True).dropDuplicates(["doc_id", "digest"])
-    sets = materialize(sets.drop("digest"))
+    sets = _sketched(texts, linking, with_sets=True)
+    sets = materialize(sets.dropDuplicates(["doc_id", "digest"]))
 
     sizes = as_lookup(circles.groupBy("leader").agg(F.ceil(F.sum("load")).alias("n_blocks")))
     circles = circles.join(sizes, "leader")
     groups = connected_components(_compare(_seats_within_blocks(circles), sets, linking))
     if sizes.where("n_blocks > 1").isEmpty():
         return groups
-    further = _compare(_seats_across_blocks(circles.where("n_blocks > 1"), groups), sets, linking)
+    unsettled = _narrowed(circles.where("n_blocks > 1"), sets, linking)
+    further = _compare(_seats_across_blocks(unsettled, groups), sets, linking)
     return connected_components(stack([groups, further.toDF(*groups.columns)]))
 
 

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from cartlake.llm import jobs, near_duplicates
+from cartlake.llm import jobs, near_duplicates, setsketch
 from cartlake.llm.near_duplicates import Linking, drop_near_duplicates, find_near_duplicates
 from tests.builders import frame, tuples
 from tests.llm.texts import (
@@ -65,14 +65,21 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     ]
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
-    chance, compare, seats_taken = random.Random(17), near_duplicates._compare, []
+@pytest.fixture
+def seats_taken(monkeypatch):
+    """The number of documents in each comparison task."""
+    compare, taken = near_duplicates._compare, []
 
     def counting(seats, *arguments):
-        seats_taken.extend(row["count"] for row in seats.groupBy("meeting").count().collect())
+        taken.extend(row["count"] for row in seats.groupBy("meeting").count().collect())
         return compare(seats, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_compare", counting)
+    return taken
+
+
+def test_a_large_group_of_near_copies_costs_linear_work(spark, seats_taken):
+    chance = random.Random(17)
     base = prose(chance, 300)
     docs = documents(spark, [base, *(edited(chance, base, 1) for _ in range(1999))])
     found = find_near_duplicates(docs, Linking(block_documents=50))
@@ -80,6 +87,18 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(seats_taken) < 10 * 2000 and max(seats_taken) < 100
 
 
+def test_texts_around_one_passage_cost_linear_work_and_lose_no_link(spark, seats_taken):
+    """Any two are 0.77 alike and share bands. Only the last ten have a near copy."""
+    passage = prose(random.Random(28), 104)
+    texts = [f"{passage} {' '.join(f'own{n}x{i}' for i in range(15))}" for n in range(2000)]
+    texts += [f"{text} more" for text in texts[:10]]
+    found = find_near_duplicates(documents(spark, texts), Linking(block_documents=20))
+    dropped = tuples(found.where("NOT kept"), "doc_id", "component_id")
+    assert dropped == [(2000 + n, n) for n in range(10)]
+    # A text can be in one circle per band. Meeting all 100 blocks of a single circle takes more.
+    assert sum(seats_taken) < len(texts) * (setsketch.REGISTERS // Linking().band_width)
+
+
 def test_odd_rows(spark):
     chance = random.Random(18)
     long_text = prose(chance, 200_000)
