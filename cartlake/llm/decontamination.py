@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cartlake.llm.columns import gram_words, let, or_empty, running_sums, text_digest, word_grams
 from cartlake.llm.hamming import join_within_radius
 from cartlake.llm.lookups import as_lookup
+from cartlake.operators.frames import spread
 from cartlake.operators.joins import join_groups
 from cartlake.scratch import materialize
 
@@ -193,8 +194,7 @@ def _windows(tiles: DataFrame, sizes: list[int], min_similarity: float) -> DataF
     last_start = F.least(F.col("n_shingles") - length - F.col("tile"), F.lit(tile_size - 1))
     starts = F.filter(F.sequence(F.lit(0), last_start), could_match)
     return (
-        tiles.where(has_enough_features(F.lit(min(sizes))))
-        .hint("rebalance")
+        spread(tiles.where(has_enough_features(F.lit(min(sizes)))), "digest", "tile")
         .withColumns(
             {
                 "ranks": F.flatten(F.transform("hits", repeat_rank)),
