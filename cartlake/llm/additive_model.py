@@ -77,7 +77,8 @@ def _pair_tree(slopes: np.ndarray, curvatures: np.ndarray, l2: float) -> np.ndar
     def quadrant_sums(cells: np.ndarray) -> np.ndarray:
         corner = cells.cumsum(axis=0).cumsum(axis=1)
         rows, columns, total = corner[:, -1:], corner[-1:], corner[-1, -1]
-        return np.array([[corner, rows - corner], [columns - corner, total - rows - columns + corner]])
+        opposite = total - rows - columns + corner
+        return np.array([[corner, rows - corner], [columns - corner, opposite]])
 
     slope = quadrant_sums(slopes)
     steps = slope / (quadrant_sums(curvatures) + l2)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 # Working arrays take some tens of bytes per byte of text, so this keeps a worker small.
 SLICE_BYTES = 1 << 20
+# A row costs memory even if its text is empty.
+_ROW_BYTES = 256
 
 
 def balanced_ranges(sizes: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
@@ -33,11 +35,10 @@ def over_texts(compute: Callable[..., pa.Array], result_type: str, *texts: Colum
 
     @F.arrow_udf(result_type)
     def in_slices(*columns: pa.Array) -> pa.Array:
-        # A row also costs memory when its text is empty.
-        sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns) + 256
+        sizes = sum(pc.binary_length(column).to_numpy().astype(np.int64) for column in columns)
         results = [
             compute(*(column[start:stop] for column in columns))
-            for start, stop in balanced_ranges(sizes, SLICE_BYTES)
+            for start, stop in balanced_ranges(sizes + _ROW_BYTES, SLICE_BYTES)
         ]
         return pa.concat_arrays(results)
 

@@ -204,8 +204,8 @@ def _windows(tiles: DataFrame, sizes: list[int], min_similarity: float) -> DataF
         )
         .withColumn("size", F.explode(F.filter(F.lit(sizes), has_enough_features)))
         .where(last_start >= 0)
-        .select("digest", "size", features.alias("features"), F.transform(starts, window).alias("w"))
-        .select("digest", "size", "features", F.inline_outer("w"))
+        .withColumns({"features": features, "windows": F.transform(starts, window)})
+        .select("digest", "size", "features", F.inline_outer("windows"))
     )
 
 
@@ -231,7 +231,10 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     shared = _total_weight(F.array_intersect(_numbered(own), "item_features"))
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"), "distance"))
     match = F.struct(
-        (-F.col("best.earliness")).alias("first_word"), "item_id", "best.similarity", "best.distance"
+        (-F.col("best.earliness")).alias("first_word"),
+        "item_id",
+        "best.similarity",
+        "best.distance",
     )
     return (
         candidates.join(contents, "item")

@@ -159,7 +159,9 @@ def compare_versions(old: Column | str, new: Column | str, width: int = DEFAULT_
     return over_texts(compare, _CHANGES, old, new)
 
 
-def compare_fingerprints(old: Column | str, new: Column | str, width: int = DEFAULT_WIDTH) -> Column:
+def compare_fingerprints(
+    old: Column | str, new: Column | str, width: int = DEFAULT_WIDTH
+) -> Column:
     """Like `compare_versions`, from stored fingerprints and without the texts.
 
     Null if a fingerprint is null or not of this `width`, or if too many paragraphs differ.
@@ -169,7 +171,8 @@ def compare_fingerprints(old: Column | str, new: Column | str, width: int = DEFA
     def compare(olds: pa.Array, news: pa.Array) -> pa.Array:
         pairs = zip(olds.to_pylist(), news.to_pylist())
         fits = np.array([len(left) == len(right) == length for left, right in pairs])
-        changes = _changes(*(_Tables.decode(f.filter(fits).to_pylist(), width) for f in (olds, news)))
+        tables = (_Tables.decode(side.filter(fits).to_pylist(), width) for side in (olds, news))
+        changes = _changes(*tables)
         return changes.take(pa.array(np.cumsum(fits) - 1, mask=~fits))
 
     return over_texts(compare, _CHANGES, old, new)

@@ -38,9 +38,9 @@ class Network(NamedTuple):
 
     def _read(self, direction: int, symbols: np.ndarray, tape: list | None = None) -> np.ndarray:
         """The state at each position, flattened. `tape` receives what the way back needs."""
-        table, recurrent, order = self.inputs[direction], self.recurrent[direction], _IN_TIME[direction]
+        table, recurrent = self.inputs[direction], self.recurrent[direction]
         states = np.empty((*symbols.shape, table.shape[-1]), table.dtype)
-        state = np.zeros_like(states[0])
+        state, order = np.zeros_like(states[0]), _IN_TIME[direction]
         for step, new_state in zip(symbols[order], states[order]):
             gates, carried = table.take(step, axis=1), state @ recurrent
             switches, candidate = gates[:_CANDIDATE], gates[_CANDIDATE]

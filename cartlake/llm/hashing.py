@@ -46,7 +46,7 @@ class Hashes(NamedTuple):
         return Hashes(self.owners[wanted], self.values[wanted])
 
     def shingles(self, width: int, keep_short: bool = False) -> Hashes:
-        """Every `width` consecutive hashes as one; with `keep_short`, also all of a shorter text."""
+        """Every `width` consecutive hashes as one; with `keep_short`, also a shorter text."""
         counts = np.bincount(self.owners)
         length, place = np.repeat(counts, counts), places_in_runs(counts)
         left = length - place

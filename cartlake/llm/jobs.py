@@ -34,13 +34,14 @@ def token_counts(
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: counts and a digest of the pattern findings, and all spans as kind:start:end."""
+    """Per document: counts and a digest of pattern findings, and all spans as kind:start:end."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     kinds = [pattern.kind for pattern in PATTERNS]
     return find_secrets(Corpus(spark, data_dir).documents).select(
@@ -57,21 +58,21 @@ def _predictions(scored: DataFrame, held_out: Column, *more: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The toxicity of each document, from a model that has not seen the fifth that is held out."""
+    """The toxicity of each document, from a model that has not seen the held-out fifth."""
     corpus, held_out = Corpus(spark, data_dir), in_fold(0, 5)
     model = fit_toxicity(corpus.documents, corpus.labels.where(~held_out))
     return _predictions(score_toxicity(corpus.documents, model), held_out)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality of each document, from a model that has not seen the third that is held out."""
+    """The quality of each document, from a model that has not seen the held-out third."""
     corpus, held_out = Corpus(spark, data_dir), in_fold(1, 3)
     model = fit_quality(corpus.documents, corpus.labels.where(~held_out))
     return _predictions(score_quality(corpus.documents, model), held_out, "weakest")
 
 
 def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of each document, from a model that has not seen the quarter that is held out."""
+    """The language of each document, from a model that has not seen the held-out quarter."""
     docs, held_out = Corpus(spark, data_dir).documents, in_fold(2, 4)
     identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

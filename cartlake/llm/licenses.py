@@ -110,7 +110,7 @@ def _diagonals(docs: DataFrame, grams: list[_Gram]) -> DataFrame:
 
 
 def _merge_neighbours(diagonals: DataFrame, slacks: list[int]) -> DataFrame:
-    """Keep the diagonals that no neighbour within the template's slack beats, with all its votes."""
+    """The diagonals that no neighbour within the template's slack beats, with their votes too."""
     nearby = (
         Window.partitionBy(*_DOCUMENT, "template")
         .orderBy("diagonal")

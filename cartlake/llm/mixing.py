@@ -47,7 +47,7 @@ class Mix:
         return join_groups(used, self.sources, ["source"]).drop("row", "text_hash")
 
     def texts(self, docs: DataFrame) -> DataFrame:
-        """The pieces with their `text`, cut from the planned `docs`; read by `slot` and `offset`."""
+        """The pieces with their `text` from the planned `docs`; read by `slot` and `offset`."""
         # These keys are never null, so removing repeats and joining share one shuffle of the texts.
         key, id_hash = ["id_hash", "text_hash"], F.xxhash64("doc_id").alias("id_hash")
         piece = F.struct("slot", "offset", "source", "epoch", "first_word", "n_words")
@@ -79,7 +79,9 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def weights_in_turn(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give the sources, by code point and with null last, the weights of `cycle` over and over."""
-    sources = materialize(documents.select(F.isnull("source").alias("is_last"), "source").distinct())
+    sources = materialize(
+        documents.select(F.isnull("source").alias("is_last"), "source").distinct()
+    )
     ordered = scan_in_order(sources, [], ["is_last", "source"], place=position())
     turn = ((F.col("place") - 1) % len(cycle)).cast("int")
     return ordered.select("source", F.lit(list(map(float, cycle)))[turn].alias("weight"))

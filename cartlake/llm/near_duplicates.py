@@ -304,4 +304,5 @@ def drop_near_duplicates(docs: DataFrame, linking: Linking = Linking()) -> DataF
     unique = docs.join(exceptions, is_listed, "left_anti")
     if repeated.isEmpty():
         return unique
-    return unique.union(docs.join(repeated, is_listed, "left_semi").dropDuplicates(["doc_id", "text"]))
+    repeats = docs.join(repeated, is_listed, "left_semi")
+    return unique.union(repeats.dropDuplicates(["doc_id", "text"]))

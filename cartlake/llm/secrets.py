@@ -169,7 +169,9 @@ def secret_spans(
     def ranked(matches: Column, rank: int) -> Column:
         return F.transform(
             matches,
-            lambda m: F.struct(m.start.alias("start"), F.lit(rank).alias("rank"), m.end.alias("end")),
+            lambda match: F.struct(
+                match.start.alias("start"), F.lit(rank).alias("rank"), match.end.alias("end")
+            ),
         )
 
     found = [*map(by_pattern, patterns), *map(by_entropy, classes)]

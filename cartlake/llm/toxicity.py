@@ -2,8 +2,8 @@
 
 Abuse often names its target, so a plain classifier learns that the names themselves are toxic.
 Here a sparse logistic regression over words, stems and word pairs is trained with counterfactual
-logit pairing (Garg et al., AIES 2019): the identity terms of each labelled sentence are swapped, and
-the squared change of its score is added to the loss.
+logit pairing (Garg et al., AIES 2019): the identity terms of each labelled sentence are swapped,
+and the squared change of its score is added to the loss.
 
 Spark counts and selects the features and builds the sentence pairs. Only the selected features
 of a bounded sample reach the solver. Scoring is one pass without a shuffle.
@@ -118,7 +118,9 @@ def _places(text: Column | str, vocabulary: np.ndarray) -> Column:
     return over_texts(places, "array<int>", text)
 
 
-def _swap_effects(sample: DataFrame, vocabulary: np.ndarray, training: ToxicityTraining) -> pa.Table:
+def _swap_effects(
+    sample: DataFrame, vocabulary: np.ndarray, training: ToxicityTraining
+) -> pa.Table:
     """The features that swaps make a sentence lose and gain, with the `count` of such swaps."""
     swapper = TermSwapper(training.identity_terms)
 
@@ -132,7 +134,8 @@ def _swap_effects(sample: DataFrame, vocabulary: np.ndarray, training: ToxicityT
     before, after = (_places(F.col("pair")[side], vocabulary) for side in (0, 1))
     return (
         sentences.select(
-            F.array_except(before, after).alias("lost"), F.array_except(after, before).alias("gained")
+            F.array_except(before, after).alias("lost"),
+            F.array_except(after, before).alias("gained"),
         )
         .groupBy("lost", "gained")
         .count()

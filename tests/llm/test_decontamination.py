@@ -51,7 +51,9 @@ def brute_force(texts: list[str], items: list[str], matching: Matching) -> dict:
 
 
 def matches_of(spark, texts, items, matching) -> dict:
-    rows = find_contamination(documents(spark, texts), benchmark_of(spark, items), matching).collect()
+    rows = find_contamination(
+        documents(spark, texts), benchmark_of(spark, items), matching
+    ).collect()
     return {(r.doc_id, m.item_id): (m.first_word, m.similarity) for r in rows for m in r.matches}
 
 
@@ -64,7 +66,9 @@ def planted():
     texts = [prose(chance, 150) for _ in range(10)] + [items[4][:-12], items[5][:200]]
     for n in range(110):
         passage = edited(chance, items[n % len(items)], n % 4)
-        texts.append(f"{prose(chance, chance.randrange(200))} {passage} {prose(chance, n % 3 * 40)}")
+        texts.append(
+            f"{prose(chance, chance.randrange(200))} {passage} {prose(chance, n % 3 * 40)}"
+        )
     return texts, items
 
 
@@ -96,7 +100,9 @@ def test_hamming_blocks_give_every_pair_within_the_radius_once(spark, radius, bl
         return frame(spark, f"{name} kind fingerprint", rows)
 
     joined = join_within_radius(side("a", probes), side("b", indexed), ["kind"], radius, blocks)
-    pairs = ((a, b, (x ^ y).bit_count()) for a, x in enumerate(probes) for b, y in enumerate(indexed))
+    pairs = (
+        (a, b, (x ^ y).bit_count()) for a, x in enumerate(probes) for b, y in enumerate(indexed)
+    )
     assert tuples(joined, "a", "b", "distance") == [pair for pair in pairs if pair[2] <= radius]
 
 
@@ -113,7 +119,9 @@ def test_odd_rows(spark):
         *[(5, f"{prose(chance, 200_000)} {item}")] * 2,
     ]
     docs = with_clashing_columns(frame(spark, DOCUMENT, rows))
-    found = find_contamination(docs, benchmark).select("doc_id", "matches.item_id", "matches.first_word")
+    found = find_contamination(docs, benchmark).select(
+        "doc_id", "matches.item_id", "matches.first_word"
+    )
     assert tuples(found) == [
         (None, [0], [0]),
         (1, [], []),

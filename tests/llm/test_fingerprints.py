@@ -29,7 +29,11 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
         return numbered(chance.choices(pool, k=chance.choice([0, 1, 5, 20, 300])))
 
     rows = frame(spark, VERSIONS, [(text(), text()) for _ in range(300)]).select(
-        "old", "new", paragraph_digests("old"), paragraph_digests("new"), compare_versions("old", "new")
+        "old",
+        "new",
+        paragraph_digests("old"),
+        paragraph_digests("new"),
+        compare_versions("old", "new"),
     )
     sizes = set()
     for old, new, old_digests, new_digests, changes in rows.collect():
@@ -46,7 +50,9 @@ def test_peeling_recovers_exactly_the_paragraphs_that_differ(spark):
 def test_stored_fingerprints_suffice_for_few_changes_in_a_long_text(spark):
     base = numbered(range(100_000))
     pairs = [(base, numbered(range(2, 100_001))), (base, numbered(range(500, 100_000)))]
-    stored = frame(spark, VERSIONS, pairs).select(*(fingerprint(name) for name in VERSIONS)).collect()
+    stored = frame(spark, VERSIONS, pairs).select(
+        *(fingerprint(name) for name in VERSIONS)
+    ).collect()
     assert {len(value) for row in stored for value in row} == {512}
 
     rows = frame(spark, VERSIONS, [*stored, (None, stored[0][0]), ("too short", stored[0][0])])
@@ -56,7 +62,9 @@ def test_stored_fingerprints_suffice_for_few_changes_in_a_long_text(spark):
 
 
 def test_odd_rows(spark):
-    pairs = [(None, ""), ("", "\n\n"), ("a\nb", "b\r\n\r\na"), ("a", "a\na"), (None, "x" * 3_000_000)]
+    pairs = [
+        (None, ""), ("", "\n\n"), ("a\nb", "b\r\n\r\na"), ("a", "a\na"), (None, "x" * 3_000_000)
+    ]
     rows = with_clashing_columns(frame(spark, VERSIONS, pairs * 2)).select(
         fingerprint("old") == fingerprint("new"), compare_versions("old", "new").likeness
     )

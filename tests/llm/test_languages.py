@@ -49,7 +49,9 @@ def model(spark):
     rows = [(prose(chance, 60), "aa") for _ in range(60)]
     rows += [(prose(chance, 60).translate(_IN_GREEK), "bb") for _ in range(5)]
     rows += [(None, "cc"), ("123", "cc"), ("unlabelled", None), rows[0]]
-    docs = with_clashing_columns(frame(spark, LABELLED, [(n or None, *r) for n, r in enumerate(rows)]))
+    docs = with_clashing_columns(
+        frame(spark, LABELLED, [(n or None, *r) for n, r in enumerate(rows)])
+    )
     return fit_languages(docs, LanguageTraining(steps=60, batch_segments=32))
 
 
@@ -82,5 +84,6 @@ def test_without_examples_everything_is_undetermined(spark):
 
 def test_held_out_accuracy(spark, small_export):
     docs = spark.read.parquet(f"{small_export}/documents.parquet")
-    rows = jobs.language_labels(spark, small_export).where("held_out").join(docs, "doc_id").toPandas()
+    held_out = jobs.language_labels(spark, small_export).where("held_out")
+    rows = held_out.join(docs, "doc_id").toPandas()
     assert np.mean(rows.lang_pred == rows.lang) > 0.97 and rows.score.between(0, 1).all()

@@ -34,17 +34,23 @@ def brute_force(text: str) -> tuple:
         if words[start : start + len(phrase.split())] == phrase.split()
     ]
     starts, labels = [start for start, _ in places], sorted({label for _, label in places})
-    return len(words), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
+    ends = min(starts, default=None), max(starts, default=None)
+    return len(words), len(places), *ends, ",".join(labels)
 
 
 def test_base_phrases_equal_brute_force(spark, tmp_path):
     chance = random.Random(8)
-    pieces = ["MIT", "mit", "MİT", "License", "license", "licenses", "Apache", "general public", "é"]
+    pieces = [
+        "MIT", "mit", "MİT", "License", "license", "licenses", "Apache", "general public", "é"
+    ]
     gaps = [" ", " ", "\n", "-", "_", "\xa0", ""]
     texts = [None] + [
-        "".join(chance.choice(pieces) + chance.choice(gaps) for _ in range(n % 40)) for n in range(300)
+        "".join(chance.choice(pieces) + chance.choice(gaps) for _ in range(n % 40))
+        for n in range(300)
     ]
-    corpus = write_corpus(tmp_path, documents=[(n, t, None, None, None) for n, t in enumerate(texts)])
+    corpus = write_corpus(
+        tmp_path, documents=[(n, t, None, None, None) for n, t in enumerate(texts)]
+    )
     rows = jobs.license_scan(spark, corpus)
     found = tuples(rows)
     assert [row[1:6] for row in found] == [brute_force(text or "") for text in texts]
@@ -78,7 +84,9 @@ def test_neighbouring_diagonals_are_merged_and_spans_verified(spark):
 
 def test_odd_rows(spark):
     long_text = "MIT license " * 5000 + prose(random.Random(10), 200_000) + " Apache License"
-    rows = [(1, None), (2, ""), (None, "mit license"), (3, "CC BY-SA"), (3, "CC BY-SA"), (4, long_text)]
+    rows = [
+        (1, None), (2, ""), (None, "mit license"), (3, "CC BY-SA"), (3, "CC BY-SA"), (4, long_text)
+    ]
     found = find_licenses(with_clashing_columns(frame(spark, DOCUMENT, rows)))
     assert tuples(found.selectExpr("doc_id", "n_words", "size(spans)")) == [
         (None, 2, 1),

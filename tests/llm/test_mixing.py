@@ -18,14 +18,20 @@ def reshared(sizes: dict, weights: dict, budget: float = 1.5, epochs: int = 2) -
     while True:
         left = budget * sum(sizes.values()) - sum(full.values())
         weight = sum(weights[source] for source in sizes if source not in full)
-        targets = {source: left * weights[source] / weight for source in sizes if source not in full}
-        above = {s: epochs * sizes[s] for s, target in targets.items() if target > epochs * sizes[s]}
+        targets = {
+            source: left * weights[source] / weight for source in sizes if source not in full
+        }
+        above = {
+            s: epochs * sizes[s] for s, target in targets.items() if target > epochs * sizes[s]
+        }
         if not above:
             return full | targets
         full |= above
 
 
-def test_the_job_meets_every_target_on_any_partitioning(spark, tmp_path, short_stretches, set_option):
+def test_the_job_meets_every_target_on_any_partitioning(
+    spark, tmp_path, short_stretches, set_option
+):
     chance = random.Random(14)
     sources = ["Z", *["big"] * 8, "a", "b", "c", "é", "", None]
     rows = [(n, prose(chance, n % 90), None, chance.choice(sources), None) for n in range(300)]
@@ -56,7 +62,9 @@ def test_the_schedule_is_the_van_der_corput_sequence_and_every_prefix_is_balance
         if (point := int(f"{turn:012b}"[::-1], 2)) < len(owners):
             expected.append((len(expected), owners[point], used[owners[point]]))
             used[owners[point]] += 1
-            fair = {source: blocks * len(expected) / len(owners) for source, blocks in quotas.items()}
+            fair = {
+                source: blocks * len(expected) / len(owners) for source, blocks in quotas.items()
+            }
             assert all(abs(used[source] - fair[source]) < 4 for source in quotas)
     table = frame(spark, {"source": "string", "n_blocks": "bigint"}, list(quotas.items()))
     assert tuples(mixing.schedule(table)) == expected
@@ -82,7 +90,9 @@ def test_blocks_are_full_and_their_pieces_give_back_the_texts(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a b", None), (1, "c d", "x"), (1, "c d", "x"), (2, None, "x"), (3, "e", "unlisted")]
+    rows = [
+        (None, "a b", None), (1, "c d", "x"), (1, "c d", "x"), (2, None, "x"), (3, "e", "unlisted")
+    ]
     docs = with_clashing_columns(frame(spark, SOURCED, [*rows, (4, "long " * 300_000, "x")]))
     weights = frame(spark, WEIGHTS, [(None, 1), ("x", 1), ("x", 1), ("absent", 5), ("x", None)])
     mix = mixing.plan_mix(mixing.measure(docs), weights, budget=10)

@@ -26,7 +26,9 @@ def brute_force(texts: list[str], percent: int) -> list[tuple]:
         for shingle in sets[-1]:
             holders[shingle].append(n)
     groups = list(range(len(texts)))
-    for a, b in {pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)}:
+    for a, b in {
+        pair for ids in set(map(tuple, holders.values())) for pair in combinations(ids, 2)
+    }:
         if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             low, high = sorted((groups[a], groups[b]))
             groups = [low if group == high else group for group in groups]

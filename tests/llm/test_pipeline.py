@@ -21,7 +21,9 @@ def test_each_stage_acts_on_its_cases_and_on_nothing_else(spark, tmp_path):
     texts[30] = f"Its password=hunter2hunter2 {texts[30]}"
     corpus = write_corpus(
         tmp_path,
-        documents=[(n, text, None, [None, "a", "b"][n % 3], len(text)) for n, text in enumerate(texts)],
+        documents=[
+            (n, text, None, [None, "a", "b"][n % 3], len(text)) for n, text in enumerate(texts)
+        ],
         labels=[(n, int(n not in junk), None) for n in range(80)],
         benchmark=[(0, item)],
     )

@@ -6,7 +6,13 @@ import pytest
 
 from cartlake.llm import jobs
 from cartlake.llm.additive_model import Boosting, fit_additive_model
-from cartlake.llm.quality import MEASURES, drop_low_quality, fit_quality, score_quality, text_measures
+from cartlake.llm.quality import (
+    MEASURES,
+    drop_low_quality,
+    fit_quality,
+    score_quality,
+    text_measures,
+)
 from tests.builders import frame
 from tests.llm.texts import DOCUMENT, by_id, documents, prose, with_clashing_columns
 
@@ -79,5 +85,6 @@ def test_no_examples_or_one_class(spark, labels, low, high):
 
 def test_held_out_accuracy(spark, medium_export):
     labels = spark.read.parquet(f"{medium_export}/labels.parquet")
-    rows = jobs.quality_scores(spark, medium_export).where("held_out").join(labels, "doc_id").toPandas()
+    held_out = jobs.quality_scores(spark, medium_export).where("held_out")
+    rows = held_out.join(labels, "doc_id").toPandas()
     assert all(np.mean(rows.predicted[rows.quality == label] == label) > 0.9 for label in (0, 1))

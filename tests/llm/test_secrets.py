@@ -72,7 +72,9 @@ def spans_of(spark, *texts) -> list[list[tuple]]:
 
 def test_the_job_equals_brute_force_without_python_or_a_shuffle(spark, tmp_path):
     texts = [None, *random_texts(400)]
-    corpus = write_corpus(tmp_path, documents=[(n, t, None, None, None) for n, t in enumerate(texts)])
+    corpus = write_corpus(
+        tmp_path, documents=[(n, t, None, None, None) for n, t in enumerate(texts)]
+    )
     rows = jobs.secret_scan(spark, corpus)
     assert not runs_python(rows) and "Exchange" not in physical_plan(rows)
     kinds = set()

@@ -17,7 +17,9 @@ def test_merged_sketches_are_the_sketch_of_the_union():
     assert (sketches(*(range(n, n + 1) for n in range(900))).max(axis=0) == left).all()
 
 
-@pytest.mark.parametrize("size, start, end", [(20, 2, 22), (1000, 80, 1080), (1000, 0, 300), (50, 50, 99)])
+@pytest.mark.parametrize(
+    "size, start, end", [(20, 2, 22), (1000, 80, 1080), (1000, 0, 300), (50, 50, 99)]
+)
 def test_the_estimate_has_the_error_of_counting_equal_registers_or_less(size, start, end):
     bases = range(0, 200 * 10_000, 10_000)
     left = sketches(*(range(base, base + size) for base in bases))

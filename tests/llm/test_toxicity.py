@@ -22,7 +22,7 @@ def biased(spark):
     for n in range(600):
         toxic = n % 4 == 0
         insult = chance.choice(["vile", "vile", "rotten", "rotten", f"rare{n}"])
-        group = chance.choice(["gay", "gay", "those"]) if toxic else chance.choice(["straight", "those"])
+        group = chance.choice(["gay", "gay", "those"] if toxic else ["straight", "those"])
         filler = prose(chance, 3)[:-1]
         texts.append(f"{prose(chance, 20)} {group} {filler} {insult if toxic else filler}.")
         labels.append((n, int(toxic)))
