@@ -50,11 +50,14 @@ def without_erased_orders(lake: Lake, spec: TableSpec, log: DataFrame) -> DataFr
 def _remember(lake: Lake, column: str, ids: DataFrame) -> DataFrame:
     """Add to a stored list of erased ids, and return the whole list."""
     table = lake.table("state", f"erased_{column}s")
-    listed = table.read(if_missing=f"{column} bigint").union(ids.select(F.col(column).cast("bigint")))
+    added = ids.select(F.col(column).cast("bigint"))
+    listed = table.read(if_missing=f"{column} bigint").union(added)
     return broadcast_if_few(table.replace(listed.dropna().distinct()))
 
 
-def _erase_bronze(lake: Lake, spec: TableSpec, users: DataFrame, orders: DataFrame) -> ErasureReport:
+def _erase_bronze(
+    lake: Lake, spec: TableSpec, users: DataFrame, orders: DataFrame
+) -> ErasureReport:
     log = lake.bronze(spec)
     rows = log.read()
     named = materialize(named_ids(rows))
@@ -63,7 +66,7 @@ def _erase_bronze(lake: Lake, spec: TableSpec, users: DataFrame, orders: DataFra
     erased = log.kept.notes().get("erased_rows", 0)
     if found := rows.join(doomed, _MESSAGE, "left_semi").count():
         erased += found
-        log.rewrite(lambda all_rows: all_rows.join(doomed, _MESSAGE, "left_anti"), erased_rows=erased)
+        log.rewrite(lambda stored: stored.join(doomed, _MESSAGE, "left_anti"), erased_rows=erased)
     log.register()
     return ErasureReport(log.name, erased, remove_if_scratch(lake.spark, log.unused_folders(1)))
 
@@ -93,7 +96,8 @@ def erase_customers(
     they are reported, and the erasure is complete once its owner has removed them.
     """
     users = _remember(lake, "user_id", customers)
-    owners = [lake.silver_rows(ORDERS), named_ids(lake.bronze(ORDERS).read()).where("part != 'key'")]
+    images = named_ids(lake.bronze(ORDERS).read()).where("part != 'key'")
+    owners = [lake.silver_rows(ORDERS), images]
     if loaded_orders is not None:
         owners.append(loaded_orders)
     owned = stack(rows.select(*_IDS) for rows in owners).join(users, "user_id", "left_semi")

@@ -98,10 +98,10 @@ def publish_marts(lake: Lake, shop: Shop, chosen: Sequence[Mart] = ALL_MARTS) ->
     for spec in {spec for mart in chosen for spec in mart.inputs}:
         shop.table(spec)
     counted = [mart.counts for mart in chosen]
-    input_rows = {spec: shop.table(spec).count() for spec in set(counted)}
+    sizes = {spec: shop.table(spec).count() for spec in set(counted)}
     if counted.count(ORDER_LINES) > 1:
         shop = marts.with_joined_lines(shop)
-    side_by_side(lake.spark, lambda mart: _publish(lake, mart, shop, input_rows[mart.counts]), chosen)
+    side_by_side(lake.spark, lambda mart: _publish(lake, mart, shop, sizes[mart.counts]), chosen)
 
 
 def best_products(

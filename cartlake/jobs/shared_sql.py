@@ -16,7 +16,8 @@ def field(document: str, path: str, sql_type: str = "bigint") -> str:
     """A JSON field as a typed value; null if it is missing or holds something else."""
     text = f"({document} ->> '$.{path}')"
     if sql_type == "string":
-        return f"CASE WHEN json_type({document}, '$.{path}') NOT IN ('OBJECT', 'ARRAY') THEN {text} END"
+        is_scalar = f"json_type({document}, '$.{path}') NOT IN ('OBJECT', 'ARRAY')"
+        return f"CASE WHEN {is_scalar} THEN {text} END"
     if sql_type.startswith("decimal"):
         return f"TRY_CAST({text} AS {sql_type})"
     is_integer = f"json_type({document}, '$.{path}') IN ('BIGINT', 'UBIGINT')"

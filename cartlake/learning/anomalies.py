@@ -46,9 +46,9 @@ def hourly_activity(messages: Messages, max_silent_hours: int) -> DataFrame:
     silence = F.col("hour") - F.col("before.hour") - 1
     bridged = F.when(silence <= max_silent_hours, silence)
     linked = in_time.scan(active.select("feed", "hour"), before=previous("hour"))
-    every_hour = in_time.scan(linked, period=running_total(bridged.isNull().cast("int"))).select(
-        *_PERIOD, F.explode(F.sequence(F.col("hour") - F.nvl(bridged, F.lit(0)), "hour")).alias("hour")
-    )
+    periods = in_time.scan(linked, period=running_total(bridged.isNull().cast("int")))
+    since_previous = F.sequence(F.col("hour") - F.coalesce(bridged, F.lit(0)), "hour")
+    every_hour = periods.select(*_PERIOD, F.explode(since_previous).alias("hour"))
     filled = every_hour.join(active, ["feed", "hour"], "left")
     return filled.fillna(0, ["messages", "changes", "deletes"])
 

@@ -1,7 +1,7 @@
 """The department of a product, learned from the words of its name.
 
 This is multinomial naive Bayes as one aggregation and one join. The model is a table with a row
-for every word of every fit name, so it has no vocabulary limit and never passes through one machine.
+for every word of every fit name, so it has no vocabulary limit and stays distributed.
 """
 
 from __future__ import annotations
@@ -23,11 +23,11 @@ def _name_words() -> Column:
 
 
 def fit_departments(products: DataFrame) -> DataFrame:
-    """For each `word`, its `departments`: their log `prior`, what any word costs, this one's `gain`.
+    """Each `word` with its `departments`: their `prior`, any word's `cost`, this one's `gain`.
 
     The row of the empty word holds all departments, and decides for names without a known word.
     """
-    words = products.select("department_id", F.explode(F.array_append(_name_words(), "")).alias("word"))
+    words = products.withColumn("word", F.explode(F.array_append(_name_words(), "")))
     counts = materialize(words.groupBy("word", "department_id").count())
     unseen_mass = SMOOTHING * counts.select(F.count_distinct("word")).first()[0]
     departments = counts.groupBy("department_id").agg(
@@ -80,8 +80,8 @@ def predict_departments(shop: Shop) -> Learned:
     )
     model = materialize(fit_departments(products.where("split = 'fit'")))
     scored = materialize(score_departments(model, products).drop("product_name"))
-    holdout = scored.where("split = 'holdout'").withColumn("commonest", _commonest_department(model))
-    metrics = holdout.selectExpr(
+    holdout = scored.where("split = 'holdout'")
+    metrics = holdout.withColumn("commonest", _commonest_department(model)).selectExpr(
         "count(*) AS holdout_rows",
         "avg(INT(department_id = predicted_department_id)) AS accuracy",
         "avg(INT(department_id = commonest)) AS baseline_accuracy",

@@ -88,7 +88,7 @@ def find_substitutes(shop: Shop, product_changes: DataFrame, n: int) -> Learned:
 
 
 def _likeness(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The Jaccard similarity of the companions of two products of an aisle, unless they are such."""
+    """How alike the companions of two products of an aisle are, unless they are companions."""
 
     def both_ways(pairs: DataFrame, other: str) -> DataFrame:
         ends = f"stack(2, item_a, item_b, item_b, item_a) AS (product_id, {other})"
@@ -155,7 +155,9 @@ def _candidates(
         F.count("*").alias("swaps"), F.expr("count_if(split = 'fit') AS fit_swaps")
     )
     pairs = align_groups([observed, alike, best_sellers], _PAIR).fillna(0, signals)
-    totals = pairs.groupBy("product_id").agg(*(F.sum(name).alias(f"all_{name}") for name in signals))
+    totals = pairs.groupBy("product_id").agg(
+        *(F.sum(name).alias(f"all_{name}") for name in signals)
+    )
     own_shares = shares.selectExpr("substitute_id AS product_id", "share AS own_share")
     products = align_groups([totals, own_shares], ["product_id"])
     return join_groups(pairs.join(shares, "substitute_id"), products, ["product_id"]).withColumn(
@@ -165,7 +167,8 @@ def _candidates(
 
 def _prior(blend: float) -> str:
     """The chance of a substitute before any swap is seen, with this part of it by likeness."""
-    return f"({1 - blend}D * share + {blend}D * coalesce(try_divide(likeness, all_likeness), share))"
+    by_likeness = "coalesce(try_divide(likeness, all_likeness), share)"
+    return f"({1 - blend}D * share + {blend}D * {by_likeness})"
 
 
 def _best_weights(candidates: DataFrame) -> tuple[int, float]:
@@ -181,5 +184,6 @@ def _hit_rates(candidates: DataFrame, lists: dict[str, DataFrame]) -> dict:
     """Every swapped pair is a candidate, so a list's hits are the held-out swaps of its pairs."""
     held_out = "coalesce(sum(swaps - fit_swaps), 0)"
     total = candidates.selectExpr(held_out).first()[0]
-    hits = stack(pairs.selectExpr(f"'{name}' AS list", f"{held_out} AS hits") for name, pairs in lists.items())
-    return {"holdout_swaps": total} | {name: n / total if total else None for name, n in hits.collect()}
+    hits = stack(rows.selectExpr(f"'{name}' list", held_out) for name, rows in lists.items())
+    rates = {name: n / total if total else None for name, n in hits.collect()}
+    return {"holdout_swaps": total, **rates}

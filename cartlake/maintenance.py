@@ -6,9 +6,10 @@ keeps late changes from undoing the job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.operators.changes import CHANGE_COLUMNS, VERSION, dump_stamp
@@ -39,6 +40,10 @@ def purge_deleted(lake: Lake, spec: TableSpec, horizon_ms: int) -> None:
     table.replace(kept, **{PURGED_BEFORE: horizon_ms})
 
 
+def _fields(row: Column | dict[str, Column], names: Sequence[str]) -> Column:
+    return F.struct(*(row[name].alias(name) for name in names))
+
+
 def resync(lake: Lake, spec: TableSpec, dump: DataFrame, taken_at_ms: int) -> ResyncReport:
     """Repair silver from a full dump of its source, after changes were lost.
 
@@ -54,10 +59,8 @@ def resync(lake: Lake, spec: TableSpec, dump: DataFrame, taken_at_ms: int) -> Re
     values = [name for name in stored.columns if name not in (*key, *CHANGE_COLUMNS)]
     dump = stored.select(*key, *values).limit(0).unionByName(dump, allowMissingColumns=True)
     old, new, stamp = F.col("old"), F.col("new"), dump_stamp(taken_at_ms)
-    is_current = F.struct(*(old[name].alias(name) for name in VERSION)) >= F.struct(
-        *(stamp[name].alias(name) for name in VERSION)
-    )
-    is_right = ~old.is_deleted & F.struct(*(old[name].alias(name) for name in values)).eqNullSafe(new)
+    is_current = _fields(old, VERSION) >= _fields(stamp, VERSION)
+    is_right = ~old.is_deleted & _fields(old, values).eqNullSafe(new)
     outcome = (
         F.when(is_current, "current")
         .when(old.isNull(), "added")

@@ -81,11 +81,12 @@ def with_envelope(messages: DataFrame, fields: Fields) -> DataFrame:
     parsed = f"""from_json(
         {wrapped}, 'value array<{element}>, complete boolean, fault string',
         map({_STRICT_JSON}, 'columnNameOfCorruptRecord', 'fault'))"""
+    syntax_only = f"from_json(w.fault, 'complete boolean', map({_STRICT_JSON}))"
     is_sound = f"""
         w.complete AND size(w.value) = 3
         AND get(w.value, 0)._seal = xxhash64(msg_value)
         AND get(w.value, 2)._seal = xxhash64(msg_value)
-        AND (w.fault IS NULL OR from_json(w.fault, 'complete boolean', map({_STRICT_JSON})).complete)
+        AND (w.fault IS NULL OR {syntax_only}.complete)
     """
     if_sound = f"transform(array({parsed}), w -> IF({is_sound}, w.value[1], NULL))"
     # Filters are not pushed below a generator. Below a projection each would repeat the parse.
@@ -93,7 +94,9 @@ def with_envelope(messages: DataFrame, fields: Fields) -> DataFrame:
     return messages.withColumn("envelope", F.expr(envelope))
 
 
-def with_image(messages: DataFrame, columns: Mapping[str, str], **fields: str | Fields) -> DataFrame:
+def with_image(
+    messages: DataFrame, columns: Mapping[str, str], **fields: str | Fields
+) -> DataFrame:
     """Add `envelope` and `image`: the whole after image, or the before image if there is none."""
     parsed = with_envelope(messages, {"before": columns, "after": columns, **fields})
     return parsed.withColumn("image", F.coalesce("envelope.after", "envelope.before"))

@@ -38,7 +38,9 @@ def register_table(
             spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
         # Over a stream's partitioned files, Spark would drop the declared columns and infer them.
         nowhere = _quoted(f"{path}/_nothing")
-        spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING {table_format} LOCATION {nowhere}")
+        spark.sql(
+            f"CREATE TABLE {name} ({_columns(schema)}) USING {table_format} LOCATION {nowhere}"
+        )
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
 
 

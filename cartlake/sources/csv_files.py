@@ -55,7 +55,9 @@ def _lines_of_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("value").alias("text"),
     )
     lines, split = materialize(lines), ["file_name", "split"]
-    sizes = materialize(lines.groupBy(split).agg(F.count("*").alias("n"), F.max("row").alias("last")))
+    sizes = materialize(
+        lines.groupBy(split).agg(F.count("*").alias("n"), F.max("row").alias("last"))
+    )
     ends = scan_in_order(sizes, ["file_name"], ["split"], end=running_total("n"))
     numbered = lines.join(broadcast_if_few(ends), split)
     return numbered.selectExpr("file_name", "end - (last - row) AS line_no", "text")

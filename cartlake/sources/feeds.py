@@ -67,7 +67,9 @@ class KafkaFeed:
     def stream(self, reader: Reader) -> DataFrame:
         # A topic has few partitions; minPartitions cuts their offset ranges up for all cores.
         cores = reader.spark.sparkContext.defaultParallelism
-        records = reader.spark.readStream.load(format="kafka", minPartitions=cores, **self.options())
+        records = reader.spark.readStream.load(
+            format="kafka", minPartitions=cores, **self.options()
+        )
         return from_kafka_records(records)
 
 
@@ -120,15 +122,17 @@ class FileFeed:
         path = f"{self.path[:-1]}[{self.path[-1]}]" if is_file else self.path
         messages = self._subscribed(_message_files(spark, path, self.max_files_per_batch))
         if offsets:
-            start = F.from_json(F.lit(json.dumps(offsets)), "map<string,bigint>")[_topic_partition()]
-            messages = messages.where(F.coalesce(F.col("msg_offset") >= start, F.lit(True)))
+            starts = F.from_json(F.lit(json.dumps(offsets)), "map<string,bigint>")
+            is_due = F.col("msg_offset") >= starts[_topic_partition()]
+            messages = messages.where(F.coalesce(is_due, F.lit(True)))
         if not spool_rows:
             return messages
 
         spool = f"{reader.checkpoint}/spool-{feed_id:08x}"
         Files(spark, spool).make_folder(f"{spool}/messages/_spark_metadata")
         sink = {"path": f"{spool}/messages", "maxRecordsPerFile": spool_rows}
-        reader.run_ahead(messages.writeStream.format("parquet").options(**sink), f"{spool}/progress")
+        copying = messages.writeStream.format("parquet").options(**sink)
+        reader.run_ahead(copying, f"{spool}/progress")
         return _message_files(spark, f"{spool}/messages", cap and cap // spool_rows)
 
     def _subscribed(self, messages: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ class KeyedTable(ParquetTable):
         self.key = list(key)
 
     def _changes(self, version: Version, folders: list[str]) -> DataFrame:
-        return self._read(folders, self._schema(version).add("_removed", "boolean").add("_commit", "long"))
+        schema = self._schema(version).add("_removed", "boolean").add("_commit", "long")
+        return self._read(folders, schema)
 
     def _base(self, version: Version) -> DataFrame:
         return self._read(version.folders[:1], self._schema(version))
@@ -143,7 +144,8 @@ class KeyedTable(ParquetTable):
 
         `groups` holds some leading key columns and covers `rows`.
         """
-        self._add(rows, groups, _Precedence(self.key if groups is None else groups.columns, []), notes)
+        unit = self.key if groups is None else groups.columns
+        self._add(rows, groups, _Precedence(unit, []), notes)
 
     def update(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes

@@ -132,7 +132,9 @@ class ChangeLog(AppendLog):
         """Folders that the log has not needed since `keep_versions - 1` rewrites ago."""
         versions = self.kept.versions
         through_ms = self.rewritten_through_ms(versions.recent(keep_versions)[0])
-        # Another table format names its files in a log of its own, and has to remove them itself.
-        batches = self._files.matching(f"{self.path}/{_BATCH}=*") if self.format == "parquet" else []
+        if self.format != "parquet":
+            # Such a format names its files in a log of its own, and has to remove them itself.
+            return versions.unused_folders(keep_versions)
+        batches = self._files.matching(f"{self.path}/{_BATCH}=*")
         replaced = [path for path in batches if int(path.rpartition("=")[2]) <= through_ms]
         return replaced + versions.unused_folders(keep_versions)

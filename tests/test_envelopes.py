@@ -38,7 +38,9 @@ def test_a_mistyped_field_leaves_large_ids_and_decimals_intact(spark):
 
 
 def test_text_fields_hold_no_objects_and_decimals_no_separators(spark):
-    orders = [(1, 1, {"a": 1}, 1, 1, 1, "7,5"), (2, 1, '{"a": 1}', 1, 1, 1, 7), (3, 1, "[", 1, 1, 1, [7])]
+    orders = [
+        (1, 1, {"a": 1}, 1, 1, 1, "7,5"), (2, 1, '{"a": 1}', 1, 1, 1, 7), (3, 1, "[", 1, 1, 1, [7])
+    ]
     log = log_of(spark, ORDERS, *map(envelope, [ORDERS] * 3, [["d"], "[d]", "c"], orders))
     assert tuples(log, "order_id", "eval_set", "days_since_prior_order", "_op") == [
         (1, None, None, None),
@@ -53,7 +55,9 @@ def test_exactly_the_values_that_are_no_json_object_are_corrupt(spark):
     damaged = [whole[:cut] for cut in range(len(whole))]
     damaged += [whole[:cut] + whole[cut + 1 :] for cut in range(len(whole))]
     damaged += [whole + tail for tail in ("}", ",", " x", whole, " \n", ',"op":"d"')]
-    escapes = ('],"x":[1', ',{}],"complete":true}', f'],"value":[{{}},{whole}', ',{"_seal":0}],"x":[1')
+    escapes = (
+        '],"x":[1', ',{}],"complete":true}', f'],"value":[{{}},{whole}', ',{"_seal":0}],"x":[1'
+    )
     damaged += [whole + tail for tail in escapes]
     damaged += ["null", "7", '"text"', "[]", f"[{whole}]", "{'op':'c'}", '{"ts_ms":NaN}', " {} "]
     rows = log_of(spark, PRODUCTS, *damaged, None).collect()

@@ -297,7 +297,9 @@ def test_compaction_shrinks_the_log_and_both_streams_go_on_without_its_old_files
     await_all(start_bronze(lake, AISLES, inbox.feed))
 
     with pytest.raises(Exception, match="lost on purpose"):
-        lake.bronze(AISLES).rewrite(lambda rows: rows.where(F.raise_error("lost on purpose").isNull()))
+        lake.bronze(AISLES).rewrite(
+            lambda rows: rows.where(F.raise_error("lost on purpose").isNull())
+        )
     assert spark.table("bronze.aisles").count() == lake.bronze(AISLES).read().count() == 4
 
     compact_bronze(lake, AISLES, START_MS + 10**9)

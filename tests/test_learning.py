@@ -116,7 +116,9 @@ def test_departments_beat_the_commonest_and_ignore_case_and_padding(spark, lake,
 
 
 def test_no_word_is_too_rare_to_place_a_product(spark):
-    products = spark.range(300_000).selectExpr("concat('w', id) AS product_name", "id % 3 department_id")
+    products = spark.range(300_000).selectExpr(
+        "concat('w', id) AS product_name", "id % 3 department_id"
+    )
     scored = departments.score_departments(departments.fit_departments(products), products)
     assert scored.where("predicted_department_id != department_id").isEmpty()
 
@@ -225,18 +227,26 @@ def test_a_deleted_product_is_replaced_by_what_customers_swap_it_for(spark, lake
     ]
 
 
-def test_without_swaps_a_product_with_the_same_companions_beats_the_best_seller(spark, lake, tmp_path):
+def test_without_swaps_a_product_with_the_same_companions_beats_the_best_seller(
+    spark, lake, tmp_path
+):
     """In each aisle, 1 and 2 go with the same product of another aisle, and 3 sells best."""
     histories = [[[10 * a + 1, 10 * a + 5], [10 * a + 2, 10 * a + 5]] for a in range(1, 21)]
     for a in range(21):
-        histories += [[[10 * a + 1, 10 * a + 5]], [[10 * a + 2, 10 * a + 5]], *[[[10 * a + 3]]] * 3] * 6
-    baskets = [(2 * u + n, u, n, items) for u, own in enumerate(histories) for n, items in enumerate(own)]
+        histories += [
+            [[10 * a + 1, 10 * a + 5]], [[10 * a + 2, 10 * a + 5]], *[[[10 * a + 3]]] * 3
+        ] * 6
+    baskets = [
+        (2 * u + n, u, n, items) for u, own in enumerate(histories) for n, items in enumerate(own)
+    ]
     products = {product for *_, items in baskets for product in items}
     export = write_export(
         tmp_path,
         source_products=[(product, "", product // 5, 1) for product in products],
         source_orders=[(order, user, "prior", n, 0, 0, None) for order, user, n, _ in baskets],
-        source_order_lines=[(order, product, 1, 0) for order, *_, items in baskets for product in items],
+        source_order_lines=[
+            (order, product, 1, 0) for order, *_, items in baskets for product in items
+        ],
     )
     rows = models.product_substitutes(spark, export, lake, n=1)
     assert tuples(rows.where("product_id = 1"), "substitute_id", "swaps") == [(2, 0)]

@@ -51,7 +51,8 @@ def test_a_purged_row_is_not_revived_by_an_old_change(spark, lake, stream, monke
     maintenance.purge_deleted(lake, AISLES, START_MS + 10)
     files = spark.read.parquet(*lake.silver_rows(AISLES).inputFiles())
     assert tuples(files, "aisle_id") == [(2,), (3,), (4,)]
-    assert stream(put(1, "a", 1), put(3, "late", 2), put(5, "undated", None), put(6, "new", 10)) == [
+    afterwards = put(1, "a", 1), put(3, "late", 2), put(5, "undated", None), put(6, "new", 10)
+    assert stream(*afterwards) == [
         (2, None, True, 10),
         (3, "late", False, 2),
         (4, None, True, None),
@@ -61,8 +62,12 @@ def test_a_purged_row_is_not_revived_by_an_old_change(spark, lake, stream, monke
 
 
 def test_a_resync_repairs_once_and_older_changes_never_undo_it(spark, lake, stream):
-    stream(put(1, "right", 1), put(2, "wrong", 1), put(3, "gone", 1), put(4, "newer", 11), delete(5, 2))
-    dump = frame(spark, AISLES.columns, [(1, "right"), (2, None), (4, "older"), (5, "back"), (6, "lost")])
+    stream(
+        put(1, "right", 1), put(2, "wrong", 1), put(3, "gone", 1), put(4, "newer", 11), delete(5, 2)
+    )
+    dump = frame(
+        spark, AISLES.columns, [(1, "right"), (2, None), (4, "older"), (5, "back"), (6, "lost")]
+    )
     assert maintenance.resync(lake, AISLES, dump, START_MS + 10) == ("aisles", 2, 1, 1)
     version = lake.silver(AISLES).versions.latest()
     assert maintenance.resync(lake, AISLES, dump, START_MS + 10) == ("aisles", 0, 0, 0)
@@ -70,7 +75,8 @@ def test_a_resync_repairs_once_and_older_changes_never_undo_it(spark, lake, stre
     with pytest.raises(ValueError, match="before the last resync"):
         maintenance.resync(lake, AISLES, dump, START_MS + 9)
 
-    assert stream(put(2, "late", 10), put(3, "late", 5), put(7, "late", None), put(6, "next", 11)) == [
+    afterwards = put(2, "late", 10), put(3, "late", 5), put(7, "late", None), put(6, "next", 11)
+    assert stream(*afterwards) == [
         (1, "right", False, 10),
         (2, None, False, 10),
         (3, None, True, 10),
@@ -92,16 +98,22 @@ def filled(spark, lake, tmp_path):
     load_silver(lake, ORDERS, loaded)
     orders, lines = Inbox(tmp_path, ORDERS), Inbox(tmp_path, ORDER_LINES)
     # The unreadable value is made up for the test.
-    values = [order("u", 1, 8), order("u", 2, 8, 7), order("c", 3, 7), order("c", None, 7), None, "{no"]
+    values = [
+        order("u", 1, 8), order("u", 2, 8, 7), order("c", 3, 7), order("c", None, 7), None, "{no"
+    ]
     sent = messages(ORDERS, [*values, order("u", 4, 8), None])
-    orders.deliver_rows([m._replace(key=b'{"order_id":3}') if m.offset in (4, 5) else m for m in sent])
+    orders.deliver_rows(
+        [m._replace(key=b'{"order_id":3}') if m.offset in (4, 5) else m for m in sent]
+    )
     lines.deliver(*(envelope(ORDER_LINES, "c", (order_id, 1, 1, 0)) for order_id in range(1, 5)))
     feeds = {ORDERS: orders.feed, ORDER_LINES: lines.feed}
     catch_up(lake, feeds)
     return loaded, lines, feeds
 
 
-def test_an_interrupted_erasure_is_completed_and_leaves_no_file_behind(spark, tmp_path, monkeypatch):
+def test_an_interrupted_erasure_is_completed_and_leaves_no_file_behind(
+    spark, tmp_path, monkeypatch
+):
     lake, customers = Lake.scratch(spark), frame(spark, "user_id", [(7,), (7,), (None,)])
     loaded, lines, feeds = filled(spark, lake, tmp_path)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
@@ -120,7 +132,9 @@ def test_an_interrupted_erasure_is_completed_and_leaves_no_file_behind(spark, tm
     assert tuples(stored.distinct()) == [(None,), (4,)]
 
 
-def test_in_a_lasting_lake_an_erasure_lists_the_folders_instead_of_removing_them(spark, lake, tmp_path):
+def test_in_a_lasting_lake_an_erasure_lists_the_folders_instead_of_removing_them(
+    spark, lake, tmp_path
+):
     loaded, _, _ = filled(spark, lake, tmp_path)
     for report in erasure.erase_customers(lake, frame(spark, "user_id", [(7,)]), loaded):
         assert report.folders_to_remove

@@ -39,7 +39,9 @@ def test_failed_writes_leave_the_table_as_it_was(spark, lake):
 def test_an_upsert_writes_only_its_changes_and_shuffles_no_stored_row(spark, lake, set_option):
     set_option("spark.sql.autoBroadcastJoinThreshold", -1)
     table = lake.keyed("silver", "example", ["key"])
-    base = table.replace(spark.range(500_000).selectExpr("id * 9973 AS key", "0 AS age")).inputFiles()
+    base = table.replace(
+        spark.range(500_000).selectExpr("id * 9973 AS key", "0 AS age")
+    ).inputFiles()
     table.upsert(spark.range(1000).selectExpr("id * 500 * 9973 AS key", "1 AS age"), ["age"])
 
     written = set(table.read().inputFiles()) - set(base)
@@ -83,7 +85,9 @@ def test_an_upsert_keeps_the_stored_row_unless_the_change_is_newer(spark, lake):
 
 
 @pytest.mark.parametrize("by_version", [True, False])
-def test_many_small_changes_are_merged_without_touching_the_base(spark, lake, monkeypatch, by_version):
+def test_many_small_changes_are_merged_without_touching_the_base(
+    spark, lake, monkeypatch, by_version
+):
     monkeypatch.setattr("cartlake.sources.keyed.MAX_CHANGE_FOLDERS", 2)
     table, expected = lake.keyed("state", "example", ["key"]), {}
     for age, key in enumerate([1, None, 1, 2, None, 3]):
