@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cartlake.llm import mixing
 from cartlake.llm.corpus import Corpus, in_fold
 from cartlake.llm.decontamination import find_contamination
+from cartlake.llm.fingerprints import fingerprint
 from cartlake.llm.languages import fit_languages, identify_languages
 from cartlake.llm.license_templates import PHRASES
 from cartlake.llm.licenses import find_licenses
@@ -78,6 +79,12 @@ def language_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of each document, to be kept for comparison with its next version."""
+    docs = Corpus(spark, data_dir).documents
+    return docs.select("doc_id", fingerprint("text").alias("fingerprint"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and where the most similar one is."""
     corpus = Corpus(spark, data_dir)
