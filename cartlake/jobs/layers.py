@@ -13,6 +13,7 @@ from cartlake.operators.frames import stack
 from cartlake.refresh import refresh_lake, start_capture
 from cartlake.session import side_by_side
 from cartlake.sources.export import Export
+from cartlake.sources.feeds import parse_tasks
 from cartlake.sources.lake import Lake
 from cartlake.streaming.bronze import start_bronze
 from cartlake.streaming.runner import await_all
@@ -57,10 +58,10 @@ def _silver(spark: SparkSession, data_dir: str, lake: Lake | None, spec: TableSp
     """Bronze files are bounded in rows, so a number of them bounds a silver batch in messages."""
     export, lake = Export(spark, data_dir), lake or Lake.scratch(spark)
     cap = in_several_batches(export, lake, spec).settings.max_offsets_per_batch
-    rows_per_file = min(cap, lake.settings.rows_per_file)
-    ingest(export, lake.with_settings(rows_per_file=rows_per_file), spec)
-    files = lake.settings.max_files_per_batch or cap // rows_per_file
-    await_all(start_silver(lake.with_settings(max_files_per_batch=files), spec))
+    files = max(math.ceil(cap / lake.settings.rows_per_file), min(parse_tasks(spark), cap))
+    ingest(export, lake.with_settings(rows_per_file=math.ceil(cap / files)), spec)
+    in_batches = lake.with_settings(max_files_per_batch=lake.settings.max_files_per_batch or files)
+    await_all(start_silver(in_batches, spec))
     return _current_state(lake, spec)
 
 

@@ -36,11 +36,10 @@ def register_table(
     if not (kind == "EXTERNAL" and _columns(spark.table(name).schema) == _columns(schema)):
         if kind:
             spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-        # Over a stream's partitioned files, Spark would drop the declared columns and infer them.
-        nowhere = _quoted(f"{path}/_nothing")
-        spark.sql(
-            f"CREATE TABLE {name} ({_columns(schema)}) USING {table_format} LOCATION {nowhere}"
-        )
+        # Over a stream's partitioned Parquet files, Spark would not keep the declared columns.
+        at_first = f"{path}/_nothing" if table_format == "parquet" else path
+        declared = f"{name} ({_columns(schema)}) USING {table_format}"
+        spark.sql(f"CREATE TABLE {declared} LOCATION {_quoted(at_first)}")
     spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
 
 

@@ -98,8 +98,13 @@ class KeyedTable(ParquetTable):
         base, pending = version.folders[:1], version.folders[1:]
         if not pending:
             return super()._register(version)
-        relations = (catalog.parquet_folders(self.path, folders) for folders in (base, pending))
-        catalog.register_view(self.spark, self.name, self._current_rows_sql(version, *relations))
+        # Spark reads a footer for every mention of a path, so each is mentioned once.
+        inputs = ", ".join(
+            f"{name} AS (SELECT * FROM {catalog.parquet_folders(self.path, folders)})"
+            for name, folders in (("base", base), ("pending", pending))
+        )
+        rows = self._current_rows_sql(version, "base", "pending")
+        catalog.register_view(self.spark, self.name, f"WITH {inputs} {rows}")
 
     def folded_rows(self) -> DataFrame:
         """The table as it was when it was last folded or replaced."""

@@ -21,6 +21,7 @@ from cartlake.tables import ALL_TABLES, TABLES_BY_NAME, Shop, TableSpec, ddl
 
 LAYERS = ("bronze", "silver", "gold")
 AREAS = (*LAYERS, "source", "quarantine", "feeds", "state", "models", "outbox")
+_KEYED_AREAS = ("silver", "gold", "state", "quarantine")
 
 
 class Lake:
@@ -139,7 +140,7 @@ class Lake:
 
     def fold_tables(self) -> None:
         """Fold the pending changes of silver and of the live tables into their bases."""
-        for area in AREAS:
+        for area in _KEYED_AREAS:
             for table in self._versioned_tables(area):
                 table.fold()
 

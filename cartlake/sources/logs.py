@@ -122,10 +122,11 @@ class ChangeLog(AppendLog):
 
     def rewrite(self, choose: Callable[[DataFrame], DataFrame], **notes) -> None:
         """Replace the rows so far by those that `choose` returns of them, or fail as a whole."""
-        rows = self.read()
-        newest_ms = rows.select(F.max(F.unix_millis("_ingested_at"))).first()[0] or 0
+        rows, ingested_ms = self.read(), F.unix_millis("_ingested_at")
+        newest_ms = rows.select(F.max(ingested_ms)).first()[0] or 0
         through_ms = max(newest_ms, self.rewritten_through_ms())
-        self.kept.replace(choose(rows).select(rows.columns), through_ms=through_ms, **notes)
+        chosen = choose(rows.where(ingested_ms <= through_ms))
+        self.kept.replace(chosen.select(rows.columns), through_ms=through_ms, **notes)
         self.register()
 
     def unused_folders(self, keep_versions: int) -> list[str]:

@@ -17,7 +17,7 @@ from cartlake.operators.envelopes import change_log
 from cartlake.refresh import refresh_lake, start_capture
 from cartlake.scratch import remove_if_scratch
 from cartlake.sources.export import Export
-from cartlake.sources.feeds import FileFeed, KafkaFeed, from_kafka_records
+from cartlake.sources.feeds import PARSE_TASKS_OPTION, FileFeed, KafkaFeed, from_kafka_records
 from cartlake.sources.lake import Lake
 from cartlake.streaming.bronze import compact_bronze, routed_feed, start_bronze, start_routing
 from cartlake.streaming.runner import await_all
@@ -233,7 +233,11 @@ def test_routing_resumes_and_feeds_bronze(spark, lake, inbox):
     assert tuples(lake.bronze(AISLES).read(), "aisle_id") == [(0,), (1,)]
 
 
-def test_a_silver_job_takes_its_backlog_in_several_batches(spark, lake, small_export):
+@pytest.mark.parametrize("tasks", [0, 4])
+def test_a_silver_job_takes_its_backlog_in_several_batches(
+    spark, lake, small_export, set_option, tasks
+):
+    set_option(PARSE_TASKS_OPTION, tasks)
     layers.silver_departments(spark, small_export, lake)
     assert lake.silver(DEPARTMENTS).versions.latest().number == layers.BACKLOG_BATCHES
 
@@ -328,6 +332,7 @@ def test_a_live_feed_from_offset_zero_follows_a_snapshot_and_nothing_is_lost(spa
     write_snapshot(lake, source, START_MS + 9, [AISLES])
     start_capture(lake, source, START_MS, {AISLES: inbox.feed})
     assert compact_bronze(lake, AISLES, START_MS).count() == 6
+    lake.fold_tables()
     assert tuples(lake.shop().aisles) == [(1, "a"), (2, "b"), (3, "new")]
 
 
