@@ -50,18 +50,32 @@ def _parsed_as(kind: str | Fields) -> str:
     return "string" if kind.startswith("decimal") else kind
 
 
-def _typed(value: str, kind: str | Fields, path: str = "$") -> str:
+def _was_nested(text: str, path: tuple[str, ...]) -> str:
+    """SQL for whether a parsed text was an object or array, which Spark hands over as its text.
+
+    Each test spares the next, costlier one: few texts start with a bracket, fewer messages have
+    one after the field's name or an escaped letter, and only those are parsed again.
+    """
+    bracket_after_name = rf'"\Q{path[-1]}\E"\s*:\s*[\[{{]'
+    json_path = "$" + "".join(f'["{name}"]' for name in path)
+    found = f"try_variant_get(try_parse_json(STRING(msg_value)), '{json_path}')"
+    return rf"""
+        ascii({text}) IN (ascii('{{'), ascii('['))
+        AND (STRING(msg_value) RLIKE r'{bracket_after_name}'
+             OR contains(msg_value, BINARY(r'\u00')))
+        AND schema_of_variant({found}) != 'STRING'"""
+
+
+def _typed(value: str, kind: str | Fields, path: tuple[str, ...] = ()) -> str:
     """SQL that gives a parsed `value` its declared type, or null if it holds something else."""
     if isinstance(kind, Mapping):
         members = (
-            f"""'{name}', {_typed(f"{value}.`{name}`", member, f'{path}["{name}"]')}"""
+            f"'{name}', {_typed(f'{value}.`{name}`', member, (*path, name))}"
             for name, member in kind.items()
         )
         return f"IF({value} IS NULL, NULL, named_struct({', '.join(members)}))"
     if kind == "string":
-        # Spark hands over an object or array as its text. Only such texts are looked at again.
-        found = f"schema_of_variant(try_variant_get(try_parse_json(STRING(msg_value)), '{path}'))"
-        return f"IF(left({value}, 1) IN ('{{', '[') AND {found} != 'STRING', NULL, {value})"
+        return f"IF({_was_nested(value, path)}, NULL, {value})"
     return f"TRY_CAST({value} AS {kind})" if kind.startswith("decimal") else value
 
 

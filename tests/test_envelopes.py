@@ -47,6 +47,8 @@ def test_text_fields_hold_no_objects_and_decimals_no_separators(spark):
         (2, '{"a": 1}', Decimal(7), "[d]"),
         (3, "[", None, "c"),
     ]
+    escaped_name = log_of(spark, AISLES, '{"\\u006fp" : {}}', '{"\\u006fp" : "{}"}')
+    assert tuples(escaped_name, "_op") == [(None,), ("{}",)]
 
 
 def test_exactly_the_values_that_are_no_json_object_are_corrupt(spark):
