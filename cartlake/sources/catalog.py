@@ -29,18 +29,26 @@ def create_namespace(spark: SparkSession, name: str, path: str) -> None:
 
 
 def register_table(
-    spark: SparkSession, name: str, path: str, schema: StructType, table_format: str = "parquet"
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    table_format: str = "parquet",
+    created_over: str | None = None,
 ) -> None:
-    """Make `name` stand for the data in `path`, in a single step unless its columns change."""
+    """Make `name` stand for the data in `path`, in a single step unless its columns change.
+
+    A new table can be `created_over` another folder, and is then moved.
+    """
     kind = _kind(spark, name)
-    if not (kind == "EXTERNAL" and _columns(spark.table(name).schema) == _columns(schema)):
+    is_new = not (kind == "EXTERNAL" and _columns(spark.table(name).schema) == _columns(schema))
+    if is_new:
         if kind:
             spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
-        # Over a stream's partitioned Parquet files, Spark would not keep the declared columns.
-        at_first = f"{path}/_nothing" if table_format == "parquet" else path
         declared = f"{name} ({_columns(schema)}) USING {table_format}"
-        spark.sql(f"CREATE TABLE {declared} LOCATION {_quoted(at_first)}")
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
+        spark.sql(f"CREATE TABLE {declared} LOCATION {_quoted(created_over or path)}")
+    if created_over or not is_new:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(path)}")
 
 
 def register_folder(

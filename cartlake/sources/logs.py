@@ -92,12 +92,20 @@ class ChangeLog(AppendLog):
         """The ingest time of the last batch that a rewrite has replaced, or 0."""
         return (version or self.kept.versions.latest()).notes.get("through_ms", 0)
 
+    def _register_batches(self, name: str) -> None:
+        # Created over partitioned Parquet files, a table would lose its declared columns, and
+        # Spark would infer them from a file that may have been removed since.
+        empty = f"{self.path}/_empty" if self.format == "parquet" else None
+        if empty:
+            self._files.make_folder(empty)
+        catalog.register_table(self.spark, name, self.path, self._schema(), self.format, empty)
+
     def register(self) -> None:
         version = self.kept.versions.latest()
         if not version.number:
-            return super().register()
+            return self._register_batches(self.name)
         appended = f"{self.name}_appended"
-        catalog.register_table(self.spark, appended, self.path, self._schema(), self.format)
+        self._register_batches(appended)
         kept = catalog.parquet_folders(self.kept.path, version.folders)
         catalog.register_view(
             self.spark,
