@@ -2,7 +2,8 @@
 
 Texts are encoded in batches of about equal bytes, and only the lengths leave the Arrow function.
 A long text is first cut where no token can span the cut, so memory follows the batch size and
-not the longest document.
+not the longest document. The same cuts make a text's count the sum of its words' counts, so a task
+encodes only the words that it has not met before.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ _END_OF_A_RUN = re.compile(r"(?<=[\w!-~])(?=[ \n])|(?<=[A-Za-z0-9一-龥])(?=[,.
 # SentencePiece puts a space before each text, which stands in for the one that the cut removes.
 _SPACE_BETWEEN_WORDS = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
+# A task forgets the words that it has counted once they take about this much memory.
+_MEMO_BYTES = 64 << 20
+_BYTES_PER_MEMO_ENTRY = 100
+
 
 class _JsonEncoder:
     def __init__(self, content: bytes):
@@ -105,6 +110,23 @@ def split_safely(text: str, boundary: re.Pattern | None, piece_chars: int) -> It
     yield text[start:]
 
 
+class _BatchCounter:
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary, self._memo, self._memo_bytes = vocabulary, {}, 0
+
+    def lengths(self, pieces: list[str]) -> list[int]:
+        encoder = self._vocabulary.encoder
+        if not encoder.boundary:
+            return encoder.lengths(pieces)
+        if self._memo_bytes > _MEMO_BYTES:
+            self._memo, self._memo_bytes = {}, 0
+        words = list(map(encoder.boundary.split, pieces))
+        new = list(set().union(*words).difference(self._memo))
+        self._memo.update(zip(new, encoder.lengths(new)))
+        self._memo_bytes += sum(map(len, new)) + _BYTES_PER_MEMO_ENTRY * len(new)
+        return [sum(map(self._memo.__getitem__, of_piece)) for of_piece in words]
+
+
 def count_tokens(
     docs: DataFrame, vocabulary: Vocabulary, piece_chars: int = 8192, batch_bytes: int = 1 << 17
 ) -> DataFrame:
@@ -114,18 +136,18 @@ def count_tokens(
     null or empty text has 0 of both. Every row is counted on its own, repeated ones too. Where
     no cut is known to be safe, for the vocabulary or within a text, the text is encoded whole.
     """
+    counter = _BatchCounter(vocabulary)
 
     def lengths(texts: pa.Array) -> pa.Array:
-        encoder = vocabulary.encoder
         owners, pieces = [], []
         for row, text in enumerate(texts.to_pylist()):
-            for piece in split_safely(text, encoder.boundary, piece_chars):
+            for piece in split_safely(text, vocabulary.encoder.boundary, piece_chars):
                 owners.append(row)
                 pieces.append(piece)
         totals = np.zeros(len(texts), np.int64)
         sizes = np.array([len(piece.encode()) for piece in pieces])
         for start, stop in balanced_ranges(sizes, batch_bytes):
-            np.add.at(totals, owners[start:stop], encoder.lengths(pieces[start:stop]))
+            np.add.at(totals, owners[start:stop], counter.lengths(pieces[start:stop]))
         return pa.array(totals)
 
     return docs.withColumns(

@@ -30,8 +30,9 @@ def library_counts(path: Path, texts: list[str | None]) -> list[int]:
 def test_cutting_at_every_safe_boundary_changes_no_count(spark, name):
     chance, path = random.Random(1), vocabulary_file(name)
     texts = ["".join(chance.choices(PIECES, k=n % 90)) for n in range(1500)]
-    counted = count_tokens(documents(spark, texts), Vocabulary.load(path), 1, batch_bytes=200)
-    assert by_id(counted, "n_tokens") == library_counts(path, texts)
+    for piece_chars in (1, 20):
+        counted = count_tokens(documents(spark, texts), Vocabulary.load(path), piece_chars, 200)
+        assert by_id(counted, "n_tokens") == library_counts(path, texts)
 
 
 def test_long_texts_are_cut_with_or_without_spaces():
