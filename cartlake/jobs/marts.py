@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartlake import gold
-from cartlake.operators.frames import stack
+from cartlake.operators.frames import no_rows, stack
 from cartlake.session import side_by_side
 from cartlake.sources.export import Export
 from cartlake.sources.lake import Lake
-from cartlake.streaming.silver import merge_changes
-from cartlake.tables import DEPARTMENTS, ORDER_LINES, ORDERS, PRODUCTS
+from cartlake.streaming.silver import load_silver, merge_changes
+from cartlake.tables import TableSpec, ddl
 
 
 def _publish(spark: SparkSession, data_dir: str, lake: Lake | None, mart: gold.Mart) -> DataFrame:
@@ -50,8 +50,13 @@ def gold_including_deleted(
 ) -> DataFrame:
     """Publish the department mart from silver as gross figures, deleted rows still counted."""
     export, lake = Export(spark, data_dir), lake or Lake.scratch(spark)
-    needed = (ORDER_LINES, ORDERS, PRODUCTS, DEPARTMENTS)
-    side_by_side(spark, lambda spec: merge_changes(lake, spec, export.changes(spec)), needed)
+
+    def fill_silver(spec: TableSpec) -> None:
+        merge_changes(lake, spec, export.changes(spec))
+        # Without a bronze table to vouch for it, a feed without changes needs an empty table.
+        load_silver(lake, spec, no_rows(spark, ddl(spec.columns)))
+
+    side_by_side(spark, fill_silver, gold.DEPARTMENT_REORDERS.inputs)
     published = gold.publish_mart(lake, gold.DEPARTMENT_REORDERS, lake.shop(include_deleted))
     return published.drop("gold_created_at")
 
