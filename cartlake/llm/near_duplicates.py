@@ -195,20 +195,22 @@ def _narrowed(circles: DataFrame, sets: DataFrame, linking: Linking) -> DataFram
     Members that share a rare shingle get a circle of their own. For any other two, the rare
     shingles of both count against them, which rules out most members whoever their partner is.
     """
-    leaders = sets.selectExpr("doc_id AS leader", "shingles AS led").join(circles, "leader", "semi")
-    leaders = as_lookup(leaders.dropDuplicates(["leader"]), F.size("led") * 8 + 64)
+    leaders = circles.where("doc_id = leader").join(sets, "doc_id").dropDuplicates(["leader"])
+    leaders = as_lookup(leaders.selectExpr("leader", "shingles AS led"), F.size("led") * 8 + 64)
     members = circles.where("doc_id != leader").join(sets, "doc_id")
-    member = ["leader", "doc_id", "digest", "n_shingles", "load"]
-    own = F.array_except("shingles", "led").alias("own")
-    stored = materialize(members.join(leaders, "leader").select(*member, own))
-    held = stored.select(*member, F.explode_outer("own").alias("shingle"))
+    member, own = ["leader", "doc_id", "digest", "load"], F.array_except("shingles", "led")
+    members = materialize(
+        members.join(leaders, "leader").select(*member, "n_shingles", own.alias("own"))
+    )
+    held = members.select(*member, F.explode("own").alias("shingle"))
     holders = held.groupBy("leader", "shingle").agg(
-        F.count("shingle").alias("holders"), F.min("doc_id").alias("first")
+        F.count("*").alias("holders"), F.min("doc_id").alias("first")
     )
-    shared = held.join(as_lookup(holders.where("holders > 1")), ["leader", "shingle"], "left")
-    is_rare = F.isnotnull("shingle") & (F.coalesce("holders", F.lit(1)) <= _RARE)
+    shared = materialize(held.join(as_lookup(holders.where("holders > 1")), ["leader", "shingle"]))
 
-    counted = materialize(shared.groupBy(member).agg(F.count_if(is_rare).alias("rare")))
+    common = shared.where(F.col("holders") > _RARE).groupBy(member).count()
+    rare = F.expr("size(own) - coalesce(count, 0) AS rare")
+    counted = materialize(members.join(common, member, "left").select(*member, "n_shingles", rare))
     fewest = as_lookup(counted.groupBy("leader").agg(F.min("rare").alias("fewest")))
     at_best = F.expr("(n_shingles - rare) / (n_shingles + fewest)")
     hopeful = counted.join(fewest, "leader").where(at_best >= linking.min_similarity)
