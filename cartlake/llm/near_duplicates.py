@@ -258,8 +258,9 @@ def _components(docs: DataFrame, representatives: DataFrame, linking: Linking) -
     groups = connected_components(_compare(_seats_within_blocks(circles), sets, linking))
     if sizes.where("n_blocks > 1").isEmpty():
         return groups
-    unsettled = _narrowed(circles.where("n_blocks > 1"), sets, linking)
-    further = _compare(_seats_across_blocks(unsettled, groups), sets, linking)
+    large = circles.where("n_blocks > 1")
+    sets = materialize(sets.join(as_lookup(large.select("doc_id")), "doc_id", "left_semi"))
+    further = _compare(_seats_across_blocks(_narrowed(large, sets, linking), groups), sets, linking)
     return connected_components(stack([groups, further.toDF(*groups.columns)]))
 
 
