@@ -13,13 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.llm.batches import over_texts, places_in_runs, struct_array
 from cartlake.llm.gru import PADDING, Network, train
 from cartlake.llm.hashing import TextBytes
-from cartlake.operators.ranking import top_per_group
 
 UNDETERMINED = "und"
 SEGMENT_BYTES = 64
@@ -93,12 +92,17 @@ class LanguageModel:
 
 def _sample_segments(docs: DataFrame, training: LanguageTraining) -> pa.Table:
     """`lang` and `segment`. Documents take turns, so long ones do not crowd out the others."""
-    usable = docs.select(
-        F.col("lang").cast("string"), "text", F.xxhash64(F.lit(training.seed), "text").alias("lot")
-    ).where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    lots = usable.select("lang", "lot").distinct()
+    labelled = docs.where("lang IS NOT NULL").select(
+        F.col("lang").cast("string"),
+        "text",
+        F.xxhash64(F.lit(training.seed), "doc_id").alias("lot"),
+    )
+    # Documents compete for a fixed number of seats, so a common language is not sorted in one task.
+    seat = F.pmod("lot", F.lit(training.documents_per_language))
     chosen = (
-        top_per_group(lots, ["lang"], ["lot"], training.documents_per_language)
+        labelled.groupBy("lang", seat)
+        .agg(F.min("lot").alias("lot"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
         .orderBy("place", "lang")
         .limit(training.max_segments)
     )
@@ -109,22 +113,27 @@ def _sample_segments(docs: DataFrame, training: LanguageTraining) -> pa.Table:
             F.xxhash64("lot", start), F.substring("bytes", start, SEGMENT_BYTES).alias("segment")
         ),
     )
+    in_turns = F.posexplode(F.sort_array(shuffled).segment).alias("turn", "segment")
     return (
-        usable.join(F.broadcast(chosen), ["lang", "lot"])
+        labelled.join(F.broadcast(chosen), ["lang", "lot"])
         .groupBy("lang", "lot", "place")
-        .agg(F.max("text").cast("binary").alias("bytes"))
-        .select("lang", "place", F.posexplode(F.sort_array(shuffled).segment).alias("turn", "segment"))
+        .agg(F.max("text").alias("text"))
+        .where(F.col("text").rlike(_LETTER))
+        .withColumn("bytes", F.col("text").cast("binary"))
+        .select("lang", "place", in_turns)
         .orderBy("turn", "place", "lang")
         .limit(training.max_segments)
         .toArrow()
     )
 
 
-def fit_languages(docs: DataFrame, training: LanguageTraining = LanguageTraining()) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, training: LanguageTraining = LanguageTraining()
+) -> LanguageModel:
     """Learn the values of `lang` from `text`, with all languages drawn equally often.
 
-    Rows without a language or a letter are left out, and copies count once. Without any example
-    the only language is `und`.
+    `doc_id` only draws the sample, and a repeated one counts once. Rows without a language or a
+    letter are left out. Without any example the only language is `und`.
     """
     sample = _sample_segments(docs, training)
     rng = np.random.default_rng(training.seed)
