@@ -9,7 +9,8 @@
 3. Multi-index Hamming blocks pair each window with all items of its size within the radius.
 4. The exact weighted Jaccard similarity of the two shingle multisets decides.
 
-Texts are never shuffled. Copies of a text are searched once, and a long text in separate tiles.
+Texts are never shuffled, and hardly any shingles that the benchmark lacks, even if it is too large
+to broadcast. Copies of a text are searched once, and a long text in separate tiles.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cartlake.llm.columns import gram_words, let, or_empty, running_sums, text_digest, word_grams
 from cartlake.llm.hamming import join_within_radius
-from cartlake.llm.lookups import as_lookup
+from cartlake.llm.lookups import as_lookup, join_rare_keys
 from cartlake.operators.frames import spread
 from cartlake.operators.joins import join_groups
 from cartlake.scratch import materialize
@@ -148,8 +149,7 @@ def _tiles(docs: DataFrame, vocabulary: DataFrame, width: int, tile_size: int) -
     own_tile = F.col("place") - F.col("place") % tile_size
     hit = F.struct((F.col("place") - F.col("tile")).alias("place"), "feature")
     return (
-        _shingles(docs, width)
-        .join(vocabulary, "shingle")
+        join_rare_keys(_shingles(docs, width), vocabulary, "shingle")
         .withColumn("tile", F.explode(F.array(own_tile, own_tile - tile_size)))
         .where("tile >= 0")
         .groupBy("digest", "n_shingles", "tile")

@@ -5,18 +5,55 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartlake.operators.joins import join_groups
 from cartlake.scratch import materialize
 
 BROADCAST_BYTES_OPTION = "spark.cartlake.lookupBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
+_ROW_BYTES = 48
+# A key sets one bit in each 64-bit word of its cell of the Bloom filter.
+_CELL_WORDS = 8
+_CELL_BYTES = _ROW_BYTES + 8 * _CELL_WORDS
 
-def as_lookup(rows: DataFrame, row_bytes: Column | int = 48) -> DataFrame:
+
+def _broadcast_bound(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _fits(rows: DataFrame, row_bytes: Column | int) -> bool:
+    return (rows.select(F.sum(F.lit(row_bytes))).first()[0] or 0) <= _broadcast_bound(rows)
+
+
+def as_lookup(rows: DataFrame, row_bytes: Column | int = _ROW_BYTES) -> DataFrame:
     """Materialize and measure `rows`, and broadcast them only if they are within the bound.
 
     Beyond it they are joined by a shuffle, whose hot keys adaptive execution splits.
     """
     rows = materialize(rows)
-    bound = int(rows.sparkSession.conf.get(BROADCAST_BYTES_OPTION, str(DEFAULT_BROADCAST_BYTES)))
-    size = rows.select(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(rows) if size <= bound else rows
+    return F.broadcast(rows) if _fits(rows, row_bytes) else rows
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All `rows` whose `key`, a 64-bit hash, is in `wanted`, and a few others, without a shuffle.
+
+    `wanted` is folded into a split-block Bloom filter with as many cells as the broadcast bound
+    allows. More keys only make it less selective, never larger.
+    """
+    cell = F.pmod(F.xxhash64(key), F.lit(max(_broadcast_bound(rows) // _CELL_BYTES, 1)))
+    bits = {f"_word{n}": f"int(shiftright(`{key}`, {6 * n}) & 63)" for n in range(_CELL_WORDS)}
+    words = (F.expr(f"bit_or(shiftleft(1L, {bit})) AS {word}") for word, bit in bits.items())
+    cells = wanted.groupBy(cell.alias("_cell")).agg(*words)
+    are_set = [F.expr(f"bit_get({word}, {bit}) = 1") for word, bit in bits.items()]
+    # A semi join would be pushed below the projection of `key`, and compute it for every word.
+    return rows.join(F.broadcast(cells), [cell == F.col("_cell"), *are_set]).drop(*cells.columns)
+
+
+def join_rare_keys(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Inner join of very many `rows` to an `as_lookup` table that holds the `key` of few of them.
+
+    If the table is too large to broadcast, only the rows that pass its `sieve` are shuffled.
+    """
+    if _fits(lookup, _ROW_BYTES):
+        return rows.join(lookup, key)
+    return join_groups(sieve(rows, lookup, key), lookup, [key])
