@@ -79,7 +79,9 @@ def _binary_rows(matrix: np.ndarray) -> pa.Array:
 
 
 def _sketched(docs: DataFrame, linking: Linking, with_sets: bool) -> DataFrame:
-    """`doc_id`, `n_shingles`, the set's 128-bit `digest`, `registers`, and perhaps `shingles`."""
+    """`doc_id`, `text_hash`, and of the shingle set `n_shingles`, a 128-bit `digest`, `registers`
+    and perhaps the `shingles` themselves.
+    """
 
     def compute(texts: pa.Array) -> pa.Array:
         words = TextBytes(pc.ascii_lower(texts)).words()
@@ -97,7 +99,8 @@ def _sketched(docs: DataFrame, linking: Linking, with_sets: bool) -> DataFrame:
     fields = "n_shingles bigint, digest binary, registers binary"
     fields += ", shingles array<bigint>" if with_sets else ""
     sketch = over_texts(compute, f"struct<{fields}>", "text").alias("sketch")
-    return docs.select(F.col("doc_id").cast("bigint"), sketch).select("doc_id", "sketch.*")
+    row = F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash")
+    return docs.select(*row, sketch).select("doc_id", "text_hash", "sketch.*")
 
 
 def _circles(representatives: DataFrame, linking: Linking) -> DataFrame:
@@ -264,14 +267,8 @@ def _components(docs: DataFrame, representatives: DataFrame, linking: Linking) -
     return connected_components(stack([groups, further.toDF(*groups.columns)]))
 
 
-def find_near_duplicates(docs: DataFrame, linking: Linking = Linking()) -> DataFrame:
-    """For every row: `doc_id`, `n_shingles`, `component_id` (the least id reachable) and `kept`.
-
-    Words are separated by ASCII white space, with A-Z in lower case. A text of fewer words than a
-    shingle is one shingle. A text that is null or has no words is linked with nothing. Rows that
-    repeat an id each get a result, and the id has the links of all texts that it represents. A
-    row without an id has no component and is kept. Other columns are ignored.
-    """
+def _decisions(docs: DataFrame, linking: Linking) -> DataFrame:
+    """The result of `find_near_duplicates`, with a `text_hash` to tell the rows of one id apart."""
     sketches = materialize(_sketched(docs, linking, with_sets=False))
     representatives = materialize(
         sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
@@ -285,26 +282,42 @@ def find_near_duplicates(docs: DataFrame, linking: Linking = Linking()) -> DataF
     component = F.when(F.isnotnull("doc_id"), F.coalesce("component", "doc_id"))
     return join_groups(sketches, classes, ["digest"], "left").select(
         "doc_id",
+        "text_hash",
         "n_shingles",
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
+def find_near_duplicates(docs: DataFrame, linking: Linking = Linking()) -> DataFrame:
+    """For every row: `doc_id`, `n_shingles`, `component_id` (the least id reachable) and `kept`.
+
+    Words are separated by ASCII white space, with A-Z in lower case. A text of fewer words than a
+    shingle is one shingle. A text that is null or has no words is linked with nothing. Rows that
+    repeat an id each get a result, and the id has the links of all texts that it represents. A
+    row without an id has no component and is kept. Other columns are ignored.
+    """
+    return _decisions(docs, linking).drop("text_hash")
+
+
 def drop_near_duplicates(docs: DataFrame, linking: Linking = Linking()) -> DataFrame:
-    """The rows of `docs`, with all their columns, that have the least id of their group.
+    """The rows of `docs`, with all their columns, that `find_near_duplicates` marks as kept.
 
-    Of rows that are equal in id and text, one stays.
+    Rows that share an id are decided one by one. Of rows that are equal in text and in id, which
+    may be null, one stays.
     """
     exceptions = as_lookup(
-        find_near_duplicates(docs, linking)
-        .groupBy(F.col("doc_id").alias("id"))
+        _decisions(docs, linking)
+        .groupBy(F.col("doc_id").alias("id"), "text_hash")
         .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-        .where("NOT kept OR rows > 1")
+        .where("NOT kept OR rows > 1"),
+        row_bytes=80,
     )
-    repeated = exceptions.where("kept")
-    is_listed = docs["doc_id"] == exceptions["id"]
-    unique = docs.join(exceptions, is_listed, "left_anti")
+    is_listed = [
+        docs["doc_id"].eqNullSafe(exceptions["id"]),
+        F.xxhash64(docs["text"]) == exceptions["text_hash"],
+    ]
+    unique, repeated = docs.join(exceptions, is_listed, "left_anti"), exceptions.where("kept")
     if repeated.isEmpty():
         return unique
     repeats = docs.join(repeated, is_listed, "left_semi")

@@ -120,6 +120,12 @@ def test_odd_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_a_copy_goes_although_another_row_of_its_id_stays(spark):
+    rows = [(1, "a b"), (2, "A B"), (2, "c d"), (2, None), (2, None), (None, "e"), (None, "e")]
+    kept = drop_near_duplicates(frame(spark, DOCUMENT, rows))
+    assert tuples(kept) == [(None, "e"), (1, "a b"), (2, None), (2, "c d")]
+
+
 def test_the_job_equals_brute_force(spark, medium_export):
     texts = [row["text"] for row in read_table(medium_export, "documents")]
     assert tuples(jobs.near_duplicate_groups(spark, medium_export)) == brute_force(texts, 85)
