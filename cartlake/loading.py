@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from cartlake.functions.csv_fields import field_text, split_record, typed_value
 from cartlake.functions.nulls import all_present
 from cartlake.operators.envelopes import snapshot_messages
-from cartlake.operators.frames import no_rows, stack
+from cartlake.operators.frames import no_rows
 from cartlake.operators.joins import join_groups
 from cartlake.scratch import materialize
+from cartlake.session import side_by_side
 from cartlake.sources.feeds import FileFeed
 from cartlake.sources.lake import Lake
 from cartlake.tables import ALL_TABLES, Shop, TableSpec, ddl
@@ -114,15 +115,20 @@ def write_snapshot(
     specs: Sequence[TableSpec] = ALL_TABLES,
     db_schema: str = "source",
 ) -> FileFeed:
-    """Write every row as a snapshot message, in one folder per topic, for bronze to read."""
+    """Write every row as a snapshot message, in one folder per topic, for bronze to read.
+
+    Each topic has a write of its own, as a partitioned write would first sort all messages.
+    """
     prefix, snapshots = lake.settings.topic_prefix, lake.snapshots()
     last = snapshots.latest()
-    messages = stack(
-        snapshot_messages(shop.table(spec), spec, taken_at_ms, prefix, db_schema, last.number)
-        for spec in specs
-    )
     folder = snapshots.new_folder(last)
-    writer = messages.write.option("maxRecordsPerFile", lake.settings.rows_per_file)
-    writer.partitionBy("topic").parquet(f"{snapshots.path}/{folder}")
+    tables = {spec: shop.table(spec) for spec in specs}
+
+    def write_topic(spec: TableSpec) -> None:
+        rows = snapshot_messages(tables[spec], spec, taken_at_ms, prefix, db_schema, last.number)
+        writer = rows.drop("topic").write.option("maxRecordsPerFile", lake.settings.rows_per_file)
+        writer.parquet(f"{snapshots.path}/{folder}/topic={prefix}{spec.name}")
+
+    side_by_side(lake.spark, write_topic, specs)
     snapshots.publish(last, [*last.folders, folder], taken_at_ms=taken_at_ms)
     return FileFeed(f"{snapshots.path}/{folder}")
