@@ -38,7 +38,7 @@ def in_several_batches(export: Export, lake: Lake, spec: TableSpec) -> Lake:
     """The lake with a rate cap in messages for the export's backlog, unless it has one."""
     cap = lake.settings.max_offsets_per_batch
     if not cap:
-        share = math.ceil(export.messages(spec).count() / BACKLOG_BATCHES)
+        share = math.ceil(export.feed(spec).read(export.spark).count() / BACKLOG_BATCHES)
         cap = min(max(share, 1), MAX_BATCH_MESSAGES)
     return lake.with_settings(max_offsets_per_batch=cap)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartlake.operators.changes import applicable_changes
 from cartlake.operators.envelopes import TIMING_FIELDS, change_log
-from cartlake.sources.feeds import FileFeed
+from cartlake.sources.feeds import FileFeed, for_parsing
 from cartlake.sources.files import any_of
 from cartlake.tables import ALL_TABLES, ORDER_LINES, Shop, TableSpec, ddl
 
@@ -48,7 +48,7 @@ class Export(Shop):
         return {spec: self.feed(spec) for spec in ALL_TABLES}
 
     def messages(self, spec: TableSpec) -> DataFrame:
-        return self.feed(spec).read(self.spark)
+        return for_parsing(self.feed(spec).read(self.spark))
 
     def all_messages(self) -> dict[TableSpec, DataFrame]:
         return {spec: self.messages(spec) for spec in ALL_TABLES}

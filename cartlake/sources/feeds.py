@@ -33,7 +33,7 @@ def parse_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get(PARSE_TASKS_OPTION, "0"))
 
 
-def _for_parsing(messages: DataFrame) -> DataFrame:
+def for_parsing(messages: DataFrame) -> DataFrame:
     tasks = parse_tasks(messages.sparkSession)
     return messages.repartition(tasks) if tasks else messages
 
@@ -118,7 +118,7 @@ class FileFeed:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every message that the files hold now."""
-        return _for_parsing(self._subscribed(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path)))
+        return self._subscribed(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def stream(self, reader: Reader) -> DataFrame:
         spark, cap = reader.spark, self.max_offsets_per_batch
@@ -139,7 +139,7 @@ class FileFeed:
             is_due = F.col("msg_offset") >= starts[_topic_partition()]
             messages = messages.where(F.coalesce(is_due, F.lit(True)))
         if not spool_rows:
-            return _for_parsing(messages)
+            return for_parsing(messages)
 
         spool = f"{reader.checkpoint}/spool-{feed_id:08x}"
         Files(spark, spool).make_folder(f"{spool}/messages/_spark_metadata")

@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from cartlake.jobs import audits, customers, sales
+from cartlake.jobs import audits, customers, loads, sales
 from cartlake.operators.changes import latest_per_key
 from cartlake.operators.joins import join_groups
 from cartlake.plans import marts
 from cartlake.sources.export import Export
+from cartlake.sources.feeds import PARSE_TASKS_OPTION
 from cartlake.tables import ORDERS
 from tests.builders import physical_plan, write_export
 
@@ -106,3 +107,9 @@ def test_marts_that_are_built_together_join_no_line_again(spark, odd_export):
     shop = marts.with_joined_lines(Export(spark, odd_export))
     for rows in (marts.shelf_totals(shop, ["department_id"]), marts.basket_size(shop)):
         assert not re.search("Join|FileScan", physical_plan(rows))
+
+
+def test_messages_are_spread_only_where_they_are_parsed(spark, lake, odd_export, set_option):
+    set_option(PARSE_TASKS_OPTION, 4)
+    assert "Exchange" in physical_plan(Export(spark, odd_export).change_log(ORDERS))
+    assert "Exchange" not in physical_plan(loads.cdc_snapshot(spark, odd_export, lake))
