@@ -32,12 +32,12 @@ def build_session(app_name: str, options: Mapping[str, str] | None = None) -> Sp
     """Master, memory, jars and storage credentials are left to `spark-submit`."""
     config = {**START_OPTIONS, **(options or {})}
     spark = SparkSession.builder.appName(app_name).config(map=config).getOrCreate()
-    _set_if_unset(spark, SQL_DEFAULTS)
+    set_if_unset(spark, SQL_DEFAULTS)
     spark.sparkContext.setLogLevel("WARN")
     return spark
 
 
-def _set_if_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
+def set_if_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
     unset = [name for name in options if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, options[name])
@@ -48,7 +48,7 @@ def _set_if_unset(spark: SparkSession, options: Mapping[str, str]) -> list[str]:
 def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set, for the length of the block, those options that the session leaves unset."""
     with _OPTIONS_IN_USE:
-        unset = _set_if_unset(spark, options)
+        unset = set_if_unset(spark, options)
         try:
             yield
         finally:

@@ -12,15 +12,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from cartlake.operators.changes import applicable_changes, inserts
 from cartlake.operators.envelopes import TIMING_FIELDS, change_log
 from cartlake.operators.frames import no_rows
-from cartlake.session import default_options
+from cartlake.session import default_options, set_if_unset
 from cartlake.sources.feeds import Feed
 from cartlake.sources.files import Files
 from cartlake.sources.lake import Lake
 from cartlake.tables import TableSpec
 
+# A task writes to few partition folders, so its rows need not be sorted by them. A file sink asks
+# the caller's session at every batch, not the stream's copy of it, so this has to stay set.
+_SINK_OPTIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 _STREAM_OPTIONS = {
-    # A task writes to few partition folders, so its rows need not be sorted by them.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # No message is ever too late, so state is never evicted and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -100,6 +101,7 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
         interval = self.lake.settings.trigger
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        set_if_unset(self.spark, _SINK_OPTIONS)
         with default_options(self.spark, _STREAM_OPTIONS):
             return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
