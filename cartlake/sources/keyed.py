@@ -2,7 +2,8 @@
 
 The first folder of a version is the *base*. An update adds a small folder of changes and leaves
 all others alone. A reader lets the base pass an anti join with the changed keys, and settles only
-those keys among their rivals. `fold` turns the outcome into a new base.
+those keys among their rivals. Keys that are too many to broadcast are stood in for by a bitmap of
+their hashes. `fold` turns the outcome into a new base.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from cartlake.sources.versions import Version
 
 # An update that finds this many change folders merges them into its own. The base stays as it is.
 MAX_CHANGE_FOLDERS = 30
+# The bitmap of changed keys has at most this many rows of 64 bits.
+_BITMAP_WORDS = MAX_BROADCAST_KEYS
 
 
 def _listed(columns: Sequence[str], suffix: str = "") -> str:
@@ -42,18 +45,46 @@ class _Precedence(NamedTuple):
     def _same_unit(self) -> str:
         return " AND ".join(f"own.`{name}` <=> changed.`{name}`" for name in self.unit)
 
+    @property
+    def _place(self) -> str:
+        newest_first = f"{_listed(self.version, ' DESC NULLS LAST')}, _commit"
+        return f"row_number() OVER (PARTITION BY {_listed(self.unit)} ORDER BY {newest_first})"
+
     def winners(self, rows: str) -> str:
         unit = _listed(self.unit)
         if self.version:
-            newest_first = f"{_listed(self.version, ' DESC NULLS LAST')}, _commit"
-            place = f"row_number() OVER (PARTITION BY {unit} ORDER BY {newest_first})"
-            placed = f"(SELECT *, {place} AS _place FROM {rows})"
+            placed = f"(SELECT *, {self._place} AS _place FROM {rows})"
             return f"SELECT * EXCEPT (_place) FROM {placed} WHERE _place = 1"
         last = f"(SELECT {unit}, max(_commit) AS _commit FROM {rows} GROUP BY {unit})"
         is_last = f"{self._same_unit} AND own._commit = changed._commit"
         return f"SELECT * FROM {rows} own LEFT SEMI JOIN {last} changed ON {is_last}"
 
     def current_rows(self, columns: str, base: str, changes: str, are_few: bool) -> str:
+        """Only the base rows that changes may replace are shuffled."""
+        if are_few:
+            return self._joined(columns, base, changes, are_few)
+        unit = _listed(self.unit)
+        word, bit = f"pmod(xxhash64({unit}), {_BITMAP_WORDS})", f"pmod(hash({unit}), 64)"
+        bits = f"bit_or(shiftleft(1L, {bit})) AS _bits"
+        bitmap = f"(SELECT {word} AS _word, {bits} FROM {changes} GROUP BY {word})"
+
+        def sieved(join: str) -> str:
+            is_marked = f"_word = {word} AND getbit(_bits, {bit}) = 1"
+            joined = f"{base} own LEFT {join} JOIN {bitmap} marks ON {is_marked}"
+            return f"SELECT /*+ BROADCAST(marks) */ {columns} FROM {joined}"
+
+        settle = self._ranked if self.version else self._joined
+        marked = f"({sieved('SEMI')})"
+        return f"{sieved('ANTI')} UNION ALL {settle(columns, marked, changes)}"
+
+    def _ranked(self, columns: str, base: str, changes: str) -> str:
+        """The current rows in one shuffle. A unit without changes keeps all of its rows."""
+        last_commit = f"max(_commit) OVER (PARTITION BY {_listed(self.unit)})"
+        rivals = self.rivals(base, changes)
+        placed = f"(SELECT *, {self._place} AS _place, {last_commit} AS _last FROM {rivals})"
+        return f"SELECT {columns} FROM {placed} WHERE (_place = 1 OR _last = 0) AND NOT _removed"
+
+    def _joined(self, columns: str, base: str, changes: str, are_few: bool = False) -> str:
         def base_rows(join: str) -> str:
             hint = "/*+ BROADCAST(changed) */" if are_few else ""
             joined = f"{base} own LEFT {join} JOIN {changes} changed ON {self._same_unit}"

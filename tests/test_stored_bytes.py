@@ -1,9 +1,11 @@
 """What the layers sort, shuffle and write on the way from a feed to a table."""
 
+import pytest
+
 from cartlake.streaming.bronze import start_bronze
 from cartlake.streaming.runner import await_all
 from cartlake.tables import ORDER_LINES
-from tests.builders import Inbox, envelope
+from tests.builders import Inbox, envelope, frame, shuffled_rows, tuples
 
 UNSORTED_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -16,3 +18,34 @@ def test_a_running_bronze_stream_need_not_sort_its_rows(spark, lake, tmp_path):
     writers = int(spark.conf.get(UNSORTED_WRITERS))
     await_all(query)
     assert writers > 1 and lake.bronze(ORDER_LINES).read().count() == 1
+
+
+@pytest.fixture
+def many_changes(monkeypatch, set_option):
+    """Makes any pending changes too many to broadcast."""
+    monkeypatch.setattr("cartlake.sources.keyed.MAX_BROADCAST_KEYS", 0)
+    set_option("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+def test_many_changes_do_not_shuffle_the_untouched_rows(spark, lake, many_changes):
+    table = lake.keyed("silver", "sieved", ["key"])
+    table.replace(spark.range(100_000).selectExpr("id AS key", "0L AS age"))
+    table.upsert(spark.range(1000).selectExpr("id * 7 AS key", "1L AS age"), ["age"])
+    for rows in (table.read(), spark.table("silver.sieved")):
+        totals = rows.selectExpr("count(*)", "sum(age)")
+        assert tuples(totals) == [(100_000, 1000)] and shuffled_rows(totals) < 5000
+
+
+@pytest.mark.parametrize("by_version", [True, False])
+def test_rows_that_only_share_a_bit_with_a_change_stay(
+    spark, lake, many_changes, monkeypatch, by_version
+):
+    monkeypatch.setattr("cartlake.sources.keyed._BITMAP_WORDS", 1)
+    table, keys = lake.keyed("state", "sieved", ["key"]), [None, *range(300)]
+    table.replace(frame(spark, "key age", [(key, 0) for key in keys] * 2))
+    changed = [(key, 1) for key in keys[:150]]
+    if by_version:
+        table.upsert(frame(spark, "key age", changed), ["age"])
+    else:
+        table.put(frame(spark, "key age", changed))
+    assert tuples(table.read()) == changed + sorted([(key, 0) for key in keys[150:]] * 2)
