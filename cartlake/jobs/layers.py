@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartlake.functions.instants import epoch_ms
+from cartlake.functions.nulls import all_present
 from cartlake.gold import TOP_PRODUCTS
-from cartlake.operators.frames import stack
+from cartlake.operators.envelopes import IS_SNAPSHOT
+from cartlake.operators.frames import stack, tasks_for
 from cartlake.refresh import refresh_lake, start_capture
 from cartlake.session import side_by_side
 from cartlake.sources.export import Export
@@ -154,18 +156,27 @@ def cdc_snapshot_handover(
 
 
 def _inventory(lake: Lake, spec: TableSpec) -> DataFrame:
-    messages = lake.bronze(spec).read().groupBy(*spec.key)
-    counted = messages.agg(F.count_distinct("_partition", "_offset").alias("changes"))
+    """Silver's rows and bronze's counts meet in one shuffle.
+
+    A snapshot message lands exactly once, so only live ones have copies to drop beforehand.
+    """
+    key = list(spec.key)
+    log = lake.bronze(spec).read().where(all_present(*key))
+    snapshots = log.where(IS_SNAPSHOT).select(*key, F.lit(1).alias("changes"))
+    live = log.where(f"NOT {IS_SNAPSHOT}").groupBy(key)
+    counted = live.agg(F.count_distinct("_partition", "_offset").alias("changes"))
     return (
-        lake.silver_rows(spec)
-        .join(counted, list(spec.key), "left")
+        stack([_current_state(lake, spec), snapshots, counted])
+        .repartition(tasks_for(lake.spark, 2 * log.count()), key[0])
+        .withColumn("of_key", F.sum("changes").over(Window.partitionBy(key)))
+        .where("changes IS NULL")
         .select(
             F.lit(spec.name).alias("table_name"),
             F.to_json(F.struct(*spec.key)).alias("row_key"),
             F.to_json(F.struct(*spec.columns)).alias("row_json"),
             "updated_at",
             "is_deleted",
-            F.coalesce("changes", F.lit(0)).alias("changes"),
+            F.coalesce("of_key", F.lit(0)).alias("changes"),
         )
     )
 

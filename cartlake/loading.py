@@ -20,6 +20,7 @@ from cartlake.operators.joins import join_groups
 from cartlake.scratch import materialize
 from cartlake.session import side_by_side
 from cartlake.sources.feeds import FileFeed
+from cartlake.sources.files import COMPACT_PARQUET
 from cartlake.sources.lake import Lake
 from cartlake.tables import ALL_TABLES, Shop, TableSpec, ddl
 
@@ -126,7 +127,8 @@ def write_snapshot(
 
     def write_topic(spec: TableSpec) -> None:
         rows = snapshot_messages(tables[spec], spec, taken_at_ms, prefix, db_schema, last.number)
-        writer = rows.drop("topic").write.option("maxRecordsPerFile", lake.settings.rows_per_file)
+        layout = {"maxRecordsPerFile": lake.settings.rows_per_file, **COMPACT_PARQUET}
+        writer = rows.drop("topic").write.options(**layout)
         writer.parquet(f"{snapshots.path}/{folder}/topic={prefix}{spec.name}")
 
     side_by_side(lake.spark, write_topic, specs)

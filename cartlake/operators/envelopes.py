@@ -41,6 +41,8 @@ _SNAPSHOT_OPENING = '{"before":null,"after":'
 # No broker has negative partitions or offsets. Each snapshot has its own range of offsets.
 _FIRST_SNAPSHOT_OFFSET = -(2**62)
 _OFFSETS_PER_SNAPSHOT = 2**33
+# SQL for whether a bronze row or a change is from one of the lake's own snapshots.
+IS_SNAPSHOT = f"((_partition < 0 AND _offset < {_FIRST_SNAPSHOT_OFFSET // 2}) IS TRUE)"
 
 
 def _parsed_as(kind: str | Fields) -> str:

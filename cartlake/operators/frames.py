@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -11,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+TASK_ROWS_OPTION = "spark.cartlake.taskRows"
+# Sorting and grouping this many rows of a few ids takes about two hundred megabytes.
+DEFAULT_TASK_ROWS = 1_000_000
+
 
 def no_rows_sql(schema: StructType) -> str:
     nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
@@ -37,3 +42,15 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     """Shuffle into all partitions, for rows whose few bytes hide how much work they will cause."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, *columns)
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks that the narrow rows of each do not grow with `row_count`, and no core idles.
+
+    Spark sizes tasks by compressed bytes, of which a row of ids has a tenth of what it takes to
+    sort or group it.
+    """
+    task_rows = int(spark.conf.get(TASK_ROWS_OPTION, str(DEFAULT_TASK_ROWS)))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fewest = min(spark.sparkContext.defaultParallelism, partitions)
+    return max(math.ceil(row_count / task_rows), fewest)

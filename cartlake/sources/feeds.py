@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from cartlake.functions.instants import epoch_ms
 from cartlake.settings import Settings
-from cartlake.sources.files import Files, file_stream_options
+from cartlake.sources.files import COMPACT_PARQUET, Files, file_stream_options
 from cartlake.sources.versions import VersionLog
 
 # `topic` comes last because a folder of messages may be partitioned by it.
@@ -143,7 +143,7 @@ class FileFeed:
 
         spool = f"{reader.checkpoint}/spool-{feed_id:08x}"
         Files(spark, spool).make_folder(f"{spool}/messages/_spark_metadata")
-        sink = {"path": f"{spool}/messages", "maxRecordsPerFile": spool_rows}
+        sink = {"path": f"{spool}/messages", "maxRecordsPerFile": spool_rows, **COMPACT_PARQUET}
         copying = messages.writeStream.format("parquet").options(**sink)
         reader.run_ahead(copying, f"{spool}/progress")
         return _message_files(spark, f"{spool}/messages", cap and cap // spool_rows)

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# Messages repeat most of their text, which Zstandard stores in far less than the default codec.
+ZSTD_LEVEL = {"parquet.compression.codec.zstd.level": "9"}
+COMPACT_PARQUET = {"compression": "zstd", **ZSTD_LEVEL}
+
 
 class Files:
     """The Hadoop file system that holds `root`, with the session's own credentials."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from cartlake.sources import catalog
-from cartlake.sources.files import Files, file_stream_options
+from cartlake.sources.files import COMPACT_PARQUET, Files, file_stream_options
 from cartlake.sources.stored import ParquetTable
 from cartlake.sources.versions import Version
 
@@ -55,7 +55,9 @@ class AppendLog:
         return self._sink(rows)
 
     def _sink(self, rows: DataFrame) -> DataStreamWriter:
-        return rows.writeStream.format(self.format).outputMode("append").option("path", self.path)
+        encoding = COMPACT_PARQUET if self.format == "parquet" else {}
+        writer = rows.writeStream.format(self.format).outputMode("append")
+        return writer.options(path=self.path, **encoding)
 
     def _load(self, reader) -> DataFrame:
         if self.format == "parquet":

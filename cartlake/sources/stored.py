@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from cartlake.operators.frames import no_rows
 from cartlake.scratch import cached, materialize
 from cartlake.sources import catalog
+from cartlake.sources.files import COMPACT_PARQUET
 from cartlake.sources.versions import Version, VersionLog
 
 Check = Callable[[DataFrame], None]
@@ -63,7 +64,7 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, after: Version) -> str:
         folder = self.versions.new_folder(after)
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.options(**COMPACT_PARQUET).parquet(f"{self.path}/{folder}")
         return folder
 
     def _publish(self, after: Version, folders: list[str], notes: dict, **details) -> None:

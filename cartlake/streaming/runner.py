@@ -14,13 +14,14 @@ from cartlake.operators.envelopes import TIMING_FIELDS, change_log
 from cartlake.operators.frames import no_rows
 from cartlake.session import default_options, set_if_unset
 from cartlake.sources.feeds import Feed
-from cartlake.sources.files import Files
+from cartlake.sources.files import ZSTD_LEVEL, Files
 from cartlake.sources.lake import Lake
 from cartlake.tables import TableSpec
 
 # A task writes to few partition folders, so its rows need not be sorted by them. A file sink asks
-# the caller's session at every batch, not the stream's copy of it, so this has to stay set.
-_SINK_OPTIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# the caller's session at every batch, not the stream's copy of it, so this has to stay set. It
+# takes the compression level from there too, and not from the writer's options.
+_SINK_OPTIONS = {"spark.sql.maxConcurrentOutputFileWriters": "8", **ZSTD_LEVEL}
 _STREAM_OPTIONS = {
     # No message is ever too late, so state is never evicted and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -21,8 +21,8 @@ from cartlake.operators.changes import (
     latest_per_key,
     overruled_by_dump,
 )
-from cartlake.operators.envelopes import change_log, with_image
-from cartlake.operators.frames import no_rows
+from cartlake.operators.envelopes import IS_SNAPSHOT, change_log, with_image
+from cartlake.operators.frames import no_rows, tasks_for
 from cartlake.operators.joins import broadcast_if_few
 from cartlake.plans.history import version_history
 from cartlake.scratch import cached, materialize
@@ -50,11 +50,13 @@ def load_silver(lake: Lake, spec: TableSpec, rows: DataFrame) -> bool:
     return True
 
 
-def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame, **notes) -> None:
+def merge_changes(
+    lake: Lake, spec: TableSpec, changes: DataFrame, one_per_key: bool = False, **notes
+) -> None:
     """Upsert changes into `silver.<table>_clean`, all or none of them.
 
     The first changes create the table, and no changes write nothing. Changes that a purge or a
-    resync has overtaken cannot undo it.
+    resync has overtaken cannot undo it. Changes known to be `one_per_key` are not shuffled.
     """
     table = lake.silver(spec)
     upkeep = table.notes()
@@ -62,7 +64,14 @@ def merge_changes(lake: Lake, spec: TableSpec, changes: DataFrame, **notes) -> N
         changes = _admitted(lake, spec, changes, upkeep[PURGED_BEFORE])
     if RESYNCED_AT in upkeep:
         changes = overruled_by_dump(changes, spec.key, upkeep[RESYNCED_AT])
-    table.upsert(latest_per_key(changes, spec.key), VERSION, **notes)
+    table.upsert(changes if one_per_key else latest_per_key(changes, spec.key), VERSION, **notes)
+
+
+def _has_each_key_once(snapshot: DataFrame, spec: TableSpec, row_count: int) -> bool:
+    """Shuffles the keys alone, which is far less than picking the last change of each."""
+    keys = snapshot.select(*spec.key)
+    dealt = keys.repartition(tasks_for(keys.sparkSession, row_count), spec.key[0])
+    return dealt.distinct().count() == row_count
 
 
 def refused_changes(lake: Lake, spec: TableSpec) -> KeyedTable:
@@ -107,8 +116,12 @@ def start_silver(
     """
 
     def apply(changes: DataFrame, batch: str) -> None:
-        if newest_ms := changes.select(F.max(F.unix_millis("ingested_at"))).first()[0]:
-            merge_changes(lake, spec, changes, **{_READ_BRONZE_UP_TO: newest_ms})
+        newest_ms, count, is_snapshot = changes.selectExpr(
+            "max(unix_millis(ingested_at))", "count(*)", f"every({IS_SNAPSHOT})"
+        ).first()
+        if newest_ms:
+            one_per_key = is_snapshot and _has_each_key_once(changes, spec, count)
+            merge_changes(lake, spec, changes, one_per_key, **{_READ_BRONZE_UP_TO: newest_ms})
         if after_batch:
             after_batch(batch)
 

@@ -1,11 +1,16 @@
 """What the layers sort, shuffle and write on the way from a feed to a table."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
+from cartlake.jobs import layers, layers_sql
 from cartlake.streaming.bronze import start_bronze
 from cartlake.streaming.runner import await_all
 from cartlake.tables import ORDER_LINES
 from tests.builders import Inbox, envelope, frame, shuffled_rows, tuples
+from tests.compare import assert_matches_sql
 
 UNSORTED_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -49,3 +54,11 @@ def test_rows_that_only_share_a_bit_with_a_change_stay(
     else:
         table.put(frame(spark, "key age", changed))
     assert tuples(table.read()) == changed + sorted([(key, 0) for key in keys[150:]] * 2)
+
+
+def test_a_handover_stores_every_layer_compactly(spark, lake, odd_export, many_changes):
+    rows = layers.cdc_snapshot_handover(spark, odd_export, lake)
+    assert_matches_sql(rows, layers_sql.SILVER_AFTER_HANDOVER, odd_export)
+    footers = [pq.read_metadata(path) for path in Path(lake.settings.root).rglob("*.parquet")]
+    codecs = {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
+    assert codecs == {"ZSTD"}
