@@ -18,6 +18,11 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
+def lookup_side(table: DataFrame, row_count: int) -> DataFrame:
+    """Have narrow rows hashed, whole or by partition, so that a far larger side is not sorted."""
+    return table.hint("broadcast" if row_count <= MAX_BROADCAST_KEYS else "shuffle_hash")
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:

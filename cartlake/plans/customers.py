@@ -13,7 +13,7 @@ from cartlake.functions.measures import LINE_TOTALS, line_totals, reorder_rate_p
 from cartlake.operators.joins import align_groups, join_groups
 from cartlake.operators.percentiles import cumulative_histogram, median
 from cartlake.operators.sequences import opening, position, previous, running_total, scan_in_order
-from cartlake.plans.marts import with_product
+from cartlake.plans.marts import with_shelf
 from cartlake.scratch import materialize
 from cartlake.tables import Shop
 
@@ -24,9 +24,10 @@ def customer_orders(shop: Shop) -> DataFrame:
     return shop.orders.where("user_id IS NOT NULL")
 
 
-def customer_lines(shop: Shop) -> DataFrame:
-    """The lines that can be traced to a customer, with `user_id`."""
-    return shop.lines.join(customer_orders(shop).select("order_id", "user_id"), "order_id")
+def customer_lines(shop: Shop, lines: DataFrame | None = None) -> DataFrame:
+    """The lines, by default of the whole shop, that can be traced to a customer, with `user_id`."""
+    by_order = shop.in_tasks(shop.lines if lines is None else lines, "order_id")
+    return by_order.join(customer_orders(shop).select("order_id", "user_id"), "order_id")
 
 
 def sequenced_orders(shop: Shop) -> DataFrame:
@@ -55,7 +56,7 @@ def customer_summary(shop: Shop) -> DataFrame:
     )
     per_product = customer_lines(shop).groupBy("user_id", "product_id").agg(*line_totals())
     per_department = (
-        with_product(per_product, shop, "department_id")
+        shop.in_tasks(with_shelf(per_product, shop, "department_id"), "user_id", "department_id")
         .groupBy("user_id", "department_id")
         .agg(*sums(*LINE_TOTALS), F.count("*").alias("products"))
     )

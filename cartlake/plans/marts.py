@@ -19,10 +19,10 @@ from cartlake.functions.measures import (
     reorder_rate_pct,
     sums,
 )
-from cartlake.operators.joins import align_groups
+from cartlake.operators.joins import align_groups, lookup_side
 from cartlake.operators.ranking import with_dense_rank
 from cartlake.scratch import materialize
-from cartlake.tables import ORDER_LINES, Shop
+from cartlake.tables import ORDER_LINES, PRODUCTS, Shop
 
 SLOT = ["order_dow", "order_hour_of_day"]
 SHELF = ["aisle_id", "department_id"]
@@ -47,6 +47,15 @@ def with_product(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
     return _looked_up(rows, shop.products, "product_id", columns)
 
 
+def with_shelf(rows: DataFrame, shop: Shop, *ids: str) -> DataFrame:
+    """Like `with_product`, for ids alone and rows that are too many to sort by their product."""
+    missing = [name for name in ids if name not in rows.columns]
+    if not missing:
+        return rows
+    shelves = shop.products.select("product_id", *missing)
+    return rows.join(lookup_side(shelves, shop.row_count(PRODUCTS)), "product_id", "left")
+
+
 def with_joined_lines(shop: Shop) -> Shop:
     """The shop with the ids that all marts need already on its lines, for building several."""
     ordered = with_order(shop.lines.drop("add_to_cart_order"), shop, "user_id", *SLOT)

@@ -8,6 +8,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
+from cartlake.operators.frames import tasks_for
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Schema text for a mapping of column names to SQL types."""
@@ -99,6 +101,15 @@ class Shop:
 
     def __init__(self, read: Callable[[TableSpec], DataFrame]):
         self.table = cache(read)
+        self.row_count = cache(lambda spec: self.table(spec).count())
+
+    def in_tasks(self, rows: DataFrame, *key: str, per_line: int = 1) -> DataFrame:
+        """Deal up to `per_line` rows for each order line into tasks of a bounded size.
+
+        Spark neither merges nor splits these tasks, so `key` must not have hot values.
+        """
+        tasks = tasks_for(rows.sparkSession, per_line * self.row_count(ORDER_LINES))
+        return rows.repartition(tasks, *key)
 
     @property
     def lines(self) -> DataFrame:
