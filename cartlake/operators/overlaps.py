@@ -12,6 +12,7 @@ never even listed:
   one, so a guest account that has bought everything sends nothing. The candidates are then
   looked up in the skipped groups.
 - What remains of a large group is cut into tiles, which bounds every array and every stripe.
+- Tasks are as many as the members and pairs need, so their size does not follow the input.
 """
 
 from __future__ import annotations
@@ -22,12 +23,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartlake.operators.frames import spread
-from cartlake.operators.joins import join_groups
+from cartlake.operators.frames import spread, tasks_for
+from cartlake.operators.joins import join_groups, lookup_side
 from cartlake.scratch import materialize, materialize_all
 
 TILE_SIZE = 512
 _GROUPS_PER_TASK = 50_000
+# Pairs repeat, and each is held once, so a task takes this many in place of one row.
+_PAIRS_PER_ROW = 2
 
 
 @dataclass(frozen=True)
@@ -57,36 +60,51 @@ def overlapping_pairs(
     threshold = Threshold(max(min_shared, 1), Fraction(str(min_similarity)))
     items = members.groupBy("item").agg(F.count("*").alias("groups"))
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
-    items, large = materialize_all(
-        items.where(F.col("groups") >= threshold.shared), sizes.where(F.col("size") > tile_size)
-    )
-    if large.isEmpty():
-        plain = members.join(items, "item").withColumn("large", F.lit(0))
-        pairs = _with_items(_count_partners(_stripes(_tiles(plain)), threshold), items)
+    items, sizes = materialize_all(items.where(F.col("groups") >= threshold.shared), sizes)
+    if sizes.where(F.col("size") > tile_size).isEmpty():
+        plain = members.join(lookup_side(items, items.count()), "item")
+        member_tasks, pair_tasks = _tasks(sizes.selectExpr("size AS members", "size"))
+        tiles = _tiles(plain.withColumn("large", F.lit(0)), member_tasks)
+        pairs = _with_items(_count_partners(_stripes(tiles), threshold, pair_tasks), items)
     else:
-        pairs = _count_around_large_groups(members, items, large, threshold, tile_size)
+        pairs = _count_around_large_groups(members, items, sizes, threshold, tile_size)
     qualifies = threshold.is_met(F.col("shared"), F.col("groups_a"), F.col("groups_b"))
     return pairs.where(qualifies).select("item_a", "item_b", "shared", "groups_a", "groups_b")
 
 
+def _tasks(senders: DataFrame) -> tuple[int, int]:
+    """The tasks that tile so many `members` of groups of a `size`, and that count their pairs."""
+    members, pairs = senders.selectExpr("sum(members)", "sum(members * (size - 1) / 2)").first()
+    spark = senders.sparkSession
+    return tasks_for(spark, members or 0), tasks_for(spark, int(pairs or 0) // _PAIRS_PER_ROW)
+
+
 def _count_around_large_groups(
-    members: DataFrame, items: DataFrame, large: DataFrame, threshold: Threshold, tile_size: int
+    members: DataFrame, items: DataFrame, sizes: DataFrame, threshold: Threshold, tile_size: int
 ) -> DataFrame:
-    in_large = materialize(members.join(large, "group").join(items, "item"))
+    is_large, item_count = F.col("size") > tile_size, items.count()
+    large = lookup_side(sizes.where(is_large), sizes.where(is_large).count())
+    in_large = members.join(large, "group").join(lookup_side(items, item_count), "item")
+    in_large = materialize(in_large)
     items = items.join(_skippable_groups(in_large, threshold), "item", "left")
     items = materialize(items.fillna(0, ["large", "skipped"]))
 
-    in_small = members.join(large, "group", "left_anti").join(items, "item")
+    in_small = members.join(large, "group", "left_anti")
+    in_small = in_small.join(lookup_side(items, item_count), "item")
     with_skips = in_large.join(items, ["item", "groups"])
     is_skipped = F.expr("skipped > 0 AND size >= skips_from")
     tile_count = F.ceil(F.col("size") / tile_size)
     tiled = with_skips.where(~is_skipped).withColumns(
         {"tiles": tile_count, "tile": F.pmod(F.xxhash64("item"), tile_count)}
     )
-    stripes = _stripes(_tiles(in_small)).union(_stripes_between(_tiles(tiled, "tile", "tiles")))
+    senders = sizes.where(~is_large).selectExpr("size AS members", "size")
+    member_tasks, pair_tasks = _tasks(senders.union(tiled.selectExpr("1L", "size")))
+    stripes = _stripes(_tiles(in_small, member_tasks)).union(
+        _stripes_between(_tiles(tiled, member_tasks, "tile", "tiles"))
+    )
 
     at_best = F.col("shared") + F.least("large_a", "large_b", F.greatest("skipped_a", "skipped_b"))
-    candidates = _with_items(_count_partners(stripes, threshold), items)
+    candidates = _with_items(_count_partners(stripes, threshold, pair_tasks), items)
     candidates = materialize(
         candidates.where(threshold.is_met(at_best, F.col("groups_a"), F.col("groups_b")))
     )
@@ -127,10 +145,10 @@ def _uncounted(candidates: DataFrame, skipped: DataFrame, in_large: DataFrame) -
     )
 
 
-def _tiles(members: DataFrame, *tile: str) -> DataFrame:
+def _tiles(members: DataFrame, tasks: int, *tile: str) -> DataFrame:
     """The `entries` of each tile of each group, rarest item first."""
     entries = F.sort_array(F.collect_list(F.struct("groups", "item", "large"))).alias("entries")
-    return spread(members, "group", *tile).groupBy("group", *tile).agg(entries)
+    return members.repartition(tasks, "group", *tile).groupBy("group", *tile).agg(entries)
 
 
 def _stripes(tiles: DataFrame) -> DataFrame:
@@ -148,7 +166,7 @@ def _stripes_between(tiles: DataFrame) -> DataFrame:
     return each.selectExpr("group", "own.*", "filter(others, other -> other > own) AS partners")
 
 
-def _count_partners(stripes: DataFrame, threshold: Threshold) -> DataFrame:
+def _count_partners(stripes: DataFrame, threshold: Threshold, tasks: int) -> DataFrame:
     """The pairs that may qualify, with the number of stripes in which they are `shared`."""
     groups, ratio = F.col("groups"), threshold.similarity
     if ratio:
@@ -158,7 +176,7 @@ def _count_partners(stripes: DataFrame, threshold: Threshold) -> DataFrame:
     part = F.pmod(F.xxhash64("group"), F.ceil(groups / _GROUPS_PER_TASK)).alias("part")
     sent = stripes.select("item", "groups", "large", part, F.col("partners.item").alias("partners"))
     counted = (
-        spread(sent, "item", "part")
+        sent.repartition(tasks, "item", "part")
         .withColumn("partner", F.explode("partners"))
         .groupBy("item", "part", "groups", "large", "partner")
         .count()

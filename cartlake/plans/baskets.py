@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.graphs import connected_components, page_rank
 from cartlake.operators.itemsets import frequent_sets
-from cartlake.operators.joins import join_groups
+from cartlake.operators.joins import join_groups, lookup_side
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.operators.sequences import previous, scan_in_order
 from cartlake.plans.customers import customer_lines
@@ -109,10 +109,10 @@ def similar_audiences(
     audiences = materialize(
         customer_lines(shop).selectExpr("user_id AS group", "product_id AS item").distinct()
     )
-    known = audiences.groupBy("item").count().where(F.col("count") >= min_customers)
+    known = materialize(audiences.groupBy("item").count().where(F.col("count") >= min_customers))
     similarity = Fraction(str(min_similarity))
     fewest_shared = math.ceil(2 * min_customers * similarity / (1 + similarity))
-    members = join_groups(audiences, known, ["item"], "left_semi")
+    members = audiences.join(lookup_side(known, known.count()), "item", "left_semi")
     return overlapping_pairs(members, fewest_shared, similarity).selectExpr(
         "item_a AS product_a",
         "item_b AS product_b",

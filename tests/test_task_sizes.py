@@ -6,7 +6,9 @@ import pytest
 
 from cartlake.jobs import customers, customers_sql
 from cartlake.operators.frames import TASK_ROWS_OPTION
+from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.sources.export import Export
+from tests.builders import frame, tuples
 from tests.compare import assert_matches_sql
 
 TASKS = 20
@@ -42,3 +44,14 @@ def test_customers_are_summed_up_in_bounded_tasks(spark, large_export, widest_st
     rows = customers.customer_summary(spark, large_export)
     assert_matches_sql(rows, customers_sql.CUSTOMER_SUMMARY, large_export)
     assert widest_stage() >= TASKS
+
+
+@pytest.mark.parametrize("tile_size", [16, 512])
+def test_tasks_follow_the_pairs_of_the_groups(spark, set_option, widest_stage, tile_size):
+    set_option(TASK_ROWS_OPTION, 200)
+    set_option("spark.sql.shuffle.partitions", 2)
+    members = frame(spark, "group item", [(group, item) for group in (1, 2) for item in range(100)])
+    pairs = overlapping_pairs(members, 2, tile_size=tile_size)
+    expected = [(a, b, 2) for a in range(100) for b in range(a + 1, 100)]
+    assert tuples(pairs, "item_a", "item_b", "shared") == expected
+    assert widest_stage() >= TASKS
