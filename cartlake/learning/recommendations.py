@@ -9,14 +9,15 @@ only the most popular of those can make the list.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartlake.learning.store import Learned
-from cartlake.operators.frames import spread
+from cartlake.operators.frames import stack, tasks_for
+from cartlake.operators.joins import MAX_BROADCAST_KEYS, broadcast_if_few
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.operators.ranking import top_per_group
-from cartlake.operators.sequences import position, scan_in_order
+from cartlake.operators.sequences import position, running_total, scan_in_order
 from cartlake.plans.baskets import basket_members
 from cartlake.plans.customers import customer_lines
 from cartlake.scratch import materialize, materialize_all
@@ -28,7 +29,11 @@ MIN_RULE_CONFIDENCE = 0.05
 PRIOR_BASKETS = 5
 
 _PAIR = ["user_id", "product_id"]
+# The model ranks by score, and its baseline by buyers.
+_RANKINGS = ("score", "buyers")
 _RANKS_PER_ROW = 1024
+# A customer with more products, such as the guest account, is scored in several parts.
+_PRODUCTS_PER_PART = 10_000
 
 
 def recommend(
@@ -43,27 +48,18 @@ def recommend(
     Two products make a rule if they share `min_baskets` and its confidence is `min_confidence`.
     """
     lines = materialize(customer_lines(shop).select("order_id", *_PAIR))
-    owned = materialize(spread(lines.select(_PAIR).distinct(), *_PAIR))
+    owned = materialize(lines.select(_PAIR).distinct())
+    customers = materialize(owned.groupBy("user_id").agg(F.count("*").alias("products")))
     popularity = _popularity(owned)
     wanted = next_lines.join(shop.orders, "order_id").select(*_PAIR, F.lit(True).alias("is_hit"))
-    rules, popular, wanted = materialize_all(
-        _rules(lines, min_baskets, min_confidence),
-        _most_popular_unowned(owned, popularity, n),
-        wanted.distinct(),
+    rules, wanted = materialize_all(
+        _rules(lines, popularity, min_baskets, min_confidence), wanted.distinct()
     )
-
-    suggested = owned.join(rules, "product_id").selectExpr(
-        "user_id", "suggestion AS product_id", "confidence"
-    )
-    candidates = (
-        suggested.unionByName(popular.withColumn("confidence", F.lit(0.0)))
-        .groupBy(_PAIR)
-        .agg(F.sum("confidence").alias("confidence"))
-        .join(owned, _PAIR, "left_anti")
-        .join(popularity, "product_id")
-        .withColumn("score", F.col("confidence") + F.col("customer_share"))
+    finalists = materialize(_finalists(owned, customers, popularity, rules, n))
+    best, popular = (
+        top_per_group(finalists.where(f"by_{name}"), ["user_id"], [F.desc(name), "product_id"], n)
+        for name in _RANKINGS
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], n)
     rows = materialize(
         best.join(wanted, _PAIR, "left")
         .fillna(False, "is_hit")
@@ -73,8 +69,80 @@ def recommend(
     return Learned(rows, {"hits": hits, "baseline_hits": baseline_hits})
 
 
-def _rules(lines: DataFrame, min_baskets: int, min_confidence: float) -> DataFrame:
-    """`product_id` leads to `suggestion` with `confidence`."""
+def _finalists(
+    owned: DataFrame, customers: DataFrame, popularity: DataFrame, rules: DataFrame, n: int
+) -> DataFrame:
+    """The `n` best new products `by_score` and `by_buyers` in each part of a customer."""
+    evidence = _evidence(owned, customers, popularity, rules, n)
+    share = F.max("buyers") / customers.count()
+    candidates = evidence.groupBy("user_id", "part", "product_id").agg(
+        (F.expr("coalesce(sum(confidence), 0)") + share).alias("score"),
+        F.max("buyers").alias("buyers"),
+        F.expr("any(buyers IS NULL) AS is_owned"),
+    )
+    in_part = Window.partitionBy("user_id", "part")
+    leading = {
+        f"by_{name}": F.row_number().over(in_part.orderBy(F.desc(name), "product_id")) <= n
+        for name in _RANKINGS
+    }
+    ranked = candidates.where("NOT is_owned").withColumns(leading)
+    return ranked.where(" OR ".join(leading)).drop("part", "is_owned")
+
+
+def _evidence(
+    owned: DataFrame, customers: DataFrame, popularity: DataFrame, rules: DataFrame, n: int
+) -> DataFrame:
+    """All that speaks for or against a product, dealt into tasks by customer and `part`.
+
+    A popular product has its `buyers`, one that a rule leads to also a `confidence`, and one that
+    is owned has neither. Rules are unpacked after the shuffle. Those of the best sellers, which
+    apply most often, do not pass it at all: as many as fit are broadcast.
+    """
+    size = F.size("rules.suggestion")
+    ranked = rules.join(popularity, "product_id")
+    suggestions = ranked.select(F.sum(size * F.col("buyers"))).first()[0] or 0
+    tasks = tasks_for(owned.sparkSession, suggestions + 2 * owned.count() + n * customers.count())
+    ranked = materialize(scan_in_order(ranked, [], ["rank"], so_far=running_total(size)))
+    fits = F.col("so_far") <= MAX_BROADCAST_KEYS
+    common = ranked.where(fits).selectExpr("product_id", "rules AS common_rules")
+    rare = ranked.where(~fits).select("product_id", "rules")
+
+    parts = F.ceil(F.col("products") / _PRODUCTS_PER_PART).alias("parts")
+    divided = broadcast_if_few(customers.select("user_id", parts).where("parts > 1"))
+    whole = owned.join(divided, "user_id", "left_anti").join(rare, "product_id", "left")
+    # The part follows from the suggested product, so these rules are unpacked beforehand.
+    in_parts = owned.join(divided, "user_id", "left_semi").join(rules, "product_id", "left")
+    packed = whole.withColumn("is_packed", F.lit(True))
+    dealt = (
+        stack([packed, _unpacked(in_parts), _most_popular(customers, popularity, n)])
+        .join(divided, "user_id", "left")
+        .withColumn("part", F.pmod(F.xxhash64("product_id"), F.coalesce("parts", F.lit(1))))
+        .repartition(tasks, "user_id", "part")
+        .join(F.broadcast(common), "product_id", "left")
+        .withColumn("rules", F.when(F.col("is_packed"), F.coalesce("rules", "common_rules")))
+    )
+    return _unpacked(dealt)
+
+
+def _unpacked(rows: DataFrame) -> DataFrame:
+    """Each row, and for each of its `rules` a product with its `buyers` and `confidence`."""
+    each = rows.selectExpr("*", "explode(sequence(0, greatest(size(rules.shared), 0))) AS nth")
+    of_rule = {
+        "product_id": "rules.suggestion[nth - 1]",
+        "buyers": "rules.buyers[nth - 1]",
+        "confidence": f"rules.shared[nth - 1] / (rules.baskets + {PRIOR_BASKETS})",
+    }
+    values = {
+        name: F.expr(f"IF(nth > 0, {value}, {name if name in rows.columns else 'NULL'})")
+        for name, value in of_rule.items()
+    }
+    return each.withColumns(values).drop("rules", "nth")
+
+
+def _rules(
+    lines: DataFrame, popularity: DataFrame, min_baskets: int, min_confidence: float
+) -> DataFrame:
+    """The `rules` of each product: its `baskets`, and lists of `suggestion`, `buyers`, `shared`."""
     pairs = overlapping_pairs(basket_members(lines), min_baskets)
     both_ways = pairs.selectExpr(
         "shared",
@@ -82,31 +150,40 @@ def _rules(lines: DataFrame, min_baskets: int, min_confidence: float) -> DataFra
         " AS (product_id, suggestion, baskets)",
     )
     confidence = F.col("shared") / (F.col("baskets") + PRIOR_BASKETS)
-    rules = both_ways.select("product_id", "suggestion", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= min_confidence)
+    buyers = popularity.selectExpr("product_id AS suggestion", "buyers")
+    listed = (
+        both_ways.where(confidence >= min_confidence)
+        .join(buyers, "suggestion")
+        .groupBy("product_id", "baskets")
+        .agg(F.expr("sort_array(collect_list(struct(buyers, suggestion, shared))) AS list"))
+    )
+    lists = (F.col("list")[name].alias(name) for name in ("suggestion", "buyers", "shared"))
+    return listed.select("product_id", F.struct("baskets", *lists).alias("rules"))
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's `rank` by distinct customers, and its share of all customers."""
+    """Each product's distinct `buyers`, and its `rank` by them."""
     products = materialize(
         owned.groupBy("product_id").count().withColumn("most_first", -F.col("count"))
     )
     ranked = scan_in_order(products, [], ["most_first", "product_id"], rank=position())
-    share = F.col("count") / owned.select(F.count_distinct("user_id")).scalar()
-    return materialize(ranked.select("product_id", "rank", share.alias("customer_share")))
+    return materialize(ranked.selectExpr("product_id", "rank", "count AS buyers"))
 
 
-def _most_popular_unowned(owned: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
-    """Each customer's `n` most popular products among those that they have not bought.
+def _most_popular(customers: DataFrame, popularity: DataFrame, n: int) -> DataFrame:
+    """For each customer, enough of the most popular products to hold `n` that they have not bought.
 
     For a customer with k products these lie within the first k + n ranks, so the rows listed
     grow with the purchases and not with the assortment. Long lists are made in pieces.
     """
-    depths = owned.groupBy("user_id").agg((F.count("*") + n).alias("depth"))
+    depths = customers.withColumn("depth", F.col("products") + n)
     ranks = depths.selectExpr(
         "*", f"explode(sequence(1L, depth, {_RANKS_PER_ROW})) AS first"
     ).selectExpr(
         "user_id", f"explode(sequence(first, least(first + {_RANKS_PER_ROW} - 1, depth))) AS rank"
     )
-    unowned = ranks.join(popularity, "rank").join(owned, _PAIR, "left_anti")
-    return top_per_group(unowned, ["user_id"], ["rank"], n).select(_PAIR)
+    # Nearly all lists end within the first ranks, whose fixed number can be broadcast.
+    is_early = F.col("rank") <= _PRODUCTS_PER_PART
+    early = ranks.join(F.broadcast(popularity.where(is_early)), "rank")
+    late = ranks.where(~is_early).join(popularity, "rank")
+    return early.union(late).select(*_PAIR, "buyers")

@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from cartlake.jobs import customers, customers_sql
+from cartlake.learning import recommendations
 from cartlake.operators.frames import TASK_ROWS_OPTION
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.sources.export import Export
@@ -55,3 +56,16 @@ def test_tasks_follow_the_pairs_of_the_groups(spark, set_option, widest_stage, t
     expected = [(a, b, 2) for a in range(100) for b in range(a + 1, 100)]
     assert tuples(pairs, "item_a", "item_b", "shared") == expected
     assert widest_stage() >= TASKS
+
+
+def test_recommendations_are_the_same_in_parts(spark, large_export, widest_stage, monkeypatch):
+    shop = Export(spark, large_export)
+    whole = recommendations.recommend(shop, shop.next_order_lines, 10)
+    assert widest_stage() >= TASKS
+    monkeypatch.setattr(recommendations, "_PRODUCTS_PER_PART", 20)
+    monkeypatch.setattr(recommendations, "MAX_BROADCAST_KEYS", 100)
+    spark.conf.set(TASK_ROWS_OPTION, 1_000_000)
+    divided = recommendations.recommend(shop, shop.next_order_lines, 10)
+    shown = ("user_id", "place", "product_id", "round(score, 9)", "is_hit")
+    assert tuples(divided.rows.selectExpr(*shown)) == tuples(whole.rows.selectExpr(*shown))
+    assert divided.metrics == whole.metrics
