@@ -85,7 +85,7 @@ def _publish(lake: Lake, mart: Mart, shop: Shop, input_rows: int) -> DataFrame:
 
 def publish_mart(lake: Lake, mart: Mart, shop: Shop) -> DataFrame:
     """Replace `gold.<mart>` and return its rows. One that fails its check is not published."""
-    return _publish(lake, mart, shop, shop.table(mart.counts).count())
+    return _publish(lake, mart, shop, shop.row_count(mart.counts))
 
 
 def publish_marts(lake: Lake, shop: Shop, chosen: Sequence[Mart] = ALL_MARTS) -> None:
@@ -98,7 +98,7 @@ def publish_marts(lake: Lake, shop: Shop, chosen: Sequence[Mart] = ALL_MARTS) ->
     for spec in {spec for mart in chosen for spec in mart.inputs}:
         shop.table(spec)
     counted = [mart.counts for mart in chosen]
-    sizes = {spec: shop.table(spec).count() for spec in set(counted)}
+    sizes = {spec: shop.row_count(spec) for spec in set(counted)}
     if counted.count(ORDER_LINES) > 1:
         shop = marts.with_joined_lines(shop)
     side_by_side(lake.spark, lambda mart: _publish(lake, mart, shop, sizes[mart.counts]), chosen)

@@ -39,7 +39,9 @@ def _looked_up(rows: DataFrame, table: DataFrame, key: str, columns: Sequence[st
 
 def with_order(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
     """Add columns of each row's order, unless the rows have them."""
-    return _looked_up(rows, shop.orders, "order_id", columns)
+    if set(columns) <= set(rows.columns):
+        return rows
+    return _looked_up(shop.in_tasks(rows, "order_id"), shop.orders, "order_id", columns)
 
 
 def with_product(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:

@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from cartlake.jobs import customers, customers_sql
+from cartlake.jobs import customers, customers_sql, marts, marts_sql
 from cartlake.learning import recommendations
 from cartlake.operators.frames import TASK_ROWS_OPTION
 from cartlake.operators.overlaps import overlapping_pairs
@@ -69,3 +69,9 @@ def test_recommendations_are_the_same_in_parts(spark, large_export, widest_stage
     shown = ("user_id", "place", "product_id", "round(score, 9)", "is_hit")
     assert tuples(divided.rows.selectExpr(*shown)) == tuples(whole.rows.selectExpr(*shown))
     assert divided.metrics == whole.metrics
+
+
+def test_products_are_ranked_in_bounded_tasks(spark, lake, large_export, widest_stage):
+    rows = marts.gold_top_products(spark, large_export, lake)
+    assert_matches_sql(rows, marts_sql.TOP_PRODUCTS, large_export)
+    assert widest_stage() >= TASKS
