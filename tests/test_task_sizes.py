@@ -75,3 +75,9 @@ def test_products_are_ranked_in_bounded_tasks(spark, lake, large_export, widest_
     rows = marts.gold_top_products(spark, large_export, lake)
     assert_matches_sql(rows, marts_sql.TOP_PRODUCTS, large_export)
     assert widest_stage() >= TASKS
+
+
+def test_a_first_request_runs_in_bounded_tasks(spark, lake, large_export, widest_stage):
+    rows = marts.serve_top_products(spark, large_export, lake)
+    assert_matches_sql(rows, marts_sql.BEST_PRODUCTS, large_export)
+    assert widest_stage() >= TASKS
