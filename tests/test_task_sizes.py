@@ -81,3 +81,9 @@ def test_a_first_request_runs_in_bounded_tasks(spark, lake, large_export, widest
     rows = marts.serve_top_products(spark, large_export, lake)
     assert_matches_sql(rows, marts_sql.BEST_PRODUCTS, large_export)
     assert widest_stage() >= TASKS
+
+
+def test_a_request_by_department_runs_in_bounded_tasks(spark, lake, large_export, widest_stage):
+    rows = marts.serve_top_products_by_department(spark, large_export, lake)
+    assert_matches_sql(rows, marts_sql.BEST_PRODUCTS_OF_DEPARTMENT, large_export)
+    assert widest_stage() >= TASKS
