@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from cartlake.learning.store import Learned, holdout_split
 from cartlake.operators.changes import VERSION, bulk_loaded
 from cartlake.operators.frames import stack
-from cartlake.operators.joins import align_groups, join_groups
+from cartlake.operators.joins import align_groups, join_groups, lookup_side
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.operators.ranking import top_per_group
 from cartlake.plans.baskets import basket_members
@@ -56,7 +56,7 @@ def find_substitutes(shop: Shop, product_changes: DataFrame, n: int) -> Learned:
     """
     catalogue = materialize(current_catalogue(shop.products, product_changes).dropna())
     on_offer = catalogue.where("NOT is_deleted").selectExpr("aisle_id", "product_id substitute_id")
-    swaps = _swaps(shop.lines.join(catalogue, "product_id"), successive_baskets(shop))
+    swaps = _swaps(shop, catalogue)
     swaps, shares, alike = materialize_all(
         swaps.join(on_offer, "substitute_id", "left_semi"),
         _aisle_shares(on_offer, shop.lines),
@@ -104,15 +104,17 @@ def _likeness(lines: DataFrame, catalogue: DataFrame) -> DataFrame:
     return both_ways(alike.join(companions, ["item_a", "item_b"], "left_anti"), "substitute_id")
 
 
-def _swaps(lines: DataFrame, basket_pairs: DataFrame) -> DataFrame:
+def _swaps(shop: Shop, catalogue: DataFrame) -> DataFrame:
     """Who swapped `product_id` for `substitute_id`. A customer's habit counts once."""
-    roles = basket_pairs.selectExpr(
+    lines = shop.lines.join(lookup_side(catalogue, catalogue.count()), "product_id")
+    roles = successive_baskets(shop).selectExpr(
         "user_id",
         "order_id AS step",
         "stack(2, order_id, 1, previous_order_id, -1) AS (order_id, side)",
     )
+    compared = shop.in_tasks(lines, "order_id").join(roles, "order_id")
     moves = (
-        lines.join(roles, "order_id")
+        shop.in_tasks(compared, "step", per_line=2)
         .groupBy("user_id", "step", "aisle_id", "product_id")
         .agg(F.sum("side").alias("move"))
         .where("move != 0")

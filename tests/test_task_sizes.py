@@ -5,10 +5,11 @@ import uuid
 import pytest
 
 from cartlake.jobs import customers, customers_sql, marts, marts_sql
-from cartlake.learning import recommendations
+from cartlake.learning import recommendations, substitutes
 from cartlake.operators.frames import TASK_ROWS_OPTION
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.sources.export import Export
+from cartlake.tables import PRODUCTS
 from tests.builders import frame, tuples
 from tests.compare import assert_matches_sql
 
@@ -87,3 +88,12 @@ def test_a_request_by_department_runs_in_bounded_tasks(spark, lake, large_export
     rows = marts.serve_top_products_by_department(spark, large_export, lake)
     assert_matches_sql(rows, marts_sql.BEST_PRODUCTS_OF_DEPARTMENT, large_export)
     assert widest_stage() >= TASKS
+
+
+def test_swaps_are_found_in_bounded_tasks(spark, large_export, widest_stage):
+    shop = Export(spark, large_export)
+    catalogue = substitutes.current_catalogue(shop.products, shop.changes(PRODUCTS)).dropna()
+    swaps = tuples(substitutes._swaps(shop, catalogue))
+    assert swaps and widest_stage() >= 2 * TASKS
+    spark.conf.set(TASK_ROWS_OPTION, 1_000_000)
+    assert tuples(substitutes._swaps(shop, catalogue)) == swaps
