@@ -4,7 +4,7 @@ import uuid
 
 import pytest
 
-from cartlake.jobs import customers, customers_sql, marts, marts_sql
+from cartlake.jobs import audits, audits_sql, customers, customers_sql, marts, marts_sql
 from cartlake.learning import recommendations, substitutes
 from cartlake.operators.frames import TASK_ROWS_OPTION
 from cartlake.operators.overlaps import overlapping_pairs
@@ -97,3 +97,9 @@ def test_swaps_are_found_in_bounded_tasks(spark, large_export, widest_stage):
     assert swaps and widest_stage() >= 2 * TASKS
     spark.conf.set(TASK_ROWS_OPTION, 1_000_000)
     assert tuples(substitutes._swaps(shop, catalogue)) == swaps
+
+
+def test_reorder_flags_are_checked_in_bounded_tasks(spark, large_export, widest_stage):
+    rows = audits.reorder_flag_audit(spark, large_export)
+    assert_matches_sql(rows, audits_sql.WRONG_REORDER_FLAGS, large_export)
+    assert widest_stage() >= TASKS
