@@ -5,11 +5,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from cartlake import maintenance
 from cartlake.jobs import layers, layers_sql
+from cartlake.refresh import catch_up
+from cartlake.sources.keyed import KeyedTable
 from cartlake.streaming.bronze import start_bronze
 from cartlake.streaming.runner import await_all
+from cartlake.streaming.silver import load_silver
 from cartlake.tables import ORDER_LINES
-from tests.builders import Inbox, envelope, frame, shuffled_rows, tuples
+from tests.builders import START_MS, Inbox, envelope, frame, shuffled_rows, tuples
 from tests.compare import assert_matches_sql
 
 UNSORTED_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
@@ -62,3 +66,31 @@ def test_a_handover_stores_every_layer_compactly(spark, lake, odd_export, many_c
     footers = [pq.read_metadata(path) for path in Path(lake.settings.root).rglob("*.parquet")]
     codecs = {footer.row_group(0).column(0).compression for footer in footers if footer.num_rows}
     assert codecs == {"ZSTD"}
+
+
+def load_lines(lake, count):
+    columns = ("id AS order_id", "1L AS product_id", "1L AS add_to_cart_order", "0 AS reordered")
+    load_silver(lake, ORDER_LINES, lake.spark.range(count).selectExpr(*columns))
+
+
+@pytest.fixture
+def rewrites(monkeypatch):
+    """The rows kept and the rows shuffled by each replacement of a keyed table."""
+    replace, seen = KeyedTable.replace, []
+
+    def measured(table, rows, **notes):
+        seen.append((len(rows.collect()), shuffled_rows(rows)))
+        return replace(table, rows, **notes)
+
+    monkeypatch.setattr(KeyedTable, "replace", measured)
+    return seen
+
+
+def test_a_purge_does_not_shuffle_the_untouched_rows(lake, tmp_path, many_changes, rewrites):
+    load_lines(lake, 5000)
+    inbox = Inbox(tmp_path, ORDER_LINES)
+    inbox.deliver(envelope(ORDER_LINES, "d", before=(7, 1, 1, 0)))
+    catch_up(lake, {ORDER_LINES: inbox.feed})
+    maintenance.purge_deleted(lake, ORDER_LINES, START_MS + 1)
+    kept, shuffled = rewrites[-1]
+    assert kept == 4999 and shuffled < 50
