@@ -5,14 +5,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from cartlake import maintenance
+from cartlake import erasure, maintenance
 from cartlake.jobs import layers, layers_sql
 from cartlake.refresh import catch_up
 from cartlake.sources.keyed import KeyedTable
 from cartlake.streaming.bronze import start_bronze
 from cartlake.streaming.runner import await_all
 from cartlake.streaming.silver import load_silver
-from cartlake.tables import ORDER_LINES
+from cartlake.tables import ORDER_LINES, ORDERS
 from tests.builders import START_MS, Inbox, envelope, frame, shuffled_rows, tuples
 from tests.compare import assert_matches_sql
 
@@ -94,3 +94,15 @@ def test_a_purge_does_not_shuffle_the_untouched_rows(lake, tmp_path, many_change
     maintenance.purge_deleted(lake, ORDER_LINES, START_MS + 1)
     kept, shuffled = rewrites[-1]
     assert kept == 4999 and shuffled < 50
+
+
+def test_an_erasure_does_not_shuffle_the_untouched_rows(lake, tmp_path, many_changes, rewrites):
+    load_lines(lake, 5000)
+    lines, orders = Inbox(tmp_path, ORDER_LINES), Inbox(tmp_path, ORDERS)
+    lines.deliver(envelope(ORDER_LINES, "u", (8, 1, 2, 1)))
+    orders.deliver(envelope(ORDERS, "c", (7, 20)))
+    catch_up(lake, {ORDER_LINES: lines.feed, ORDERS: orders.feed})
+    rewrites.clear()
+    erasure.erase_customers(lake, frame(lake.spark, "user_id", [(20,)]))
+    kept, shuffled = max(rewrites)
+    assert kept == 4999 and shuffled < 50
