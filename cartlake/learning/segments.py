@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartlake.operators.frames import literal_rows, spread
+from cartlake.operators.frames import literal_rows
 from cartlake.plans.customers import customer_lines
-from cartlake.plans.marts import with_product
+from cartlake.plans.marts import with_shelf
 from cartlake.scratch import materialize
 from cartlake.tables import Shop
 
@@ -35,12 +35,12 @@ class MeanShare(NamedTuple):
 def department_profiles(shop: Shop) -> DataFrame:
     """Per customer: `total_items`, their `favourite` department and the `profile` of shares."""
     counts = (
-        with_product(customer_lines(shop), shop, "department_id")
+        customer_lines(shop, with_shelf(shop.lines, shop, "department_id"))
         .where("department_id IS NOT NULL")
         .groupBy("user_id", "department_id")
         .count()
     )
-    customers = spread(counts, "user_id").groupBy("user_id")
+    customers = shop.in_tasks(counts, "user_id").groupBy("user_id")
     listed = customers.agg(
         F.sum("count").alias("total_items"),
         F.expr("min_by(department_id, struct(-count, department_id)) AS favourite"),

@@ -5,13 +5,13 @@ import uuid
 import pytest
 
 from cartlake.jobs import audits, audits_sql, customers, customers_sql, marts, marts_sql
-from cartlake.learning import recommendations, substitutes
+from cartlake.learning import recommendations, segments, substitutes
 from cartlake.operators.frames import TASK_ROWS_OPTION
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.sources.export import Export
 from cartlake.tables import PRODUCTS
 from tests.builders import frame, tuples
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, fetch
 
 TASKS = 20
 
@@ -103,3 +103,13 @@ def test_reorder_flags_are_checked_in_bounded_tasks(spark, large_export, widest_
     rows = audits.reorder_flag_audit(spark, large_export)
     assert_matches_sql(rows, audits_sql.WRONG_REORDER_FLAGS, large_export)
     assert widest_stage() >= TASKS
+
+
+def test_profiles_are_built_in_bounded_tasks(spark, large_export, widest_stage):
+    profiles = segments.department_profiles(Export(spark, large_export))
+    expected = """
+        SELECT user_id, count(*) FROM source_order_lines
+        JOIN source_orders USING (order_id) JOIN source_products USING (product_id)
+        WHERE user_id IS NOT NULL AND department_id IS NOT NULL GROUP BY 1 ORDER BY 1"""
+    assert tuples(profiles, "user_id", "total_items") == fetch(large_export, expected)
+    assert widest_stage() >= TASKS
