@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.learning.store import Learned, holdout_split, linear_score
-from cartlake.operators.joins import join_groups
+from cartlake.operators.joins import join_groups, lookup_side
 from cartlake.plans.customers import customer_orders, purchase_history
 from cartlake.scratch import materialize
 from cartlake.session import side_by_side
@@ -38,18 +38,17 @@ def reorder_examples(shop: Shop, next_lines: DataFrame) -> DataFrame:
         F.expr("sum(times_bought - 1) AS repeats"), F.expr("sum(baskets - first_basket) AS chances")
     )
     bought = next_lines.select("order_id", "product_id", F.lit(1).alias("bought")).distinct()
-    return (
-        join_groups(history, products, ["product_id"])
-        .join(orders.where(is_target), "user_id")
-        .join(bought, ["order_id", "product_id"], "left")
-        .select(
-            "order_id",
-            "product_id",
-            "user_id",
-            F.when(is_test, "test").otherwise(holdout_split("user_id")).alias("split"),
-            F.when(~is_test, F.coalesce("bought", F.lit(0))).alias("label"),
-            *(F.expr(formula).alias(name) for name, formula in FEATURES.items()),
-        )
+    asked = history.join(orders.where(is_target), "user_id")
+    labelled = asked.join(bought, ["order_id", "product_id"], "left")
+    # The figures of the products come last, so that no earlier shuffle has to carry them.
+    products = materialize(products)
+    return join_groups(labelled, lookup_side(products, products.count()), ["product_id"]).select(
+        "order_id",
+        "product_id",
+        "user_id",
+        F.when(is_test, "test").otherwise(holdout_split("user_id")).alias("split"),
+        F.when(~is_test, F.coalesce("bought", F.lit(0))).alias("label"),
+        *(F.expr(formula).alias(name) for name, formula in FEATURES.items()),
     )
 
 

@@ -163,6 +163,16 @@ class Sequences:
         }
         return scanned.withColumns(resumed).drop("_stretch", "_carried")
 
+    def scan_apart(self, rows: DataFrame, tasks: int, **measures: Running) -> list[DataFrame]:
+        """Like `scan`, but any hot keys come in a second frame.
+
+        The first is dealt into `tasks` by key, so it can be grouped by key without a shuffle.
+        """
+        is_hot = self._key_hash.isin(list(self._cuts))
+        ordinary = rows.where(~is_hot).repartition(tasks, *self.key)
+        hot = [self.scan(rows.where(is_hot), **measures)] if self._cuts else []
+        return [self._scan_within(ordinary, self.key, measures), *hot]
+
     def _scan_within(self, rows: DataFrame, part: list[str], measures: dict) -> DataFrame:
         window = Window.partitionBy(*part).orderBy(*self.order)
         return rows.withColumns({name: m.within(window) for name, m in measures.items()})

@@ -10,14 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartlake.functions.measures import LINE_TOTALS, line_totals, reorder_rate_pct, sums
+from cartlake.operators.frames import stack, tasks_for
 from cartlake.operators.joins import align_groups, join_groups
 from cartlake.operators.percentiles import cumulative_histogram, median
-from cartlake.operators.sequences import opening, position, previous, running_total, scan_in_order
+from cartlake.operators.sequences import (
+    Sequences,
+    opening,
+    position,
+    previous,
+    running_total,
+    scan_in_order,
+)
 from cartlake.plans.marts import with_shelf
 from cartlake.scratch import materialize
 from cartlake.tables import Shop
 
 ORDER_SEQUENCE = ["order_number", "order_id"]
+_PAIR = ["user_id", "product_id"]
 
 
 def customer_orders(shop: Shop) -> DataFrame:
@@ -85,24 +94,29 @@ def purchase_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
     filled = materialize(filled)
     baskets = scan_in_order(filled, ["user_id"], ORDER_SEQUENCE, basket=position())
-    pair = ["user_id", "product_id"]
-    purchases = materialize(lines.join(baskets, "order_id").select(*pair, "basket"))
+    basket_counts = filled.groupBy("user_id").agg(F.count("*").alias("baskets"))
+    baskets = join_groups(baskets, basket_counts, ["user_id"])
+    tasks = tasks_for(lines.sparkSession, lines.count())
+    bought = lines.repartition(tasks, "order_id").join(baskets, "order_id")
+    purchases = materialize(bought.select(*_PAIR, "basket", "baskets"))
+    numbered = Sequences(purchases, _PAIR, ["basket"]).scan_apart(purchases, tasks, nth=position())
+    return stack(map(_summed_up, numbered))
+
 
+def _summed_up(purchases: DataFrame) -> DataFrame:
+    """The history of each customer and product, from its `nth` purchase in each `basket`."""
     # Along an unbroken streak the basket's number and the purchase's number rise together.
-    streaks = (
-        scan_in_order(purchases, pair, ["basket"], nth=position())
-        .groupBy(*pair, F.col("basket") - F.col("nth"))
-        .agg(F.min("basket").alias("first"), F.count("*").alias("length"))
+    streaks = purchases.groupBy(*_PAIR, "baskets", F.col("basket") - F.col("nth")).agg(
+        F.min("basket").alias("first"), F.count("*").alias("length")
     )
-    history = streaks.groupBy(pair).agg(
+    history = streaks.groupBy(*_PAIR, "baskets").agg(
         F.sum("length").alias("times_bought"),
         F.min("first").alias("first_basket"),
         F.expr("max(first + length - 1) AS last_basket"),
         F.max("length").alias("longest_streak"),
     )
-    basket_counts = filled.groupBy("user_id").agg(F.count("*").alias("baskets"))
-    return join_groups(history, basket_counts, ["user_id"]).selectExpr(
-        *pair,
+    return history.selectExpr(
+        *_PAIR,
         "times_bought",
         "first_basket",
         "last_basket",

@@ -8,9 +8,10 @@ from cartlake.jobs import audits, audits_sql, customers, customers_sql, marts, m
 from cartlake.learning import recommendations, segments, substitutes
 from cartlake.operators.frames import TASK_ROWS_OPTION
 from cartlake.operators.overlaps import overlapping_pairs
+from cartlake.plans.customers import purchase_history
 from cartlake.sources.export import Export
 from cartlake.tables import PRODUCTS
-from tests.builders import frame, tuples
+from tests.builders import frame, shuffled_rows, tuples
 from tests.compare import assert_matches_sql, fetch
 
 TASKS = 20
@@ -113,3 +114,15 @@ def test_profiles_are_built_in_bounded_tasks(spark, large_export, widest_stage):
         WHERE user_id IS NOT NULL AND department_id IS NOT NULL GROUP BY 1 ORDER BY 1"""
     assert tuples(profiles, "user_id", "total_items") == fetch(large_export, expected)
     assert widest_stage() >= TASKS
+
+
+def test_a_hot_purchase_costs_the_others_no_further_shuffle(spark, short_stretches):
+    habit = [(order, 0, order) for order in range(60)]
+    others = [(order, order, 1) for order in range(60, 560)]
+    orders = frame(spark, "order_id user_id order_number", habit + others)
+    baskets = [(order, product) for order, _, _ in others for product in range(4)]
+    lines = frame(spark, "order_id product_id", [(order, 0) for order in range(60)] + baskets)
+    history = purchase_history(orders, lines)
+    once = [(user, product, 1, 1, 1, 0, 1, 1.0, 1) for user, product in baskets]
+    assert tuples(history) == [(0, 0, 60, 1, 60, 0, 60, 1.0, 60), *once]
+    assert shuffled_rows(history) < 1.2 * len(baskets)
