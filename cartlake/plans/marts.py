@@ -105,14 +105,15 @@ def shelf_totals(
     Three distinct counts in one aggregation would shuffle every line four times. Reduced to one
     row per product and to one per order, the first two are row counts.
     """
-    place = place or (lambda rows: with_product(rows, shop, *shelf))
+    place = place or (lambda rows: with_shelf(rows, shop, *shelf))
     per_product = shop.lines.groupBy("product_id", *_held(shop.lines, *shelf)).agg(*line_totals())
     volume = (
         place(per_product)
         .groupBy(*shelf)
         .agg(*sums(*LINE_TOTALS), F.count("*").alias("distinct_products"))
     )
-    visits = place(shop.lines).select("order_id", *shelf, *_held(shop.lines, "user_id")).distinct()
+    placed = place(shop.lines).select("order_id", *shelf, *_held(shop.lines, "user_id"))
+    visits = shop.in_tasks(placed, "order_id").distinct()
     reach = (
         with_order(visits, shop, "user_id")
         .groupBy(*shelf)

@@ -126,3 +126,9 @@ def test_a_hot_purchase_costs_the_others_no_further_shuffle(spark, short_stretch
     once = [(user, product, 1, 1, 1, 0, 1, 1.0, 1) for user, product in baskets]
     assert tuples(history) == [(0, 0, 60, 1, 60, 0, 60, 1.0, 60), *once]
     assert shuffled_rows(history) < 1.2 * len(baskets)
+
+
+def test_aisles_are_ranked_in_bounded_tasks(spark, lake, large_export, widest_stage):
+    rows = marts.gold_top_aisles(spark, large_export, lake)
+    assert_matches_sql(rows, marts_sql.TOP_AISLES, large_export)
+    assert widest_stage() >= TASKS
