@@ -60,8 +60,9 @@ def with_shelf(rows: DataFrame, shop: Shop, *ids: str) -> DataFrame:
 
 def with_joined_lines(shop: Shop) -> Shop:
     """The shop with the ids that all marts need already on its lines, for building several."""
-    ordered = with_order(shop.lines.drop("add_to_cart_order"), shop, "user_id", *SLOT)
-    lines = materialize(with_product(ordered, shop, *SHELF))
+    shelved = with_shelf(shop.lines.drop("add_to_cart_order"), shop, *SHELF)
+    # The orders come last, so that the marts read the lines in that join's bounded tasks.
+    lines = materialize(with_order(shelved, shop, "user_id", *SLOT))
     return Shop(lambda spec: lines if spec == ORDER_LINES else shop.table(spec))
 
 

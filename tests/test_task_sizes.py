@@ -9,6 +9,7 @@ from cartlake.learning import recommendations, segments, substitutes
 from cartlake.operators.frames import TASK_ROWS_OPTION
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.plans.customers import purchase_history
+from cartlake.plans.marts import with_joined_lines
 from cartlake.sources.export import Export
 from cartlake.tables import PRODUCTS
 from tests.builders import frame, shuffled_rows, tuples
@@ -132,3 +133,9 @@ def test_aisles_are_ranked_in_bounded_tasks(spark, lake, large_export, widest_st
     rows = marts.gold_top_aisles(spark, large_export, lake)
     assert_matches_sql(rows, marts_sql.TOP_AISLES, large_export)
     assert widest_stage() >= TASKS
+
+
+def test_marts_that_are_built_together_read_bounded_partitions(spark, large_export):
+    shop = Export(spark, large_export)
+    lines = with_joined_lines(shop).lines
+    assert lines.count() == shop.lines.count() and lines.rdd.getNumPartitions() >= TASKS
