@@ -106,3 +106,10 @@ def test_an_erasure_does_not_shuffle_the_untouched_rows(lake, tmp_path, many_cha
     erasure.erase_customers(lake, frame(lake.spark, "user_id", [(20,)]))
     kept, shuffled = max(rewrites)
     assert kept == 4999 and shuffled < 50
+
+
+def test_streams_side_by_side_leave_each_other_unsorted(spark, lake, odd_export, many_changes):
+    spark.conf.unset(UNSORTED_WRITERS)
+    rows = layers.layers_from_bulk_load(spark, odd_export, lake)
+    assert_matches_sql(rows, layers_sql.LEADERBOARD_FROM_LOAD_AND_FEEDS, odd_export)
+    assert int(spark.conf.get(UNSORTED_WRITERS)) > 1
