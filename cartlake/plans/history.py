@@ -18,7 +18,7 @@ from cartlake.operators.changes import (
     latest_per_key,
     live,
 )
-from cartlake.operators.frames import stack
+from cartlake.operators.frames import stack, tasks_for
 from cartlake.operators.ranking import top_per_group
 from cartlake.operators.sequences import (
     Sequences,
@@ -30,6 +30,9 @@ from cartlake.operators.sequences import (
 from cartlake.scratch import materialize
 from cartlake.tables import ORDER_LINES, PRODUCTS, TableSpec, ddl
 
+# With its raw text, a bronze row takes the memory of about this many rows of ids.
+_BRONZE_ROW_WEIGHT = 8
+
 
 def table_as_of(loaded: DataFrame, changes: DataFrame, spec: TableSpec, at_ms: int) -> DataFrame:
     """The rows that existed at an instant: a bulk load with the changes made up to then."""
@@ -151,8 +154,20 @@ def compacted_log(log: DataFrame, spec: TableSpec, keep_from_ms: int) -> DataFra
 
     Messages that arrived from `keep_from_ms` on stay once each. Of the older ones only each
     key's last change stays, and that includes deletes, lest a late change revive the key.
+
+    The last changes are picked by key and version alone. Whole rows are sorted only to drop
+    copies, in tasks of a bounded size.
     """
+    tasks = tasks_for(log.sparkSession, _BRONZE_ROW_WEIGHT * log.count())
     is_recent = F.col("_kafka_timestamp") >= F.timestamp_millis(F.lit(keep_from_ms))
-    recent = top_per_group(log.where(is_recent), ["_partition", "_offset"], ["_ingested_at"], 1)
-    older = latest_per_key(log.where(~is_recent & all_present(*spec.key)), spec.key)
+    message, change = ["_partition", "_offset"], [*spec.key, *VERSION]
+    recent = log.where(is_recent).repartition(tasks, *message)
+    recent = top_per_group(recent, message, ["_ingested_at"], 1)
+
+    changes = log.where(~is_recent & all_present(*spec.key))
+    identity = F.struct(*change).alias("_change")
+    last = latest_per_key(changes.select(change), spec.key).select(identity)
+    copies = changes.select("*", identity).repartition(tasks, "_change")
+    kept = copies.join(last, "_change", "left_semi")
+    older = top_per_group(kept, ["_change"], ["_ingested_at"], 1).select(log.columns)
     return older.unionByName(recent.drop("place"))

@@ -4,14 +4,23 @@ import uuid
 
 import pytest
 
-from cartlake.jobs import audits, audits_sql, customers, customers_sql, marts, marts_sql
+from cartlake.jobs import (
+    audits,
+    audits_sql,
+    customers,
+    customers_sql,
+    history,
+    history_sql,
+    marts,
+    marts_sql,
+)
 from cartlake.learning import recommendations, segments, substitutes
 from cartlake.operators.frames import TASK_ROWS_OPTION
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.plans.customers import purchase_history
 from cartlake.plans.marts import with_joined_lines
 from cartlake.sources.export import Export
-from cartlake.tables import PRODUCTS
+from cartlake.tables import ORDER_LINES, PRODUCTS
 from tests.builders import frame, shuffled_rows, tuples
 from tests.compare import assert_matches_sql, fetch
 
@@ -139,3 +148,10 @@ def test_marts_that_are_built_together_read_bounded_partitions(spark, large_expo
     shop = Export(spark, large_export)
     lines = with_joined_lines(shop).lines
     assert lines.count() == shop.lines.count() and lines.rdd.getNumPartitions() >= TASKS
+
+
+def test_a_log_is_compacted_in_bounded_tasks(spark, lake, large_export, widest_stage):
+    spark.conf.set(TASK_ROWS_OPTION, Export(spark, large_export).messages(ORDER_LINES).count() // 3)
+    rows = history.bronze_compaction(spark, large_export, lake)
+    assert_matches_sql(rows, history_sql.COMPACTED_LINE_LOG, large_export)
+    assert widest_stage() >= TASKS
