@@ -5,9 +5,11 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import suppress
 from functools import reduce
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 TASK_ROWS_OPTION = "spark.cartlake.taskRows"
 # Sorting and grouping this many rows of a few ids takes about two hundred megabytes.
 DEFAULT_TASK_ROWS = 1_000_000
+# About the least that such a row takes in a compressed shuffle.
+_SHUFFLED_ROW_BYTES = 8
 
 
 def no_rows_sql(schema: StructType) -> str:
@@ -44,13 +48,43 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(partitions, *columns)
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_OPTION, str(DEFAULT_TASK_ROWS)))
+
+
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """Enough tasks that the narrow rows of each do not grow with `row_count`, and no core idles.
 
     Spark sizes tasks by compressed bytes, of which a row of ids has a tenth of what it takes to
     sort or group it.
     """
-    task_rows = int(spark.conf.get(TASK_ROWS_OPTION, str(DEFAULT_TASK_ROWS)))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     fewest = min(spark.sparkContext.defaultParallelism, partitions)
-    return max(math.ceil(row_count / task_rows), fewest)
+    return max(math.ceil(row_count / _task_rows(spark)), fewest)
+
+
+def moved_to(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under the options of another session."""
+    return rows if rows.sparkSession is spark else no_rows(spark, rows.schema).union(rows)
+
+
+def sized_for(rows: DataFrame, row_count: int) -> DataFrame:
+    """The same rows, with every shuffle on the way to them sized for `row_count` narrow rows.
+
+    Unlike a repartition, this lets each task reduce its rows first, so keys may be hot. Threads
+    share a session, so the sizes are set in a copy of it, to which the result then belongs.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, row_count)
+    if tasks == tasks_for(spark, 0):
+        return rows
+    sized = spark.newSession()
+    for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
+        # Options of the whole application cannot be set, and hold for the copy anyway.
+        with suppress(AnalysisException):
+            sized.conf.set(name, value)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task_bytes = _task_rows(spark) * _SHUFFLED_ROW_BYTES
+    sized.conf.set("spark.sql.shuffle.partitions", max(tasks, partitions))
+    sized.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes)
+    return moved_to(sized, rows)

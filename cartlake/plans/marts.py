@@ -19,6 +19,7 @@ from cartlake.functions.measures import (
     reorder_rate_pct,
     sums,
 )
+from cartlake.operators.frames import moved_to, sized_for
 from cartlake.operators.joins import align_groups, lookup_side
 from cartlake.operators.ranking import with_dense_rank
 from cartlake.scratch import materialize
@@ -71,6 +72,12 @@ def with_shelf_names(rows: DataFrame, shop: Shop) -> DataFrame:
     return named.join(shop.departments, "department_id", "left")
 
 
+def _ranked(totals: DataFrame, shop: Shop, scores: Sequence[str], name: str) -> DataFrame:
+    """Compute `totals` in as many tasks as the shop's lines need, and add their dense rank."""
+    sized = sized_for(totals, shop.row_count(ORDER_LINES))
+    return moved_to(totals.sparkSession, with_dense_rank(sized, scores, name))
+
+
 def top_products(shop: Shop) -> DataFrame:
     """The leaderboard of all products sold. An order holds a product once, so orders = lines."""
     totals = (
@@ -78,7 +85,7 @@ def top_products(shop: Shop) -> DataFrame:
         .groupBy("product_id")
         .agg(*line_totals(), F.count_distinct("user_id").alias("unique_users"))
     )
-    ranked = with_dense_rank(totals, ["lines", "reorders"], "product_rank")
+    ranked = _ranked(totals, shop, ["lines", "reorders"], "product_rank")
     described = with_product(ranked, shop, "product_name", "aisle_id", "department_id")
     return with_shelf_names(described, shop).select(
         "product_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import os
 from collections.abc import Iterable, Sequence
 from decimal import Decimal
@@ -132,6 +133,12 @@ def shuffled_rows(rows: DataFrame) -> int:
     return below(rows._jdf.queryExecution().executedPlan())
 
 
+def fewest_shuffle_partitions(rows: DataFrame) -> int:
+    """The partitions of the narrowest shuffle by key that is planned for a frame."""
+    counts = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), ", physical_plan(rows))
+    return min(map(int, counts))
+
+
 class Inbox:
     """A folder of message files in which every delivery becomes one micro-batch."""
 

@@ -15,13 +15,14 @@ from cartlake.jobs import (
     marts_sql,
 )
 from cartlake.learning import recommendations, segments, substitutes
-from cartlake.operators.frames import TASK_ROWS_OPTION
+from cartlake.operators.frames import TASK_ROWS_OPTION, sized_for
 from cartlake.operators.overlaps import overlapping_pairs
 from cartlake.plans.customers import purchase_history
-from cartlake.plans.marts import with_joined_lines
+from cartlake.plans.marts import top_products, with_joined_lines
+from cartlake.scratch import materialize
 from cartlake.sources.export import Export
 from cartlake.tables import ORDER_LINES, PRODUCTS
-from tests.builders import frame, shuffled_rows, tuples
+from tests.builders import fewest_shuffle_partitions, frame, shuffled_rows, tuples
 from tests.compare import assert_matches_sql, fetch
 
 TASKS = 20
@@ -155,3 +156,36 @@ def test_a_log_is_compacted_in_bounded_tasks(spark, lake, large_export, widest_s
     rows = history.bronze_compaction(spark, large_export, lake)
     assert_matches_sql(rows, history_sql.COMPACTED_LINE_LOG, large_export)
     assert widest_stage() >= TASKS
+
+
+@pytest.fixture
+def ranked_totals(monkeypatch):
+    """The fewest shuffle partitions on the way to each set of totals that is ranked."""
+    seen = []
+
+    def measured(totals):
+        seen.append(fewest_shuffle_partitions(totals))
+        return materialize(totals)
+
+    monkeypatch.setattr("cartlake.operators.ranking.materialize", measured)
+    return seen
+
+
+def test_the_customers_of_products_are_counted_in_bounded_tasks(
+    spark, lake, large_export, ranked_totals
+):
+    rows = marts.serve_top_products(spark, large_export, lake)
+    assert_matches_sql(rows, marts_sql.BEST_PRODUCTS, large_export)
+    assert min(ranked_totals) >= TASKS
+    assert top_products(Export(spark, large_export)).sparkSession is spark
+
+
+def test_sized_shuffles_reduce_a_hot_key_first_and_keep_the_options(spark, set_option):
+    set_option(TASK_ROWS_OPTION, 100)
+    set_option("spark.sql.shuffle.partitions", 2)
+    set_option("spark.sql.session.timeZone", "Asia/Tokyo")
+    hours = spark.range(0, 100 * TASKS, 1, 4).selectExpr("hour(timestamp_seconds(id)) AS hour")
+    counts = sized_for(hours.groupBy("hour").count(), 100 * TASKS)
+    assert fewest_shuffle_partitions(counts) == TASKS
+    assert tuples(counts) == [(9, 100 * TASKS)] and shuffled_rows(counts) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
