@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartlake.operators.frames import sized_for
 from cartlake.plans import marts
 from cartlake.session import side_by_side
 from cartlake.sources.lake import Lake
@@ -80,7 +81,7 @@ def _publish(lake: Lake, mart: Mart, shop: Shop, input_rows: int) -> DataFrame:
             raise MartMismatch(f"{mart.name} counts {counted} of {input_rows}")
 
     built = mart.build(shop).withColumn("gold_created_at", F.current_timestamp())
-    return lake.gold(mart.name).replace(built, check=adds_up)
+    return lake.gold(mart.name).replace(sized_for(built, input_rows), check=adds_up)
 
 
 def publish_mart(lake: Lake, mart: Mart, shop: Shop) -> DataFrame:

@@ -21,6 +21,7 @@ from cartlake.plans.customers import purchase_history
 from cartlake.plans.marts import top_products, with_joined_lines
 from cartlake.scratch import materialize
 from cartlake.sources.export import Export
+from cartlake.sources.stored import ParquetTable
 from cartlake.tables import ORDER_LINES, PRODUCTS
 from tests.builders import fewest_shuffle_partitions, frame, shuffled_rows, tuples
 from tests.compare import assert_matches_sql, fetch
@@ -189,3 +190,24 @@ def test_sized_shuffles_reduce_a_hot_key_first_and_keep_the_options(spark, set_o
     assert fewest_shuffle_partitions(counts) == TASKS
     assert tuples(counts) == [(9, 100 * TASKS)] and shuffled_rows(counts) == 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+@pytest.fixture
+def written_tables(monkeypatch):
+    """The fewest shuffle partitions on the way to each table that is written, by its name."""
+    write, seen = ParquetTable._write, {}
+
+    def measured(table, rows, after):
+        seen[table.name] = fewest_shuffle_partitions(rows)
+        return write(table, rows, after)
+
+    monkeypatch.setattr(ParquetTable, "_write", measured)
+    return seen
+
+
+def test_products_get_their_ranks_and_departments_in_bounded_tasks(
+    spark, lake, large_export, written_tables
+):
+    rows = marts.serve_top_products_by_department(spark, large_export, lake)
+    assert_matches_sql(rows, marts_sql.BEST_PRODUCTS_OF_DEPARTMENT, large_export)
+    assert written_tables["gold.top_products_clean"] >= TASKS
