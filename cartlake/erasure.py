@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cartlake.operators.envelopes import with_envelope
 from cartlake.operators.frames import stack
-from cartlake.operators.joins import broadcast_if_few
+from cartlake.operators.sieves import KeySet
 from cartlake.scratch import materialize, remove_if_scratch
 from cartlake.session import side_by_side
 from cartlake.sources.lake import Lake
@@ -28,13 +28,17 @@ class ErasureReport(NamedTuple):
     folders_to_remove: list[str]
 
 
-def named_ids(log: DataFrame) -> DataFrame:
-    """`order_id` and `user_id` as each `part` of a bronze row gives them: before, after or key."""
+def _id_parts(log: DataFrame) -> DataFrame:
     values = log.selectExpr(*_MESSAGE, "_raw_key", "_raw_value AS msg_value")
     images = with_envelope(values, {"before": _IDS, "after": _IDS})
     keys = with_envelope(images.selectExpr(*_MESSAGE, "envelope.*", "_raw_key AS msg_value"), _IDS)
-    parts = "stack(3, 'before', before, 'after', after, 'key', envelope) AS (part, ids)"
-    return keys.selectExpr(*_MESSAGE, parts).select(*_MESSAGE, "part", "ids.*")
+    return keys.withColumnRenamed("envelope", "key")
+
+
+def named_ids(log: DataFrame) -> DataFrame:
+    """`order_id` and `user_id` as each `part` of a bronze row gives them: before, after or key."""
+    parts = "stack(3, 'before', before, 'after', after, 'key', key) AS (part, ids)"
+    return _id_parts(log).selectExpr(*_MESSAGE, parts).select(*_MESSAGE, "part", "ids.*")
 
 
 def without_erased_orders(lake: Lake, spec: TableSpec, log: DataFrame) -> DataFrame:
@@ -47,36 +51,35 @@ def without_erased_orders(lake: Lake, spec: TableSpec, log: DataFrame) -> DataFr
     return log.join(ids, F.coalesce("order_id", keyed_order) == F.col("erased_id"), "left_anti")
 
 
-def _remember(lake: Lake, column: str, ids: DataFrame) -> DataFrame:
+def _remember(lake: Lake, column: str, ids: DataFrame) -> KeySet:
     """Add to a stored list of erased ids, and return the whole list."""
     table = lake.table("state", f"erased_{column}s")
     added = ids.select(F.col(column).cast("bigint"))
     listed = table.read(if_missing=f"{column} bigint").union(added)
-    return broadcast_if_few(table.replace(listed.dropna().distinct()))
+    return KeySet(table.replace(listed.dropna().distinct()))
 
 
-def _erase_bronze(
-    lake: Lake, spec: TableSpec, users: DataFrame, orders: DataFrame
-) -> ErasureReport:
+def _erase_bronze(lake: Lake, spec: TableSpec, users: KeySet, orders: KeySet) -> ErasureReport:
     log = lake.bronze(spec)
     rows = log.read()
-    named = materialize(named_ids(rows))
-    naming = stack(named.join(ids, ids.columns, "left_semi") for ids in (users, orders))
-    doomed = broadcast_if_few(materialize(naming.select(_MESSAGE).distinct()))
+    each_once = "inline(array_distinct(array_compact(array(before, after, key))))"
+    named = materialize(_id_parts(rows).selectExpr(*_MESSAGE, each_once))
+    naming = stack(ids.matching(named).select(_MESSAGE) for ids in (users, orders))
+    doomed = KeySet(materialize(naming.distinct()))
     erased = log.kept.notes().get("erased_rows", 0)
-    if found := rows.join(doomed, _MESSAGE, "left_semi").count():
+    if found := doomed.matching(rows).count():
         erased += found
-        log.rewrite(lambda stored: stored.join(doomed, _MESSAGE, "left_anti"), erased_rows=erased)
+        log.rewrite(doomed.others, erased_rows=erased)
     log.register()
     return ErasureReport(log.name, erased, remove_if_scratch(lake.spark, log.unused_folders(1)))
 
 
-def _erase_silver(lake: Lake, spec: TableSpec, orders: DataFrame) -> ErasureReport:
+def _erase_silver(lake: Lake, spec: TableSpec, orders: KeySet) -> ErasureReport:
     table, rows = lake.silver(spec), lake.silver_rows(spec)
     erased = table.notes().get("erased_rows", 0)
-    if found := rows.join(orders, "order_id", "left_semi").count():
+    if found := orders.matching(rows).count():
         erased += found
-        table.replace(rows.join(orders, "order_id", "left_anti"), erased_rows=erased)
+        table.replace(orders.others(rows), erased_rows=erased)
     elif erased:
         table.register()
     return ErasureReport(table.name, erased, remove_if_scratch(lake.spark, table.unused_folders(1)))
@@ -100,7 +103,7 @@ def erase_customers(
     owners = [lake.silver_rows(ORDERS), images]
     if loaded_orders is not None:
         owners.append(loaded_orders)
-    owned = stack(rows.select(*_IDS) for rows in owners).join(users, "user_id", "left_semi")
+    owned = users.matching(stack(rows.select(*_IDS) for rows in owners))
     orders = _remember(lake, "order_id", owned)
 
     def in_both_tables(erase: Callable[[TableSpec], ErasureReport]) -> list[ErasureReport]:

@@ -7,8 +7,10 @@ import pytest
 
 from cartlake import erasure, maintenance
 from cartlake.jobs import layers, layers_sql
+from cartlake.operators.sieves import KeySet
 from cartlake.refresh import catch_up
 from cartlake.sources.keyed import KeyedTable
+from cartlake.sources.stored import ParquetTable
 from cartlake.streaming.bronze import start_bronze
 from cartlake.streaming.runner import await_all
 from cartlake.streaming.silver import load_silver
@@ -113,3 +115,40 @@ def test_streams_side_by_side_leave_each_other_unsorted(spark, lake, odd_export,
     rows = layers.layers_from_bulk_load(spark, odd_export, lake)
     assert_matches_sql(rows, layers_sql.LEADERBOARD_FROM_LOAD_AND_FEEDS, odd_export)
     assert int(spark.conf.get(UNSORTED_WRITERS)) > 1
+
+
+@pytest.fixture
+def many_keys(monkeypatch, many_changes):
+    """Makes any set of keys too large to broadcast."""
+    for module in ("joins", "sieves"):
+        monkeypatch.setattr(f"cartlake.operators.{module}.MAX_BROADCAST_KEYS", 0)
+
+
+def test_a_large_erasure_does_not_shuffle_the_rows_that_stay(
+    lake, tmp_path, many_keys, monkeypatch
+):
+    load_lines(lake, 5000)
+    lines, orders = Inbox(tmp_path, ORDER_LINES), Inbox(tmp_path, ORDERS)
+    lines.deliver(*(envelope(ORDER_LINES, "u", (order, 1, 2, 1)) for order in [7] + [8] * 500))
+    orders.deliver(envelope(ORDERS, "c", (7, 20)))
+    catch_up(lake, {ORDER_LINES: lines.feed, ORDERS: orders.feed})
+    replace, shuffled = ParquetTable.replace, {}
+
+    def measured(table, rows, **notes):
+        kept = len(rows.collect())
+        shuffled[kept] = shuffled_rows(rows)
+        return replace(table, rows, **notes)
+
+    monkeypatch.setattr(ParquetTable, "replace", measured)
+    reports = erasure.erase_customers(lake, frame(lake.spark, "user_id", [(20,)]))
+    assert [report.erased_rows for report in reports] == [1, 1, 1, 1]
+    assert shuffled[500] < 50 and shuffled[4999] < 50
+
+
+def test_a_crowded_bitmap_still_parts_rows_exactly(spark, many_keys, monkeypatch):
+    monkeypatch.setattr("cartlake.operators.sieves.BITMAP_WORDS", 1)
+    ids = [(key,) for key in range(300)]
+    rows = frame(spark, "key", [(None,), *ids] * 2).selectExpr("INT(key) AS key")
+    keys = KeySet(frame(spark, "key", [(None,), (2**40,), *ids[:100]] * 2))
+    assert tuples(keys.matching(rows)) == sorted(ids[:100] * 2)
+    assert tuples(keys.others(rows)) == [(None,)] * 2 + sorted(ids[100:] * 2)
