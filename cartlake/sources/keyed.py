@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from cartlake.operators.frames import no_rows, stack
 from cartlake.operators.joins import MAX_BROADCAST_KEYS, join_groups
+from cartlake.operators.sieves import BITMAP_WORDS, sieved_sql
 from cartlake.scratch import cached
 from cartlake.sources import catalog
 from cartlake.sources.stored import ParquetTable
@@ -24,8 +25,8 @@ from cartlake.sources.versions import Version
 
 # An update that finds this many change folders merges them into its own. The base stays as it is.
 MAX_CHANGE_FOLDERS = 30
-# The bitmap of changed keys has at most this many rows of 64 bits.
-_BITMAP_WORDS = MAX_BROADCAST_KEYS
+# The bitmap of changed keys has at most this many rows.
+_BITMAP_WORDS = BITMAP_WORDS
 
 
 def _listed(columns: Sequence[str], suffix: str = "") -> str:
@@ -63,15 +64,10 @@ class _Precedence(NamedTuple):
         """Only the base rows that changes may replace are shuffled."""
         if are_few:
             return self._joined(columns, base, changes, are_few)
-        unit = _listed(self.unit)
-        word, bit = f"pmod(xxhash64({unit}), {_BITMAP_WORDS})", f"pmod(hash({unit}), 64)"
-        bits = f"bit_or(shiftleft(1L, {bit})) AS _bits"
-        bitmap = f"(SELECT {word} AS _word, {bits} FROM {changes} GROUP BY {word})"
 
         def sieved(join: str) -> str:
-            is_marked = f"_word = {word} AND getbit(_bits, {bit}) = 1"
-            joined = f"{base} own LEFT {join} JOIN {bitmap} marks ON {is_marked}"
-            return f"SELECT /*+ BROADCAST(marks) */ {columns} FROM {joined}"
+            rows = sieved_sql(base, changes, self.unit, join, _BITMAP_WORDS)
+            return f"SELECT {columns} FROM ({rows})"
 
         settle = self._ranked if self.version else self._joined
         marked = f"({sieved('SEMI')})"

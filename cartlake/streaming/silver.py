@@ -23,7 +23,7 @@ from cartlake.operators.changes import (
 )
 from cartlake.operators.envelopes import IS_SNAPSHOT, change_log, with_image
 from cartlake.operators.frames import no_rows, tasks_for
-from cartlake.operators.joins import broadcast_if_few
+from cartlake.operators.sieves import KeySet
 from cartlake.plans.history import version_history
 from cartlake.scratch import cached, materialize
 from cartlake.sources.feeds import MESSAGE_SCHEMA, Feed
@@ -85,7 +85,7 @@ def _admitted(lake: Lake, spec: TableSpec, changes: DataFrame, horizon_ms: int)
     if stale.isEmpty():
         return changes
     stored = lake.silver(spec).folded_rows().select(key)
-    known = materialize(stored.join(broadcast_if_few(stale.select(key)), key, "left_semi"))
+    known = materialize(KeySet(stale.select(key)).matching(stored))
     quarantine = refused_changes(lake, spec)
     quarantine.put(stale.join(known, key, "left_anti").dropDuplicates(quarantine.key))
     return changes.where(is_recent).unionByName(stale.join(known, key, "left_semi"))

@@ -152,3 +152,20 @@ def test_a_crowded_bitmap_still_parts_rows_exactly(spark, many_keys, monkeypatch
     keys = KeySet(frame(spark, "key", [(None,), (2**40,), *ids[:100]] * 2))
     assert tuples(keys.matching(rows)) == sorted(ids[:100] * 2)
     assert tuples(keys.others(rows)) == [(None,)] * 2 + sorted(ids[100:] * 2)
+
+
+def test_a_purge_after_very_many_changes_shuffles_few_other_rows(
+    lake, tmp_path, many_keys, rewrites, monkeypatch
+):
+    monkeypatch.setattr("cartlake.sources.keyed._BITMAP_WORDS", 10)
+    load_lines(lake, 5000)
+    inbox = Inbox(tmp_path, ORDER_LINES)
+    inbox.deliver(*(envelope(ORDER_LINES, "d", before=(order, 1, 1, 0)) for order in range(400)))
+    catch_up(lake, {ORDER_LINES: inbox.feed})
+    maintenance.purge_deleted(lake, ORDER_LINES, START_MS + 1)
+    kept, shuffled = rewrites[-1]
+    assert kept == 4600 and shuffled < 2 * 400 + kept / 10
+
+    inbox.deliver(*(envelope(ORDER_LINES, "u", (order, 1, 2, 1)) for order in (399, 400)))
+    catch_up(lake, {ORDER_LINES: inbox.feed})
+    assert tuples(lake.silver_rows(ORDER_LINES).where("reordered = 1"), "order_id") == [(400,)]
