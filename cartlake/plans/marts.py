@@ -63,7 +63,8 @@ def with_joined_lines(shop: Shop) -> Shop:
     """The shop with the ids that all marts need already on its lines, for building several."""
     shelved = with_shelf(shop.lines.drop("add_to_cart_order"), shop, *SHELF)
     # The orders come last, so that the marts read the lines in that join's bounded tasks.
-    lines = materialize(with_order(shelved, shop, "user_id", *SLOT))
+    joined = sized_for(with_order(shelved, shop, "user_id", *SLOT), shop.row_count(ORDER_LINES))
+    lines = moved_to(shelved.sparkSession, materialize(joined))
     return Shop(lambda spec: lines if spec == ORDER_LINES else shop.table(spec))
 
 
@@ -136,7 +137,7 @@ def shelf_totals(
 def top_aisles(shop: Shop) -> DataFrame:
     """The leaderboard of aisles, with one row for each department that an aisle sells in."""
     totals = shelf_totals(shop, SHELF)
-    ranked = with_dense_rank(totals, ["lines", "distinct_orders", "unique_customers"], "aisle_rank")
+    ranked = _ranked(totals, shop, ["lines", "distinct_orders", "unique_customers"], "aisle_rank")
     return with_shelf_names(ranked, shop).select(
         "aisle_id",
         "aisle",
@@ -153,7 +154,7 @@ def top_aisles(shop: Shop) -> DataFrame:
 def department_reorders(shop: Shop) -> DataFrame:
     """Volume, reorder rate and reach of every department, ranked by volume."""
     totals = shelf_totals(shop, ["department_id"])
-    ranked = with_dense_rank(totals, ["lines", "distinct_orders", "reorders"], "department_rank")
+    ranked = _ranked(totals, shop, ["lines", "distinct_orders", "reorders"], "department_rank")
     return ranked.join(shop.departments, "department_id", "left").select(
         "department_id",
         "department",

@@ -137,6 +137,10 @@ class KeyedTable(ParquetTable):
         """The table as it was when it was last folded or replaced."""
         return self._base(self.versions.latest())
 
+    def pending_rows(self) -> int:
+        """The number of changes that have not been folded in."""
+        return sum(self._change_rows(self.versions.latest(), without=[]).values())
+
     def matching(self, keys: DataFrame, if_missing: StructType | str) -> DataFrame:
         """The stored rows that equal a row of `keys`, which holds some leading key columns.
 

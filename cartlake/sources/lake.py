@@ -112,7 +112,7 @@ class Lake:
             rows = self.silver_rows(spec)
             return (rows if include_deleted else live(rows)).select(*spec.columns)
 
-        return Shop(current_rows)
+        return Shop(current_rows, lambda spec: self.silver(spec).pending_rows())
 
     def all_messages(self) -> dict[TableSpec, DataFrame]:
         """The broker's messages in the existing bronze tables, as the input of the feed audits."""

@@ -111,6 +111,9 @@ class MergeTable:
     def folded_rows(self) -> DataFrame:
         return self.read()
 
+    def pending_rows(self) -> int:
+        return 0
+
     def fold(self) -> None:
         """Nothing to do: MERGE leaves no changes pending."""
 

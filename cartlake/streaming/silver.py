@@ -22,7 +22,7 @@ from cartlake.operators.changes import (
     overruled_by_dump,
 )
 from cartlake.operators.envelopes import IS_SNAPSHOT, change_log, with_image
-from cartlake.operators.frames import no_rows, tasks_for
+from cartlake.operators.frames import no_rows, sized_for, tasks_for
 from cartlake.operators.sieves import KeySet
 from cartlake.plans.history import version_history
 from cartlake.scratch import cached, materialize
@@ -51,12 +51,18 @@ def load_silver(lake: Lake, spec: TableSpec, rows: DataFrame) -> bool:
 
 
 def merge_changes(
-    lake: Lake, spec: TableSpec, changes: DataFrame, one_per_key: bool = False, **notes
+    lake: Lake,
+    spec: TableSpec,
+    changes: DataFrame,
+    one_per_key: bool = False,
+    row_count: int = 0,
+    **notes,
 ) -> None:
     """Upsert changes into `silver.<table>_clean`, all or none of them.
 
     The first changes create the table, and no changes write nothing. Changes that a purge or a
     resync has overtaken cannot undo it. Changes known to be `one_per_key` are not shuffled.
+    Where their `row_count` is known, the others are shuffled into tasks of a bounded size.
     """
     table = lake.silver(spec)
     upkeep = table.notes()
@@ -64,7 +70,9 @@ def merge_changes(
         changes = _admitted(lake, spec, changes, upkeep[PURGED_BEFORE])
     if RESYNCED_AT in upkeep:
         changes = overruled_by_dump(changes, spec.key, upkeep[RESYNCED_AT])
-    table.upsert(changes if one_per_key else latest_per_key(changes, spec.key), VERSION, **notes)
+    if not one_per_key:
+        changes = sized_for(latest_per_key(changes, spec.key), row_count)
+    table.upsert(changes, VERSION, **notes)
 
 
 def _has_each_key_once(snapshot: DataFrame, spec: TableSpec, row_count: int) -> bool:
@@ -121,7 +129,8 @@ def start_silver(
         ).first()
         if newest_ms:
             one_per_key = is_snapshot and _has_each_key_once(changes, spec, count)
-            merge_changes(lake, spec, changes, one_per_key, **{_READ_BRONZE_UP_TO: newest_ms})
+            progress = {_READ_BRONZE_UP_TO: newest_ms}
+            merge_changes(lake, spec, changes, one_per_key, count, **progress)
         if after_batch:
             after_batch(batch)
 

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame
 
-from cartlake.operators.frames import tasks_for
+from cartlake.operators.frames import sized_for, tasks_for
 
 
 def ddl(columns: Mapping[str, str]) -> str:
@@ -97,11 +97,18 @@ TABLES_BY_NAME = {spec.name: spec for spec in ALL_TABLES}
 
 
 class Shop:
-    """The current rows of the five tables, each unique on its key and opened on first use."""
+    """The current rows of the five tables, each unique on its key and opened on first use.
 
-    def __init__(self, read: Callable[[TableSpec], DataFrame]):
+    `pending_rows` tells how many changes every read of a table has to settle.
+    """
+
+    def __init__(
+        self,
+        read: Callable[[TableSpec], DataFrame],
+        pending_rows: Callable[[TableSpec], int] = lambda spec: 0,
+    ):
         self.table = cache(read)
-        self.row_count = cache(lambda spec: self.table(spec).count())
+        self.row_count = cache(lambda spec: sized_for(self.table(spec), pending_rows(spec)).count())
 
     def in_tasks(self, rows: DataFrame, *key: str, per_line: int = 1) -> DataFrame:
         """Deal up to `per_line` rows for each order line into tasks of a bounded size.

@@ -11,6 +11,8 @@ from cartlake.jobs import (
     customers_sql,
     history,
     history_sql,
+    layers,
+    layers_sql,
     marts,
     marts_sql,
 )
@@ -211,3 +213,14 @@ def test_products_get_their_ranks_and_departments_in_bounded_tasks(
     rows = marts.serve_top_products_by_department(spark, large_export, lake)
     assert_matches_sql(rows, marts_sql.BEST_PRODUCTS_OF_DEPARTMENT, large_export)
     assert written_tables["gold.top_products_clean"] >= TASKS
+
+
+def test_a_refresh_merges_and_sums_up_lines_in_bounded_tasks(
+    spark, lake, large_export, ranked_totals, written_tables
+):
+    spark.conf.set(TASK_ROWS_OPTION, Export(spark, large_export).changes(ORDER_LINES).count() // 8)
+    rows = layers.layers_end_to_end(spark, large_export, lake)
+    assert_matches_sql(rows, layers_sql.LEADERBOARD_FROM_FEEDS, large_export)
+    assert written_tables[f"silver.{ORDER_LINES.silver_name}"] >= 8
+    assert written_tables["gold.average_basket_size_clean"] >= 4
+    assert len(ranked_totals) == 3 and min(ranked_totals) >= 4
